@@ -44,6 +44,11 @@ def utc_hour(instant: ColumnOrName) -> Column:
     return F.floor(F.unix_seconds(instant) / 3600)
 
 
+def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The hours from one timestamp to another, with their fraction."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / 3_600_000_000
+
+
 def week_start(instant: ColumnOrName) -> Column:
     """The Monday of a timestamp's UTC week."""
     return F.trunc(utc_day(instant), "week")

@@ -8,6 +8,7 @@ others as decimals.
 
 import math
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from pyspark.sql.types import DecimalType
 
 from shelfcensus.functions.columns import ColumnOrName, as_column
 
-_DECIMAL = DecimalType(34, 18)
+_DECIMAL = DecimalType(33, 17)
+
+# A sum is kept as three whole numbers of these units; a wide decimal would cost an object per row.
+_UNITS = (Decimal("1e-3"), Decimal("1e-10"), Decimal("1e-17"))
 
 # Sums beyond this don't fit 64 bits as thousandths, and are left to floating point.
 _LARGEST_EXACT_SUM = 9e15
@@ -51,23 +55,29 @@ def _has_three_places(price: Column) -> Column:
     return (F.abs(price) < 1e11) & (_thousandths(price) / 1000 == price)
 
 
+def _whole_times(amount: Column, unit: Column | Decimal) -> Column:
+    """How often ``unit`` fits into ``amount``, rounded towards zero."""
+    return F.call_function("div", amount, F.lit(unit))
+
+
 def _exact_sum(price: Column) -> Column:
-    usual = _has_three_places(price)
-    thousandths = F.try_sum(F.when(usual, _thousandths(price).cast("long")))
-    parts = (thousandths * F.lit(Decimal("0.001")), F.try_sum(F.when(~usual, price.try_cast(_DECIMAL))))
-    short, long = (F.coalesce(part.try_cast(_DECIMAL), F.lit(0)) for part in parts)
-    return short + long
+    usual, amount = _has_three_places(price), price.try_cast(_DECIMAL)
+    counts = [
+        F.when(usual, _thousandths(price).cast("long")).otherwise(_whole_times(amount, _UNITS[0])),
+        *[F.when(~usual, _whole_times(amount % coarser, unit)) for coarser, unit in pairwise(_UNITS)],
+    ]
+    return sum(F.zeroifnull((F.try_sum(count) * unit).try_cast(_DECIMAL)) for count, unit in zip(counts, _UNITS))
 
 
 def rounded_mean(price: ColumnOrName) -> Column:
     """Aggregate: the exact mean of finite or null prices, rounded as by :func:`round_money`."""
     price = as_column(price)
     count = F.count(price)
-    half_cents = F.call_function("div", _exact_sum(price), F.lit(Decimal("0.005")))
+    half_cents = _whole_times(_exact_sum(price), Decimal("0.005"))
     away_from_zero = F.when(half_cents < 0, -count).otherwise(count)
-    cents = F.call_function("div", half_cents + away_from_zero, F.nullifzero(2 * count))
+    cents = _whole_times(half_cents + away_from_zero, F.nullifzero(2 * count))
     is_exact = F.sum(F.abs(price)) < _LARGEST_EXACT_SUM
-    return F.when(is_exact, cents / 100).otherwise(round_money(F.avg(price)))
+    return F.when(is_exact, cents / 100).otherwise(round_money(F.try_divide(F.sum(price), count)))
 
 
 def price_gap(low: ColumnOrName, high: ColumnOrName) -> Column:
@@ -84,7 +94,7 @@ def rounded_ratio(low: ColumnOrName, high: ColumnOrName) -> Column:
     low, high = as_column(low), as_column(high)
     usual = _has_three_places(low) & _has_three_places(high)
     part, whole = _thousandths(low).cast("long"), _thousandths(high).cast("long")
-    ten_thousandths = F.call_function("div", 20_000 * part + whole, 2 * whole)
+    ten_thousandths = _whole_times(20_000 * part + whole, 2 * whole)
     # Rounding to 14 places first removes the error of a floating-point division.
     return F.when(usual, ten_thousandths / 10_000).otherwise(F.round(F.round(low / high, 14), 4))
 
@@ -92,5 +102,8 @@ def rounded_ratio(low: ColumnOrName, high: ColumnOrName) -> Column:
 def marked_up(price: ColumnOrName, factor: Decimal) -> Column:
     """The double nearest to the decimal ``price * factor``, so that 1.1 times 3.00 equals 3.30."""
     price = as_column(price)
-    exact = F.try_multiply(price.try_cast(_DECIMAL), F.lit(factor))
-    return F.coalesce(exact.cast("double"), price * float(factor))
+    numerator, denominator = factor.as_integer_ratio()
+    scaled = _thousandths(price) * numerator
+    usual = _has_three_places(price) & (F.abs(scaled) < 2**53)
+    as_decimals = F.try_multiply(price.try_cast(_DECIMAL), F.lit(factor)).cast("double")
+    return F.when(usual, scaled / (1000 * denominator)).otherwise(F.coalesce(as_decimals, price * float(factor)))

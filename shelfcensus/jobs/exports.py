@@ -49,12 +49,12 @@ def export_price_lists(spark: SparkSession, prices: str, output: str) -> None:
 def read_price_lists(spark: SparkSession, path: str) -> DataFrame:
     """The exported lists as one table; line_no counts through a city's files in name order."""
     schema = schemas.struct(PRICE_LIST.schema, city_id=schemas.LONG)
-    lines = spark.read.options(**PRICE_LIST.options).csv(path, schema=schema).withColumns(
-        {
-            "split": F.struct("_metadata.file_name", "_metadata.file_block_start"),
-            "position": F.monotonically_increasing_id(),
-        }
-    )
+    # Spark names a file part-<task>-<id of the write>.c<number within the task>.csv.
+    name = F.col("_metadata.file_name")
+    task, number = F.substring(name, 6, 5).cast("long"), F.substring(name, -7, 3).cast("long")
+    split = F.struct(task * 1_000 + number, "_metadata.file_block_start")
+    lines = spark.read.options(**PRICE_LIST.options).csv(path, schema=schema)
+    lines = lines.withColumns({"split": split, "position": F.monotonically_increasing_id()})
     numbered = running_totals(lines, ["city_id"], F.col("split"), ["position"], line_no=F.lit(1))
     return numbered.select("city_id", "line_no", "product_id", "price")
 

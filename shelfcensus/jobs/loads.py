@@ -1,4 +1,8 @@
-"""Loading raw deliveries into clean, typed tables."""
+"""Loading raw deliveries into clean, typed tables.
+
+A load parses each line once, and one write sends it to ``outcome=loaded`` or ``outcome=quarantined``
+below the output folder. So the table and its quarantine are always of the same run.
+"""
 
 from datetime import date
 from typing import NamedTuple
@@ -8,11 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfcensus.plans.quality.repeats import unique_users
 from shelfcensus.plans.quality.validation import OK, judge_price_lines, judge_profile_lines
-from shelfcensus.sources import schemas
-from shelfcensus.sources.delimited import read_lines
+from shelfcensus.sources.delimited import read_input, read_lines
 from shelfcensus.sources.tables import read_parquet, read_table, table_path
 from shelfcensus.storage import scratch_folder, write_table
 
+LOADED, QUARANTINED = "loaded", "quarantined"
+
 
 class Load(NamedTuple):
     """The two outputs of a load. Every line is in exactly one of them, with its origin."""
@@ -21,28 +26,42 @@ class Load(NamedTuple):
     quarantine: DataFrame
 
 
-def split_verdicts(judged: DataFrame) -> Load:
-    """Accepted lines as typed rows; the others with their original text and the ``reason``."""
+def with_outcome(judged: DataFrame) -> DataFrame:
+    """Judged lines as they are stored: typed values if loaded, else the text and the ``reason``."""
     is_ok = F.col("status") == OK
-    as_received = [name for name in schemas.LINES.names if name in judged.columns]
-    rejected = judged.where(~is_ok).select(*as_received, F.col("status").alias("reason"))
-    return Load(judged.where(is_ok).drop("line_text", "status"), rejected)
+    stored_as = {
+        "line_text": F.when(~is_ok, F.col("line_text")),
+        "reason": F.when(~is_ok, F.col("status")),
+        "outcome": F.when(is_ok, LOADED).otherwise(QUARANTINED),
+    }
+    return judged.withColumns(stored_as).drop("status")
+
 
+def by_outcome(lines: DataFrame) -> Load:
+    """Stored lines as the typed table and the quarantine; each scans only its own folder."""
+    loaded, quarantined = (lines.where(F.col("outcome") == outcome) for outcome in (LOADED, QUARANTINED))
+    origin = [name for name in ("line_id", "file_name") if name in lines.columns]
+    return Load(loaded.drop("line_text", "reason", "outcome"), quarantined.select(*origin, "line_text", "reason"))
 
-def store_load(judged: DataFrame, table: str, quarantine: str) -> Load:
+
+def store_load(judged: DataFrame, output: str) -> Load:
     """Replace both outputs, so that a rerun leaves them the same, and return them as stored."""
-    accepted, rejected = split_verdicts(judged)
-    return Load(write_table(accepted, table), write_table(rejected, quarantine))
+    return by_outcome(write_table(with_outcome(judged), output, partition_by=["outcome"]))
 
 
-def run_price_load(spark: SparkSession, files: str, table: str, quarantine: str) -> Load:
+def run_price_load(spark: SparkSession, files: str, output: str) -> Load:
     """Load raw price files into a Parquet table, and quarantine each faulty line with a reason."""
-    return store_load(judge_price_lines(read_lines(spark, files)), table, quarantine)
+    return store_load(judge_price_lines(read_lines(spark, files)), output)
 
 
-def run_demography_load(spark: SparkSession, report_day: date, files: str, table: str, quarantine: str) -> Load:
+def run_demography_load(spark: SparkSession, report_day: date, files: str, output: str) -> Load:
     """Load raw profile files into a Parquet table, and quarantine each faulty line with a reason."""
-    return store_load(judge_profile_lines(read_lines(spark, files), report_day), table, quarantine)
+    return store_load(judge_profile_lines(read_lines(spark, files), report_day), output)
+
+
+def import_table(spark: SparkSession, table: str, files: str, data_dir: str) -> DataFrame:
+    """Read an input's text form leniently, as the reports do, and store it in a data folder."""
+    return write_table(read_input(spark, table, files), table_path(data_dir, table))
 
 
 def run_demography_dedup(spark: SparkSession, demography: str, output: str) -> DataFrame:
@@ -51,11 +70,10 @@ def run_demography_dedup(spark: SparkSession, demography: str, output: str) -> D
 
 
 def _account_for_lines(judged: DataFrame) -> DataFrame:
-    """Load into scratch tables, and tell from what was stored where each line went."""
-    folder = scratch_folder(judged.sparkSession, "load")
-    table, quarantine = store_load(judged, f"{folder}/table", f"{folder}/quarantine")
-    accepted = table.select("line_id", F.lit(OK).alias("status"), *table.drop(*schemas.LINES.names).columns)
-    return accepted.unionByName(quarantine.select("line_id", F.col("reason").alias("status")), True)
+    """Load into a scratch folder, and tell from what was stored where each line went."""
+    table, quarantine = store_load(judged, scratch_folder(judged.sparkSession, "load"))
+    loaded = table.select("line_id", F.lit(OK).alias("status"), *table.drop("line_id", "file_name").columns)
+    return loaded.unionByName(quarantine.select("line_id", F.col("reason").alias("status")), allowMissingColumns=True)
 
 
 def price_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,76 +1,16 @@
-"""Merging change feeds into stored tables, despite late and redelivered rows.
-
-A stored row remembers the update that set it, and a removal stays as a row marked is_deleted. An
-arriving update must beat that row, so the order and the division of deliveries never matter.
-"""
+"""Merging the change feeds into the stored price and user tables, a month at a time."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfcensus.functions.dates import month_start, utc_midnight
-from shelfcensus.operators.changes import latest
-from shelfcensus.sources import schemas
+from shelfcensus.sources.merged import PRICE_FEED, PROFILE_FEED, MergedTable
 from shelfcensus.sources.tables import read_parquet, table_path
-from shelfcensus.sources.versioned import VersionedTable
 from shelfcensus.storage import scratch_folder, write_table
 
-INITIAL = "initial"
-
-
-@dataclass(frozen=True)
-class Feed:
-    """A kind of change feed: the table it follows, that table's key, and when a change happened."""
-
-    schema: StructType
-    keys: tuple[str, ...]
-    time: str
-
-    def has_key(self) -> Column:
-        """True for an update that names its whole key."""
-        return F.least(F.lit(True), *[F.col(key).isNotNull() for key in self.keys])
-
-
-PRICE_FEED = Feed(schemas.PRICES, ("city_id", "product_id"), "observed_at")
-PROFILE_FEED = Feed(schemas.DEMOGRAPHY, ("user_id",), "changed_at")
-
-
-class MergedTable:
-    """The table at ``path``, kept current from a ``feed``."""
-
-    def __init__(self, spark: SparkSession, path: str, feed: Feed):
-        marks = {"update_id": schemas.LONG, "is_deleted": schemas.BOOLEAN, feed.time: schemas.TIMESTAMP}
-        self.feed = feed
-        self.versions = VersionedTable(spark, path, schemas.struct(feed.schema, **marks), feed.keys)
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Store the initial rows, which are older than any update, unless the table exists."""
-        if not self.versions.labels():
-            marks = {"update_id": F.lit(None), "is_deleted": F.lit(False), self.feed.time: F.lit(None)}
-            self.versions.replace(INITIAL, rows.withColumns(marks))
-
-    def winners(self, updates: DataFrame, rivals: DataFrame) -> DataFrame:
-        """For each key of ``updates``, the latest among them and the stored rows ``rivals``."""
-        keys, columns = list(self.feed.keys), self.versions.schema.names
-        arriving = updates.where(self.feed.has_key()).select(columns)
-        # Initial rows lose anyway. Leaving them out lets Parquet skip them, and leaves no key twice.
-        updated = rivals.where(F.col("update_id").isNotNull())
-        contested = updated.join(arriving.select(keys).distinct(), keys, "semi")
-        return latest(arriving.unionByName(contested), keys, [self.feed.time, "update_id"])
-
-    def apply(self, label: str, updates: DataFrame) -> None:
-        """Merge a delivery, once per label. Only the keys that it touches are written."""
-        if label not in self.versions.labels():
-            self.versions.upsert(label, self.winners(updates, self.versions.read()))
-
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The live rows, now or after the delivery ``as_of``; initial ones have no update_id."""
-        return self.versions.read(as_of).where(~F.col("is_deleted")).select(*self.feed.schema.names, "update_id")
-
 
 def monthly_deliveries(updates: DataFrame, done: list[str]) -> Iterator[tuple[str, DataFrame]]:
     """The feed by UTC month of received_at, labelled with the month's first day, except those ``done``.

@@ -3,35 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcensus.jobs.merges import PRICE_FEED, MergedTable, monthly_deliveries
+from shelfcensus.jobs.merges import monthly_deliveries
 from shelfcensus.operators.joins import lookup
 from shelfcensus.operators.stats import keyed_stats
 from shelfcensus.plans.feeds.movers import place_events, place_periods
-from shelfcensus.plans.pricing.shelves import watched_products
+from shelfcensus.plans.pricing.shelves import only_watched, watched_products
+from shelfcensus.sources.merged import PRICE_FEED, MergedTable
 from shelfcensus.sources.schemas import COUNTED_PRICE_STAT, DATE, PLACE_EVENTS, PLACE_PERIODS
 from shelfcensus.sources.tables import read_parquet, table_path
 from shelfcensus.sources.versioned import PartitionedTable, VersionedTable
-from shelfcensus.storage import scratch_folder
+from shelfcensus.storage import scratch_folder, scratch_scope, stored
 
 
-def refreshed_stats(previous: DataFrame, delivery: DataFrame, watchlist: DataFrame, prices: DataFrame) -> DataFrame:
-    """The report over ``prices``, given the ``previous`` one and the delivery merged since.
-
-    A lowest or highest price can't be taken back out of a summary. So the touched products, and
-    those new to the watch list, are summed up anew; all others keep their row.
-    """
-    watched = watched_products(watchlist)
+def stale_products(report: DataFrame, delivery: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The watch-listed products that the delivery touches, or that the report before it lacks."""
     touched = delivery.where(PRICE_FEED.has_key()).select("product_id").distinct()
-    still_valid = previous.join(touched, "product_id", "anti")
-    stale = watched.join(still_valid, "product_id", "anti")
-    kept = still_valid.join(watched, "product_id", "semi")
-    return kept.unionByName(keyed_stats(stale, prices, "product_id", "price"))
+    return watched_products(watchlist).join(report.join(touched, "product_id", "anti"), "product_id", "anti")
 
 
 def refresh_price_stat(
     spark: SparkSession, watchlist: str, prices: str, price_updates: str, table: str, output: str
 ) -> DataFrame:
-    """Merge each new month of the feed into the price table, and store the price report after it."""
+    """Merge each new month of the feed into the price table, and store the price report after it.
+
+    A lowest or highest price can't be taken back out of a summary. So the stale products are summed
+    up anew from their current prices; all others keep their row.
+    """
     merged = MergedTable(spark, table, PRICE_FEED)
     merged.start_from(read_parquet(spark, prices, "prices"))
     versions = PartitionedTable(spark, output, COUNTED_PRICE_STAT, "delivery_month", DATE)
@@ -40,7 +37,11 @@ def refresh_price_stat(
         merged.apply(month, delivery)
         merges = merged.versions.labels()
         previous = versions.read_part(merges[merges.index(month) - 1])
-        versions.write_part(month, refreshed_stats(previous, delivery, watched, merged.read(as_of=month)))
+        with scratch_scope(spark):
+            stale = stored(stale_products(previous, delivery, watched))
+            kept = only_watched(previous.join(stale, "product_id", "anti"), watched)
+            fresh = keyed_stats(stale, merged.read(as_of=month, only=stale), "product_id", "price")
+            versions.write_part(month, kept.unionByName(fresh))
     return versions.read()
 
 

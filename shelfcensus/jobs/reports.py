@@ -6,13 +6,15 @@ too much for one file, ``single_file=False`` writes it in parallel parts.
 
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcensus.plans.reports import recipes
+from shelfcensus.session import side_by_side
 from shelfcensus.sources import schemas
 from shelfcensus.sources.delimited import TextLayout, read_delimited, read_input, write_delimited
-from shelfcensus.storage import stored
+from shelfcensus.storage import scratch_folder, scratch_scope, stored
 
 REPORT_LAYOUTS = {
     "price_stat": TextLayout(schemas.PRICE_STAT, ";", header=True),
@@ -70,8 +72,9 @@ def run_city_demography(
 ) -> DataFrame:
     """Write the users, ages and genders of the cities that undercut the stored price report."""
     inputs = _read_inputs(spark, prices=prices, city_codes=city_codes, cities=cities, demography=demography)
-    rows = recipes.city_demography(read_report(spark, "price_stat", price_stat), **inputs, report_day=report_day)
-    return write_report(rows, "city_demography", output, single_file)
+    with scratch_scope(spark):
+        rows = recipes.city_demography(read_report(spark, "price_stat", price_stat), **inputs, report_day=report_day)
+        return write_report(rows, "city_demography", output, single_file)
 
 
 def run_product_stat(
@@ -85,8 +88,9 @@ def run_product_stat(
 ) -> DataFrame:
     """Write the cheapest and dearest products of the extreme cities in the stored city report."""
     inputs = _read_inputs(spark, prices=prices, cities=cities, products=products)
-    rows = recipes.product_stat(read_report(spark, "city_demography", city_demography), **inputs)
-    return write_report(rows, "product_stat", output, single_file)
+    with scratch_scope(spark):
+        rows = recipes.product_stat(read_report(spark, "city_demography", city_demography), **inputs)
+        return write_report(rows, "product_stat", output, single_file)
 
 
 def run_all_reports(
@@ -94,9 +98,16 @@ def run_all_reports(
 ) -> dict[str, DataFrame]:
     """Write all three reports, each to a folder of its name, feeding each result straight on.
 
-    The reports scan the prices four times, so their text is parsed once, into a scratch table.
+    Every report scans the prices, so their text is parsed once, into a scratch table.
     """
     tables = _read_inputs(spark, **asdict(inputs))
-    tables["prices"] = stored(tables["prices"])
-    reports = recipes.all_reports(**tables, report_day=report_day)
-    return {name: write_report(rows, name, f"{output_dir}/{name}", single_file) for name, rows in reports.items()}
+    with scratch_scope(spark):
+        tables["prices"] = stored(tables["prices"])
+        made = recipes.all_reports(**tables, report_day=report_day)
+        writes = [partial(write_report, rows, name, f"{output_dir}/{name}", single_file) for name, rows in made.items()]
+        return dict(zip(made, side_by_side(spark, writes)))
+
+
+def city_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second report as the third job finds it: written as one ordered ';' file, and read back."""
+    return write_report(recipes.recipe_city_demography(spark, data_dir), "city_demography", scratch_folder(spark, "csv"))

@@ -6,6 +6,7 @@ job left behind is made again and replaced.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from shelfcensus.jobs.reports import REPORT_LAYOUTS, InputPaths, read_report, wr
 from shelfcensus.operators.joins import prefilter
 from shelfcensus.operators.people import tally_people
 from shelfcensus.plans.reports import recipes
+from shelfcensus.session import side_by_side
 from shelfcensus.sources import schemas
 from shelfcensus.sources.delimited import read_input
-from shelfcensus.storage import complete_folders, is_complete, stored
+from shelfcensus.storage import complete_folders, is_complete, materialize, scratch_folder, scratch_scope, stored
 
 
 def stored_report(
@@ -30,6 +32,11 @@ def stored_report(
     return read_report(spark, report, path)
 
 
+def materialized_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first report as later steps are served it from a Parquet table that is computed only once."""
+    return materialize(spark, scratch_folder(spark, "step"), partial(recipes.recipe_price_report, spark, data_dir))
+
+
 def run_workflow(
     spark: SparkSession,
     wanted: str,
@@ -92,13 +99,17 @@ def backfill_city_demography(
     price_rows = read_input(spark, "prices", prices)
     stats = recipes.price_stat(read_input(spark, "watchlist", watchlist), price_rows)
     registers = read_input(spark, "city_codes", city_codes), read_input(spark, "cities", cities)
-    places = stored(recipes.cheap_places(stats, price_rows, *registers))
-    codes = places.select(F.col("ok_city_id").alias("city_id"))
-    users = prefilter(read_input(spark, "demography", demography), codes, "city_id")
-    birthdays = stored(users.groupBy("city_id", "gender", "birth_date").count())
-    for day in due:
-        tallies = tally_people(birthdays, ["city_id"], age_years("birth_date", day), weight=F.col("count"))
-        write_report(recipes.place_profiles(places, tallies), "city_demography", folders[day])
+    with scratch_scope(spark):
+        places = stored(recipes.cheap_places(stats, price_rows, *registers))
+        codes = places.select(F.col("ok_city_id").alias("city_id"))
+        users = prefilter(read_input(spark, "demography", demography), codes, "city_id")
+        birthdays = stored(users.groupBy("city_id", "gender", "birth_date").count())
+
+        def write_day(day: date) -> None:
+            tallies = tally_people(birthdays, ["city_id"], age_years("birth_date", day), weight=F.col("count"))
+            write_report(recipes.place_profiles(places, tallies), "city_demography", folders[day])
+
+        side_by_side(spark, [partial(write_day, day) for day in due])
     return due
 
 

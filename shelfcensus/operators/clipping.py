@@ -1,53 +1,60 @@
 """Sigma clipping: drop a key's outlying values again and again, until none is left."""
 
-import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcensus.operators.joins import lookup, measured
-from shelfcensus.operators.kernels import clip_chunk
+from shelfcensus.operators.hot_keys import HOT_ROWS, split_hot_keys
+from shelfcensus.operators.joins import lookup
+from shelfcensus.operators.kernels import clip_sorted
 from shelfcensus.storage import stored
 
-# The most distinct values of a key that one task clips in memory.
-CHUNK_VALUES = 250_000
+# The most distinct values of a key that one task clips in memory. With their counts they take 32 MB.
+TASK_VALUES = 2_000_000
 
 # Keeps a value that lies exactly on the limit from being pushed over it by floating point.
 _SLACK = 1 + 1e-11
 
-_SUMMARY = "key long, kept_cnt long, low double, high double, mean double"
+_SUMMARY = "key long, row_cnt long, kept_cnt long, low double, high double, mean double"
 
 
 def clipped_stats(
-    facts: DataFrame, key: str, value: str, sigmas: float = 3.0, chunk_values: int = CHUNK_VALUES
+    facts: DataFrame,
+    key: str,
+    value: str,
+    sigmas: float = 3.0,
+    *,
+    hot_rows: int = HOT_ROWS,
+    task_values: int = TASK_VALUES,
 ) -> DataFrame:
     """Per whole-numbered key: kept_cnt, dropped_cnt and the low, high and mean of the kept values.
 
     Each pass drops the values more than ``sigmas`` sample standard deviations from the mean of
-    those remaining. Copies of a value are counted first. Keys with few distinct values, nearly all,
-    then take all their passes inside one task; the others take theirs across the cluster.
+    those remaining. A hot key is first reduced to a count per distinct value. Whatever then fits in
+    a task takes all its passes there; a key that still doesn't takes them across the cluster.
     """
-    named = facts.select(F.col(key).cast("long").alias("key"), F.col(value).alias("value"))
-    counts = stored(named.groupBy("key", "value").agg(F.count("*").alias("copies")))
-    sizes = stored(counts.groupBy("key").agg(F.count("*").alias("values"), F.sum("copies").alias("row_cnt")))
-    is_large = F.col("values") > chunk_values
-    value_cnt, large_cnt = sizes.agg(F.sum("values"), F.count_if(is_large)).first()
-    chunks = math.ceil((value_cnt or 1) / chunk_values)
+    if sigmas < 1:
+        raise ValueError("with sigmas below 1, a pass could drop all values")
     squared_limit = sigmas**2 * _SLACK
+    named = facts.select(F.col(key).cast("long").alias("key"), F.col(value).alias("value"))
+    ordinary, hot = split_hot_keys(named, "key", hot_rows)
+    counted = stored(hot.groupBy("key", "value").agg(F.count("*").alias("copies")))
+    singles = ordinary.withColumn("copies", F.lit(1))
 
-    if large_cnt:
-        large = measured(sizes.where(is_large).select("key"))
-        in_tasks = _clip_in_tasks(lookup(counts, large, "key", "anti"), chunks, squared_limit)
-        kept = in_tasks.unionByName(_clip_across_tasks(lookup(counts, large, "key", "semi"), squared_limit))
+    if counted.count() <= task_values:
+        kept = _clip_in_tasks(singles.unionByName(counted), squared_limit)
     else:
-        kept = _clip_in_tasks(counts, chunks, squared_limit)
+        narrow, wide = split_hot_keys(counted, "key", task_values)
+        in_tasks = _clip_in_tasks(singles.unionByName(narrow), squared_limit)
+        kept = in_tasks.unionByName(_clip_across_tasks(stored(wide), squared_limit))
     dropped_cnt = (F.col("row_cnt") - F.col("kept_cnt")).alias("dropped_cnt")
-    return kept.join(sizes, "key").select(F.col("key").alias(key), "kept_cnt", dropped_cnt, "low", "high", "mean")
+    return kept.select(F.col("key").alias(key), "kept_cnt", dropped_cnt, "low", "high", "mean")
 
 
-def _clip_in_tasks(counts: DataFrame, chunks: int, squared_limit: float) -> DataFrame:
-    chunked = counts.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks))).groupBy("chunk")
-    return chunked.applyInArrow(lambda chunk: clip_chunk(chunk, squared_limit), _SUMMARY)
+def _clip_in_tasks(counts: DataFrame, squared_limit: float) -> DataFrame:
+    in_key_order = counts.repartition("key").sortWithinPartitions("key")
+    return in_key_order.mapInArrow(partial(clip_sorted, squared_limit=squared_limit), _SUMMARY)
 
 
 def _clip_across_tasks(counts: DataFrame, squared_limit: float) -> DataFrame:
@@ -59,10 +66,10 @@ def _clip_across_tasks(counts: DataFrame, squared_limit: float) -> DataFrame:
     def is_outlier(value: str) -> Column:
         return squared_distance(value) * (F.col("kept_cnt") - 1) > squared_limit * F.col("squares")
 
-    remaining = counts = stored(counts)
+    remaining = counts
     while True:
         weighted_mean = F.sum(F.col("copies") * F.col("value")) / F.sum("copies")
-        means = measured(remaining.groupBy("key").agg(weighted_mean.alias("mean")))
+        means = stored(remaining.groupBy("key").agg(weighted_mean.alias("mean")))
         summary = stored(
             lookup(remaining, means, "key")
             .groupBy("key", "mean")
@@ -74,6 +81,6 @@ def _clip_across_tasks(counts: DataFrame, squared_limit: float) -> DataFrame:
             )
         )
         if summary.where(is_outlier("low") | is_outlier("high")).isEmpty():
-            return summary.drop("squares")
+            return summary.drop("squares").join(counts.groupBy("key").agg(F.sum("copies").alias("row_cnt")), "key")
         stays = F.col("value").between(F.col("low"), F.col("high")) & ~is_outlier("value")
         remaining = lookup(counts, summary, "key").where(stays).select(counts.columns)

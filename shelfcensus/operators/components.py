@@ -1,5 +1,7 @@
 """Connected components by repeated contraction."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,23 +10,31 @@ from shelfcensus.operators.joins import lookup
 from shelfcensus.operators.kernels import link_to_smallest
 from shelfcensus.storage import stored
 
+# A task merges nodes along about this many edges at a time, which take 4 MB.
+CHUNK_EDGES = 250_000
+
 
-def connected_components(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, node: str, edges: DataFrame, name: str, chunk_edges: int = CHUNK_EDGES
+) -> DataFrame:
     """Add to ``nodes`` the column ``name``: the smallest node linked by a chain of any length.
 
-    ``edges`` has two bigint columns and is read more than once. In each pass, every batch of edges
-    merges the nodes that it connects, and only the edges between merged nodes go on. The number of
-    passes grows with the logarithm of the number of nodes, not with the length of the chains.
+    ``edges`` has two bigint columns and no repeats, and is read more than once. In each pass, every
+    chunk of edges merges the nodes that it connects, and only the edges between merged nodes go on.
+    The number of passes grows with the logarithm of the number of nodes, not with the chains' length.
     """
     labelled = nodes.withColumn(name, F.col(node))
-    edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    while not edges.isEmpty():
-        proposals = edges.mapInArrow(link_to_smallest, "node long, parent long")
-        roots = _flattened(stored(proposals.groupBy("node").agg(F.min("parent").alias("parent"))))
+    edges = edges.toDF("a", "b")
+    while True:
+        chunks = max(1, math.ceil(edges.count() / chunk_edges))
+        chunked = edges.withColumn("chunk", F.pmod(F.xxhash64("a", "b"), F.lit(chunks))).groupBy("chunk")
+        parents = chunked.applyInArrow(link_to_smallest, "node long, parent long")
+        if chunks == 1:
+            return stored(_follow(labelled, name, parents))
+        roots = _flattened(stored(parents.groupBy("node").agg(F.min("parent").alias("parent"))))
         labelled = stored(_follow(labelled, name, roots))
         contracted = _follow(_follow(edges, "a", roots), "b", roots)
         edges = stored(contracted.where(F.col("a") != F.col("b")).distinct())
-    return labelled
 
 
 def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

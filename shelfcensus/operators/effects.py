@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcensus.operators.components import connected_components
 from shelfcensus.operators.dimensions import lookup_names
 from shelfcensus.operators.kernels import solve_group
-from shelfcensus.operators.pairs import Measure, compare_members
+from shelfcensus.operators.pairs import compare_members
 from shelfcensus.storage import stored
 
 # The equations of a group of up to this many members take 32 MB, and are solved directly.
@@ -31,13 +31,14 @@ def member_effects(
     of_item = Window.partitionBy(item)
     centred = stored(
         cells.select(
-            F.col(member).alias("member"),
+            F.col(member).cast("long").alias("member"),
             item,
             (F.col(value) - F.avg(value).over(of_item)).alias("offset"),
-            F.pow(F.count("*").over(of_item), -0.5).alias("root"),
+            (1 / F.count("*").over(of_item)).alias("weight"),
         )
     )
-    links = stored(compare_members(centred, "member", item, {"weight": Measure("product", "root", "root")}))
+    pairs = compare_members(centred, "member", item, sums=["weight"])
+    links = stored(pairs.select("member_a", "member_b", F.col("a_weight").alias("weight")))
     totals = centred.groupBy("member").agg(F.count("*").alias("item_cnt"), F.sum("offset").alias("offset"))
     members = connected_components(totals, "member", links.select("member_a", "member_b"), "group_id")
 
@@ -55,7 +56,7 @@ def _solve_directly(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def _solve_iteratively(members: DataFrame, links: DataFrame) -> DataFrame:
     """Conjugate gradients, scaled by the diagonal, with every vector kept as a table."""
-    neighbours = links.select("member_a", "member_b", "weight").toDF("member", "other", "weight")
+    neighbours = links.toDF("member", "other", "weight")
     neighbours = neighbours.union(neighbours.select("other", "member", "weight"))
     degrees = neighbours.groupBy("member").agg(F.sum("weight").alias("degree"))
     scaled = F.coalesce(F.col("residual") / F.col("degree"), F.lit(0.0))

@@ -91,12 +91,13 @@ def grid_join(left: DataFrame, right: DataFrame, on: str, stripe_rows: int = STR
     Each side of a key is cut into stripes, and each pair of stripes is joined on its own, so
     that no task is left with all the matches of one key. Both inputs are read more than once.
     """
+    sides = left.select(on, F.lit("_row").alias("_side")).union(right.select(on, F.lit("_column")))
 
-    def stripes(rows: DataFrame, name: str) -> DataFrame:
-        needed = F.least(F.ceil(F.count("*") / stripe_rows), F.lit(MAX_STRIPES))
-        return rows.groupBy(on).agg(needed.alias(name))
+    def stripes(side: str) -> Column:
+        needed = F.floor(F.count_if(F.col("_side") == side) / stripe_rows) + 1
+        return F.least(needed, F.lit(MAX_STRIPES)).alias(side)
 
-    grid = measured(stripes(left, "_row").join(stripes(right, "_column"), on))
+    grid = measured(sides.groupBy(on).agg(stripes("_row"), stripes("_column")))
     cell = [on, "_row", "_column"]
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:

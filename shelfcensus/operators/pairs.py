@@ -5,58 +5,52 @@ chunk of items out as a matrix and reduces it straight to totals per pair, which
 """
 
 import math
-from typing import Literal, NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcensus.operators.kernels import compare_tile
 
-# A task's matrices have about CHUNK_ITEMS rows and up to twice BLOCK_MEMBERS columns.
-CHUNK_ITEMS = 2_048
+# A task's matrices have about CHUNK_ITEMS rows and up to twice BLOCK_MEMBERS columns: 32 MB each.
+CHUNK_ITEMS = 4_096
 BLOCK_MEMBERS = 512
 
 
-class Measure(NamedTuple):
-    """A total over shared items, of column ``a`` for the smaller member and ``b`` for the larger.
-
-    ``product`` sums a times b. ``below`` counts the items with a < b, ``above`` those with a > b.
-    """
-
-    kind: Literal["product", "below", "above"]
-    a: str
-    b: str
-
-
 def compare_members(
     cells: DataFrame,
     member: str,
     item: str,
-    measures: dict[str, Measure],
     *,
+    sums: Sequence[str] = (),
+    below: Mapping[str, tuple[str, str]] | None = None,
     chunk_items: int = CHUNK_ITEMS,
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
-    """One row per member_a < member_b that share an item, with shared_cnt and the ``measures``.
+    """One row per member_a < member_b that share an item, with shared_cnt and totals over those items.
+
+    Each total comes twice, as ``a_<name>`` and ``b_<name>``. ``sums`` are the columns of which a
+    member's own values are added up. ``below`` names pairs of columns, and counts the items for
+    which the member's own first column is less than the other member's second.
 
     ``cells`` has one row per whole-numbered member and item, without nulls. It is read twice, first
     to size the matrices. More members than fit one block are compared two blocks at a time.
     """
+    below = dict(below or {})
     member_cnt, item_cnt = cells.agg(F.approx_count_distinct(member), F.approx_count_distinct(item)).first()
     blocks = max(1, math.ceil(member_cnt / block_members))
     chunks = max(1, math.ceil(item_cnt / chunk_items))
     tiled = cells.select(
         F.col(member).cast("long").alias("member"),
         F.col(item).alias("item"),
-        *sorted({column for measure in measures.values() for column in (measure.a, measure.b)}),
+        *sorted(set(sums).union(*below.values())),
         F.pmod(F.xxhash64(item), F.lit(chunks)).alias("chunk"),
         F.pmod(F.xxhash64(member), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"),
     ).withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
 
-    wanted = {name: tuple(measure) for name, measure in measures.items()}
-    fields = [f"{name} {'double' if kind == 'product' else 'long'}" for name, (kind, _, _) in wanted.items()]
-    schema = ", ".join(["member_a long, member_b long, shared_cnt long", *fields])
-    partial = tiled.groupBy("tile", "chunk").applyInArrow(lambda tile: compare_tile(tile, wanted), schema)
-    totals = [F.sum(name).alias(name) for name in ("shared_cnt", *measures)]
-    return partial.groupBy("member_a", "member_b").agg(*totals)
+    kinds = dict.fromkeys(sums, "double") | dict.fromkeys(below, "long")
+    totals = {"shared_cnt": "long"} | {f"{side}_{name}": kind for name, kind in kinds.items() for side in "ab"}
+    schema = "member_a long, member_b long, " + ", ".join(f"{name} {kind}" for name, kind in totals.items())
+    partial = tiled.groupBy("chunk", "tile").applyInArrow(lambda tile: compare_tile(tile, sums, below), schema)
+    return partial.groupBy("member_a", "member_b").agg(*[F.sum(name).alias(name) for name in totals])

@@ -1,4 +1,4 @@
-"""Exact quantiles that never gather a key's values in one place."""
+"""Exact quantiles per key. Spark's own ``percentile`` would hold a hot key in one task's memory."""
 
 from collections.abc import Mapping
 from fractions import Fraction
@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcensus.operators.hot_keys import HOT_ROWS, split_hot_keys
 from shelfcensus.operators.ordering import running_totals
 
 BANDS_PER_DOUBLING = 64
@@ -20,12 +21,32 @@ def value_band(value: Column) -> Column:
     return F.when(value > 0, distance).when(value < 0, -distance).otherwise(0)
 
 
-def exact_quantiles(facts: DataFrame, key: str, value: str, levels: Mapping[str, Fraction]) -> DataFrame:
+def exact_quantiles(
+    facts: DataFrame,
+    key: str,
+    value: str,
+    levels: Mapping[str, Fraction],
+    *aggregates: Column,
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
     """Per key and level q, the value at position q times n, rounded up, of its n finite values.
 
-    Copies of a value are counted before the shuffle, and the distinct values are ranked band by
-    band. Spark's own ``percentile`` would hold all of a key's values in one task's memory.
+    Further ``aggregates`` share the one shuffle that an ordinary key takes.
     """
+    ordinary, hot = split_hot_keys(facts, key, hot_rows)
+    listed = ordinary.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("_sorted"), *aggregates)
+
+    def value_at(level: Fraction) -> Column:
+        position = F.ceil(F.size("_sorted").cast("long") * level.numerator / level.denominator)
+        return F.element_at("_sorted", F.greatest(position.cast("int"), F.lit(1)))
+
+    picked = listed.withColumns({name: value_at(level) for name, level in levels.items()}).drop("_sorted")
+    banded = _banded_quantiles(hot, key, value, levels)
+    return picked.unionByName(banded.join(hot.groupBy(key).agg(*aggregates), key) if aggregates else banded)
+
+
+def _banded_quantiles(facts: DataFrame, key: str, value: str, levels: Mapping[str, Fraction]) -> DataFrame:
+    """Copies of a value are counted before the shuffle, and the distinct values ranked band by band."""
     counts = facts.groupBy(key, value).agg(F.count("*").alias("_copies"))
     placed = running_totals(counts, [key], value_band(F.col(value)), [value], _position=F.col("_copies"))
 

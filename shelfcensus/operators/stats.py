@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfcensus.functions.columns import ColumnOrName
 from shelfcensus.functions.money import is_finite, round_money, rounded_mean
-from shelfcensus.operators.joins import lookup, measured, prefilter
+from shelfcensus.operators.joins import fits_broadcast, lookup, measured, prefilter
+from shelfcensus.storage import stored
+
+# This many means, of 16 bytes each, can always be broadcast.
+BROADCAST_MEANS = 100_000
 
 
 def price_summary(price: ColumnOrName) -> list[Column]:
@@ -28,10 +32,13 @@ def keyed_stats(keys: DataFrame, facts: DataFrame, key: str, value: str) -> Data
     return keys.select(key).distinct().join(stats, key, "left").fillna({"price_cnt": 0})
 
 
+def _means(stats: DataFrame, key: str) -> DataFrame:
+    return measured(stats.where(F.col("price_avg").isNotNull()).select(key, "price_avg"))
+
+
 def with_average(stats: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
     """The facts that have a finite value and a price_avg in ``stats``, with that mean."""
-    means = stats.where(F.col("price_avg").isNotNull()).select(key, "price_avg")
-    return lookup(facts.where(is_finite(value)), measured(means), key)
+    return lookup(facts.where(is_finite(value)), _means(stats, key), key)
 
 
 def below_average(stats: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
@@ -39,6 +46,22 @@ def below_average(stats: DataFrame, facts: DataFrame, key: str, value: str) -> D
     return with_average(stats, facts, key, value).where(F.col(value) < F.col("price_avg"))
 
 
-def below_average_keys(stats: DataFrame, facts: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """The distinct values of ``out``, null included, that have a fact below its key's mean."""
-    return below_average(stats, facts, key, value).select(out).distinct()
+def below_average_keys(
+    stats: DataFrame, facts: DataFrame, key: str, value: str, out: str, broadcast_means: int = BROADCAST_MEANS
+) -> DataFrame:
+    """The distinct values of ``out``, null included, that have a fact below its key's mean.
+
+    One such fact settles a value. So if there are too many means to broadcast, a first scan against
+    some of them settles nearly all values without a shuffle, and only the facts of the remaining
+    values are joined with all the means.
+    """
+
+    def undercutting(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+        return rows.join(thresholds, key).where(F.col(value) < F.col("price_avg")).select(out)
+
+    means, facts = _means(stats, key), facts.where(is_finite(value))
+    if fits_broadcast(means):
+        return undercutting(facts, F.broadcast(means)).distinct()
+    settled = stored(undercutting(facts, F.broadcast(means.limit(broadcast_means))).distinct())
+    lowest = lookup(facts, settled, out, "anti").groupBy(out, key).agg(F.min(value).alias(value))
+    return settled.union(undercutting(lowest, means)).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcensus.operators.changes import latest, validity_periods, with_previous_state
 from shelfcensus.plans.population.residents import in_cities
 from shelfcensus.sources.tables import read_tables
+from shelfcensus.storage import stored
 
 
 def place_events(updates: DataFrame) -> DataFrame:
@@ -33,3 +34,20 @@ def count_moves(updates: DataFrame, city_codes: DataFrame) -> DataFrame:
 def city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users moving between cities, which explains shifts in the city profiles."""
     return count_moves(*read_tables(spark, data_dir, "demography_updates", "city_codes"))
+
+
+def migration_balances(moves: DataFrame) -> DataFrame:
+    """Per city of :func:`count_moves`, the moves in and out, and the city that most arrivals come from."""
+    arrivals = moves.groupBy(F.col("to_city_id").alias("city_id")).agg(
+        F.sum("move_cnt").alias("arrival_cnt"),
+        F.min_by("from_city_id", F.struct(-F.col("move_cnt"), "from_city_id")).alias("main_origin_id"),
+    )
+    departures = moves.groupBy(F.col("from_city_id").alias("city_id")).agg(F.sum("move_cnt").alias("departure_cnt"))
+    both = arrivals.join(departures, "city_id", "full").fillna(0, ["arrival_cnt", "departure_cnt"])
+    net_cnt = (F.col("arrival_cnt") - F.col("departure_cnt")).alias("net_cnt")
+    return both.select("city_id", "arrival_cnt", "departure_cnt", net_cnt, "main_origin_id")
+
+
+def city_migration_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cities gain and lose users through moves, and where their newcomers mostly come from."""
+    return migration_balances(stored(city_moves(spark, data_dir).drop("user_cnt")))

@@ -1,11 +1,12 @@
 """Prices week by week. Weeks start on Monday 00:00 UTC and go by when a price was observed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.dates import week_start
 from shelfcensus.functions.money import is_finite, is_positive
 from shelfcensus.operators.changes import latest
+from shelfcensus.operators.effects import member_effects
 from shelfcensus.plans.pricing.shelves import has_city_and_product, only_watched
 from shelfcensus.sources.tables import read_tables
 
@@ -43,13 +44,17 @@ def prices_in_force(updates: DataFrame) -> DataFrame:
     )
 
 
+def price_weeks_later(weeks: int) -> Column:
+    """Among :func:`weekly_offers`, the pair's price one week later, or earlier for -1; null if none."""
+    is_adjacent = F.date_diff(F.lead("week_start", weeks).over(along_weeks()), "week_start") == 7 * weeks
+    return F.when(is_adjacent, F.lead("price", weeks).over(along_weeks()))
+
+
 def price_index(watchlist: DataFrame, updates: DataFrame) -> DataFrame:
     """Per city and week, the geometric mean change of the matched prices, chained from 100."""
-    follows_directly = F.date_diff("week_start", F.lag("week_start").over(along_weeks())) == 7
-    log_ratio = F.when(follows_directly, F.ln("price") - F.ln(F.lag("price").over(along_weeks())))
     weeks = (
         weekly_offers(watchlist, updates)
-        .withColumn("log_ratio", log_ratio)
+        .withColumn("log_ratio", F.ln("price") - F.ln(price_weeks_later(-1)))
         .groupBy("city_id", "week_start")
         .agg(F.count("log_ratio").alias("matched_cnt"), F.zeroifnull(F.avg("log_ratio")).alias("log_ratio"))
     )
@@ -61,3 +66,28 @@ def price_index(watchlist: DataFrame, updates: DataFrame) -> DataFrame:
 def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained weekly price index per city, over watch-listed products seen in consecutive weeks."""
     return price_index(*read_tables(spark, data_dir, "watchlist", "price_updates"))
+
+
+def drift_free_index(watchlist: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per week, a price index from the fit log price = week effect + effect of city and product.
+
+    A chained index drifts when products vanish during a special offer. This time-product-dummy index
+    compares all weeks at once. It is 100 in base_week, the first that common products link a week to.
+    """
+    cells = weekly_offers(watchlist, updates).select(
+        F.unix_date("week_start").alias("week"),
+        F.concat_ws(":", "city_id", "product_id").alias("shelf"),
+        F.ln("price").alias("log_price"),
+    )
+    base_effect = F.first("effect").over(Window.partitionBy("group_id").orderBy("week"))
+    return member_effects(cells, "week", "shelf", "log_price").select(
+        F.date_from_unix_date("week").alias("week_start"),
+        F.date_from_unix_date("group_id").alias("base_week"),
+        F.col("item_cnt").alias("price_cnt"),
+        (100 * F.exp(F.col("effect") - base_effect)).alias("price_index"),
+    )
+
+
+def national_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weekly index of watch-listed prices over all cities, free of the drift that chaining causes."""
+    return drift_free_index(*read_tables(spark, data_dir, "watchlist", "price_updates"))

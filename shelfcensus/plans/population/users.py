@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcensus.functions.dates import REPORT_DAY, age_years
 from shelfcensus.operators.dimensions import lookup_names
-from shelfcensus.operators.joins import lookup
+from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.operators.ordering import top_per_group
 from shelfcensus.plans.population.residents import in_cities
 from shelfcensus.sources.tables import read_table, read_tables
@@ -34,7 +34,7 @@ def label_users(
 ) -> DataFrame:
     """Each row with its city and country, or nulls; no row is lost or multiplied."""
     users = demography.select("user_id", F.col("city_id").alias("ok_city_id"), "country_id")
-    placed = lookup(users, named_codes(city_codes, cities), "ok_city_id", "left")
+    placed = lookup(users, measured(named_codes(city_codes, cities)), "ok_city_id", "left")
     labelled = lookup_names(placed, countries, "country_id", "country_name")
     return labelled.select("user_id", "ok_city_id", "rs_city_id", "city_name", "country_name")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcensus.functions.money import marked_up
 from shelfcensus.operators.components import connected_components
 from shelfcensus.operators.joins import lookup
-from shelfcensus.operators.pairs import Measure, compare_members
+from shelfcensus.operators.pairs import compare_members
 from shelfcensus.plans.pricing.shelves import city_prices, only_watched
 from shelfcensus.sources.tables import read_table, read_tables
 from shelfcensus.storage import stored
@@ -18,14 +18,9 @@ from shelfcensus.storage import stored
 def price_ratios(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     """Per city_a < city_b: who is cheaper how often, and the geometric mean of a's price over b's."""
     lowest = stored(only_watched(city_prices(prices, price=F.min("price")), watchlist))
-    cells = lowest.withColumns({"log_price": F.ln("price"), "one": F.lit(1.0)})
-    measures = {
-        "a_cheaper_cnt": Measure("below", "price", "price"),
-        "b_cheaper_cnt": Measure("above", "price", "price"),
-        "a_log_sum": Measure("product", "log_price", "one"),
-        "b_log_sum": Measure("product", "one", "log_price"),
-    }
-    return compare_members(cells, "city_id", "product_id", measures).select(
+    cells = lowest.withColumn("log_sum", F.ln("price"))
+    pairs = compare_members(cells, "city_id", "product_id", sums=["log_sum"], below={"cheaper_cnt": ("price", "price")})
+    return pairs.select(
         F.col("member_a").alias("city_a"),
         F.col("member_b").alias("city_b"),
         "shared_cnt",
@@ -53,14 +48,10 @@ def price_zones(
     """
     lowest = stored(city_prices(prices, price=F.min("price")))
     cells = lowest.withColumn("ceiling", marked_up("price", max_factor))
-    measures = {
-        "b_too_dear": Measure("below", "ceiling", "price"),
-        "a_too_dear": Measure("above", "price", "ceiling"),
-    }
+    pairs = compare_members(cells, "city_id", "product_id", below={"far_cheaper_cnt": ("ceiling", "price")})
     shared = F.col("shared_cnt")
-    agreed = shared - F.col("a_too_dear") - F.col("b_too_dear")
+    agreed = shared - F.col("a_far_cheaper_cnt") - F.col("b_far_cheaper_cnt")
     is_link = (shared >= min_shared) & (agreed * min_agreement.denominator >= shared * min_agreement.numerator)
-    pairs = compare_members(cells, "city_id", "product_id", measures)
     links = stored(pairs.where(is_link).select("member_a", "member_b"))
 
     link_ends = links.select(F.explode(F.array("member_a", "member_b")).alias("city_id"))

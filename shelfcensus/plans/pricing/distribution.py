@@ -16,13 +16,13 @@ QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4
 
 def price_distribution(prices: DataFrame) -> DataFrame:
     """Counts, quartiles and sample standard deviation per product. Quartiles are actual prices."""
-    priced = product_prices(prices)
-    dispersion = priced.groupBy("product_id").agg(
+    dispersion = (
         F.count("*").alias("price_cnt"),
-        F.count_distinct("city_id").alias("city_cnt"),
+        # A set of cities stays small however many prices there are, and needs no shuffle of its own.
+        F.size(F.collect_set("city_id")).cast("long").alias("city_cnt"),
         F.stddev_samp("price").alias("price_stddev"),
     )
-    described = dispersion.join(exact_quantiles(priced, "product_id", "price", QUARTILES), "product_id")
+    described = exact_quantiles(product_prices(prices), "product_id", "price", QUARTILES, *dispersion)
     return described.select("product_id", "price_cnt", "city_cnt", *QUARTILES, "price_stddev")
 
 

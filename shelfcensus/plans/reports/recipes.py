@@ -16,7 +16,7 @@ from shelfcensus.functions.dates import REPORT_DAY
 from shelfcensus.functions.money import price_gap
 from shelfcensus.operators.dimensions import lookup_names, map_codes
 from shelfcensus.operators.extremes import argmin_argmax, extreme_rows, group_extremes, rows_at_extremes
-from shelfcensus.operators.joins import lookup, prefilter
+from shelfcensus.operators.joins import lookup
 from shelfcensus.operators.people import summed, with_profile
 from shelfcensus.operators.stats import below_average_keys, keyed_stats
 from shelfcensus.plans.population.cities import EXTREME_PROFILES
@@ -34,7 +34,7 @@ def price_stat(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     return keyed_stats(watchlist, prices, "product_id", "price").select(schemas.PRICE_STAT.names)
 
 
-def _named(dimension: DataFrame, name: str) -> DataFrame:
+def only_named(dimension: DataFrame, name: str) -> DataFrame:
     """The reports travel as text, where an empty name is no name."""
     return dimension.where(F.col(name) != "")
 
@@ -45,7 +45,7 @@ def cheap_places(stats: DataFrame, prices: DataFrame, city_codes: DataFrame, cit
     A city without a code or a name stays, with null; so do prices without a city.
     """
     cheap = below_average_keys(stats, prices, "product_id", "price", "city_id")
-    named = cheap.join(_named(cities, "city_name"), "city_id", "left")
+    named = cheap.join(only_named(cities, "city_name"), "city_id", "left")
     return map_codes(named, city_codes, "city_id", "rs_city_id", "ok_city_id")
 
 
@@ -85,19 +85,17 @@ def unusual_cities(profiles: DataFrame, cities: DataFrame) -> DataFrame:
     The profiles carry no ids, so namesakes are taken too.
     """
     names = extreme_rows(profiles, EXTREME_PROFILES).select("city_name").distinct()
-    return _named(cities, "city_name").join(names, "city_name", "semi")
+    return only_named(cities, "city_name").join(names, "city_name", "semi")
 
 
 def price_spreads(chosen: DataFrame, prices: DataFrame, products: DataFrame) -> DataFrame:
-    """Cheapest and dearest product, and their price difference, in each of the ``chosen`` cities.
+    """Cheapest and dearest product, and their price difference, given the ``chosen`` cities' prices.
 
     Only rows with a product set a city's extremes, but every row at such a price is reported.
     Ties, repeated rows and ids repeated in ``products`` multiply the result.
     """
-    ranges = group_extremes(prefilter(complete_prices(prices), chosen, "city_id"), "city_id", "price")
-    extremes = chosen.select("city_id").join(ranges, "city_id")
-    ties = rows_at_extremes(prices, extremes, "city_id", "price")
-    named = lookup_names(ties, _named(products, "product_name"), "product_id", "product_name")
+    ties = rows_at_extremes(prices, group_extremes(complete_prices(prices), "city_id", "price"), "city_id", "price")
+    named = lookup_names(ties, only_named(products, "product_name"), "product_id", "product_name")
     return lookup(argmin_argmax(named, "city_id", "price", "product_name"), chosen, "city_id").select(
         "city_name",
         F.col("min_product_name").alias("cheapest_product_name"),
@@ -107,8 +105,9 @@ def price_spreads(chosen: DataFrame, prices: DataFrame, products: DataFrame) ->
 
 
 def product_stat(profiles: DataFrame, prices: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
-    """The :func:`price_spreads` of the :func:`unusual_cities`."""
-    return price_spreads(stored(unusual_cities(profiles, cities)), prices, products)
+    """The :func:`price_spreads` of the :func:`unusual_cities`, whose prices one scan sets aside."""
+    chosen = stored(unusual_cities(profiles, cities))
+    return price_spreads(chosen, stored(lookup(prices, chosen, "city_id", "semi")), products)
 
 
 def all_reports(

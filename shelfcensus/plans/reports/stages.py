@@ -12,8 +12,9 @@ from shelfcensus.operators.extremes import (
     group_extremes,
     rows_at_extremes,
 )
+from shelfcensus.operators.joins import lookup
 from shelfcensus.operators.ordering import ranked
-from shelfcensus.operators.people import HEAD_COUNTS, PROFILE, shares, tally_people, with_profile
+from shelfcensus.operators.people import HEAD_COUNTS, MAN, PROFILE, shares, tally_people, with_profile
 from shelfcensus.operators.stats import below_average_keys
 from shelfcensus.plans.population.cities import EXTREME_PROFILES
 from shelfcensus.plans.population.residents import place_tallies
@@ -66,6 +67,13 @@ def mapped_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_codes.join(counts, "ok_city_id", "left").fillna(0, list(HEAD_COUNTS))
 
 
+def mapped_men(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and mean age of the men of every mapped place code; nulls where there are none."""
+    city_codes, demography = read_tables(spark, data_dir, "city_codes", "demography")
+    men = with_profile(place_tallies(demography.where(F.col("gender") == MAN)))
+    return city_codes.join(men.select(F.col("city_id").alias("ok_city_id"), "men_cnt", "age_avg"), "ok_city_id", "left")
+
+
 def mapped_gender_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of men, women and all others for every mapped place code; null without users."""
     counts = mapped_gender_counts(spark, data_dir)
@@ -89,6 +97,13 @@ def extreme_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extreme_rows(stored(recipes.recipe_city_demography(spark, data_dir)), EXTREME_PROFILES)
 
 
+def named_city_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that can set a range in the third report: city name, product and price all known."""
+    prices, cities = read_tables(spark, data_dir, "prices", "cities")
+    named = lookup(complete_prices(prices), recipes.only_named(cities, "city_name"), "city_id")
+    return named.select("city_name", *prices.columns)
+
+
 def city_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest and highest price of every city, over its complete rows."""
     return group_extremes(complete_prices(read_table(spark, data_dir, "prices")), "city_id", "price")
@@ -96,10 +111,11 @@ def city_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at the two ends of each city's range, paired as in the third report, repeats and all."""
-    ties = rows_at_extremes(read_table(spark, data_dir, "prices"), city_price_ranges(spark, data_dir), "city_id", "price")
-    return argmin_argmax(ties, "city_id", "price", "product_id")
+    prices, ranges = read_table(spark, data_dir, "prices"), city_price_ranges(spark, data_dir)
+    return argmin_argmax(rows_at_extremes(prices, ranges, "city_id", "price"), "city_id", "price", "product_id")
 
 
 def registered_city_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third report for all registered cities, not only the unusual ones."""
-    return recipes.price_spreads(*read_tables(spark, data_dir, "cities", "prices", "products"))
+    cities, prices, products = read_tables(spark, data_dir, "cities", "prices", "products")
+    return recipes.price_spreads(cities, lookup(prices, cities, "city_id", "semi"), products)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcensus.plans.pricing.shelves import product_prices
-from shelfcensus.session import shuffle_partitions
 from shelfcensus.sources.tables import read_table
 
 LEVELS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+_LANES = 512
+
 
 def sketch_quantiles(prices: DataFrame, accuracy: int = 500) -> DataFrame:
     """Per product, actual prices whose rank is off by at most 1/``accuracy`` of its prices."""
@@ -28,20 +29,22 @@ def frequent_products(prices: DataFrame, support: float = 0.005, error: float =
     """Every product with a share of ``support`` of the rows, and none below ``support - error``.
 
     Each task keeps a frequent-items sketch of fixed size, so the shuffle doesn't grow with the
-    catalogue. Sketches are merged in lanes, whose leading items are added up. The sketch may
-    overcount by a quarter of ``error``, and cutting a lane's list may undercount by as much.
+    catalogue. The sketches are merged in lanes first, which leaves the last task only a few.
     """
-    reported = math.ceil(4 / error)
-    rows = prices.where(F.col("product_id").isNotNull())
-    lane = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(prices.sparkSession)))
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(reported), F.lit(4 * reported))
-    lanes = rows.select("product_id", lane.alias("lane")).groupBy("lane").agg(leaders.alias("leaders"))
-    estimates = (
-        lanes.select(F.inline("leaders"))
-        .groupBy(F.col("item").alias("product_id"))
-        .agg(F.sum("count").alias("row_estimate"))
-        .withColumn("total_cnt", rows.agg(F.count("*")).scalar())
+    # A sketch's counts are off by less than 3 / tracked of the rows.
+    tracked = F.lit(math.ceil(12 / error))
+    lane = F.pmod(F.spark_partition_id(), F.lit(_LANES))
+    rows = prices.where(F.col("product_id").isNotNull()).select("product_id", lane.alias("lane"))
+    lanes = rows.groupBy("lane").agg(
+        F.count("*").alias("row_cnt"),
+        F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked).alias("sketch"),
+    )
+    merged = lanes.agg(
+        F.sum("row_cnt").alias("total_cnt"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / (support - error))))
+    estimates = merged.select(F.inline(leaders).alias("product_id", "row_estimate"), "total_cnt")
     return estimates.where(F.col("row_estimate") >= (support - error / 2) * F.col("total_cnt"))
 
 

@@ -50,6 +50,8 @@ def read_delimited(spark: SparkSession, path: str, layout: TextLayout) -> DataFr
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read the input table called ``name`` from its headerless text form."""
+    if name not in INPUT_LAYOUTS:
+        raise ValueError(f"unknown input {name!r}; choose from {', '.join(INPUT_LAYOUTS)}")
     return read_delimited(spark, path, INPUT_LAYOUTS[name])
 
 
@@ -66,12 +68,8 @@ def parse_numbers(lines: DataFrame, text: str, layout: TextLayout) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of a file or folder: a unique line_id, file_name and line_text."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    """The unparsed lines of a file or folder, as file_name and line_text."""
+    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
 def write_delimited(

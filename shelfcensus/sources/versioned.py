@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from shelfcensus.operators.joins import lookup
+from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.sources.schemas import struct
-from shelfcensus.storage import complete_folders, replacing_writer
+from shelfcensus.storage import complete_folders, replacing_writer, stored
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|patch)-([\w.-]+)")
 
@@ -96,18 +96,31 @@ class VersionedTable:
         """The labels of the complete versions, oldest first."""
         return [version.label for version in self._versions()]
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The rows of the latest version, or of the one labelled ``as_of``; none before the first."""
-        chain = self._chain(as_of)
-        if not chain:
+    def read(self, as_of: str | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows of the latest version, or of the one labelled ``as_of``; none before the first.
+
+        ``only`` holds distinct values of one or more key columns. Other rows are then discarded in the
+        scan, before the patches are applied.
+        """
+        parts = [self._scan(version) for version in self._chain(as_of)]
+        if not parts:
             return _no_rows(self.spark, self.schema)
-        full, *patches = (self._scan(version).withColumn("_version", F.lit(version.number)) for version in chain)
-        if patches:
-            patched = reduce(DataFrame.union, patches)
-            newest = patched.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = lookup(full.union(patched), newest, self.keys, "left")
-            full = rows.where(F.col("_newest").isNull() | (F.col("_version") == F.col("_newest")))
-        return full.select(self.schema.names)
+
+        def wanted(scans: list[DataFrame]) -> DataFrame:
+            rows = reduce(DataFrame.union, scans)
+            return rows if only is None else lookup(rows, only, only.columns, "semi")
+
+        rows = wanted(parts)
+        if len(parts) > 1:
+            newest = measured(wanted(parts[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_newest")))
+            is_current = F.col("_newest").isNull() | (F.col("_version") == F.col("_newest"))
+            rows = lookup(rows, newest, self.keys, "left").where(is_current)
+        return rows.select(self.schema.names)
+
+    def read_unpatched(self) -> DataFrame:
+        """The current rows together with those that a patch has superseded. Takes no join."""
+        parts = [self._scan(version).drop("_version") for version in self._chain()]
+        return reduce(DataFrame.union, parts) if parts else _no_rows(self.spark, self.schema)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -119,6 +132,7 @@ class VersionedTable:
         if 0 < len(chain) <= self.max_patches:
             self._commit("patch", label, rows)
         elif chain:
+            rows = stored(rows)
             untouched = lookup(self.read(), rows.select(*self.keys).distinct(), self.keys, "anti")
             self.replace(label, untouched.unionByName(rows.select(self.schema.names)))
         else:
@@ -148,4 +162,5 @@ class VersionedTable:
         return chain
 
     def _scan(self, version: _Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")
+        return rows.withColumn("_version", F.lit(version.number))

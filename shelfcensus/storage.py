@@ -39,10 +39,10 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def folder_depth(spark: SparkSession, path: str) -> int:
-    """How many levels ``path`` lies below the root of its file system."""
+def url_path(spark: SparkSession, path: str) -> str:
+    """``path`` as it stands in the URLs of its files: absolute, escaped, without scheme or host."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).depth()
+    return file_system.makeQualified(location).toUri().getRawPath()
 
 
 def replacing_writer(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:

@@ -1,5 +1,5 @@
 """Streams that keep stored results current as files arrive in a landing folder.
 
-Each keeps its checkpoint and its tables below one output folder. Everything it writes is labelled
-with the batch number, so a batch that is replayed after a stop neither loses nor doubles a row.
+Each keeps its checkpoint and its tables below one output folder. Every write is tied to the number
+of its batch, so a batch that is replayed after a stop neither loses nor doubles a row.
 """

@@ -10,11 +10,11 @@ from shelfcensus.sources import schemas
 from shelfcensus.sources.tables import read_parquet
 from shelfcensus.sources.versioned import PartitionedTable
 from shelfcensus.storage import materialize
-from shelfcensus.streaming.runner import Pace, Sink, arriving_rows, batch_log, first_deliveries, run_streams
+from shelfcensus.streaming.runner import Pace, arriving_rows, each_batch, first_deliveries, run_streams
 
 
 def _alerts(spark: SparkSession, output: str) -> PartitionedTable:
-    return batch_log(spark, f"{output}/alerts", schemas.ALERTS)
+    return PartitionedTable(spark, f"{output}/alerts", schemas.ALERTS, "batch_id", schemas.LONG)
 
 
 def raise_alerts(
@@ -37,7 +37,7 @@ def raise_alerts(
     def alert(batch: DataFrame, batch_id: int) -> None:
         _alerts(spark, output).write_part(batch_id, below_average(means, batch, "product_id", "price"))
 
-    run_streams(pace, Sink(first_deliveries(updates, forget_after), alert, f"{output}/checkpoint"))
+    run_streams(pace, each_batch(first_deliveries(updates, forget_after), alert, f"{output}/checkpoint"))
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -4,6 +4,7 @@ Spark's streaming aggregates can only add. So the current rows are kept in a mer
 figures are corrected from it in each batch.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,16 +13,22 @@ from pyspark.sql.types import StructType
 
 from shelfcensus.functions.dates import age_years
 from shelfcensus.functions.money import finite, price_gap
-from shelfcensus.jobs.merges import INITIAL, PRICE_FEED, PROFILE_FEED, MergedTable
 from shelfcensus.operators.extremes import rows_at_extremes
-from shelfcensus.operators.joins import lookup, measured
+from shelfcensus.operators.joins import measured
 from shelfcensus.operators.people import PROFILE, TALLIES, summed, tally_people, with_profile
 from shelfcensus.plans.population.residents import city_tallies, in_cities
 from shelfcensus.sources import schemas
+from shelfcensus.sources.merged import INITIAL, PRICE_FEED, PROFILE_FEED, MergedTable
 from shelfcensus.sources.tables import read_parquet
 from shelfcensus.sources.versioned import VersionedTable
 from shelfcensus.storage import stored
-from shelfcensus.streaming.runner import Pace, Sink, arriving_rows, run_streams
+from shelfcensus.streaming.runner import Pace, arriving_rows, each_batch, run_streams
+
+# Every batch scans the stored users, so they are kept with only the columns that a profile needs.
+_RESIDENT_FEED = replace(
+    PROFILE_FEED,
+    schema=StructType([schemas.DEMOGRAPHY[name] for name in ("user_id", "birth_date", "gender", "city_id")]),
+)
 
 
 def _by_city(spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
@@ -44,14 +51,14 @@ def track_city_profile(
     other users are never counted again. ``report_day`` and the codes must stay the same.
     """
     codes = read_parquet(spark, city_codes, "city_codes")
-    users = MergedTable(spark, f"{output}/users", PROFILE_FEED)
+    users = MergedTable(spark, f"{output}/users", _RESIDENT_FEED)
     profiles = _by_city(spark, f"{output}/profiles", schemas.CITY_TALLIES)
     users.start_from(read_parquet(spark, demography, "demography"))
     if not profiles.labels():
         profiles.replace(INITIAL, with_profile(city_tallies(users.read(), codes, report_day)))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        before = stored(lookup(users.versions.read(), batch.select("user_id").distinct(), "user_id", "semi"))
+        before = stored(users.versions.read(only=measured(batch.select("user_id").distinct())))
         after = users.winners(batch, before)
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
         live = signed.where(~F.col("is_deleted"))
@@ -62,7 +69,7 @@ def track_city_profile(
         users.versions.upsert(str(batch_id), after)
 
     updates = arriving_rows(spark, landing, "demography_updates", pace)
-    run_streams(pace, Sink(updates, correct, f"{output}/checkpoint"))
+    run_streams(pace, each_batch(updates, correct, f"{output}/checkpoint"))
 
 
 def read_city_profile(spark: SparkSession, output: str) -> DataFrame:
@@ -97,9 +104,10 @@ def track_city_price_spread(spark: SparkSession, landing: str, output: str, pace
     def correct(batch: DataFrame, batch_id: int) -> None:
         shelves.apply(str(batch_id), batch)
         touched = measured(batch.select("city_id").distinct())
-        spreads.upsert(str(batch_id), current_spreads(lookup(shelves.versions.read(), touched, "city_id", "semi")))
+        spreads.upsert(str(batch_id), current_spreads(shelves.versions.read(only=touched)))
 
-    run_streams(pace, Sink(arriving_rows(spark, landing, "price_updates", pace), correct, f"{output}/checkpoint"))
+    updates = arriving_rows(spark, landing, "price_updates", pace)
+    run_streams(pace, each_batch(updates, correct, f"{output}/checkpoint"))
 
 
 def read_city_price_spread(spark: SparkSession, output: str) -> DataFrame:

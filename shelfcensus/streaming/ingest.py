@@ -3,19 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcensus.jobs.loads import Load, split_verdicts
+from shelfcensus.jobs.loads import Load, by_outcome, with_outcome
 from shelfcensus.plans.quality.validation import judge_price_lines
-from shelfcensus.sources.schemas import PRICES, STRING, struct
-from shelfcensus.sources.versioned import PartitionedTable
-from shelfcensus.storage import folder_depth
-from shelfcensus.streaming.runner import Pace, Sink, arriving, batch_log, run_streams
-
-
-def _outputs(spark: SparkSession, output: str) -> tuple[PartitionedTable, PartitionedTable]:
-    return (
-        batch_log(spark, f"{output}/prices", struct(PRICES, file_name=STRING)),
-        batch_log(spark, f"{output}/quarantine", struct(file_name=STRING, line_text=STRING, reason=STRING)),
-    )
+from shelfcensus.sources import schemas
+from shelfcensus.storage import url_path
+from shelfcensus.streaming.runner import Pace, appending, arriving, run_streams
 
 
 def ingest_price_files(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> None:
@@ -23,26 +15,23 @@ def ingest_price_files(spark: SparkSession, landing: str, output: str, pace: Pac
 
     A large file may arrive as a folder of parts; its file_name is then that of the folder.
     """
-    path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    file_name = F.get(F.split(path, "/"), folder_depth(spark, landing) + 1)
+    url, folder = F.col("_metadata.file_path"), f"{url_path(spark, landing)}/"
+    escaped = F.substring_index(F.substr(url, F.instr(url, folder) + len(folder)), "/", 1)
+    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    file_name = F.when(escaped.contains("%"), unescaped).otherwise(escaped)
     files = arriving(spark, pace).text(landing, recursiveFileLookup=True)
-    lines = files.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        for table, rows in zip(_outputs(spark, output), split_verdicts(batch)):
-            table.write_part(batch_id, rows)
-
-    run_streams(pace, Sink(judge_price_lines(lines), load, f"{output}/checkpoint"))
+    lines = with_outcome(judge_price_lines(files.select(file_name.alias("file_name"), files.value.alias("line_text"))))
+    run_streams(pace, appending(lines, f"{output}/lines", f"{output}/checkpoint").partitionBy("outcome"))
 
 
 def read_ingested(spark: SparkSession, output: str) -> Load:
     """The prices loaded and the lines quarantined so far."""
-    return Load(*[table.read().drop("batch_id") for table in _outputs(spark, output)])
+    return by_outcome(spark.read.schema(schemas.INGESTED_LINES).parquet(f"{output}/lines"))
 
 
 def file_accounts(load: Load) -> DataFrame:
     """Per file_name, the number of its lines in the table and in quarantine, and the sum loaded."""
-    lines = load.table.select("file_name", "price").unionByName(load.quarantine.select("file_name"), True)
+    lines = load.table.unionByName(load.quarantine, allowMissingColumns=True)
     return lines.groupBy("file_name").agg(
         F.count("price").alias("loaded_cnt"),
         F.count_if(F.col("price").isNull()).alias("rejected_cnt"),

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcensus.functions.dates import week_start
+from shelfcensus.functions.dates import hours_between, week_start
 from shelfcensus.operators.stats import price_summary
 from shelfcensus.plans.pricing.shelves import only_watched, product_prices
 from shelfcensus.sources import schemas
 from shelfcensus.sources.tables import read_parquet
-from shelfcensus.sources.versioned import PartitionedTable, VersionedTable
-from shelfcensus.streaming.runner import Pace, Sink, arriving_rows, batch_log, first_deliveries, run_streams
+from shelfcensus.sources.versioned import VersionedTable
+from shelfcensus.streaming.runner import Pace, appending, arriving_rows, each_batch, first_deliveries, run_streams
 
 
 def _product_stats(spark: SparkSession, output: str) -> VersionedTable:
@@ -28,7 +28,7 @@ def track_price_stat(spark: SparkSession, watchlist: str, landing: str, output:
     def publish(changed: DataFrame, batch_id: int) -> None:
         _product_stats(spark, output).upsert(str(batch_id), only_watched(changed, watched))
 
-    run_streams(pace, Sink(stats, publish, f"{output}/checkpoint", "update"))
+    run_streams(pace, each_batch(stats, publish, f"{output}/checkpoint", "update"))
 
 
 def read_price_stat(spark: SparkSession, output: str) -> DataFrame:
@@ -40,10 +40,6 @@ def _weekly_stats(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/stats", schemas.WEEKLY_PRICE_STAT, ("week_start", "product_id"))
 
 
-def _late_updates(spark: SparkSession, output: str) -> PartitionedTable:
-    return batch_log(spark, f"{output}/late", schemas.PRICE_UPDATES)
-
-
 def track_weekly_price_stat(
     spark: SparkSession, landing: str, output: str, late_hours: int = 168, forget_after: str = "", pace: Pace = Pace()
 ) -> None:
@@ -53,7 +49,7 @@ def track_weekly_price_stat(
     depends on the row alone, where a watermark would depend on how the rows fall into batches.
     """
     observations = product_prices(arriving_rows(spark, landing, "price_updates", pace).where(~F.col("is_deleted")))
-    is_late = F.unix_micros("received_at") - F.unix_micros("observed_at") > late_hours * 3_600_000_000
+    is_late = hours_between("observed_at", "received_at") > late_hours
     stats = (
         first_deliveries(observations, forget_after)
         .groupBy(week_start("observed_at").alias("week_start"), "product_id")
@@ -63,13 +59,11 @@ def track_weekly_price_stat(
     def publish(changed: DataFrame, batch_id: int) -> None:
         _weekly_stats(spark, output).upsert(str(batch_id), changed)
 
-    def set_aside(late: DataFrame, batch_id: int) -> None:
-        _late_updates(spark, output).write_part(batch_id, late)
-
+    late = first_deliveries(observations.where(is_late), forget_after)
     run_streams(
         pace,
-        Sink(stats, publish, f"{output}/checkpoint/stats", "update"),
-        Sink(first_deliveries(observations.where(is_late), forget_after), set_aside, f"{output}/checkpoint/late"),
+        each_batch(stats, publish, f"{output}/checkpoint/stats", "update"),
+        appending(late, f"{output}/late", f"{output}/checkpoint/late"),
     )
 
 
@@ -80,4 +74,4 @@ def read_weekly_price_stat(spark: SparkSession, output: str) -> DataFrame:
 
 def read_late_updates(spark: SparkSession, output: str) -> DataFrame:
     """The updates that were set aside, once each."""
-    return _late_updates(spark, output).read().drop("batch_id")
+    return read_parquet(spark, f"{output}/late", "price_updates")

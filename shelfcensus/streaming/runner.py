@@ -2,15 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from shelfcensus.sources.schemas import LONG, TABLES
-from shelfcensus.sources.versioned import PartitionedTable
+from shelfcensus.sources.schemas import TABLES
 from shelfcensus.storage import scratch_scope
 
 
@@ -27,15 +24,6 @@ class Pace:
     files_per_batch: int = 10_000
 
 
-class Sink(NamedTuple):
-    """Streaming ``rows``, and the function that is to ``write`` each batch, given its number."""
-
-    rows: DataFrame
-    write: Callable[[DataFrame, int], None]
-    checkpoint: str
-    mode: str = "append"
-
-
 def arriving(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader of landing folders that also takes files with an old modification time."""
     return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
@@ -58,33 +46,36 @@ def first_deliveries(updates: DataFrame, forget_after: str = "") -> DataFrame:
     return timed.dropDuplicatesWithinWatermark(["update_id"]).drop("_seen_at")
 
 
-def batch_log(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
-    """A table to which each batch appends its rows exactly once."""
-    return PartitionedTable(spark, path, schema, "batch_id", LONG)
+def appending(rows: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
+    """A sink that appends each row exactly once to a Parquet table."""
+    return rows.writeStream.format("parquet").options(path=table, checkpointLocation=checkpoint)
 
 
-def run_streams(pace: Pace, *sinks: Sink) -> None:
-    """Run the sinks side by side, each from its checkpoint, until all are done or one fails."""
-    queries: list[StreamingQuery] = []
-    try:
-        queries.extend(_start(sink, pace) for sink in sinks)
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
+def each_batch(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+) -> DataStreamWriter:
+    """A sink that has ``write`` store each batch, given its number. After a stop it may get one again."""
 
-def _start(sink: Sink, pace: Pace) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         # Reading the whole batch is what commits the stream's state, even if nothing is left to write.
-        batch.persist().count()
+        batch.persist().write.format("noop").mode("append").save()
         try:
             with scratch_scope(batch.sparkSession):
-                sink.write(batch, batch_id)
+                write(batch, batch_id)
         finally:
             batch.unpersist()
 
+    return rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(process)
+
+
+def run_streams(pace: Pace, *sinks: DataStreamWriter) -> None:
+    """Run the sinks side by side, each from its checkpoint, until all are done or one fails."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = sink.rows.writeStream.outputMode(sink.mode).option("checkpointLocation", sink.checkpoint)
-    return writer.foreachBatch(process).trigger(**trigger).start()
+    queries: list[StreamingQuery] = []
+    try:
+        queries.extend(sink.trigger(**trigger).start() for sink in sinks)
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
