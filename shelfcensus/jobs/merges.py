@@ -1,5 +1,6 @@
 """Merging the change feeds into the stored price and user tables, a month at a time."""
 
+import logging
 from collections.abc import Iterator
 from datetime import date, timedelta
 
@@ -11,6 +12,8 @@ from shelfcensus.sources.merged import PRICE_FEED, PROFILE_FEED, MergedTable
 from shelfcensus.sources.tables import read_parquet, table_path
 from shelfcensus.storage import scratch_folder, write_table
 
+_log = logging.getLogger(__name__)
+
 
 def monthly_deliveries(updates: DataFrame, done: list[str]) -> Iterator[tuple[str, DataFrame]]:
     """The feed by UTC month of received_at, labelled with the month's first day, except those ``done``.
@@ -20,6 +23,7 @@ def monthly_deliveries(updates: DataFrame, done: list[str]) -> Iterator[tuple[st
     months: list[date] = updates.agg(F.collect_set(month_start("received_at"))).first()[0]
     for month in sorted(months):
         if month.isoformat() not in done:
+            _log.info("taking the delivery of %s", f"{month:%B %Y}")
             start, end = utc_midnight(month), utc_midnight((month + timedelta(days=31)).replace(day=1))
             yield month.isoformat(), updates.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 

@@ -110,4 +110,5 @@ def run_all_reports(
 
 def city_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second report as the third job finds it: written as one ordered ';' file, and read back."""
-    return write_report(recipes.recipe_city_demography(spark, data_dir), "city_demography", scratch_folder(spark, "csv"))
+    rows = recipes.recipe_city_demography(spark, data_dir)
+    return write_report(rows, "city_demography", scratch_folder(spark, "report"))

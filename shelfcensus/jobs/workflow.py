@@ -4,6 +4,7 @@ An output counts as done when its write ran to the end, even if it has no rows.
 job left behind is made again and replaced.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -22,6 +23,8 @@ from shelfcensus.sources import schemas
 from shelfcensus.sources.delimited import read_input
 from shelfcensus.storage import complete_folders, is_complete, materialize, scratch_folder, scratch_scope, stored
 
+_log = logging.getLogger(__name__)
+
 
 def stored_report(
     spark: SparkSession, report: str, path: str, compute: Callable[[], DataFrame], rebuild: bool = False
@@ -44,7 +47,7 @@ def run_workflow(
     inputs: InputPaths,
     output_dir: str,
     single_file: bool = True,
-    on_step: Callable[[str, str], None] = lambda report, action: None,
+    on_step: Callable[[str, str], None] = partial(_log.info, "%s: %s"),
 ) -> DataFrame:
     """Make the wanted report and those before it, skipping each whose output is complete.
 

@@ -32,19 +32,18 @@ def city_features(
 
 def segment_cities(features: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Add a ``segment`` to :func:`city_features`, by k-means on their standardised values."""
-    cities = stored(features.sortWithinPartitions("city_id"))
-    if cities.isEmpty():
-        return cities.withColumn("segment", F.lit(0))
     # Rounded, or standardising would blow the floating-point noise of a constant up to a feature.
     values = [F.col("age_avg"), F.col("men_share"), F.col("log_price_level"), F.ln("user_cnt")]
     inputs = {f"x{position}": F.round(value, 12) for position, value in enumerate(values)}
+    points = stored(features.withColumns(inputs).sortWithinPartitions("city_id"))
+    if points.select(*inputs).distinct().count() < 2:
+        return points.select(*features.columns, F.lit(0).alias("segment"))
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=200, tol=0.0, predictionCol="segment"),
     ]
-    points = cities.withColumns(inputs)
-    return Pipeline(stages=stages).fit(points).transform(points).select(*cities.columns, "segment")
+    return Pipeline(stages=stages).fit(points).transform(points).select(*features.columns, "segment")
 
 
 def city_segments(spark: SparkSession, data_dir: str) -> DataFrame:

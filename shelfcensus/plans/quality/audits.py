@@ -56,7 +56,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts and the range of every column of numeric tables; NaN and infinity count as null."""
     columns = [f"{table}.{name}" for table, rows in tables.items() for name in rows.columns]
     value = F.coalesce("fraction", F.col("whole").cast("double"))
-    names = [F.substring_index("column", ".", side).alias(name) for side, name in ((1, "table_name"), (-1, "column_name"))]
+    table_name, column_name = (F.substring_index("column", ".", side) for side in (1, -1))
     profile = value_counts(tables, columns).groupBy("column").agg(
         F.sum("rows").alias("row_cnt"),
         _sum_where(value.isNull(), "rows").alias("null_cnt"),
@@ -64,7 +64,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
-    return profile.select(*names, "*").drop("column")
+    return profile.select(table_name.alias("table_name"), column_name.alias("column_name"), "*").drop("column")
 
 
 def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

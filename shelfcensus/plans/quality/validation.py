@@ -22,8 +22,8 @@ OK = "ok"
 def _judge(lines: DataFrame, layout: TextLayout, faults: Mapping[str, Column]) -> DataFrame:
     """``faults`` are conditions on the typed columns and on the raw ``_fields``, in order of rank."""
     values = {
-        column.name: strict_number(field) if column.dataType == schemas.DOUBLE else strict_integer(field, column.dataType)
-        for column, field in zip(layout.schema, _raw_fields(layout))
+        field.name: strict_number(raw) if field.dataType == schemas.DOUBLE else strict_integer(raw, field.dataType)
+        for field, raw in zip(layout.schema, _raw_fields(layout))
     }
     status = F.when(is_blank("line_text"), "blank").when(F.size("_fields") != len(values), "field_count")
     for reason, applies in faults.items():

@@ -39,7 +39,8 @@ def frequent_products(prices: DataFrame, support: float = 0.005, error: float =
         F.count("*").alias("row_cnt"),
         F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked).alias("sketch"),
     )
-    merged = lanes.agg(
+    # Grouped by a constant, because an ungrouped aggregate fails in a task that gets no sketch.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("row_cnt").alias("total_cnt"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
