@@ -57,7 +57,7 @@ class _Maker:
 
     def price(self) -> tuple:
         city, product = self.hot([*range(1, 14), None]), self.hot([*range(1, 31), None])
-        usual = round((product or 1) * self.random.choice([10, 10.5, 11, 11]) * (1 + (city or 0) // 5), 3)
+        usual = round((product or 1) * self.random.choice([10.0, 10.5, 11.0, 11.0]) * (1 + (city or 0) // 5), 3)
         return city, product, 7.5 if product == 30 else self.sometimes(ODD_PRICES, usual, 0.04)
 
     def profile(self) -> tuple:

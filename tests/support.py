@@ -1,18 +1,45 @@
 """Building small tables, and comparing results with DuckDB."""
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfcensus.sources.delimited import INPUT_LAYOUTS
 from shelfcensus.sources.schemas import TABLES
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of the same application that differs in these settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, test: Callable, check: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``check`` for every selected case of ``test``. Tiny Spark jobs mostly wait, so they overlap well."""
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {tuple(case.values()): pool.submit(check, **case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
 
 def generated_data(scale: str) -> str:
     """The folder of the generated tables at that scale."""
@@ -35,6 +62,41 @@ def write_parquet(path: Path, name: str, rows: Iterable[Sequence]) -> str:
     return str(path)
 
 
+def write_text(path: Path, name: str, rows: Iterable[Sequence]) -> str:
+    """The rows as the headerless text form of the input called ``name``."""
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, delimiter=INPUT_LAYOUTS[name].sep, lineterminator="\n")
+        writer.writerows(["NaN" if value != value else value for value in row] for row in rows)
+    return str(path)
+
+
+def part_files(folder: Path) -> list[Path]:
+    return sorted(folder.glob("part-*"))
+
+
+def file_lines(file: Path) -> list[list[str]]:
+    """The fields of each line of a ';' file, header included."""
+    with file.open(encoding="utf-8", newline="") as lines:
+        return list(csv.reader(lines, delimiter=";"))
+
+
+def fingerprint(folder: Path) -> dict[Path, int]:
+    """Changes whenever a file below the folder is added, removed or written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def leave_unfinished(folder: Path) -> None:
+    """Make an output look as if its job had been stopped just before the end."""
+    (folder / "_SUCCESS").unlink()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of the data folder."""
     connection = duckdb.connect()
@@ -49,12 +111,15 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    return tuples(duck(data_dir).sql(statement).to_arrow_table())
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that noise in a float can't change the order."""
     exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
-    return exact, [float(f"{value:.9g}") if isinstance(value, float) and value == value else math.inf for value in row], [
-        value is None for value in row
-    ]
+    floats = [float(f"{value:.9g}") if isinstance(value, float) and value == value else math.inf for value in row]
+    return exact, floats, [value is None for value in row]
 
 
 def _same(actual: object, expected: object) -> bool:
