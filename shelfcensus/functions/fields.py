@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from shelfcensus.functions.columns import ColumnOrName
+from shelfcensus.functions.columns import ColumnOrName, as_column
 
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
@@ -14,7 +14,8 @@ _NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 def is_blank(line: ColumnOrName) -> Column:
     """True for a line that is empty or holds only spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    # Such a line sorts before "!", which spares nearly all others the costly trim.
+    return (as_column(line) < "!") & (F.btrim(line, F.lit(" \t")) == "")
 
 
 def split_fields(line: ColumnOrName, sep: str) -> Column:

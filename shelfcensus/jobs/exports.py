@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcensus.operators.ordering import running_totals
+from shelfcensus.operators.ordering import numbered_in_place
 from shelfcensus.plans.feeds.weeks import prices_in_force
 from shelfcensus.plans.pricing.shelves import complete_prices
 from shelfcensus.session import shuffle_partitions
@@ -16,7 +16,7 @@ from shelfcensus.sources.tables import read_parquet, table_path
 from shelfcensus.storage import scratch_folder, write_table
 
 CATALOGUE = TextLayout(schemas.PRODUCTS, ";", header=True)
-PRICE_LIST = TextLayout(schemas.struct(product_id=schemas.LONG, price=schemas.DOUBLE), ";", header=True)
+PRICE_LIST = TextLayout(schemas.PRICE_LIST, ";", header=True)
 
 # Part files are numbered with five digits; beyond that, their names would no longer sort.
 _MOST_PARTS = 100_000
@@ -34,7 +34,7 @@ def product_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_price_lists(spark: SparkSession, prices: str, output: str) -> None:
-    """Write each city's prices, dearest first, as ';' files in a folder per city.
+    """Write each city's prices, numbered from the dearest, as ';' files in a folder per city.
 
     The sort is by ranges over all cities, so the capital's list is written by many tasks, and its
     files continue each other in name order.
@@ -43,24 +43,20 @@ def export_price_lists(spark: SparkSession, prices: str, output: str) -> None:
     order = [F.asc("city_id"), F.desc("price"), F.asc("product_id")]
     # The origin lets a range end in the middle of a long run of identical rows.
     ranges = rows.repartitionByRange(min(shuffle_partitions(spark), _MOST_PARTS), *order, "origin")
-    write_delimited(ranges.sortWithinPartitions(*order), output, PRICE_LIST, partition_by=["city_id"])
+    # Spark compares a sort's first key much faster than the others, so one number leads for city and price.
+    lead = F.col("city_id") - F.atan(F.col("price") / 1_000) / 8
+    with numbered_in_place(ranges.drop("origin").sortWithinPartitions(lead, *order), "city_id", "line_no") as lines:
+        write_delimited(lines, output, PRICE_LIST, partition_by=["city_id"])
 
 
 def read_price_lists(spark: SparkSession, path: str) -> DataFrame:
-    """The exported lists as one table; line_no counts through a city's files in name order."""
+    """The exported lists as one table."""
     schema = schemas.struct(PRICE_LIST.schema, city_id=schemas.LONG)
-    # Spark names a file part-<task>-<id of the write>.c<number within the task>.csv.
-    name = F.col("_metadata.file_name")
-    task, number = F.substring(name, 6, 5).cast("long"), F.substring(name, -7, 3).cast("long")
-    split = F.struct(task * 1_000 + number, "_metadata.file_block_start")
-    lines = spark.read.options(**PRICE_LIST.options).csv(path, schema=schema)
-    lines = lines.withColumns({"split": split, "position": F.monotonically_increasing_id()})
-    numbered = running_totals(lines, ["city_id"], F.col("split"), ["position"], line_no=F.lit(1))
-    return numbered.select("city_id", "line_no", "product_id", "price")
+    return spark.read.options(**PRICE_LIST.options).csv(path, schema=schema).select("city_id", *PRICE_LIST.schema.names)
 
 
 def city_price_lists_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's full price list, dearest first, numbered as it stands in the exported files."""
+    """Every city's full price list, dearest first, as it stands in the exported files."""
     folder = scratch_folder(spark, "price-lists")
     export_price_lists(spark, table_path(data_dir, "prices"), folder)
     return read_price_lists(spark, folder)

@@ -36,12 +36,13 @@ def segment_cities(features: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     values = [F.col("age_avg"), F.col("men_share"), F.col("log_price_level"), F.ln("user_cnt")]
     inputs = {f"x{position}": F.round(value, 12) for position, value in enumerate(values)}
     points = stored(features.withColumns(inputs).sortWithinPartitions("city_id"))
-    if points.select(*inputs).distinct().count() < 2:
+    if points.isEmpty():
         return points.select(*features.columns, F.lit(0).alias("segment"))
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=200, tol=0.0, predictionCol="segment"),
+        # The default solver fails if there are fewer distinct cities than segments.
+        KMeans(k=segments, seed=seed, maxIter=200, tol=0.0, solver="row", predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).select(*features.columns, "segment")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.dates import utc_hour
@@ -31,10 +31,23 @@ def with_previous_state(events: DataFrame, key: str, time: str, state: Sequence[
 def validity_periods(events: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
     """One row per run of events with equal ``state``, nulls being equal.
 
-    valid_from is the run's first instant, and valid_to that of the next run, or null.
+    valid_from is the run's first instant, and valid_to that of the next run, or null. Runs are found
+    hour by hour. Only the first and the last of each hour can reach beyond it, and meet by key.
     """
-    compared = with_previous_state(events.select(key, time, *state), key, time, state)
-    changes = compared.where(~F.struct(*state).eqNullSafe(F.col("previous")))
-    starts = changes.select(key, F.col(time).alias("valid_from"), *state)
-    periods = with_neighbour(starts, key, utc_hour("valid_from"), F.desc("valid_from"), "valid_from", "valid_to")
-    return periods.select(key, "valid_from", "valid_to", *state)
+    in_hour = Window.partitionBy(key, "_hour").orderBy(time)
+    forwards, backwards = (Window.partitionBy(key).orderBy(direction(time)) for direction in (F.asc, F.desc))
+
+    def changes_state(window: WindowSpec) -> Column:
+        return ~F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(window))
+
+    hourly = events.select(key, time, *state, utc_hour(time).alias("_hour")).withColumn("_new", changes_state(in_hour))
+    runs = hourly.where("_new").withColumns(
+        {"valid_to": F.lead(time).over(in_hour), "_opens_hour": F.lag(time).over(in_hour).isNull()}
+    )
+    is_outer = F.col("_opens_hour") | F.col("valid_to").isNull()
+    outer = runs.where(is_outer).withColumn("_new", ~F.col("_opens_hour") | changes_state(forwards))
+    # An open run ends where a new one starts, or where its continuation in a later hour ends.
+    end = F.when(F.col("_new"), F.col(time)).otherwise(F.col("valid_to"))
+    next_end = F.last(end, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    joined = outer.withColumn("valid_to", F.coalesce("valid_to", next_end)).where("_new")
+    return runs.where(~is_outer).unionByName(joined).select(key, F.col(time).alias("valid_from"), "valid_to", *state)

@@ -51,10 +51,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return salted_join(facts, dimension, keys, how)
 
 
-def prefilter(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+def prefilter(facts: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     """Discard early the facts that a later join with ``keys`` would, if that takes no shuffle."""
-    keys = keys.select(on)
-    return facts.join(F.broadcast(keys), on, "semi") if fits_broadcast(keys) else facts
+    keys = keys.select(*on)
+    return facts.join(F.broadcast(keys), list(on), "semi") if fits_broadcast(keys) else facts
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:

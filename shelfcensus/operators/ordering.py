@@ -5,7 +5,8 @@ that never falls along the order. Windows run within a slice, and a second windo
 or two per slice, carries their results across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from shelfcensus.functions.columns import ColumnOrName
 from shelfcensus.storage import stored
 
+# Up to this many runs of a group within a partition are broadcast; with more, the rows are shuffled.
+_BROADCAST_RUNS = 1_000_000
+
 
 def top_per_group(
     rows: DataFrame, group: str, order: Sequence[ColumnOrName], limit: int, number: str
@@ -68,6 +72,29 @@ def ranked(rows: DataFrame, order: Sequence[ColumnOrName], number: str, **amount
     return running_totals(sliced, [], F.col("_range"), order, **amounts).drop("_range", f"{number}_total")
 
 
+@contextmanager
+def numbered_in_place(in_order: DataFrame, group: str, number: str) -> Iterator[DataFrame]:
+    """Number each group's rows from 1, given rows that are sorted within and across their partitions.
+
+    Rows need not move: a partition only has to learn how many rows its groups have before it. They
+    are cached while the block lasts, which pins the sampled bounds of a range partitioning.
+    """
+    places = {"_part": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = in_order.withColumns(places).persist()
+    try:
+        runs = placed.groupBy(group, "_part").agg(F.count("*").alias("_rows"), F.min("_position").alias("_start"))
+        earlier = F.sum("_rows").over(Window.partitionBy(group).orderBy("_part")) - F.col("_rows")
+        shifts = stored(runs.select(group, "_part", (earlier + 1 - F.col("_start")).alias("_shift")))
+        if shifts.count() > _BROADCAST_RUNS:
+            shifted = placed.join(shifts, [group, "_part"]).repartitionByRange("_position")
+        else:
+            shifted = placed.join(F.broadcast(shifts), [group, "_part"])
+        numbered = shifted.select(*in_order.columns, (F.col("_position") + F.col("_shift")).alias(number))
+        yield numbered.sortWithinPartitions(group, number)
+    finally:
+        placed.unpersist()
+
+
 def with_neighbour(
     rows: DataFrame, group: str, slices: Column, order: Column, value: ColumnOrName, name: str
 ) -> DataFrame:

@@ -38,27 +38,25 @@ def city_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_costs(watchlist: DataFrame, prices: DataFrame, cities: DataFrame) -> DataFrame:
     """What one of each priced watch-listed product costs in every registered city.
 
-    That is the national basket plus the city's surcharges on the products it sells itself, so the
-    gaps of a city are never listed.
+    A city's gaps are never listed: they are the national basket less the products that it sells. Whole
+    units are subtracted apart from fractions, so that an absurd price cancels without leaving an error.
     """
+    whole = F.rint("national_price")
+    parts = {"cnt": F.lit(1), "whole": whole, "fraction": F.col("national_price") - whole}
     sellers = stored(
         _with_national_price(watchlist, prices)
         .groupBy("city_id")
         .agg(
-            F.count("*").alias("priced_cnt"),
-            F.sum(F.col("price") - F.col("national_price")).alias("surcharge"),
-            F.count_if("is_first_seller").alias("first_cnt"),
-            F.sum(F.when(F.col("is_first_seller"), F.col("national_price"))).alias("first_cost"),
+            F.sum("price").alias("own_cost"),
+            *[F.sum(part).alias(f"priced_{name}") for name, part in parts.items()],
+            *[F.sum(F.when(F.col("is_first_seller"), part)).alias(f"first_{name}") for name, part in parts.items()],
         )
     )
-    basket_cnt, basket_cost = (sellers.agg(F.zeroifnull(F.sum(part))).scalar() for part in ("first_cnt", "first_cost"))
-    registered = cities.join(sellers, "city_id", "left").fillna(0, ["priced_cnt", "surcharge"])
-    return registered.select(
-        "city_id",
-        "priced_cnt",
-        (basket_cnt - F.col("priced_cnt")).alias("filled_cnt"),
-        (basket_cost + F.col("surcharge")).alias("basket_cost"),
-    )
+    basket = sellers.agg(F.struct(*[F.zeroifnull(F.sum(f"first_{name}")).alias(name) for name in parts])).scalar()
+    filled = {name: F.col("basket")[name] - F.col(f"priced_{name}") for name in parts}
+    registered = cities.join(sellers, "city_id", "left").fillna(0).withColumn("basket", basket)
+    cost = F.col("own_cost") + filled["whole"] + filled["fraction"]
+    return registered.select("city_id", "priced_cnt", filled["cnt"].alias("filled_cnt"), cost.alias("basket_cost"))
 
 
 def city_basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcensus.functions.money import is_positive
 from shelfcensus.operators.quantiles import exact_quantiles
 from shelfcensus.plans.pricing.shelves import product_prices
 from shelfcensus.sources.tables import read_tables
@@ -14,19 +13,18 @@ from shelfcensus.sources.tables import read_tables
 UNITS = {"кг": ("kg", 1), "г": ("kg", 1000), "л": ("l", 1), "мл": ("l", 1000), "шт": ("piece", 1), "м²": ("m2", 1)}
 
 # A pack size follows a comma and a blank: "Чай Утро, 250 г". Without a number it is one unit.
-_PACK = rf",\h+([0-9]+(?:[.,][0-9]+)?)?\h*({'|'.join(UNITS)})(?:\P{{L}}|$)"
+_PACK = rf"(?iu),\h+([0-9]+(?:[.,][0-9]+)?)?\h*({'|'.join(UNITS)})(?:\P{{L}}|$)"
 
 
 def pack_sizes(products: DataFrame) -> DataFrame:
     """Each distinct ``pack_size`` that a product's names state, in the base ``unit``."""
-    number, abbreviation = (F.regexp_extract(F.lower("product_name"), _PACK, group) for group in (1, 2))
+    number, written = (F.regexp_extract("product_name", _PACK, group) for group in (1, 2))
+    abbreviation = F.translate(written, "".join(UNITS).upper(), "".join(UNITS))
     amount = F.when(number == "", 1.0).otherwise(F.translate(number, ",", ".").cast("double"))
-    packs = [
-        F.when(F.col("abbreviation") == name, F.struct(F.lit(unit).alias("unit"), (amount / parts).alias("pack_size")))
-        for name, (unit, parts) in UNITS.items()
-    ]
-    parsed = products.withColumn("abbreviation", abbreviation).select("product_id", F.inline(F.array(*packs)))
-    return parsed.where(is_positive("pack_size")).distinct()
+    bases = [F.struct(F.lit(unit).alias("unit"), F.lit(parts).alias("parts")) for unit, parts in UNITS.values()]
+    base = F.try_element_at(F.map_from_arrays(F.lit(list(UNITS)), F.array(*bases)), abbreviation)
+    packs = products.select("product_id", base.unit.alias("unit"), (amount / base.parts).alias("pack_size"))
+    return packs.where(F.col("pack_size") > 0).distinct()
 
 
 def unit_prices(prices: DataFrame, products: DataFrame) -> DataFrame:

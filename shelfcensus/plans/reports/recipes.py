@@ -34,9 +34,9 @@ def price_stat(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     return keyed_stats(watchlist, prices, "product_id", "price").select(schemas.PRICE_STAT.names)
 
 
-def only_named(dimension: DataFrame, name: str) -> DataFrame:
+def _empty_as_null(dimension: DataFrame, name: str) -> DataFrame:
     """The reports travel as text, where an empty name is no name."""
-    return dimension.where(F.col(name) != "")
+    return dimension.withColumn(name, F.nullif(name, F.lit("")))
 
 
 def cheap_places(stats: DataFrame, prices: DataFrame, city_codes: DataFrame, cities: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def cheap_places(stats: DataFrame, prices: DataFrame, city_codes: DataFrame, cit
     A city without a code or a name stays, with null; so do prices without a city.
     """
     cheap = below_average_keys(stats, prices, "product_id", "price", "city_id")
-    named = cheap.join(only_named(cities, "city_name"), "city_id", "left")
+    named = cheap.join(_empty_as_null(cities, "city_name"), "city_id", "left")
     return map_codes(named, city_codes, "city_id", "rs_city_id", "ok_city_id")
 
 
@@ -85,7 +85,7 @@ def unusual_cities(profiles: DataFrame, cities: DataFrame) -> DataFrame:
     The profiles carry no ids, so namesakes are taken too.
     """
     names = extreme_rows(profiles, EXTREME_PROFILES).select("city_name").distinct()
-    return only_named(cities, "city_name").join(names, "city_name", "semi")
+    return _empty_as_null(cities, "city_name").join(names, "city_name", "semi")
 
 
 def price_spreads(chosen: DataFrame, prices: DataFrame, products: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def price_spreads(chosen: DataFrame, prices: DataFrame, products: DataFrame) ->
     Ties, repeated rows and ids repeated in ``products`` multiply the result.
     """
     ties = rows_at_extremes(prices, group_extremes(complete_prices(prices), "city_id", "price"), "city_id", "price")
-    named = lookup_names(ties, only_named(products, "product_name"), "product_id", "product_name")
+    named = lookup_names(ties, _empty_as_null(products, "product_name"), "product_id", "product_name")
     return lookup(argmin_argmax(named, "city_id", "price", "product_name"), chosen, "city_id").select(
         "city_name",
         F.col("min_product_name").alias("cheapest_product_name"),

@@ -100,7 +100,7 @@ def extreme_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_city_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that can set a range in the third report: city name, product and price all known."""
     prices, cities = read_tables(spark, data_dir, "prices", "cities")
-    named = lookup(complete_prices(prices), recipes.only_named(cities, "city_name"), "city_id")
+    named = lookup(complete_prices(prices), cities.where(F.col("city_name") != ""), "city_id")
     return named.select("city_name", *prices.columns)
 
 

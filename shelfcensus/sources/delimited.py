@@ -11,6 +11,9 @@ from shelfcensus.functions.fields import is_blank
 from shelfcensus.sources import schemas
 from shelfcensus.storage import replacing_writer
 
+# Even in permissive mode, Spark's CSV parser aborts the job at a line with more fields than this.
+_MOST_FIELDS = 20_480
+
 
 @dataclass(frozen=True)
 class TextLayout:
@@ -56,12 +59,9 @@ def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def parse_numbers(lines: DataFrame, text: str, layout: TextLayout) -> DataFrame:
-    """Leniently turn lines of numeric fields into typed rows; no line can make this fail.
-
-    Surplus fields are dropped before parsing, because Spark's CSV parser aborts the whole job at
-    a line with more than 20,480 of them, even in permissive mode.
-    """
-    wanted_fields = F.substring_index(text, layout.sep, len(layout.schema))
+    """Leniently turn lines of numeric fields into typed rows; no line can make this fail."""
+    without_surplus = F.substring_index(text, layout.sep, len(layout.schema))
+    wanted_fields = F.when(F.octet_length(text) < _MOST_FIELDS - 1, F.col(text)).otherwise(without_surplus)
     row = F.from_csv(wanted_fields, layout.schema.simpleString(), layout.options)
     # As a generator the parser runs once per line, not again for each filter on its fields.
     return lines.where(~is_blank(text)).select(F.inline(F.array(row)))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcensus.operators.changes import latest
+from shelfcensus.operators.joins import prefilter
 from shelfcensus.sources import schemas
 from shelfcensus.sources.versioned import VersionedTable
+from shelfcensus.storage import scratch_scope
 
 INITIAL = "initial"
 
@@ -49,18 +51,19 @@ class MergedTable:
             self.versions.replace(INITIAL, rows.withColumns(marks))
 
     def winners(self, updates: DataFrame, rivals: DataFrame) -> DataFrame:
-        """For each key of ``updates``, the latest among them and the stored rows ``rivals``."""
-        keys, columns = list(self.feed.keys), self.versions.schema.names
-        arriving = updates.where(self.feed.has_key()).select(columns)
-        # Initial rows lose anyway. Leaving them out lets Parquet skip them, and leaves no hot key.
+        """Each key's latest row among ``updates`` and the stored rows ``rivals``, flagged if it ``is_stored``."""
+        arriving = updates.where(self.feed.has_key()).select(self.versions.schema.names)
+        # Initial rows lose to any update. Leaving them out lets Parquet skip them.
         updated = rivals.where(F.col("update_id").isNotNull())
-        contested = updated.join(arriving.select(keys).distinct(), keys, "semi")
-        return latest(arriving.unionByName(contested), keys, [self.feed.time, "update_id"])
+        rows = arriving.withColumn("is_stored", F.lit(False)).unionByName(updated.withColumn("is_stored", F.lit(True)))
+        return latest(rows, self.feed.keys, [self.feed.time, "update_id", "is_stored"])
 
     def apply(self, label: str, updates: DataFrame) -> None:
-        """Merge a delivery, once per label. Only the keys that it touches are written."""
+        """Merge a delivery, once per label. Only the keys that it changes are written."""
         if label not in self.versions.labels():
-            self.versions.upsert(label, self.winners(updates, self.versions.read_unpatched()))
+            with scratch_scope(updates.sparkSession):
+                rivals = prefilter(self.versions.read_unpatched(), updates, *self.feed.keys)
+                self.versions.upsert(label, self.winners(updates, rivals).where(~F.col("is_stored")))
 
     def read(self, as_of: str | None = None, only: DataFrame | None = None) -> DataFrame:
         """The live rows, chosen as by :meth:`VersionedTable.read`; initial ones have no update_id."""

@@ -72,6 +72,7 @@ PRODUCT_STAT = struct(
 
 COUNTED_PRICE_STAT = struct(struct(product_id=LONG, price_cnt=LONG), _PRICE_FIGURES)
 WEEKLY_PRICE_STAT = struct(struct(week_start=DATE, product_id=LONG, price_cnt=LONG, late_cnt=LONG), _PRICE_FIGURES)
+PRICE_LIST = struct(line_no=LONG, product_id=LONG, price=DOUBLE)
 INGESTED_LINES = struct(PRICES, file_name=STRING, line_text=STRING, reason=STRING, outcome=STRING)
 ALERTS = struct(struct(update_id=LONG), PRICES, price_avg=DOUBLE, observed_at=TIMESTAMP)
 CITY_TALLIES = struct(struct(city_id=LONG), _PROFILE, age_cnt=LONG, age_sum=DOUBLE)

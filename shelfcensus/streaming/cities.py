@@ -59,7 +59,7 @@ def track_city_profile(
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         before = stored(users.versions.read(only=measured(batch.select("user_id").distinct())))
-        after = users.winners(batch, before)
+        after = users.winners(batch, before).drop("is_stored")
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
         live = signed.where(~F.col("is_deleted"))
         changes = tally_people(live, ["city_id"], age_years("birth_date", report_day), weight=F.col("sign"))

@@ -30,6 +30,7 @@ CITY_CODES = [(101, 1), (111, 1), (102, 2), (103, 3), (104, 4), (105, 5), (106,
 CITY_CODES += [(109, 9), (119, 9), (110, 10), (112, 12)]
 COUNTRIES = [(70_000_000_001, "Unknown"), (70_000_000_002, "Unknown"), (70_000_000_003, None), (4, "A, B")]
 NAMES = ["milk", "", None, ' "tea"; 1\\', "MILK", "éclair\t ", "#1 \U0001f34b", "x" * 5_000, '""', "  "]
+NAMES += ["Чай Утро, 250 г", "СОК, 0,9\u00a0Л; сорт 2", "Ковёр, м²", "Мыло, 0 шт.", "Лампа, латунь"]
 
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, -2.005, 1.005, 0.001, 12.34567, 9_999.995]
 ODD_BIRTHDAYS = [None, 0, -25_567, 19_109, 19_108, 19_291, 19_292, 19_474, 30_000, -(10**12), 10**9]

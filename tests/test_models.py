@@ -101,11 +101,12 @@ def test_segmented_cities_carry_their_exact_features(spark, statements, awkward_
     assert_rows(city_segments(spark, awkward_dir).drop("segment"), sql_rows(features, awkward_dir))
 
 
-@pytest.mark.parametrize("city_cnt", [1, 3])
-def test_identical_cities_share_a_segment(spark, city_cnt):
-    alike = ["7L AS user_cnt", "30D AS age_avg", "0.1D AS men_share", "id * 1e-17 AS log_price_level"]
-    segmented = segment_cities(spark.range(city_cnt).selectExpr("id AS city_id", *alike))
-    assert tuples(segmented.select("segment")) == [(0,)] * city_cnt
+@pytest.mark.parametrize(("city_cnt", "kinds"), [(1, 1), (3, 1), (4, 2)])
+def test_identical_cities_share_a_segment(spark, city_cnt, kinds):
+    alike = [f"7 + id % {kinds} AS user_cnt", "30D AS age_avg", "0.1D AS men_share", "id * 1e-17 AS log_price_level"]
+    segmented = tuples(segment_cities(spark.range(city_cnt).selectExpr("id AS city_id", *alike)))
+    assert len(segmented) == city_cnt
+    assert len({row[-1] for row in segmented}) == len({(row[1], row[-1]) for row in segmented}) == kinds
 
 
 def test_forecast_of_a_withheld_week_beats_repeating_the_last_price(spark):

@@ -2,13 +2,14 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcensus.operators.changes import latest, validity_periods
-from shelfcensus.operators.ordering import ranked, running_totals, top_per_group, with_neighbour
+from shelfcensus.operators.ordering import numbered_in_place, ranked, running_totals, top_per_group, with_neighbour
 from tests.support import assert_rows, session_with
 
 
@@ -36,6 +37,16 @@ def test_ranks_run_on_across_range_partitions(spark):
     assert_rows(ranked(rows, [F.desc("step")], "place"), [(*row, place) for place, row in enumerate(in_order, 1)])
 
 
+@pytest.mark.parametrize("broadcast_runs", [0, 100])
+def test_sorted_rows_are_numbered_per_group_and_stay_sorted(spark, monkeypatch, broadcast_runs):
+    monkeypatch.setattr("shelfcensus.operators.ordering._BROADCAST_RUNS", broadcast_runs)
+    rows = steps(spark).dropna(subset="key")
+    expected = rows.withColumn("place", F.row_number().over(in_group())).orderBy("key", "step").collect()
+    in_order = rows.repartitionByRange(7, "key", "step").sortWithinPartitions("key", "step")
+    with numbered_in_place(in_order, "key", "place") as numbered:
+        assert numbered.collect() == expected
+
+
 @pytest.mark.parametrize(("order", "neighbour"), [(F.asc, F.lag), (F.desc, F.lead)])
 def test_neighbours_are_found_across_slices(spark, order, neighbour):
     rows = steps(spark)
@@ -57,10 +68,14 @@ def test_latest_takes_the_whole_row_nulls_included(spark):
 
 
 def test_periods_end_only_when_the_state_changes(spark):
-    at = [datetime(2022, 8, 1, tzinfo=UTC) + timedelta(minutes=25 * n) for n in range(6)]
-    places = ["a", "a", None, None, "a", "b"]
-    events = spark.createDataFrame([(1, *event) for event in zip(at, places)], "key int, at timestamp, place string")
-    assert_rows(
-        validity_periods(events, "key", "at", ["place"]),
-        [(1, at[0], at[2], "a"), (1, at[2], at[4], None), (1, at[4], at[5], "a"), (1, at[5], None, "b")],
-    )
+    draw, start = random.Random(8), datetime(2022, 8, 1, tzinfo=UTC)
+    events, expected = [], []
+    for key in range(40):
+        times = [start + timedelta(minutes=minute) for minute in sorted(draw.sample(range(600), key + 1))]
+        history = [(key, at, draw.choice(["a", "a", "a", "b", None])) for at in times]
+        starts = [next(run) for _, run in groupby(history, key=lambda event: event[2])]
+        ends = [at for _, at, _ in starts[1:]] + [None]
+        events += history
+        expected += [(key, at, end, place) for (_, at, place), end in zip(starts, ends)]
+    rows = spark.createDataFrame(events, "key int, at timestamp, place string")
+    assert_rows(validity_periods(rows, "key", "at", ["place"]), expected)

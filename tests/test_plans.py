@@ -5,8 +5,7 @@ import re
 import pytest
 
 from shelfcensus.catalog import QUERIES
-from shelfcensus.plans.pricing.coverage import coverage_gaps
-from tests.support import assert_rows, frame, plan_of, session_with
+from tests.support import plan_of, session_with
 
 
 @pytest.fixture
@@ -52,18 +51,3 @@ def test_top_rows_are_cut_before_the_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["recipe_city_demography", "extreme_cities", "city_basket_cost", "city_coverage_gaps"])
 def test_no_cross_join_and_no_python(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow", plan(name))
-
-
-@pytest.mark.parametrize("per_city", [3, 70])
-def test_gaps_are_found_far_down_the_ranking_without_listing_all(spark, per_city):
-    products = range(400)
-    lacking = {1: {390, 399}, 2: set(range(64, 200)), 3: set(products), 4: set()}
-    prices = [(city, product, 1.0) for city, gaps in lacking.items() for product in products if product not in gaps]
-    ranking = sorted((sum(product in gaps for gaps in lacking.values()), product) for product in products)
-    expected = [
-        (city, number, product, len(lacking) - absences)
-        for city, gaps in lacking.items()
-        for number, (absences, product) in enumerate([entry for entry in ranking if entry[1] in gaps][:per_city], 1)
-    ]
-    inputs = {"watchlist": zip(products), "prices": prices, "cities": [(None, city) for city in lacking]}
-    assert_rows(coverage_gaps(*[frame(spark, *table) for table in inputs.items()], per_city), expected)

@@ -75,6 +75,10 @@ CASES = {
         adding(prices=[(1, 4, 5.0), (1, 4, 5.0)], products=[("salt", 4), ("milk", 1)]),
         {"product_stat": [SPREAD] * 2 + [("A", "salt", "milk", 5.0)] * 4},
     ),
+    "a repeated product id multiplies even without a name": (
+        adding(products=[("", 1), (None, 1)]),
+        {"product_stat": [SPREAD] + [("A", "bread", None, 5.0)] * 2},
+    ),
     "a row without a product sets no extreme but can tie with one": (
         adding(prices=[(1, None, 5.0), (1, None, 0.5)]),
         {"product_stat": [SPREAD, ("A", None, "milk", 5.0)]},

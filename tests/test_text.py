@@ -116,13 +116,13 @@ def test_a_long_price_list_continues_from_file_to_file(spark, statements, awkwar
     assert_matches_sql(exports.read_price_lists(session, str(tmp_path)), statement, awkward_dir)
 
     lists = defaultdict(list)
-    for city, _, *entry in sorted(sql_rows(statement, awkward_dir)):
+    for city, *entry in sorted(sql_rows(statement, awkward_dir)):
         lists[city].append(entry)
     assert len(part_files(tmp_path / "city_id=1")) > 2
     for city, entries in lists.items():
         files = [file_lines(file) for file in part_files(tmp_path / f"city_id={city}")]
-        assert all(lines[0] == ["product_id", "price"] for lines in files)
-        assert [[int(product), float(price)] for lines in files for product, price in lines[1:]] == entries
+        assert all(lines[0] == ["line_no", "product_id", "price"] for lines in files)
+        assert [list(map(float, line)) for lines in files for line in lines[1:]] == entries
 
 
 def test_one_week_of_snapshots_is_replaced_alone(spark, statements, awkward_dir, tmp_path):
