@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from shelfcensus.catalog import QUERIES
 from shelfcensus.jobs import exports, loads, merges, refreshes, reports, workflow
 from shelfcensus.session import build_session
+from shelfcensus.sources.schemas import TABLES
 from shelfcensus.storage import write_table
 from shelfcensus.streaming import alerts, cities, ingest, price_stats
 
@@ -64,6 +65,31 @@ _OPTION_KINDS = {
     Sequence[date]: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
 }
 
+_INPUT = "file or folder: delimited text for the reports and the backfill, otherwise Parquet"
+_OPTION_HELP = {
+    **dict.fromkeys(TABLES, _INPUT),
+    "price_stat": "folder of the stored first report",
+    "city_demography": "folder of the stored second report",
+    "files": "file or folder of headerless delimited text",
+    "landing": "folder in which new files arrive, each complete at once",
+    "data_dir": "folder that holds each table as NAME.parquet",
+    "table": "folder of the stored table; for an import, the table's name",
+    "quarantine": "folder for the updates that are set aside",
+    "output": "folder to write to",
+    "output_dir": "folder that gets a subfolder for each output",
+    "wanted": f"one of {', '.join(reports.REPORT_LAYOUTS)}",
+    "name": "as listed by the command 'queries'",
+    "report_day": "the day that ages are counted to",
+    "report_days": "the days that ages are counted to",
+    "weeks": "replace only the weeks that start on these Mondays",
+    "single_file": "write a report as one file, or else in parallel parts",
+    "rebuild": "also replace outputs that are complete",
+    "late_hours": "an update that is received later than this is set aside",
+    "forget_after": "how long to remember an update id, such as '45 days'; by default for good",
+    "every": "keep running with this interval, such as '5 minutes'; by default stop when done",
+    "files_per_batch": "further files wait for the next batch",
+}
+
 
 def _summary(function: Callable[..., Any]) -> str:
     return inspect.getdoc(function).splitlines()[0]
@@ -75,7 +101,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., Any])
             _add_options(parser, parameter.annotation)
         elif parameter.annotation in _OPTION_KINDS:
             need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            parser.add_argument(f"--{name.replace('_', '-')}", **_OPTION_KINDS[parameter.annotation], **need)
+            option = f"--{name.replace('_', '-')}"
+            parser.add_argument(option, help=_OPTION_HELP[name], **_OPTION_KINDS[parameter.annotation], **need)
 
 
 def _arguments(function: Callable[..., Any], options: dict[str, Any]) -> dict[str, Any]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcensus.jobs.merges import monthly_deliveries
-from shelfcensus.operators.joins import lookup
+from shelfcensus.operators.joins import fits_broadcast, lookup
 from shelfcensus.operators.stats import keyed_stats
 from shelfcensus.plans.feeds.movers import place_events, place_periods
 from shelfcensus.plans.pricing.shelves import only_watched, watched_products
@@ -40,8 +40,8 @@ def refresh_price_stat(
         with scratch_scope(spark):
             stale = stored(stale_products(previous, delivery, watched))
             kept = only_watched(previous.join(stale, "product_id", "anti"), watched)
-            fresh = keyed_stats(stale, merged.read(as_of=month, only=stale), "product_id", "price")
-            versions.write_part(month, kept.unionByName(fresh))
+            current = merged.read(as_of=month, only=stale if fits_broadcast(stale) else None)
+            versions.write_part(month, kept.unionByName(keyed_stats(stale, current, "product_id", "price")))
     return versions.read()
 
 

@@ -1,67 +1,75 @@
 """The age of users whose birthday is missing or implausible, from the rest of their profile."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.dates import DAYS_PER_YEAR, REPORT_DAY, age_years, signup_time, utc_day
+from shelfcensus.operators.joins import lookup
 from shelfcensus.sources.tables import read_table
 from shelfcensus.storage import stored
 
 YOUNGEST, OLDEST = 14, 100
 
-_CATEGORIES = ["account_quarters", "gender", "country_id", "city_id", "login_region"]
-_HASHED_FEATURES = 2**15
+# What the model learns from, the most telling first.
+_TRAITS = ("account_quarters", "city_id", "gender", "country_id", "login_region")
 
+# By their types these have at most 65,536 values, so their effects can always be broadcast.
+_NARROW_TRAITS = ("account_quarters", "gender", "login_region")
 
-def _account_quarters(report_day: date) -> Column:
+
+def _with_traits(users: DataFrame, report_day: date) -> DataFrame:
     days = F.date_diff(F.lit(report_day), utc_day(signup_time("create_date", report_day)))
-    return F.floor(4 * days / DAYS_PER_YEAR)
+    return users.withColumn("account_quarters", F.floor(4 * days / DAYS_PER_YEAR).cast("short"))
 
 
 @dataclass(frozen=True)
 class AgeModel:
-    """A ridge regression on the account's age in quarters, gender, country, place and region.
+    """Age = mean age + an effect each of the account's age in quarters, place, gender, country and region.
 
-    Categories are hashed, so the model has a fixed size, copes with unseen values, and scores
-    users without a join.
+    Each trait has a table of ``effects``. A null or unseen value has none.
     """
 
-    pipeline: PipelineModel | None
+    mean_age: float
+    effects: dict[str, DataFrame]
     report_day: date
 
     @classmethod
-    def fit(cls, users: DataFrame, report_day: date = REPORT_DAY, prior_users: float = 10.0) -> "AgeModel":
-        """Learn ``age`` from the users' distinct profiles, each weighted by how many share it.
+    def fit(cls, users: DataFrame, report_day: date = REPORT_DAY, prior_users: float = 5.0) -> "AgeModel":
+        """Learn ``age`` trait by trait, each from what the ones before leave unexplained.
 
-        A category with ``prior_users`` users is believed by half; rarer ones less.
+        The users are scanned once, into a row per combination of traits. An effect that rests on
+        ``prior_users`` users is believed by half; rarer ones less.
         """
-        profiles = users.withColumn("account_quarters", _account_quarters(report_day)).groupBy(_CATEGORIES)
-        cells = stored(profiles.agg(F.avg("age").alias("age"), F.count("*").alias("user_cnt")))
-        user_cnt = cells.agg(F.sum("user_cnt")).first()[0]
-        if not user_cnt:
-            return cls(None, report_day)
-        hasher = FeatureHasher(
-            inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, numFeatures=_HASHED_FEATURES, outputCol="features"
-        )
-        regression = LinearRegression(
-            labelCol="age", weightCol="user_cnt", regParam=prior_users / user_cnt, standardization=False, maxIter=25
-        )
-        return cls(Pipeline(stages=[hasher, regression]).fit(cells), report_day)
+        profiles = _with_traits(users, report_day).groupBy(*_TRAITS)
+        cells = stored(profiles.agg(F.sum("age").alias("age_sum"), F.count("age").alias("user_cnt")))
+        mean_age = cells.agg(F.try_divide(F.sum("age_sum"), F.sum("user_cnt"))).first()[0]
+        model = cls(mean_age or (YOUNGEST + OLDEST) / 2, {}, report_day)
+        unexplained = F.sum(F.col("age_sum") - F.col("user_cnt") * F.col("estimate"))
+        effect = (unexplained / (F.sum("user_cnt") + prior_users)).alias("effect")
+        for trait in _TRAITS:
+            effects = stored(model._with_estimate(cells).groupBy(trait).agg(effect))
+            model = replace(model, effects={**model.effects, trait: effects})
+        return model
 
     def predict(self, users: DataFrame) -> DataFrame:
         """Add predicted_age, always a plausible one; the middle of the range if nothing was learned."""
-        if self.pipeline is None:
-            return users.withColumn("predicted_age", F.lit((YOUNGEST + OLDEST) / 2))
-        scored = self.pipeline.transform(users.withColumn("account_quarters", _account_quarters(self.report_day)))
-        plausible = F.greatest(F.lit(YOUNGEST), F.least("prediction", F.lit(OLDEST)))
+        plausible = F.greatest(F.lit(YOUNGEST), F.least("estimate", F.lit(OLDEST)))
+        scored = self._with_estimate(_with_traits(users, self.report_day))
         return scored.select(*users.columns, plausible.alias("predicted_age"))
 
+    def _with_estimate(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("estimate", F.lit(self.mean_age))
+        for trait, effects in self.effects.items():
+            if trait in _NARROW_TRAITS:
+                rows = rows.join(F.broadcast(effects), trait, "left")
+            else:
+                rows = lookup(rows, effects, trait, "left")
+            rows = rows.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
+        return rows
+
 
 def score_users(demography: DataFrame, report_day: date = REPORT_DAY, folds: int = 5) -> DataFrame:
     """Every row with a user id, with its plausible age, if any, and the predicted one.

@@ -1,7 +1,8 @@
 """Least squares for ``value = member effect + item effect``, with far more items than members.
 
 Centring each item's values eliminates the item effects exactly. What remains is one equation per
-member, whose coefficients are totals over shared items, so the large table is never iterated over.
+member, whose coefficients are totals over shared items. So the large table is iterated over only
+if there are too many members to write those equations down.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcensus.operators.components import connected_components
 from shelfcensus.operators.dimensions import lookup_names
+from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.operators.kernels import solve_group
 from shelfcensus.operators.pairs import compare_members
 from shelfcensus.storage import stored
@@ -32,44 +34,45 @@ def member_effects(
     centred = stored(
         cells.select(
             F.col(member).cast("long").alias("member"),
-            item,
+            F.col(item).alias("item"),
             (F.col(value) - F.avg(value).over(of_item)).alias("offset"),
             (1 / F.count("*").over(of_item)).alias("weight"),
+            F.min(member).over(of_item).cast("long").alias("first_member"),
         )
     )
-    pairs = compare_members(centred, "member", item, sums=["weight"])
-    links = stored(pairs.select("member_a", "member_b", F.col("a_weight").alias("weight")))
     totals = centred.groupBy("member").agg(F.count("*").alias("item_cnt"), F.sum("offset").alias("offset"))
-    members = connected_components(totals, "member", links.select("member_a", "member_b"), "group_id")
+    edges = stored(centred.select("member", "first_member").distinct())
+    members = connected_components(totals, "member", edges, "group_id")
 
     large_groups = members.groupBy("group_id").count().where(F.col("count") > direct_members)
     solve = _solve_directly if large_groups.isEmpty() else _solve_iteratively
-    solved = members.join(solve(members, links), "member")
+    solved = members.join(solve(members, centred), "member")
     return solved.select(F.col("member").alias(member), "group_id", "item_cnt", "effect")
 
 
-def _solve_directly(members: DataFrame, links: DataFrame) -> DataFrame:
-    grouped = lookup_names(links, members, "member", "group_id", on="member_a", role="link_group")
+def _solve_directly(members: DataFrame, cells: DataFrame) -> DataFrame:
+    pairs = compare_members(cells, "member", "item", sums=["weight"])
+    links = pairs.select("member_a", "member_b", F.col("a_weight").alias("weight"))
+    grouped = links.join(members.select("member", "group_id").toDF("member_a", "link_group"), "member_a")
     systems = members.groupBy("group_id").cogroup(grouped.groupBy("link_group"))
     return systems.applyInArrow(solve_group, "member long, effect double")
 
 
-def _solve_iteratively(members: DataFrame, links: DataFrame) -> DataFrame:
+def _solve_iteratively(members: DataFrame, cells: DataFrame) -> DataFrame:
     """Conjugate gradients, scaled by the diagonal, with every vector kept as a table."""
-    neighbours = links.toDF("member", "other", "weight")
-    neighbours = neighbours.union(neighbours.select("other", "member", "weight"))
-    degrees = neighbours.groupBy("member").agg(F.sum("weight").alias("degree"))
-    scaled = F.coalesce(F.col("residual") / F.col("degree"), F.lit(0.0))
-    start = members.withColumnRenamed("offset", "residual").join(degrees, "member", "left")
+    degrees = cells.groupBy("member").agg(F.sum(1 - F.col("weight")).alias("degree"))
+    scaled = F.zeroifnull(F.try_divide("residual", "degree"))
+    start = members.withColumnRenamed("offset", "residual").join(degrees, "member")
     state = stored(start.withColumns({"effect": F.lit(0.0), "direction": scaled}))
 
     error = state.agg(F.sum(F.col("residual") * scaled)).first()[0]
     goal = _TOLERANCE * max(error, 1.0)
     while error > goal:
-        pulled = lookup_names(neighbours, state, "member", "direction", on="other")
-        pulls = pulled.groupBy("member").agg(F.sum(F.col("weight") * F.col("direction")).alias("image"))
-        image = F.coalesce(F.col("degree") * F.col("direction") - F.col("image"), F.lit(0.0))
-        state = stored(state.drop("image").join(pulls, "member", "left").withColumn("image", image))
+        directed = lookup_names(cells, state, "member", "direction")
+        item_means = measured(directed.groupBy("item").agg(F.avg("direction").alias("mean")))
+        pulls = lookup(cells, item_means, "item").groupBy("member").agg(F.sum("mean").alias("pull"))
+        image = F.col("item_cnt") * F.col("direction") - F.col("pull")
+        state = stored(state.join(pulls, "member").withColumn("image", image).drop("pull"))
         step = error / state.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
         state = state.withColumns(
             {

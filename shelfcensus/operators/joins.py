@@ -10,8 +10,8 @@ from shelfcensus.storage import stored
 
 # A salted join weighs its keys in this many hash buckets, and shares this many salts out among
 # the buckets. So the salt table has fewer than SALTS rows, whatever the data.
-KEY_BUCKETS = 65_536
-SALTS = 16_384
+KEY_BUCKETS = 2**16
+SALTS = 2**14
 
 # Rows per side that meet in one cell of a pairing, and the most stripes a side is cut into.
 STRIPE_ROWS = 1_000
@@ -66,7 +66,8 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: st
     """
     # Equal keys of different integer widths must land in the same bucket.
     typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS))
+    # Unlike a remainder, a mask is known never to be null, so both uses of the weights share one scan.
+    bucket = F.xxhash64(*typed_keys).bitwiseAND(KEY_BUCKETS - 1)
     weights = facts.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / weights.agg(F.sum("_rows")).scalar()
     heavy = weights.select("_bucket", F.ceil(share * SALTS).alias("_salts")).where(F.col("_salts") > 1)

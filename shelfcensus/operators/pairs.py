@@ -4,13 +4,15 @@ A self-join on the item would emit a row for every item and pair of members. Her
 chunk of items out as a matrix and reduces it straight to totals per pair, which Spark adds up.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.operators.kernels import compare_tile
+from shelfcensus.operators.ordering import ranked
+from shelfcensus.storage import stored
 
 # A task's matrices have about CHUNK_ITEMS rows and up to twice BLOCK_MEMBERS columns: 32 MB each.
 CHUNK_ITEMS = 4_096
@@ -33,24 +35,34 @@ def compare_members(
     member's own values are added up. ``below`` names pairs of columns, and counts the items for
     which the member's own first column is less than the other member's second.
 
-    ``cells`` has one row per whole-numbered member and item, without nulls. It is read twice, first
-    to size the matrices. More members than fit one block are compared two blocks at a time.
+    ``cells`` has one row per whole-numbered member and item, without nulls. It is read more than
+    once, first to size the matrices.
     """
     below = dict(below or {})
-    member_cnt, item_cnt = cells.agg(F.approx_count_distinct(member), F.approx_count_distinct(item)).first()
-    blocks = max(1, math.ceil(member_cnt / block_members))
-    chunks = max(1, math.ceil(item_cnt / chunk_items))
-    tiled = cells.select(
-        F.col(member).cast("long").alias("member"),
-        F.col(item).alias("item"),
-        *sorted(set(sums).union(*below.values())),
-        F.pmod(F.xxhash64(item), F.lit(chunks)).alias("chunk"),
-        F.pmod(F.xxhash64(member), F.lit(blocks)).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"),
-    ).withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
+    values = sorted(set(sums).union(*below.values()))
+    cells = cells.select(F.col(member).cast("long").alias("member"), F.col(item).alias("item"), *values)
+    chunks = (F.floor(F.approx_count_distinct("item") / chunk_items) + 1).alias("chunks")
+    member_cnt, chunk_cnt = cells.agg(F.approx_count_distinct("member"), chunks).first()
+    if member_cnt <= block_members:
+        one_tile = dict.fromkeys(("block", "partner", "tile"), F.lit(0))
+        tiled = cells.withColumns({**one_tile, "chunks": F.lit(chunk_cnt)})
+    else:
+        tiled = stored(_in_tiles(cells, block_members))
+        tiled = lookup(tiled, measured(tiled.groupBy("tile").agg(chunks)), "tile")
+    chunked = tiled.withColumn("chunk", F.pmod(F.xxhash64("item"), "chunks")).drop("chunks")
 
     kinds = dict.fromkeys(sums, "double") | dict.fromkeys(below, "long")
     totals = {"shared_cnt": "long"} | {f"{side}_{name}": kind for name, kind in kinds.items() for side in "ab"}
     schema = "member_a long, member_b long, " + ", ".join(f"{name} {kind}" for name, kind in totals.items())
-    partial = tiled.groupBy("chunk", "tile").applyInArrow(lambda tile: compare_tile(tile, sums, below), schema)
+    partial = chunked.groupBy("chunk", "tile").applyInArrow(lambda tile: compare_tile(tile, sums, below), schema)
     return partial.groupBy("member_a", "member_b").agg(*[F.sum(name).alias(name) for name in totals])
+
+
+def _in_tiles(cells: DataFrame, block_members: int) -> DataFrame:
+    """Cut the members into blocks, and copy each cell to a tile for every block that has its item."""
+    numbered = ranked(cells.select("member").distinct(), ["member"], "number")
+    blocks = numbered.select("member", F.floor((F.col("number") - 1) / block_members).alias("block"))
+    blocked = lookup(cells, measured(blocks), "member")
+    partners = blocked.select("item", F.col("block").alias("partner")).distinct()
+    tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
+    return lookup(blocked, measured(partners), "item").withColumn("tile", tile)

@@ -25,11 +25,13 @@ def price_summary(price: ColumnOrName) -> list[Column]:
 def keyed_stats(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
     """The :func:`price_summary` of the finite values of each distinct key listed in ``keys``.
 
-    A key without values keeps its row, with count 0 and nulls; so does a null key. The facts are
-    aggregated before the join, so a hot key is summed where its rows lie and joins as one row.
+    A key without values keeps its row, with count 0 and nulls; so does a null key. The list takes
+    part in the aggregate instead of being joined, so a hot key is summed where its rows lie.
     """
-    stats = prefilter(facts.where(is_finite(value)), keys, key).groupBy(key).agg(*price_summary(value))
-    return keys.select(key).distinct().join(stats, key, "left").fillna({"price_cnt": 0})
+    values = prefilter(facts.where(F.col(key).isNotNull() & is_finite(value)), keys, key).select(key, value)
+    rows = values.unionByName(keys.select(key, F.lit(True).alias("_listed")), allowMissingColumns=True)
+    stats = rows.groupBy(key).agg(*price_summary(value), F.bool_or("_listed").alias("_listed"))
+    return stats.where("_listed").drop("_listed")
 
 
 def _means(stats: DataFrame, key: str) -> DataFrame:

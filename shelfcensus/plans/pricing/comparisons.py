@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcensus.functions.money import marked_up
 from shelfcensus.operators.components import connected_components
-from shelfcensus.operators.joins import lookup
+from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.operators.pairs import compare_members
 from shelfcensus.plans.pricing.shelves import city_prices, only_watched
 from shelfcensus.sources.tables import read_table, read_tables
@@ -47,7 +47,9 @@ def price_zones(
     They are linked if they share ``min_shared`` products and agree on ``min_agreement`` of them.
     """
     lowest = stored(city_prices(prices, price=F.min("price")))
-    cells = lowest.withColumn("ceiling", marked_up("price", max_factor))
+    sellers = measured(lowest.groupBy("city_id").count())
+    linkable = lookup(lowest, sellers.where(F.col("count") >= min_shared), "city_id", "semi")
+    cells = linkable.withColumn("ceiling", marked_up("price", max_factor))
     pairs = compare_members(cells, "city_id", "product_id", below={"far_cheaper_cnt": ("ceiling", "price")})
     shared = F.col("shared_cnt")
     agreed = shared - F.col("a_far_cheaper_cnt") - F.col("b_far_cheaper_cnt")
@@ -56,8 +58,8 @@ def price_zones(
 
     link_ends = links.select(F.explode(F.array("member_a", "member_b")).alias("city_id"))
     link_counts = link_ends.groupBy("city_id").agg(F.count("*").alias("link_cnt"))
-    sellers = lowest.select("city_id").distinct().join(link_counts, "city_id", "left").fillna({"link_cnt": 0})
-    zoned = connected_components(sellers, "city_id", links, "zone_id")
+    counted = sellers.join(link_counts, "city_id", "left").fillna({"link_cnt": 0})
+    zoned = connected_components(counted, "city_id", links, "zone_id")
     sizes = zoned.groupBy("zone_id").agg(F.count("*").alias("zone_size"))
     return lookup(zoned, sizes, "zone_id").select("city_id", "zone_id", "zone_size", "link_cnt")
 

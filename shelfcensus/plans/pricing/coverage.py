@@ -21,9 +21,9 @@ def coverage_gaps(watchlist: DataFrame, prices: DataFrame, cities: DataFrame, pe
     Listing every gap would take a row per city and product. Instead the products are ranked once,
     a city's offers become a bitmap over the ranks, and only its first words with a hole are opened.
     """
-    sold = offers(prices).select("city_id", "product_id")
-    sellers = sold.groupBy("product_id").agg(F.count_distinct("city_id").alias("city_cnt"))
-    wanted = watched_products(watchlist).join(sellers, "product_id", "left").fillna({"city_cnt": 0})
+    sellers = stored(offers(prices).groupBy("product_id").agg(F.collect_set("city_id").alias("cities")))
+    counts = sellers.select("product_id", F.size("cities").cast("long").alias("city_cnt"))
+    wanted = watched_products(watchlist).join(counts, "product_id", "left").fillna({"city_cnt": 0})
     position = F.col("rank") - 1
     ranking = stored(
         ranked(wanted, [F.desc("city_cnt"), "product_id"], "rank").withColumns(
@@ -31,7 +31,8 @@ def coverage_gaps(watchlist: DataFrame, prices: DataFrame, cities: DataFrame, pe
         )
     )
     bitmap = (
-        lookup(sold, ranking.select("product_id", "word", "bit"), "product_id")
+        sellers.join(ranking, "product_id")
+        .withColumn("city_id", F.explode("cities"))
         .groupBy("city_id", "word")
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
     )

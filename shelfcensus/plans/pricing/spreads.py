@@ -1,6 +1,6 @@
 """The two ends of the price range, per city and per product. Zero and negative prices count."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.money import price_gap
@@ -10,15 +10,11 @@ from shelfcensus.plans.pricing.shelves import complete_prices
 from shelfcensus.sources.tables import read_table, read_tables
 
 
-def _distinct_extremes(prices: DataFrame, group: str) -> DataFrame:
-    complete = complete_prices(prices).select("city_id", "product_id", "price")
-    ties = rows_at_extremes(complete, group_extremes(complete, group, "price"), group, "price")
-    return ties.drop("min_price", "max_price").distinct()
-
-
 def city_spreads(prices: DataFrame) -> DataFrame:
     """Per city, each product at its lowest price paired with each at its highest."""
-    return argmin_argmax(_distinct_extremes(prices, "city_id"), "city_id", "price", "product_id").select(
+    complete = complete_prices(prices).select("city_id", "product_id", "price")
+    ties = rows_at_extremes(complete, group_extremes(complete, "city_id", "price"), "city_id", "price")
+    return argmin_argmax(ties.distinct(), "city_id", "price", "product_id").select(
         "city_id",
         F.col("min_product_id").alias("cheapest_product_id"),
         F.col("max_product_id").alias("dearest_product_id"),
@@ -35,9 +31,18 @@ def city_cheapest_dearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_extremes(prices: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per product, side and city that sells it at that side's price."""
-    sides = F.array_compact(F.array(F.when(F.col("at_min"), "cheapest"), F.when(F.col("at_max"), "dearest")))
-    named = lookup_names(_distinct_extremes(prices, "product_id"), cities, "city_id", "city_name")
-    return named.select("product_id", F.explode(sides).alias("side"), "city_id", "city_name", "price")
+    ranges = complete_prices(prices).groupBy("product_id", "city_id")
+    ranges = ranges.agg(F.min("price").alias("cheapest"), F.max("price").alias("dearest"))
+    # A staple now has no more rows than there are cities.
+    of_product = Window.partitionBy("product_id")
+    attained = [
+        F.when(F.col(side) == extreme(side).over(of_product), F.struct(F.lit(side), F.col(side).alias("price")))
+        for side, extreme in (("cheapest", F.min), ("dearest", F.max))
+    ]
+    sides = F.inline(F.array_compact("attained")).alias("side", "price")
+    ends = ranges.withColumn("attained", F.array(*attained)).select("product_id", "city_id", sides)
+    named = lookup_names(ends, cities, "city_id", "city_name")
+    return named.select("product_id", "side", "city_id", "city_name", "price")
 
 
 def product_cheapest_dearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:

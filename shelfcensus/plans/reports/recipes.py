@@ -84,7 +84,7 @@ def unusual_cities(profiles: DataFrame, cities: DataFrame) -> DataFrame:
 
     The profiles carry no ids, so namesakes are taken too.
     """
-    names = extreme_rows(profiles, EXTREME_PROFILES).select("city_name").distinct()
+    names = extreme_rows(profiles, EXTREME_PROFILES).select("city_name")
     return _empty_as_null(cities, "city_name").join(names, "city_name", "semi")
 
 

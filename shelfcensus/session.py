@@ -10,24 +10,33 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these. The streams keep a key per product or update, which is more than
-# fits on the heap, so their state lives in RocksDB.
+# No result depends on these.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Text costs more to parse than to open, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1MB",
+    # The streams keep a key per product or update, which is more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can't be changed in a running session. Each delivery or batch builds the same plans again,
+# which is faster with their code still compiled and without recording where each column was made.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and whatever the cluster configures win over our preferences."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session. ``settings`` win over all of ours, and the cluster's over the preferred ones."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in PREFERRED_SETTINGS.items():
         if not configured.contains(key):

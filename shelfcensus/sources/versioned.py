@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from shelfcensus.operators.joins import lookup, measured
+from shelfcensus.operators.joins import fits_broadcast, lookup, measured
 from shelfcensus.sources.schemas import struct
 from shelfcensus.storage import complete_folders, replacing_writer, stored
 
@@ -82,8 +82,8 @@ class VersionedTable:
 
     A version counts once its write is complete and never changes afterwards, so a stopped job
     leaves the previous state readable. Each has a label, such as a delivery's month; writing a
-    label again does nothing, which makes replays safe. After ``max_patches`` patches a new full copy
-    is written. Superseded folders are left for the owner to expire. There must be only one writer.
+    label again does nothing, which makes replays safe. Beyond ``max_patches`` patches the table is
+    compacted. Superseded folders are left for the owner to expire. There must be only one writer.
     """
 
     spark: SparkSession
@@ -99,8 +99,8 @@ class VersionedTable:
     def read(self, as_of: str | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows of the latest version, or of the one labelled ``as_of``; none before the first.
 
-        ``only`` holds distinct values of one or more key columns. Other rows are then discarded in the
-        scan, before the patches are applied.
+        ``only`` holds distinct values of one or more key columns. Other rows are then discarded before
+        the patches are applied, which pays if they are the great majority.
         """
         parts = [self._scan(version) for version in self._chain(as_of)]
         if not parts:
@@ -108,7 +108,10 @@ class VersionedTable:
 
         def wanted(scans: list[DataFrame]) -> DataFrame:
             rows = reduce(DataFrame.union, scans)
-            return rows if only is None else lookup(rows, only, only.columns, "semi")
+            if only is None:
+                return rows
+            chosen = lookup(rows, only, only.columns, "semi")
+            return chosen if fits_broadcast(only) else stored(chosen)
 
         rows = wanted(parts)
         if len(parts) > 1:
@@ -124,27 +127,29 @@ class VersionedTable:
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit("full", label, rows)
+        if label not in self.labels():
+            self._commit("full", label, rows)
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Let ``rows``, whose keys are filled, replace all stored rows with the same keys."""
+        labels = self.labels()
+        if label not in labels:
+            self._commit("patch" if labels else "full", label, rows)
+        if len(self._chain()) - 1 > self.max_patches:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the patches into a new full copy, which is then read without a join."""
         chain = self._chain()
-        if 0 < len(chain) <= self.max_patches:
-            self._commit("patch", label, rows)
-        elif chain:
-            rows = stored(rows)
-            untouched = lookup(self.read(), rows.select(*self.keys).distinct(), self.keys, "anti")
-            self.replace(label, untouched.unionByName(rows.select(self.schema.names)))
-        else:
-            self.replace(label, rows)
+        if len(chain) > 1:
+            self._commit("full", chain[-1].label, self.read())
 
     def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
         versions = self._versions()
-        if all(version.label != label for version in versions):
-            folder = _Version(versions[-1].number + 1 if versions else 0, kind, label).folder
-            if not _FOLDER_NAME.fullmatch(folder):
-                raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-            _write_folder(rows, self.schema, f"{self.path}/{folder}")
+        folder = _Version(versions[-1].number + 1 if versions else 0, kind, label).folder
+        if not _FOLDER_NAME.fullmatch(folder):
+            raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
+        _write_folder(rows, self.schema, f"{self.path}/{folder}")
 
     def _versions(self) -> list[_Version]:
         matches = map(_FOLDER_NAME.fullmatch, complete_folders(self.spark, self.path))

@@ -116,4 +116,6 @@ def stored(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, ends the lineage and tells the
     optimizer its true size.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -24,7 +24,7 @@ def test_patches_replace_whole_keys_and_are_folded_into_a_full_copy(spark, tmp_p
     table.upsert("d", frame(spark, "prices", [(1, 4, 4.0)]))
 
     folders = sorted(folder.name.split("-", 1)[1] for folder in tmp_path.iterdir())
-    assert folders == ["full-a", "full-d", "patch-b", "patch-c"]
+    assert folders == ["full-a", "full-d", "patch-b", "patch-c", "patch-d"]
     assert_rows(table.read(), [(1, 4, 4.0), (2, 1, 1.0), (3, 2, 3.0), (3, 3, 3.0), keyless])
     assert_rows(table.read(as_of="b"), [(1, 3, 2.0), (2, 1, 1.0), (3, 1, 2.0), keyless])
     assert_rows(table.read(as_of="c", only=spark.range(1, 3).toDF("city_id")), [(1, 3, 2.0), (2, 1, 1.0)])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcensus.operators.clipping import clipped_stats
-from shelfcensus.operators.extremes import extreme_rows
+from shelfcensus.operators.extremes import argmin_argmax, extreme_rows, group_extremes, rows_at_extremes
 from shelfcensus.operators.quantiles import exact_quantiles
 from shelfcensus.operators.stats import below_average_keys, keyed_stats
 from shelfcensus.sources.tables import read_tables
@@ -74,3 +74,12 @@ def test_every_tie_attains_an_extreme_and_a_null_none(spark):
     criteria = {"top": (F.max, "x"), "bottom": (F.min, "x"), "unknown": (F.max, "y")}
     attained = extreme_rows(rows, criteria).select("name", "criterion", "extreme_value")
     assert_rows(attained, [("a", "bottom", 1), ("b", "top", 3), ("c", "top", 3)])
+
+
+@pytest.mark.parametrize("tie_cnt", [5, 2_500], ids=["in one join", "in a grid"])
+def test_every_lowest_row_is_paired_with_every_highest(spark, tie_cnt):
+    rows = [(1, item, 1.0) for item in range(tie_cnt)] + [(1, -1, 5.0), (1, -2, 9.0), (1, -2, 9.0), (2, 7, 3.0)]
+    facts = spark.createDataFrame(rows, "shop int, item int, cost double")
+    ties = rows_at_extremes(facts, group_extremes(facts, "shop", "cost"), "shop", "cost")
+    expected = [(1, item, 1.0, -2, 9.0) for item in range(tie_cnt)] * 2 + [(2, 7, 3.0, 7, 3.0)]
+    assert_rows(argmin_argmax(ties, "shop", "cost", "item"), expected)

@@ -34,8 +34,8 @@ def replay(tables, tmp_path):
             stream(str(landing), str(output))
             if part == 1:
                 forget_last_commit(output)
-                if last_write:
-                    leave_unfinished(max((output / last_write).iterdir()))
+                for version in output.glob(f"{last_write}/*-1") if last_write else ():
+                    leave_unfinished(version)
         return str(output)
 
     return run
