@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from shelfcensus.functions.columns import ColumnOrName, as_column
 
-_DECIMAL = DecimalType(33, 17)
+AMOUNT = DecimalType(33, 17)
 
 # A sum is kept as three whole numbers of these units; a wide decimal would cost an object per row.
 _UNITS = (Decimal("1e-3"), Decimal("1e-10"), Decimal("1e-17"))
@@ -60,24 +60,24 @@ def _whole_times(amount: Column, unit: Column | Decimal) -> Column:
     return F.call_function("div", amount, F.lit(unit))
 
 
-def _exact_sum(price: Column) -> Column:
-    usual, amount = _has_three_places(price), price.try_cast(_DECIMAL)
+def exact_sum(price: ColumnOrName) -> Column:
+    """Aggregate: the decimal sum of finite or null prices; 0 without any, and null if it is too large."""
+    price = as_column(price)
+    usual, amount = _has_three_places(price), price.try_cast(AMOUNT)
     counts = [
         F.when(usual, _thousandths(price).cast("long")).otherwise(_whole_times(amount, _UNITS[0])),
         *[F.when(~usual, _whole_times(amount % coarser, unit)) for coarser, unit in pairwise(_UNITS)],
     ]
-    return sum(F.zeroifnull((F.try_sum(count) * unit).try_cast(_DECIMAL)) for count, unit in zip(counts, _UNITS))
+    parts = [F.zeroifnull((F.try_sum(count) * unit).try_cast(AMOUNT)) for count, unit in zip(counts, _UNITS)]
+    return F.when(F.zeroifnull(F.sum(F.abs(price))) < _LARGEST_EXACT_SUM, sum(parts).cast(AMOUNT))
 
 
-def rounded_mean(price: ColumnOrName) -> Column:
-    """Aggregate: the exact mean of finite or null prices, rounded as by :func:`round_money`."""
-    price = as_column(price)
-    count = F.count(price)
-    half_cents = _whole_times(_exact_sum(price), Decimal("0.005"))
+def mean_from_sums(exact: Column, rough: Column, count: Column) -> Column:
+    """The mean by an :func:`exact_sum`, or else by the ``rough`` floating-point one, rounded as money."""
+    half_cents = _whole_times(exact, Decimal("0.005"))
     away_from_zero = F.when(half_cents < 0, -count).otherwise(count)
     cents = _whole_times(half_cents + away_from_zero, F.nullifzero(2 * count))
-    is_exact = F.sum(F.abs(price)) < _LARGEST_EXACT_SUM
-    return F.when(is_exact, cents / 100).otherwise(round_money(F.try_divide(F.sum(price), count)))
+    return F.coalesce(cents / 100, round_money(F.try_divide(rough, count)))
 
 
 def price_gap(low: ColumnOrName, high: ColumnOrName) -> Column:
@@ -85,7 +85,7 @@ def price_gap(low: ColumnOrName, high: ColumnOrName) -> Column:
     low, high = as_column(low), as_column(high)
     usual = _has_three_places(low) & _has_three_places(high)
     cents = F.floor((_thousandths(high) - _thousandths(low) + 5) / 10)
-    as_decimals = round_money(high.try_cast(_DECIMAL) - low.try_cast(_DECIMAL)).cast("double")
+    as_decimals = round_money(high.try_cast(AMOUNT) - low.try_cast(AMOUNT)).cast("double")
     return F.when(usual, cents / 100).otherwise(F.coalesce(as_decimals, high - low))
 
 
@@ -105,5 +105,5 @@ def marked_up(price: ColumnOrName, factor: Decimal) -> Column:
     numerator, denominator = factor.as_integer_ratio()
     scaled = _thousandths(price) * numerator
     usual = _has_three_places(price) & (F.abs(scaled) < 2**53)
-    as_decimals = F.try_multiply(price.try_cast(_DECIMAL), F.lit(factor)).cast("double")
+    as_decimals = F.try_multiply(price.try_cast(AMOUNT), F.lit(factor)).cast("double")
     return F.when(usual, scaled / (1000 * denominator)).otherwise(F.coalesce(as_decimals, price * float(factor)))

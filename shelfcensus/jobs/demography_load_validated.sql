@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         line_id,
         CASE
@@ -14,6 +14,6 @@ WITH judged AS (
         * EXCLUDE (line_id, line_text, fields)
     FROM ({{parsed_profile_lines}})
 )
-SELECT * FROM judged WHERE status = 'ok'
+SELECT * FROM checked WHERE status = 'ok'
 UNION ALL BY NAME
-SELECT line_id, status FROM judged WHERE status <> 'ok'
+SELECT line_id, status FROM checked WHERE status <> 'ok'

@@ -43,9 +43,7 @@ def export_price_lists(spark: SparkSession, prices: str, output: str) -> None:
     order = [F.asc("city_id"), F.desc("price"), F.asc("product_id")]
     # The origin lets a range end in the middle of a long run of identical rows.
     ranges = rows.repartitionByRange(min(shuffle_partitions(spark), _MOST_PARTS), *order, "origin")
-    # Spark compares a sort's first key much faster than the others, so one number leads for city and price.
-    lead = F.col("city_id") - F.atan(F.col("price") / 1_000) / 8
-    with numbered_in_place(ranges.drop("origin").sortWithinPartitions(lead, *order), "city_id", "line_no") as lines:
+    with numbered_in_place(ranges.drop("origin").sortWithinPartitions(*order), "city_id", "line_no") as lines:
         write_delimited(lines, output, PRICE_LIST, partition_by=["city_id"])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcensus.plans.quality.repeats import unique_users
-from shelfcensus.plans.quality.validation import OK, judge_price_lines, judge_profile_lines
+from shelfcensus.plans.quality.validation import OK, check_price_lines, check_profile_lines
 from shelfcensus.sources.delimited import read_input, read_lines
 from shelfcensus.sources.tables import read_parquet, read_table, table_path
 from shelfcensus.storage import scratch_folder, write_table
@@ -26,15 +26,15 @@ class Load(NamedTuple):
     quarantine: DataFrame
 
 
-def with_outcome(judged: DataFrame) -> DataFrame:
-    """Judged lines as they are stored: typed values if loaded, else the text and the ``reason``."""
+def with_outcome(checked: DataFrame) -> DataFrame:
+    """Checked lines as they are stored: typed values if loaded, else the text and the ``reason``."""
     is_ok = F.col("status") == OK
     stored_as = {
         "line_text": F.when(~is_ok, F.col("line_text")),
         "reason": F.when(~is_ok, F.col("status")),
         "outcome": F.when(is_ok, LOADED).otherwise(QUARANTINED),
     }
-    return judged.withColumns(stored_as).drop("status")
+    return checked.withColumns(stored_as).drop("status")
 
 
 def by_outcome(lines: DataFrame) -> Load:
@@ -44,19 +44,19 @@ def by_outcome(lines: DataFrame) -> Load:
     return Load(loaded.drop("line_text", "reason", "outcome"), quarantined.select(*origin, "line_text", "reason"))
 
 
-def store_load(judged: DataFrame, output: str) -> Load:
+def store_load(checked: DataFrame, output: str) -> Load:
     """Replace both outputs, so that a rerun leaves them the same, and return them as stored."""
-    return by_outcome(write_table(with_outcome(judged), output, partition_by=["outcome"]))
+    return by_outcome(write_table(with_outcome(checked), output, partition_by=["outcome"]))
 
 
 def run_price_load(spark: SparkSession, files: str, output: str) -> Load:
     """Load raw price files into a Parquet table, and quarantine each faulty line with a reason."""
-    return store_load(judge_price_lines(read_lines(spark, files)), output)
+    return store_load(check_price_lines(read_lines(spark, files)), output)
 
 
 def run_demography_load(spark: SparkSession, report_day: date, files: str, output: str) -> Load:
     """Load raw profile files into a Parquet table, and quarantine each faulty line with a reason."""
-    return store_load(judge_profile_lines(read_lines(spark, files), report_day), output)
+    return store_load(check_profile_lines(read_lines(spark, files), report_day), output)
 
 
 def import_table(spark: SparkSession, table: str, files: str, data_dir: str) -> DataFrame:
@@ -69,21 +69,21 @@ def run_demography_dedup(spark: SparkSession, demography: str, output: str) -> D
     return write_table(unique_users(read_parquet(spark, demography, "demography")), output)
 
 
-def _account_for_lines(judged: DataFrame) -> DataFrame:
+def _account_for_lines(checked: DataFrame) -> DataFrame:
     """Load into a scratch folder, and tell from what was stored where each line went."""
-    table, quarantine = store_load(judged, scratch_folder(judged.sparkSession, "load"))
+    table, quarantine = store_load(checked, scratch_folder(checked.sparkSession, "load"))
     loaded = table.select("line_id", F.lit(OK).alias("status"), *table.drop("line_id", "file_name").columns)
     return loaded.unionByName(quarantine.select("line_id", F.col("reason").alias("status")), allowMissingColumns=True)
 
 
 def price_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw price line with its values if it was loaded, or the reason it was quarantined."""
-    return _account_for_lines(judge_price_lines(read_table(spark, data_dir, "price_lines")))
+    return _account_for_lines(check_price_lines(read_table(spark, data_dir, "price_lines")))
 
 
 def demography_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw profile line with its values if it was loaded, or the reason it was quarantined."""
-    return _account_for_lines(judge_profile_lines(read_table(spark, data_dir, "demography_lines")))
+    return _account_for_lines(check_profile_lines(read_table(spark, data_dir, "demography_lines")))
 
 
 def demography_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

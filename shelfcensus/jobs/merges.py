@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,32 @@ from shelfcensus.storage import scratch_folder, write_table
 _log = logging.getLogger(__name__)
 
 
-def monthly_deliveries(updates: DataFrame, done: list[str]) -> Iterator[tuple[str, DataFrame]]:
-    """The feed by UTC month of received_at, labelled with the month's first day, except those ``done``.
+class Delivery(NamedTuple):
+    """The ``rows`` of a feed that were received in one UTC ``month``, and a ``label`` to store them under."""
 
-    A month is taken once, so the feed should hold only months that are over.
+    month: date
+    label: str
+    rows: DataFrame
+
+
+def monthly_deliveries(updates: DataFrame, done: list[str]) -> Iterator[Delivery]:
+    """The feed month by month, except the deliveries whose labels are ``done``.
+
+    A label is the month's first day and its number of rows. So a month that has grown since it was
+    merged comes again, and a job may run in the middle of one.
     """
-    months: list[date] = updates.agg(F.collect_set(month_start("received_at"))).first()[0]
-    for month in sorted(months):
-        if month.isoformat() not in done:
-            _log.info("taking the delivery of %s", f"{month:%B %Y}")
+    sizes = updates.groupBy(month_start("received_at")).count()
+    for month, row_cnt in sorted(sizes.collect()):
+        label = f"{month}_{row_cnt}"
+        if label not in done:
+            _log.info("taking %d updates of %s", row_cnt, f"{month:%B %Y}")
             start, end = utc_midnight(month), utc_midnight((month + timedelta(days=31)).replace(day=1))
-            yield month.isoformat(), updates.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+            yield Delivery(month, label, updates.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
+
+
+def month_of(label: str) -> date:
+    """The month of the delivery with that label."""
+    return date.fromisoformat(label.partition("_")[0])
 
 
 def merge_prices(spark: SparkSession, prices: str, price_updates: str, table: str, quarantine: str) -> DataFrame:
@@ -33,9 +49,9 @@ def merge_prices(spark: SparkSession, prices: str, price_updates: str, table: st
     merged = MergedTable(spark, table, PRICE_FEED)
     merged.start_from(read_parquet(spark, prices, "prices"))
     feed = read_parquet(spark, price_updates, "price_updates")
-    for month, delivery in monthly_deliveries(feed, merged.versions.labels()):
-        write_table(delivery.where(~PRICE_FEED.has_key()), f"{quarantine}/delivery_month={month}")
-        merged.apply(month, delivery)
+    for month, label, rows in monthly_deliveries(feed, merged.versions.labels()):
+        write_table(rows.where(~PRICE_FEED.has_key()), f"{quarantine}/delivery_month={month}")
+        merged.apply(label, rows)
     return merged.read()
 
 
@@ -51,8 +67,8 @@ def merge_demography(spark: SparkSession, demography: str, demography_updates: s
     merged = MergedTable(spark, table, PROFILE_FEED)
     merged.start_from(read_parquet(spark, demography, "demography"))
     feed = read_parquet(spark, demography_updates, "demography_updates")
-    for month, delivery in monthly_deliveries(feed, merged.versions.labels()):
-        merged.apply(month, delivery)
+    for delivery in monthly_deliveries(feed, merged.versions.labels()):
+        merged.apply(delivery.label, delivery.rows)
     return merged.read()
 
 

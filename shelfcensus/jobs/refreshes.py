@@ -1,48 +1,77 @@
 """Derived tables that are brought up to date delivery by delivery, for the touched keys only."""
 
+from datetime import date
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcensus.jobs.merges import monthly_deliveries
-from shelfcensus.operators.joins import fits_broadcast, lookup
-from shelfcensus.operators.stats import keyed_stats
+from shelfcensus.functions.money import finite, is_finite
+from shelfcensus.jobs.merges import month_of, monthly_deliveries
+from shelfcensus.operators.joins import fits_broadcast, lookup, measured
+from shelfcensus.operators.stats import combined_summary, price_totals
 from shelfcensus.plans.feeds.movers import place_events, place_periods
-from shelfcensus.plans.pricing.shelves import only_watched, watched_products
+from shelfcensus.plans.pricing.shelves import watched_products
 from shelfcensus.sources.merged import PRICE_FEED, MergedTable
-from shelfcensus.sources.schemas import COUNTED_PRICE_STAT, DATE, PLACE_EVENTS, PLACE_PERIODS
+from shelfcensus.sources.schemas import COUNTED_PRICE_STAT, DATE, PLACE_EVENTS, PLACE_PERIODS, REFRESHED_PRICE_STAT
 from shelfcensus.sources.tables import read_parquet, table_path
 from shelfcensus.sources.versioned import PartitionedTable, VersionedTable
 from shelfcensus.storage import scratch_folder, scratch_scope, stored
 
 
-def stale_products(report: DataFrame, delivery: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The watch-listed products that the delivery touches, or that the report before it lacks."""
-    touched = delivery.where(PRICE_FEED.has_key()).select("product_id").distinct()
-    return watched_products(watchlist).join(report.join(touched, "product_id", "anti"), "product_id", "anti")
+def _refreshed_stat(previous: DataFrame, watchlist: DataFrame, merged: MergedTable, label: str) -> DataFrame:
+    """The report after the delivery with that ``label``, given the ``previous`` one.
+
+    A lowest or highest price can't be taken back out of a total. So the updated prices are totalled
+    apart from the far more numerous initial ones. Those change only when a city updates a product for
+    the first time, which shows in updated_cnt, and are read again only for such products.
+    """
+    updates = merged.read_updated(label).withColumn("price", F.when(~F.col("is_deleted"), finite("price")))
+    totals = price_totals("price")
+    updated = updates.groupBy("product_id").agg(F.count("*").alias("updated_cnt"), totals.alias("updated"))
+    known = previous.select("product_id", "updated_cnt", "initial", F.lit(True).alias("is_known"))
+    watched = watched_products(watchlist).join(updated, "product_id", "left").fillna({"updated_cnt": 0})
+    products = stored(watched.join(known, ["product_id", "updated_cnt"], "left"))
+
+    stale = measured(products.where(F.col("is_known").isNull()).select("product_id"))
+    if not stale.isEmpty():
+        rows = merged.read(label, only=stale if fits_broadcast(stale) else None)
+        initial = rows.where(F.col("update_id").isNull() & is_finite("price"))
+        recounted = initial.groupBy("product_id").agg(totals.alias("recounted"))
+        products = products.join(recounted, "product_id", "left")
+        products = products.withColumn("initial", F.coalesce("initial", "recounted"))
+    return products.select("product_id", *combined_summary("initial", "updated"), "updated_cnt", "initial")
 
 
 def refresh_price_stat(
     spark: SparkSession, watchlist: str, prices: str, price_updates: str, table: str, output: str
 ) -> DataFrame:
-    """Merge each new month of the feed into the price table, and store the price report after it.
-
-    A lowest or highest price can't be taken back out of a summary. So the stale products are summed
-    up anew from their current prices; all others keep their row.
-    """
+    """Merge each new month of the feed into the price table, and store the price report after it."""
     merged = MergedTable(spark, table, PRICE_FEED)
     merged.start_from(read_parquet(spark, prices, "prices"))
-    versions = PartitionedTable(spark, output, COUNTED_PRICE_STAT, "delivery_month", DATE)
+    reports = _reports(spark, output)
     watched, feed = read_parquet(spark, watchlist, "watchlist"), read_parquet(spark, price_updates, "price_updates")
-    for month, delivery in monthly_deliveries(feed, versions.labels()):
-        merged.apply(month, delivery)
-        merges = merged.versions.labels()
-        previous = versions.read_part(merges[merges.index(month) - 1])
+    for _, label, rows in monthly_deliveries(feed, reports.labels()):
+        merged.apply(label, rows)
         with scratch_scope(spark):
-            stale = stored(stale_products(previous, delivery, watched))
-            kept = only_watched(previous.join(stale, "product_id", "anti"), watched)
-            current = merged.read(as_of=month, only=stale if fits_broadcast(stale) else None)
-            versions.write_part(month, kept.unionByName(keyed_stats(stale, current, "product_id", "price")))
-    return versions.read()
+            reports.replace(label, _refreshed_stat(reports.read(), watched, merged, label))
+    return read_price_stat_versions(spark, output)
+
+
+def _reports(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, REFRESHED_PRICE_STAT, ("product_id",))
+
+
+def read_price_stat_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The last stored price report of each delivery_month."""
+    reports = _reports(spark, path)
+
+    def version(month: date | None, label: str | None) -> DataFrame:
+        return reports.read(label).select(F.lit(month).cast(DATE).alias("delivery_month"), *COUNTED_PRICE_STAT.names)
+
+    last_labels = {month_of(label): label for label in reports.labels()}
+    return reduce(DataFrame.union, starmap(version, last_labels.items())) if last_labels else version(None, None)
 
 
 def price_stat_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +90,11 @@ def refresh_city_history(spark: SparkSession, demography_updates: str, output: s
     events = PartitionedTable(spark, f"{output}/events", PLACE_EVENTS, "delivery_month", DATE)
     periods = _periods(spark, output)
     feed = read_parquet(spark, demography_updates, "demography_updates")
-    for month, delivery in monthly_deliveries(feed, periods.labels()):
-        events.write_part(month, delivery)
-        touched = events.read_part(month).select("user_id").distinct()
-        periods.upsert(month, place_periods(place_events(lookup(events.read(), touched, "user_id", "semi"))))
+    for month, label, rows in monthly_deliveries(feed, periods.labels()):
+        events.write_part(str(month), rows)
+        with scratch_scope(spark):
+            touched = measured(events.read_part(str(month)).select("user_id").distinct())
+            periods.upsert(label, place_periods(place_events(lookup(events.read(), touched, "user_id", "semi"))))
     return read_city_history(spark, output)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.columns import ColumnOrName
-from shelfcensus.functions.money import is_finite, round_money, rounded_mean
+from shelfcensus.functions.money import exact_sum, is_finite, mean_from_sums, round_money
 from shelfcensus.operators.joins import fits_broadcast, lookup, measured, prefilter
 from shelfcensus.storage import stored
 
@@ -12,16 +12,41 @@ from shelfcensus.storage import stored
 BROADCAST_MEANS = 100_000
 
 
-def price_summary(price: ColumnOrName) -> list[Column]:
-    """Aggregates of finite or null prices: price_cnt and the rounded min_price, max_price, price_avg."""
+def _totals(price: ColumnOrName) -> dict[str, Column]:
+    ends = {"low": F.min(price), "high": F.max(price)}
+    return {"count": F.count(price), **ends, "exact": exact_sum(price), "rough": F.sum(price)}
+
+
+def _summary(count: Column, low: Column, high: Column, exact: Column, rough: Column) -> list[Column]:
     return [
-        F.count(price).alias("price_cnt"),
-        round_money(F.min(price)).alias("min_price"),
-        round_money(F.max(price)).alias("max_price"),
-        rounded_mean(price).alias("price_avg"),
+        count.alias("price_cnt"),
+        round_money(low).alias("min_price"),
+        round_money(high).alias("max_price"),
+        mean_from_sums(exact, rough, count).alias("price_avg"),
     ]
 
 
+def price_summary(price: ColumnOrName) -> list[Column]:
+    """Aggregates of finite or null prices: price_cnt and the rounded min_price, max_price, price_avg."""
+    return _summary(**_totals(price))
+
+
+def price_totals(price: ColumnOrName) -> Column:
+    """Aggregate: a struct of unrounded totals, which can be stored and combined with others later."""
+    return F.struct(*[total.alias(name) for name, total in _totals(price).items()])
+
+
+def combined_summary(first: str, second: str) -> list[Column]:
+    """The :func:`price_summary` of two columns of :func:`price_totals`; a null one has no prices."""
+    parts = F.col(first), F.col(second)
+
+    def added(name: str) -> Column:
+        return sum(F.when(part["count"] > 0, part[name]).otherwise(0) for part in parts)
+
+    low, high = F.least(*[part["low"] for part in parts]), F.greatest(*[part["high"] for part in parts])
+    return _summary(added("count"), low, high, added("exact"), added("rough"))
+
+
 def keyed_stats(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
     """The :func:`price_summary` of the finite values of each distinct key listed in ``keys``.
 

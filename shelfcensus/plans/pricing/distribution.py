@@ -41,8 +41,8 @@ def flag_outliers(prices: DataFrame, factor: float = 4.0) -> DataFrame:
         .when(price < median / factor, "too_low")
         .when(price > median * factor, "too_high")
     )
-    judged = lookup(priced, measured(medians), "product_id", "left").withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select(*prices.columns, "median_price", "reason")
+    checked = lookup(priced, measured(medians), "product_id", "left").withColumn("reason", reason)
+    return checked.where(F.col("reason").isNotNull()).select(*prices.columns, "median_price", "reason")
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

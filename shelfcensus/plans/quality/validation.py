@@ -1,4 +1,4 @@
-"""Judging raw lines, so that what lenient reading would silently damage can be set aside.
+"""Checking raw lines, so that what lenient reading would silently damage can be set aside.
 
 Each function takes rows with a ``line_text`` and adds a ``status`` and the typed columns, which
 are filled only where the status is ``ok``. Any other status names the first fault found.
@@ -19,7 +19,7 @@ from shelfcensus.sources.delimited import INPUT_LAYOUTS, TextLayout
 OK = "ok"
 
 
-def _judge(lines: DataFrame, layout: TextLayout, faults: Mapping[str, Column]) -> DataFrame:
+def _check(lines: DataFrame, layout: TextLayout, faults: Mapping[str, Column]) -> DataFrame:
     """``faults`` are conditions on the typed columns and on the raw ``_fields``, in order of rank."""
     values = {
         field.name: strict_number(raw) if field.dataType == schemas.DOUBLE else strict_integer(raw, field.dataType)
@@ -29,27 +29,27 @@ def _judge(lines: DataFrame, layout: TextLayout, faults: Mapping[str, Column]) -
     for reason, applies in faults.items():
         status = status.when(applies, reason)
     parsed = lines.withColumn("_fields", split_fields("line_text", layout.sep)).withColumns(values)
-    # As a generator the verdict is reached once per line, not again for each filter on it.
-    verdict = F.struct(status.otherwise(OK).alias("status"), *values)
-    judged = parsed.select(*lines.columns, F.inline(F.array(verdict)))
-    return judged.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in values})
+    # As a generator the check is made once per line, not again for each filter on it.
+    finding = F.struct(status.otherwise(OK).alias("status"), *values)
+    checked = parsed.select(*lines.columns, F.inline(F.array(finding)))
+    return checked.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in values})
 
 
 def _raw_fields(layout: TextLayout) -> list[Column]:
     return [F.get("_fields", position) for position in range(len(layout.schema))]
 
 
-def judge_price_lines(lines: DataFrame) -> DataFrame:
+def check_price_lines(lines: DataFrame) -> DataFrame:
     """Faults: blank, field_count, bad_city, bad_product, and bad_price for all but a price above 0."""
     faults = {
         "bad_city": F.col("city_id").isNull(),
         "bad_product": F.col("product_id").isNull(),
         "bad_price": F.col("price").isNull() | ~is_positive("price"),
     }
-    return _judge(lines, INPUT_LAYOUTS["prices"], faults)
+    return _check(lines, INPUT_LAYOUTS["prices"], faults)
 
 
-def judge_profile_lines(lines: DataFrame, report_day: date = REPORT_DAY) -> DataFrame:
+def check_profile_lines(lines: DataFrame, report_day: date = REPORT_DAY) -> DataFrame:
     """Faults: blank, field_count, bad_value, no_user, and future_birth for one after ``report_day``."""
     layout = INPUT_LAYOUTS["demography"]
     unreadable = [
@@ -60,4 +60,4 @@ def judge_profile_lines(lines: DataFrame, report_day: date = REPORT_DAY) -> Data
         "no_user": F.col("user_id").isNull(),
         "future_birth": F.col("birth_date") > epoch_day(report_day),
     }
-    return _judge(lines, layout, faults)
+    return _check(lines, layout, faults)

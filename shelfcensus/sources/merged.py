@@ -69,3 +69,8 @@ class MergedTable:
         """The live rows, chosen as by :meth:`VersionedTable.read`; initial ones have no update_id."""
         live = self.versions.read(as_of, only).where(~F.col("is_deleted"))
         return live.select(*self.feed.schema.names, "update_id")
+
+    def read_updated(self, as_of: str | None = None) -> DataFrame:
+        """The row of each key that has had an update, removals included. The initial rows aren't read."""
+        updated = self.versions.read_unpatched(as_of).where(F.col("update_id").isNotNull())
+        return latest(updated, self.feed.keys, [self.feed.time, "update_id"])

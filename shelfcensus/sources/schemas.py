@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from shelfcensus.functions.money import AMOUNT
+
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
@@ -71,6 +73,11 @@ PRODUCT_STAT = struct(
 )
 
 COUNTED_PRICE_STAT = struct(struct(product_id=LONG, price_cnt=LONG), _PRICE_FIGURES)
+REFRESHED_PRICE_STAT = struct(
+    COUNTED_PRICE_STAT,
+    updated_cnt=LONG,
+    initial=struct(count=LONG, low=DOUBLE, high=DOUBLE, exact=AMOUNT, rough=DOUBLE),
+)
 WEEKLY_PRICE_STAT = struct(struct(week_start=DATE, product_id=LONG, price_cnt=LONG, late_cnt=LONG), _PRICE_FIGURES)
 PRICE_LIST = struct(line_no=LONG, product_id=LONG, price=DOUBLE)
 INGESTED_LINES = struct(PRICES, file_name=STRING, line_text=STRING, reason=STRING, outcome=STRING)

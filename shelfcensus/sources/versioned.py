@@ -120,9 +120,9 @@ class VersionedTable:
             rows = lookup(rows, newest, self.keys, "left").where(is_current)
         return rows.select(self.schema.names)
 
-    def read_unpatched(self) -> DataFrame:
-        """The current rows together with those that a patch has superseded. Takes no join."""
-        parts = [self._scan(version).drop("_version") for version in self._chain()]
+    def read_unpatched(self, as_of: str | None = None) -> DataFrame:
+        """A version's rows together with those that its patches have superseded. Takes no join."""
+        parts = [self._scan(version).drop("_version") for version in self._chain(as_of)]
         return reduce(DataFrame.union, parts) if parts else _no_rows(self.spark, self.schema)
 
     def replace(self, label: str, rows: DataFrame) -> None:

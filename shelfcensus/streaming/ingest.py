@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcensus.jobs.loads import Load, by_outcome, with_outcome
-from shelfcensus.plans.quality.validation import judge_price_lines
+from shelfcensus.plans.quality.validation import check_price_lines
 from shelfcensus.sources import schemas
 from shelfcensus.storage import url_path
 from shelfcensus.streaming.runner import Pace, appending, arriving, run_streams
@@ -20,7 +20,7 @@ def ingest_price_files(spark: SparkSession, landing: str, output: str, pace: Pac
     unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     file_name = F.when(escaped.contains("%"), unescaped).otherwise(escaped)
     files = arriving(spark, pace).text(landing, recursiveFileLookup=True)
-    lines = with_outcome(judge_price_lines(files.select(file_name.alias("file_name"), files.value.alias("line_text"))))
+    lines = with_outcome(check_price_lines(files.select(file_name.alias("file_name"), files.value.alias("line_text"))))
     run_streams(pace, appending(lines, f"{output}/lines", f"{output}/checkpoint").partitionBy("outcome"))
 
 

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -59,7 +60,7 @@ def test_price_merge_carries_on_after_a_stop_and_ignores_a_replay(spark, tables,
 
     merge(received_in(tmp_path, tables, "price_updates", range(1, 10)))
     table = MergedTable(spark, f"{output}/table", PRICE_FEED)
-    august = table.read(as_of="2022-08-01").collect()
+    august = table.read(as_of=table.versions.labels()[1]).collect()
     leave_unfinished(max((output / "table").iterdir()))
     assert_rows(table.read(), august)
 
@@ -78,13 +79,37 @@ def test_price_report_is_refreshed_without_the_earlier_deliveries(spark, tables,
         return refreshes.refresh_price_stat(spark, *static, feed, f"{tmp_path}/table", f"{tmp_path}/reports")
 
     refresh(range(1, 10))
-    leave_unfinished(tmp_path / "reports" / "delivery_month=2022-09-01")
+    leave_unfinished(max((tmp_path / "reports").iterdir()))
     refresh(range(9, 13))
     finished = fingerprint(tmp_path / "reports")
     assert_matches_sql(refresh(range(8, 13)), statements["price_stat_incremental"], awkward_dir)
     assert fingerprint(tmp_path / "reports") == finished
 
 
+def test_rows_that_arrive_later_in_a_merged_month_are_not_lost(spark, tables, statements, awkward_dir, tmp_path):
+    so_far = [row for row in tables["price_updates"] if row[-1] < datetime(2022, 9, 7, tzinfo=UTC)]
+    static = table_path(awkward_dir, "watchlist"), table_path(awkward_dir, "prices")
+    for feed in (write_parquet(tmp_path / "feed", "price_updates", so_far), table_path(awkward_dir, "price_updates")):
+        reports = refreshes.refresh_price_stat(spark, *static, feed, f"{tmp_path}/table", f"{tmp_path}/reports")
+    assert_matches_sql(reports, statements["price_stat_incremental"], awkward_dir)
+
+
+def test_price_report_needs_the_initial_prices_only_for_a_first_update(spark, tmp_path):
+    watchlist = write_parquet(tmp_path / "watchlist", "watchlist", [(1,)])
+    prices = write_parquet(tmp_path / "prices", "prices", [(1, 1, 1.0), (2, 1, 4.0), (3, 1, 9.0), (3, 1, 9.0)])
+
+    def refresh(month: int, city: int, price: float | None) -> tuple:
+        at = datetime(2022, month, 5, tzinfo=UTC)
+        feed = write_parquet(tmp_path / f"feed{month}", "price_updates", [(month, city, 1, price, not price, at, at)])
+        reports = refreshes.refresh_price_stat(spark, watchlist, prices, feed, f"{tmp_path}/table", f"{tmp_path}/out")
+        return max(reports.collect())[2:]
+
+    assert refresh(8, city=3, price=None) == (2, 1.0, 4.0, 2.5)
+    with patch.object(MergedTable, "read", side_effect=AssertionError):
+        assert refresh(9, city=3, price=0.4) == (3, 0.4, 4.0, 1.8)
+    assert refresh(10, city=2, price=1.6) == (3, 0.4, 1.6, 1.0)
+
+
 def test_history_is_corrected_without_the_earlier_deliveries(spark, tables, statements, awkward_dir, tmp_path):
     def refresh(months: range):
         feed = received_in(tmp_path, tables, "demography_updates", months)

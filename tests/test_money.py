@@ -7,7 +7,8 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from shelfcensus.functions.money import finite, is_positive, marked_up, price_gap, rounded_mean, rounded_ratio
+from shelfcensus.functions.money import finite, is_positive, marked_up, price_gap, rounded_ratio
+from shelfcensus.operators.stats import price_summary
 from tests.support import tuples
 
 
@@ -26,8 +27,8 @@ def random_prices(count: int, seed: int) -> list[float]:
 
 def means_of(spark, groups: list[list[float | None]]) -> list[float | None]:
     rows = [(number, price) for number, prices in enumerate(groups) for price in prices]
-    means = spark.createDataFrame(rows, "number int, price double").groupBy("number").agg(rounded_mean("price"))
-    return [mean for _, mean in sorted(tuples(means))]
+    means = spark.createDataFrame(rows, "number int, price double").groupBy("number").agg(*price_summary("price"))
+    return [mean for *_, mean in sorted(tuples(means))]
 
 
 def test_mean_is_that_of_the_decimal_values(spark):

@@ -25,7 +25,7 @@ from tests.support import (
 
 NOTHING = (None, None, None)
 
-# Each line with what lenient reading makes of it, and the verdict of a validated load.
+# Each line with what lenient reading makes of it, and its status in a validated load.
 PRICE_LINES = {
     "1;2;3.5": ((1, 2, 3.5), "ok"),
     '"+01";"-2";" 1e2 "': ((1, -2, 100.0), "ok"),
