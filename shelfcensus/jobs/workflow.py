@@ -31,7 +31,8 @@ def stored_report(
 ) -> DataFrame:
     """The report at ``path``. ``compute`` is called only if it is not done, or to ``rebuild`` it."""
     if rebuild or not is_complete(spark, path):
-        return write_report(compute(), report, path)
+        with scratch_scope(spark):
+            write_report(compute(), report, path)
     return read_report(spark, report, path)
 
 
@@ -47,11 +48,13 @@ def run_workflow(
     inputs: InputPaths,
     output_dir: str,
     single_file: bool = True,
+    rebuild: bool = False,
     on_step: Callable[[str, str], None] = partial(_log.info, "%s: %s"),
 ) -> DataFrame:
     """Make the wanted report and those before it, skipping each whose output is complete.
 
-    ``on_step`` is told of each report that is ``skipped``, or that has ``started`` and ``ran``.
+    A rebuild skips none. ``on_step`` is told of each report that is ``skipped``, or that has
+    ``started`` and ``ran``.
     """
     if wanted not in REPORT_LAYOUTS:
         raise ValueError(f"unknown report {wanted!r}; choose from {', '.join(REPORT_LAYOUTS)}")
@@ -66,7 +69,7 @@ def run_workflow(
         "product_stat": (reports.run_product_stat, [second, inputs.prices, inputs.cities, inputs.products], third),
     }
     for report, (job, arguments, output) in steps.items():
-        if is_complete(spark, output):
+        if is_complete(spark, output) and not rebuild:
             on_step(report, "skipped")
         else:
             on_step(report, "started")

@@ -66,6 +66,12 @@ def solve_group(members: pa.Table, links: pa.Table) -> pa.Table:
     return pa.table({"member": ids, "effect": effects - effects.mean()})
 
 
+def first_of_each(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keep one row of each batch for every value of its filled, numeric ``key``."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
 def clip_sorted(batches: Iterator[pa.RecordBatch], squared_limit: float) -> Iterator[pa.RecordBatch]:
     """Clip batches that are sorted by key. A batch's last key is held back until it is whole."""
     held: list[pa.RecordBatch] = []

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from shelfcensus.operators.kernels import first_of_each
 from shelfcensus.sources.schemas import TABLES
 from shelfcensus.storage import scratch_scope
 
@@ -40,6 +42,8 @@ def first_deliveries(updates: DataFrame, forget_after: str = "") -> DataFrame:
     The ids are remembered for good, unless an interval ``forget_after`` bounds the state. It runs
     on the time of processing, so that no update is ever dropped for being late.
     """
+    # Spark would shuffle all copies of an update to one task, so most are dropped where they are read.
+    updates = updates.mapInArrow(partial(first_of_each, key="update_id"), updates.schema)
     if not forget_after:
         return updates.dropDuplicates(["update_id"])
     timed = updates.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", forget_after)

@@ -47,6 +47,16 @@ def test_sorted_rows_are_numbered_per_group_and_stay_sorted(spark, monkeypatch,
         assert numbered.collect() == expected
 
 
+def test_numbers_survive_the_loss_of_the_cached_rows(spark):
+    rows = spark.range(50_000).withColumn("key", F.lit(0))
+    with numbered_in_place(rows.repartitionByRange(5, "id").sortWithinPartitions("id"), "key", "place") as numbered:
+        cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert cached
+        for blocks in cached:
+            blocks.unpersist()
+        assert numbered.where("place = id + 1").count() == 50_000
+
+
 @pytest.mark.parametrize(("order", "neighbour"), [(F.asc, F.lag), (F.desc, F.lead)])
 def test_neighbours_are_found_across_slices(spark, order, neighbour):
     rows = steps(spark)

@@ -74,9 +74,9 @@ def test_a_large_report_can_be_written_in_parts(spark, inputs, statements, awkwa
 
 
 def test_workflow_makes_only_what_is_missing(spark, inputs, assert_reports, tmp_path):
-    def run(wanted: str) -> list[str]:
+    def run(wanted: str, **options: bool) -> list[str]:
         actions = {}
-        workflow.run_workflow(spark, wanted, REPORT_DAY, inputs, str(tmp_path), on_step=actions.__setitem__)
+        workflow.run_workflow(spark, wanted, REPORT_DAY, inputs, str(tmp_path), on_step=actions.__setitem__, **options)
         return list(actions.values())
 
     assert run("city_demography") == ["ran", "ran"]
@@ -89,6 +89,7 @@ def test_workflow_makes_only_what_is_missing(spark, inputs, assert_reports, tmp_
     assert earlier.items() <= finished.items()
     assert run("product_stat") == ["skipped"] * 3
     assert fingerprint(tmp_path) == finished
+    assert run("price_stat", rebuild=True) == ["ran"]
     assert_reports(tmp_path)
 
 
