@@ -7,6 +7,7 @@ Each layer builds on the ones before it:
 * ``sources``: Parquet tables, delimited text and versioned tables.
 * ``plans`` and ``models``: the analyses, as functions from DataFrames to a DataFrame.
 * ``jobs`` and ``streaming``: work that reads paths and keeps stored outputs up to date.
+* ``catalog`` and ``cli``: every query by name, and the command line.
 """
 
 __version__ = "0.1.0"

@@ -79,11 +79,14 @@ def materialize(
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends.
+
+    Without that setting, only an application on a single machine may use a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcensus-"))
         root = context.getCheckpointDir()
@@ -97,7 +100,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release the scratch folders made inside the block when it ends; a stream never exits."""
+    """Release the scratch folders made inside the block when it ends, not only when the application does."""
     made: list[str] = []
     token = _scoped_folders.set(made)
     try:
