@@ -18,6 +18,11 @@ def is_blank(line: ColumnOrName) -> Column:
     return (as_column(line) < "!") & (F.btrim(line, F.lit(" \t")) == "")
 
 
+def is_plain(line: ColumnOrName, sep: str) -> Column:
+    """True for a line of only digits, points, minus signs and separators, for which a mere cast is strict."""
+    return as_column(line).rlike(rf"\A[-.0-9{re.escape(sep)}]*+\z")
+
+
 def split_fields(line: ColumnOrName, sep: str) -> Column:
     """The line's fields, split at every separator, quoted or not."""
     return F.split(line, re.escape(sep) if sep in r".$|()[{^?*+\\" else sep)

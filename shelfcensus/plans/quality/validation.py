@@ -9,9 +9,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shelfcensus.functions.dates import REPORT_DAY, epoch_day
-from shelfcensus.functions.fields import is_blank, split_fields, strict_integer, strict_number
+from shelfcensus.functions.fields import is_blank, is_plain, split_fields, strict_integer, strict_number
 from shelfcensus.functions.money import is_positive
 from shelfcensus.sources import schemas
 from shelfcensus.sources.delimited import INPUT_LAYOUTS, TextLayout
@@ -21,20 +22,23 @@ OK = "ok"
 
 def _check(lines: DataFrame, layout: TextLayout, faults: Mapping[str, Column]) -> DataFrame:
     """``faults`` are conditions on the typed columns and on the raw ``_fields``, in order of rank."""
-    values = {
-        field.name: strict_number(raw) if field.dataType == schemas.DOUBLE else strict_integer(raw, field.dataType)
-        for field, raw in zip(layout.schema, _raw_fields(layout))
-    }
+    values = {field.name: _value(raw, field.dataType) for field, raw in zip(layout.schema, _raw_fields(layout))}
     status = F.when(is_blank("line_text"), "blank").when(F.size("_fields") != len(values), "field_count")
     for reason, applies in faults.items():
         status = status.when(applies, reason)
-    parsed = lines.withColumn("_fields", split_fields("line_text", layout.sep)).withColumns(values)
+    shape = {"_fields": split_fields("line_text", layout.sep), "_plain": is_plain("line_text", layout.sep)}
+    parsed = lines.withColumns(shape).withColumns(values)
     # As a generator the check is made once per line, not again for each filter on it.
     finding = F.struct(status.otherwise(OK).alias("status"), *values)
     checked = parsed.select(*lines.columns, F.inline(F.array(finding)))
     return checked.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in values})
 
 
+def _value(raw: Column, data_type: DataType) -> Column:
+    strict = strict_number(raw) if data_type == schemas.DOUBLE else strict_integer(raw, data_type)
+    return F.when(~F.col("_plain"), strict).when(raw != "", raw.try_cast(data_type))
+
+
 def _raw_fields(layout: TextLayout) -> list[Column]:
     return [F.get("_fields", position) for position in range(len(layout.schema))]
 

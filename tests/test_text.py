@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import random
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
@@ -11,7 +12,9 @@ import pytest
 from shelfcensus.functions.dates import REPORT_DAY
 from shelfcensus.jobs import exports, loads
 from shelfcensus.sources.delimited import INPUT_LAYOUTS, read_input, write_delimited
+from shelfcensus.sources.schemas import TABLES
 from shelfcensus.sources.tables import read_table, table_path
+from tests.awkward import write_data_folder
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -88,6 +91,22 @@ def test_each_line_is_loaded_or_quarantined_once_also_on_a_rerun(spark, tmp_path
         assert_rows(quarantine, [(name, *row) for name in names for row in faulty])
 
 
+@pytest.mark.parametrize("alphabet", ["00123899-.", '0012399+-.eE ,x"'], ids=["plain", "mixed"])
+def test_random_lines_get_the_status_that_sql_gives_them(spark, statements, tmp_path, alphabet):
+    draw = random.Random(1)
+
+    def field() -> str:
+        return "".join(draw.choices(alphabet if draw.random() < 0.4 else "129", k=draw.choice([0, 1, 1, 2, 2, 3, 19])))
+
+    def lines(sep: str, width: int) -> list[tuple]:
+        return [(line_id, "random.txt", sep.join(field() for _ in range(width))) for line_id in range(10_000)]
+
+    raw = {"price_lines": lines(";", 3), "demography_lines": lines("\t", 7)}
+    data_dir = write_data_folder(tmp_path, dict.fromkeys(TABLES, []) | raw)
+    for query in (loads.price_load_validated, loads.demography_load_validated):
+        assert_matches_sql(query(spark, data_dir), statements[query.__name__], data_dir)
+
+
 @pytest.mark.parametrize("name", INPUT_LAYOUTS)
 def test_every_input_survives_its_text_form(spark, tables, awkward_dir, tmp_path, name):
     write_delimited(read_table(spark, awkward_dir, name), str(tmp_path / "text"), INPUT_LAYOUTS[name])
