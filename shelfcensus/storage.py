@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -15,6 +17,8 @@ _OUTPUT_ENTRIES = "{part-*,.part-*,*=*,_SUCCESS,._SUCCESS*,_temporary,.spark-sta
 
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
+Arguments = ParamSpec("Arguments")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -108,9 +112,46 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for own_folder in made:
-            file_system, location = _locate(spark, own_folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _release(spark, own_folder)
+
+
+def _release(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+def _paths_read(rows: DataFrame) -> str:
+    """The files and folders that ``rows`` scans, subqueries included, as one text."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = [leaf for part in [plan, *items(plan.subqueriesAll())] for leaf in items(part.collectLeaves())]
+    scans = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return " ".join(scan.location().rootPaths().mkString(" ") for scan in scans)
+
+
+def releases_scratch(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make ``build`` release, as it returns, the scratch folders that it made and its result doesn't read."""
+
+    @wraps(build)
+    def releasing(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _scoped_folders.set(made)
+        try:
+            result = build(*args, **kwargs)
+            still_read = _paths_read(result) if made else ""
+            for own_folder in [folder for folder in made if folder.rpartition("/")[2] not in still_read]:
+                _release(result.sparkSession, own_folder)
+                made.remove(own_folder)
+            return result
+        finally:
+            _scoped_folders.reset(token)
+            _scoped_folders.get([]).extend(made)
+
+    return releasing
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from shelfcensus.session import side_by_side
-from shelfcensus.storage import is_complete, materialize, scratch_folder, scratch_scope, stored, write_table
+from shelfcensus.storage import (
+    is_complete,
+    materialize,
+    releases_scratch,
+    scratch_folder,
+    scratch_scope,
+    stored,
+    write_table,
+)
 from tests.support import assert_rows, leave_unfinished
 
 
@@ -46,6 +54,21 @@ def test_a_scope_releases_its_own_scratch_and_nothing_else(spark):
     assert set(root.iterdir()) == kept
 
 
+def test_only_the_scratch_that_a_result_reads_outlasts_its_making(spark):
+    @releases_scratch
+    def build():
+        numbers = stored(stored(spark.range(3)))
+        return numbers.select(numbers.id + stored(spark.range(5, 6)).scalar())
+
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    with scratch_scope(spark):
+        result = build()
+        assert len(set(root.iterdir()) - before) == 2
+        assert_rows(result, [(5,), (6,), (7,)])
+    assert set(root.iterdir()) == before
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
