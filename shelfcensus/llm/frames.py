@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcensus.storage import stored
+
 ResultColumns = Callable[[Column], dict[str, Column]]
 
 
@@ -45,6 +47,14 @@ def without_lines(text: Column, numbers: Column) -> Column:
     return F.array_join(let(F.split(text, "\n"), others), "\n")
 
 
+def stored_for_merge(rows: DataFrame) -> DataFrame:
+    """Store a table that grows with the corpus, and have joins with it shuffled at every size.
+
+    Spark would broadcast it while its files are small, but compressed bytes set no bound on memory.
+    """
+    return stored(rows).hint("merge")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as make it differ from every column of ``rows``."""
     taken = {column.lower() for column in rows.columns}

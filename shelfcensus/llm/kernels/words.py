@@ -1,11 +1,15 @@
 """Words and word n-grams of many texts at once, as arrays over their UTF-8 bytes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+
+Batches = Iterator[pa.RecordBatch]
 
 # Texts are worked on in pieces of about this many bytes; a longer text is a piece of its own.
 PIECE_BYTES = 2**20
@@ -34,6 +38,14 @@ class Ragged(NamedTuple):
     def row(self, index: int) -> np.ndarray:
         return self.values[self.bounds[index] : self.bounds[index + 1]]
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        starts = self.bounds.take(rows)
+        return gather(self.values, starts, self.bounds[1:].take(rows) - starts)
+
+    def grouped(self, firsts: np.ndarray) -> "Ragged":
+        """Join the rows from each of ``firsts`` up to the next."""
+        return Ragged(self.values, self.bounds[firsts])
+
     def where(self, wanted: np.ndarray) -> "Ragged":
         at = np.flatnonzero(wanted)
         return Ragged(self.values[at], np.searchsorted(at, self.bounds))
@@ -61,9 +73,27 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> Ragged:
     return Ragged(numbers, bounds)
 
 
-def byte_class(members: bytes) -> np.ndarray:
-    """A table that tells for each byte whether it is among ``members``."""
-    return np.isin(np.arange(256), list(members))
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
+    """A row for each span of ``values``."""
+    at = ranges(starts, sizes)
+    return Ragged(values.take(at.values), at.bounds)
+
+
+def from_lists(lists: Sequence[Sequence[int]]) -> Ragged:
+    """Lists of token ids as rows."""
+    bounds = bounds_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+    return Ragged(np.fromiter(chain.from_iterable(lists), np.int32, bounds[-1]), bounds)
+
+
+def stacked(parts: Sequence[Ragged]) -> Ragged:
+    """The rows of all parts, in order."""
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), bounds_of(sizes))
+
+
+def among(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Whether each byte of ``data`` is one of ``members``."""
+    return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -72,14 +102,16 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of ``texts`` with about ``limit`` bytes each."""
-    return slices_by_size(pc.binary_length(texts).to_numpy(), limit)
+def in_pieces(batches: Batches, limit: int = PIECE_BYTES) -> Batches:
+    """The same rows, in batches that aren't empty and hold about ``limit`` bytes of ``text``."""
+    for batch in filter(len, batches):
+        yield from (batch[piece] for piece in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), limit))
 
 
 def piecewise(routine: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply ``routine`` piece by piece, so that its working arrays stay small."""
-    return pa.concat_arrays([routine(texts[piece]) for piece in pieces(texts)])
+    pieces = slices_by_size(pc.binary_length(texts).to_numpy(), PIECE_BYTES)
+    return pa.concat_arrays([routine(texts[piece]) for piece in pieces])
 
 
 def utf8(texts: pa.Array) -> Ragged:
@@ -103,15 +135,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def fingerprints(rows: Ragged) -> pa.Array:
+    """A 128-bit hash of each row."""
+    data, bounds = memoryview(rows.values), rows.bounds.tolist()
+    return pa.array([xxhash.xxh3_128_digest(data[start:stop]) for start, stop in pairwise(bounds)], pa.binary())
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view that holds, for each position of ``data``, the 8 bytes from there on as one number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=1)
 
 
-def word_spans(texts: Ragged, in_word: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """Where each text's words start, and their sizes in bytes. ``in_word`` is a ``byte_class``."""
-    inside = in_word.take(texts.values)
+def word_spans(texts: Ragged, separators: bytes = WHITESPACE) -> tuple[Ragged, np.ndarray]:
+    """Where each text's words start, and their sizes in bytes."""
+    inside = ~among(texts.values, separators)
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[texts.bounds] = False
@@ -147,8 +185,7 @@ def ngram_hashes(words: Ragged, size: int) -> Ragged:
 def sorted_rows(rows: Ragged) -> tuple[Ragged, np.ndarray]:
     """Each row in ascending order, and which of its values equal the one before."""
     values = rows.values.copy()
-    bounds = rows.bounds.tolist()
-    for start, stop in zip(bounds, bounds[1:]):
+    for start, stop in pairwise(rows.bounds.tolist()):
         values[start:stop].sort()
     repeats = np.zeros(len(values) + 1, bool)
     repeats[1:-1] = values[1:] == values[:-1]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcensus.llm.frames import text_or_empty, with_derived, with_findings, without_lines
+from shelfcensus.llm.frames import stored_for_merge, text_or_empty, with_derived, with_findings, without_lines
 from shelfcensus.storage import releases_scratch, stored
 
 
@@ -45,8 +45,8 @@ def remove_frequent_lines(
     distinct_pages = F.count_distinct("key").alias("pages")
     counted = lines.where(F.col("line") != F.xxhash64(F.lit(""))).groupBy("site", "line").agg(distinct_pages)
     limits = lines.where("number = 0").groupBy("site").agg((distinct_pages * max_share).alias("limit"))
-    common = counted.where(F.col("pages") > max_documents).join(stored(limits), "site")
-    frequent = stored(common.where(F.col("pages") > F.col("limit")).select("site", "line"))
+    common = counted.where(F.col("pages") > max_documents).join(stored_for_merge(limits), "site")
+    frequent = stored_for_merge(common.where(F.col("pages") > F.col("limit")).select("site", "line"))
     findings = lines.join(frequent, ["site", "line"], "semi").groupBy("key").agg(F.collect_set("number").alias("lines"))
 
     def judged(rest: Column) -> dict[str, Column]:
@@ -56,7 +56,7 @@ def remove_frequent_lines(
     marked = with_findings(
         documents,
         page,
-        stored(findings),
+        stored_for_merge(findings),
         lambda found: {"removed_lines": F.coalesce(F.sort_array(found.lines), F.array())},
     )
     removed = F.col("removed_lines")

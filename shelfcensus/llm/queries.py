@@ -3,12 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcensus.llm.chunk_encoding import decoded, encode_documents
 from shelfcensus.llm.decontamination import mark_contamination
+from shelfcensus.llm.kernels.spans import BASE_KINDS
 from shelfcensus.llm.line_frequency import remove_frequent_lines
 from shelfcensus.llm.line_runs import delete_repeated_runs
-from shelfcensus.llm.tables import read_corpus_table
+from shelfcensus.llm.parity_join import similarity_components
+from shelfcensus.llm.personal_data import redact_personal_data, train_span_model
+from shelfcensus.llm.reply_trees import format_reply_trees, read_transcripts, reply_chains
+from shelfcensus.llm.tables import read_corpus_table, tokenizer_path
 from shelfcensus.llm.text_stats import TEXT_STATS, with_text_stats
+from shelfcensus.llm.token_store import read_token_documents, write_token_store
+from shelfcensus.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from shelfcensus.llm.url_filter import Rule, apply_rules, judge_urls
+from shelfcensus.storage import scratch_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+# The score from which a document counts as toxic.
+TOXIC_SCORE = 0.3
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -67,3 +82,80 @@ def texts_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame
     """Per document: its text without the runs of three lines or fifty words that occurred earlier."""
     cleaned = delete_repeated_runs(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", F.size("deleted_lines").cast("long").alias("n_deleted_lines"), "emptied")
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number and digest of its byte-level BPE ids, and the digest of the text they decode to."""
+    tokenizer = tokenizer_path(BYTE_TOKENIZER)
+    return encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _digest(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2(decoded("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        "n_chunks",
+        "n_reused_chunks",
+    )
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, read back from a compressed token store: its place in the stream, its ids' number and CRC-32."""
+    store = scratch_folder(spark, "tokens")
+    write_token_store(read_corpus_table(spark, data_dir, "documents"), store, tokenizer_path(WORD_TOKENIZER), END_ID)
+    return read_token_documents(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of four-word shingles, and its group under a Jaccard similarity of 0.85 or more."""
+    return similarity_components(read_corpus_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def model_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on three quarters of ``labels`` (doc_id, toxic): the toxic ones are confirmed, and their share is the prior."""
+    training = labels.where(~_held_out())
+    prior = training.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    return train_toxicity_model(documents, training.where("toxic = 1"), prior)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score and verdict, and whether its label was held out from training."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(documents, model_from_labels(documents, labels))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def transcript_digests(conversations: DataFrame) -> DataFrame:
+    """Per conversation, read back from its transcript: the size and digest of its turns and of the text under loss."""
+    read_back = read_transcripts(format_reply_trees(reply_chains(conversations)))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("transcript").cast("long").alias("formatted_chars"),
+    )
+
+
+def personal_data_digests(documents: DataFrame, annotated: DataFrame) -> DataFrame:
+    """Per document: the counts and digest of what the strict formats find, and all spans with those of the model."""
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.probability.isNull())
+    return redact_personal_data(documents, train_span_model(annotated)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        _digest(listed(base)).alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+        F.length("redacted").cast("long").alias("redacted_chars"),
+    )

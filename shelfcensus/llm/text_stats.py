@@ -13,9 +13,6 @@ TEXT_STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 SYMBOLS = b"#*$%&|<>"
 PHRASE_WORDS = 5
 
-_IN_WORD = ~words.byte_class(words.WHITESPACE)
-_IS_SYMBOL = words.byte_class(SYMBOLS)
-
 
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip(words.WHITESPACE)]
@@ -35,12 +32,12 @@ def _words_in_repeated_phrases(hashes: Ragged) -> np.ndarray:
 
 def _measure(texts: pa.Array) -> pa.Array:
     data = words.utf8(texts)
-    starts, sizes = words.word_spans(data, _IN_WORD)
+    starts, sizes = words.word_spans(data)
     continuation_bytes = data.where(data.values >> 6 == 0b10).sizes
     figures = [
         starts.sizes,
         np.diff(words.bounds_of(sizes)[starts.bounds]) - continuation_bytes,
-        data.where(_IS_SYMBOL.take(data.values)).sizes,
+        data.where(words.among(data.values, SYMBOLS)).sizes,
         [_repeated_lines(text) for text in data.as_binary().to_pylist()],
         _words_in_repeated_phrases(Ragged(words.span_hashes(data.values, starts.values, sizes), starts.bounds)),
     ]
