@@ -14,6 +14,7 @@ from shelfcensus.llm.frames import (
     document_key,
     let,
     positions,
+    stored_for_merge,
     text_or_empty,
     with_findings,
     without_lines,
@@ -95,13 +96,13 @@ def delete_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")
     prints = stored(_fingerprints(documents, min_lines, min_words))
-    repeated = stored(prints.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    repeated = stored_for_merge(prints.groupBy("fingerprint").count().where("count > 1").drop("count"))
     runs = stored(_extensions(prints.join(repeated, "fingerprint", "semi"), min_lines, min_words))
 
     same_run = ["fingerprint", "content"]
     place = F.struct("key", "first")
     originals = runs.groupBy(same_run).agg(F.min(place).alias("original"), F.count("*").alias("count"))
-    later = runs.join(stored(originals.where("count > 1")), same_run).where(place > F.col("original"))
+    later = runs.join(stored_for_merge(originals.where("count > 1")), same_run).where(place > F.col("original"))
     findings = later.groupBy("key").agg(covered_positions(F.collect_set(F.struct("first", "last"))).alias("lines"))
 
     def shortened(found: Column) -> dict[str, Column]:
@@ -110,5 +111,5 @@ def delete_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
             "deleted_lines": F.coalesce(found.lines, F.array()),
         }
 
-    cleaned = with_findings(documents, document_key(), stored(findings), shortened)
+    cleaned = with_findings(documents, document_key(), stored_for_merge(findings), shortened)
     return cleaned.withColumn("emptied", (F.size("deleted_lines") > 0) & ~F.col("text").rlike(r"\S"))
