@@ -85,7 +85,7 @@ _OPTION_HELP = {
     "single_file": "write a report as one file, or else in parallel parts",
     "rebuild": "also replace outputs that are complete",
     "late_hours": "an update that is received later than this is set aside",
-    "forget_after": "how long to remember an update id, such as '45 days'; by default for good",
+    "folders_are_files": "take each folder directly in the landing folder for the parts of one large file",
     "every": "keep running with this interval, such as '5 minutes'; by default stop when done",
     "files_per_batch": "further files wait for the next batch",
 }

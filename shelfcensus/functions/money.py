@@ -4,25 +4,32 @@ Adding doubles gives results that depend on row order, and turns 1.005 into 1.00
 chance. Casting every price to a decimal cures that but is several times slower. So prices of up
 to three places, which is nearly all of them, are handled as whole thousandths, and only the
 others as decimals.
+
+A sum is kept in parts that are each added without rounding, so that no order of rows can change it.
+Prices below 1e16 go into whole numbers of five decimal units. Larger ones fit no decimal: their bits are
+dealt out in groups of 20 to six bins in turn (binned summation, after Demmel and Nguyen), which keeps
+the 100 bits below the largest price exactly and always absorbs what lies further down.
 """
 
 import math
 from decimal import Decimal
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, LongType
 
 from shelfcensus.functions.columns import ColumnOrName, as_column
 
 AMOUNT = DecimalType(33, 17)
 
-# A sum is kept as three whole numbers of these units; a wide decimal would cost an object per row.
-_UNITS = (Decimal("1e-3"), Decimal("1e-10"), Decimal("1e-17"))
+# Each price adds less than 1e7 of each unit; one wide decimal would cost an object per row.
+_UNITS = ("1e11", "1e4", "1e-3", "1e-10", "1e-17")
+_BINS = 6
+# The bins are kept divided by this, 2 to the 120th, so that they can't overflow.
+_BIN_SCALE = f"{2.0**120}D"
 
-# Sums beyond this don't fit 64 bits as thousandths, and are left to floating point.
-_LARGEST_EXACT_SUM = 9e15
+SUM_PARTS = {f"units_{n}": LongType() for n in range(len(_UNITS))} | {f"bin_{n}": DoubleType() for n in range(_BINS)}
 
 
 def is_finite(price: ColumnOrName) -> Column:
@@ -55,29 +62,50 @@ def _has_three_places(price: Column) -> Column:
     return (F.abs(price) < 1e11) & (_thousandths(price) / 1000 == price)
 
 
-def _whole_times(amount: Column, unit: Column | Decimal) -> Column:
+def _whole_times(amount: Column, unit: Column) -> Column:
     """How often ``unit`` fits into ``amount``, rounded towards zero."""
-    return F.call_function("div", amount, F.lit(unit))
-
-
-def exact_sum(price: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of finite or null prices; 0 without any, and null if it is too large."""
-    price = as_column(price)
-    usual, amount = _has_three_places(price), price.try_cast(AMOUNT)
-    counts = [
-        F.when(usual, _thousandths(price).cast("long")).otherwise(_whole_times(amount, _UNITS[0])),
-        *[F.when(~usual, _whole_times(amount % coarser, unit)) for coarser, unit in pairwise(_UNITS)],
-    ]
-    parts = [F.zeroifnull((F.try_sum(count) * unit).try_cast(AMOUNT)) for count, unit in zip(counts, _UNITS)]
-    return F.when(F.zeroifnull(F.sum(F.abs(price))) < _LARGEST_EXACT_SUM, sum(parts).cast(AMOUNT))
-
-
-def mean_from_sums(exact: Column, rough: Column, count: Column) -> Column:
-    """The mean by an :func:`exact_sum`, or else by the ``rough`` floating-point one, rounded as money."""
-    half_cents = _whole_times(exact, Decimal("0.005"))
-    away_from_zero = F.when(half_cents < 0, -count).otherwise(count)
-    cents = _whole_times(half_cents + away_from_zero, F.nullifzero(2 * count))
-    return F.coalesce(cents / 100, round_money(F.try_divide(rough, count)))
+    return F.call_function("div", amount, unit)
+
+
+def _bin_unit(magnitude: str, number: int) -> str:
+    """The value of the lowest bit in the highest group, up to ``magnitude``, that goes to that bin."""
+    return f"pow(2D, 120 * floor((log2({magnitude}) + {1 - 20 * number}) / 120) + {20 * number})"
+
+
+def exact_sum(price: str) -> list[Column]:
+    """Aggregates: the ``SUM_PARTS`` of a column of finite or null prices. Two sums are added part by part."""
+    price = f"`{price}`"
+    amount, thousandths = f"try_cast({price} AS {AMOUNT.simpleString()})", f"bigint(rint({price} * 1000))"
+    usual = f"abs({price}) < 1e11 AND rint({price} * 1000) / 1000 = {price}"
+    quickly = ["NULL", f"{thousandths} div 10000000", f"{thousandths} % 10000000", "NULL", "NULL"]
+    slowly = [f"{amount} % {coarser}BD div {unit}BD" for coarser, unit in pairwise(("1e16", *_UNITS))]
+    parts = [f"if({usual}, {quick}, {slow})" for quick, slow in zip(quickly, slowly)]
+    for unit in (_bin_unit(f"abs({price})", number) for number in range(_BINS)):
+        parts.append(f"if(abs({price}) >= 1e16, ({price} % ({unit} * {2**20}) - {price} % {unit}) / {_BIN_SCALE}, NULL)")
+    return [F.expr(f"sum({part}) AS {name}") for part, name in zip(parts, SUM_PARTS)]
+
+
+def with_mean(totals: DataFrame, name: str) -> DataFrame:
+    """Add the mean, rounded as money, to rows with an :func:`exact_sum` of ``count`` prices from ``low`` to ``high``."""
+    # What is left in a bin below its unit was not absorbed only because the larger prices cancelled out.
+    bins = (f"if(abs(bin_{n}) >= {_bin_unit('greatest(-low, high)', n)} / {_BIN_SCALE}, bin_{n}, 0D)" for n in range(_BINS))
+    rough = " + ".join(f"coalesce(units_{n}, 0) * {unit}" for n, unit in enumerate(_UNITS))
+    amounts = [f"coalesce(units_{n}, 0) * {unit}BD" for n, unit in enumerate(_UNITS)]
+    whole = f"try_cast(_bins * {_BIN_SCALE} AS decimal(31)) + {' + '.join(amounts[:2])}"
+    rest = " + ".join(f"cast({amount} AS {AMOUNT.simpleString()})" for amount in amounts[2:])
+    half_cents = "if(_whole + floor(_rest) >= 0, _whole + floor(_rest) + count, _whole + ceil(_rest) - count)"
+    # From 1e16 on, a double has no cents to round.
+    mean = f"if(abs(_mean) < 1e16, {half_cents} div (2 * count) / 100, _mean)"
+    return (
+        totals.selectExpr("*", f"{' + '.join(reversed([*bins]))} AS _bins")
+        .selectExpr(
+            "*",
+            f"200 * ({whole}) AS _whole",
+            f"200 * cast({rest} AS {AMOUNT.simpleString()}) AS _rest",
+            f"try_divide(_bins, count) * {_BIN_SCALE} + try_divide({rough}, count) AS _mean",
+        )
+        .select(*totals.columns, F.expr(mean).alias(name))
+    )
 
 
 def price_gap(low: ColumnOrName, high: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcensus.functions.money import finite, is_finite
 from shelfcensus.jobs.merges import month_of, monthly_deliveries
 from shelfcensus.operators.joins import fits_broadcast, lookup, measured
-from shelfcensus.operators.stats import combined_summary, price_totals
+from shelfcensus.operators.stats import combined_totals, price_totals, with_price_summary
 from shelfcensus.plans.feeds.movers import place_events, place_periods
 from shelfcensus.plans.pricing.shelves import watched_products
 from shelfcensus.sources.merged import PRICE_FEED, MergedTable
@@ -28,7 +28,7 @@ def _refreshed_stat(previous: DataFrame, watchlist: DataFrame, merged: MergedTab
     the first time, which shows in updated_cnt, and are read again only for such products.
     """
     updates = merged.read_updated(label).withColumn("price", F.when(~F.col("is_deleted"), finite("price")))
-    totals = price_totals("price")
+    totals = F.struct(*price_totals("price"))
     updated = updates.groupBy("product_id").agg(F.count("*").alias("updated_cnt"), totals.alias("updated"))
     known = previous.select("product_id", "updated_cnt", "initial", F.lit(True).alias("is_known"))
     watched = watched_products(watchlist).join(updated, "product_id", "left").fillna({"updated_cnt": 0})
@@ -41,7 +41,8 @@ def _refreshed_stat(previous: DataFrame, watchlist: DataFrame, merged: MergedTab
         recounted = initial.groupBy("product_id").agg(totals.alias("recounted"))
         products = products.join(recounted, "product_id", "left")
         products = products.withColumn("initial", F.coalesce("initial", "recounted"))
-    return products.select("product_id", *combined_summary("initial", "updated"), "updated_cnt", "initial")
+    combined = products.select("product_id", "updated_cnt", "initial", *combined_totals("initial", "updated"))
+    return with_price_summary(combined)
 
 
 def refresh_price_stat(

@@ -27,18 +27,29 @@ _log = logging.getLogger(__name__)
 
 
 def stored_report(
-    spark: SparkSession, report: str, path: str, compute: Callable[[], DataFrame], rebuild: bool = False
+    spark: SparkSession,
+    report: str,
+    path: str,
+    compute: Callable[[], DataFrame],
+    rebuild: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """The report at ``path``. ``compute`` is called only if it is not done, or to ``rebuild`` it."""
     if rebuild or not is_complete(spark, path):
         with scratch_scope(spark):
-            write_report(compute(), report, path)
+            write_report(compute(), report, path, single_file)
     return read_report(spark, report, path)
 
 
 def materialized_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first report as later steps are served it from a Parquet table that is computed only once."""
-    return materialize(spark, scratch_folder(spark, "step"), partial(recipes.recipe_price_report, spark, data_dir))
+    """The first report as a second step is served it: from the table that the first step computed and stored."""
+
+    def recompute() -> DataFrame:
+        raise RuntimeError(f"the table at {folder} was not reused")
+
+    folder = scratch_folder(spark, "step")
+    materialize(spark, folder, partial(recipes.recipe_price_report, spark, data_dir))
+    return materialize(spark, folder, recompute)
 
 
 def run_workflow(

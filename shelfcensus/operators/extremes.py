@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.money import is_finite
-from shelfcensus.operators.joins import STRIPE_ROWS, grid_join, lookup, measured
-from shelfcensus.storage import stored
+from shelfcensus.operators.joins import STRIPE_ROWS, fits_broadcast, grid_join, lookup, measured
+from shelfcensus.storage import rows_in_files, stored
 
 # Criteria by name: the aggregate that finds the extreme, F.min or F.max, and the column it reads.
 Criteria = Mapping[str, tuple[Callable[[str], Column], str]]
@@ -61,4 +61,5 @@ def argmin_argmax(ties: DataFrame, group: str, value: str, item: str) -> DataFra
         ties.where(f"at_{end}").select(group, *[F.col(name).alias(f"{end}_{name}") for name in (item, value)])
         for end in ("min", "max")
     )
-    return lowest.join(highest, group) if ties.count() <= 2 * STRIPE_ROWS else grid_join(lowest, highest, group)
+    are_few = fits_broadcast(ties) and rows_in_files(ties) <= 2 * STRIPE_ROWS
+    return lowest.join(highest, group) if are_few else grid_join(lowest, highest, group)

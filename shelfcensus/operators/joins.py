@@ -1,12 +1,17 @@
 """Joins that hold up under hot keys, and broadcast only what has been checked to be small."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcensus.session import shuffle_partitions
-from shelfcensus.storage import stored
+from shelfcensus.storage import rows_in_files, stored
+
+# However well they compress, no more rows than this are broadcast.
+BROADCAST_ROWS = 5_000_000
 
 # A salted join weighs its keys in this many hash buckets, and shares this many salts out among
 # the buckets. So the salt table has fewer than SALTS rows, whatever the data.
@@ -19,13 +24,14 @@ MAX_STRIPES = 4_096
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size known for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the size known for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold`` and ``BROADCAST_ROWS``.
 
-    Runs no job. For a stored table this is its size on disk; for a derived one Spark assumes
-    that filters and aggregates remove nothing.
+    Runs no job. For a stored table these are its bytes and rows on disk; for a derived one,
+    filters and aggregates are taken to remove nothing.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= limit and rows_in_files(rows) <= BROADCAST_ROWS
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -37,49 +43,67 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else stored(summary)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", weight: str | None = None
+) -> DataFrame:
     """Join skewed ``facts`` to a ``dimension`` with few rows per key.
 
-    ``how`` is inner, left, semi or anti. A dimension that passes the size check is broadcast;
-    any other takes the salted join.
+    ``how`` is inner, left, semi or anti. A dimension that passes the size check is broadcast; any other takes
+    a shuffle with :class:`Salts`. Those cost a scan of the facts' keys, unless the dimension has a column
+    ``weight`` with the number of facts of every frequent key.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    return salted_join(facts, dimension, keys, how)
+    weighed = (dimension, F.col(weight)) if weight else (facts, F.lit(1))
+    salts = Salts.weighing(*weighed, facts.select(keys).schema)
+    return salts.spread(facts).join(salts.copied(dimension), [*keys, "_salt"], how).drop("_salt")
 
 
 def prefilter(facts: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
-    """Discard early the facts that a later join with ``keys`` would, if that takes no shuffle."""
-    keys = keys.select(*on)
+    """Discard early the facts that a later join with ``keys`` would, if that takes no shuffle of the facts."""
+    keys = keys.select(*on).distinct()
     return facts.join(F.broadcast(keys), list(on), "semi") if fits_broadcast(keys) else facts
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each key over tasks in proportion to its share of the facts.
-
-    Shares are counted exactly, in an extra scan of the key columns, so both sides always agree on
-    them. Only dimension rows in heavy buckets are copied. A fact's salt comes from its input
-    partition, not from chance or row order, so a retried task sends it to the same place.
-    """
+def _key_bucket(keys: StructType) -> Column:
     # Equal keys of different integer widths must land in the same bucket.
-    typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+    typed_keys = [F.col(key.name).try_cast(key.dataType) for key in keys]
     # Unlike a remainder, a mask is known never to be null, so both uses of the weights share one scan.
-    bucket = F.xxhash64(*typed_keys).bitwiseAND(KEY_BUCKETS - 1)
-    weights = facts.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / weights.agg(F.sum("_rows")).scalar()
-    heavy = weights.select("_bucket", F.ceil(share * SALTS).alias("_salts")).where(F.col("_salts") > 1)
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        weighed = rows.withColumn("_bucket", bucket).join(F.broadcast(heavy), "_bucket", "left")
-        return weighed.withColumn("_salt", salt).drop("_bucket", "_salts")
+    return F.xxhash64(*typed_keys).bitwiseAND(KEY_BUCKETS - 1).alias("_bucket")
 
-    spread = with_salt(facts, F.pmod(F.spark_partition_id(), salts))
-    copied = with_salt(dimension, _each_below(salts))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+@dataclass(frozen=True)
+class Salts:
+    """Spreads each value of the ``keys`` over tasks, in proportion to its share of the facts.
+
+    ``heavy`` has the number of ``_salts`` of each ``_bucket`` of keys that needs more than one. Shares are counted
+    exactly, so both sides of a join always agree on them.
+    """
+
+    heavy: DataFrame
+    keys: StructType
+
+    @classmethod
+    def weighing(cls, rows: DataFrame, weight: Column, keys: StructType, salts: int = SALTS) -> "Salts":
+        """Share ``salts`` out by the ``weight`` of the ``rows``."""
+        weights = rows.groupBy(_key_bucket(keys)).agg(F.sum(weight).alias("_rows"))
+        share = F.try_divide("_rows", weights.agg(F.sum("_rows")).scalar())
+        return cls(weights.select("_bucket", F.ceil(share * salts).alias("_salts")).where(F.col("_salts") > 1), keys)
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Add a ``_salt`` from the input partition, not from chance or row order, so that a retry gives the same."""
+        return self._salted(facts, F.pmod(F.spark_partition_id(), F.coalesce("_salts", F.lit(1))))
+
+    def copied(self, dimension: DataFrame) -> DataFrame:
+        """Each row once for every ``_salt`` of its key."""
+        return self._salted(dimension, _each_below(F.coalesce("_salts", F.lit(1))))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        weighed = rows.withColumn("_bucket", _key_bucket(self.keys)).join(F.broadcast(self.heavy), "_bucket", "left")
+        return weighed.withColumn("_salt", salt).drop("_bucket", "_salts")
 
 
 def _each_below(count: Column) -> Column:

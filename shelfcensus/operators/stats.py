@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcensus.functions.columns import ColumnOrName
-from shelfcensus.functions.money import exact_sum, is_finite, mean_from_sums, round_money
+from shelfcensus.functions.money import SUM_PARTS, exact_sum, is_finite, round_money, with_mean
 from shelfcensus.operators.joins import fits_broadcast, lookup, measured, prefilter
 from shelfcensus.storage import stored
 
@@ -12,55 +11,58 @@ from shelfcensus.storage import stored
 BROADCAST_MEANS = 100_000
 
 
-def _totals(price: ColumnOrName) -> dict[str, Column]:
-    ends = {"low": F.min(price), "high": F.max(price)}
-    return {"count": F.count(price), **ends, "exact": exact_sum(price), "rough": F.sum(price)}
+def price_totals(price: str) -> list[Column]:
+    """Aggregates of finite or null prices: their ``count``, ``low`` and ``high``, and the parts of their sum."""
+    return [F.count(price).alias("count"), F.min(price).alias("low"), F.max(price).alias("high"), *exact_sum(price)]
 
 
-def _summary(count: Column, low: Column, high: Column, exact: Column, rough: Column) -> list[Column]:
-    return [
-        count.alias("price_cnt"),
-        round_money(low).alias("min_price"),
-        round_money(high).alias("max_price"),
-        mean_from_sums(exact, rough, count).alias("price_avg"),
-    ]
+def combined_totals(first: str, second: str) -> list[Column]:
+    """The :func:`price_totals` of two structs of them; a null one has no prices."""
+    sums = [f"coalesce({first}.{name}, 0) + coalesce({second}.{name}, 0) AS {name}" for name in ("count", *SUM_PARTS)]
+    ends = [f"least({first}.low, {second}.low) AS low", f"greatest({first}.high, {second}.high) AS high"]
+    return [F.expr(total) for total in sums + ends]
 
 
-def price_summary(price: ColumnOrName) -> list[Column]:
-    """Aggregates of finite or null prices: price_cnt and the rounded min_price, max_price, price_avg."""
-    return _summary(**_totals(price))
+def with_price_summary(totals: DataFrame) -> DataFrame:
+    """Replace the :func:`price_totals` by price_cnt and the rounded min_price, max_price and price_avg."""
+    others = [name for name in totals.columns if name not in ("count", "low", "high", *SUM_PARTS)]
+    ends = round_money("low").alias("min_price"), round_money("high").alias("max_price")
+    return with_mean(totals, "price_avg").select(*others, F.col("count").alias("price_cnt"), *ends, "price_avg")
 
 
-def price_totals(price: ColumnOrName) -> Column:
-    """Aggregate: a struct of unrounded totals, which can be stored and combined with others later."""
-    return F.struct(*[total.alias(name) for name, total in _totals(price).items()])
+def _totals_by_key(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
+    """The :func:`price_totals` of every key in either table, and whether it is ``_listed`` in ``keys``.
 
+    The list takes part in the aggregate instead of being joined, so a hot key is summed where its rows lie.
+    """
+    values = facts.where(F.col(key).isNotNull() & is_finite(value)).select(key, value)
+    rows = values.unionByName(keys.select(key, F.lit(True).alias("_listed")), allowMissingColumns=True)
+    return rows.groupBy(key).agg(*price_totals(value), F.bool_or("_listed").alias("_listed"))
 
-def combined_summary(first: str, second: str) -> list[Column]:
-    """The :func:`price_summary` of two columns of :func:`price_totals`; a null one has no prices."""
-    parts = F.col(first), F.col(second)
 
-    def added(name: str) -> Column:
-        return sum(F.when(part["count"] > 0, part[name]).otherwise(0) for part in parts)
+def keyed_stats(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
+    """The :func:`with_price_summary` of the finite values of each distinct key listed in ``keys``.
 
-    low, high = F.least(*[part["low"] for part in parts]), F.greatest(*[part["high"] for part in parts])
-    return _summary(added("count"), low, high, added("exact"), added("rough"))
+    A key without values keeps its row, with count 0 and nulls; so does a null key.
+    """
+    totals = _totals_by_key(keys, prefilter(facts, keys, key), key, value)
+    return with_price_summary(totals.where("_listed").drop("_listed"))
 
 
-def keyed_stats(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
-    """The :func:`price_summary` of the finite values of each distinct key listed in ``keys``.
+def with_own_average(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
+    """The facts that have a finite value and a key listed in ``keys``, with the price_avg of that key's facts.
 
-    A key without values keeps its row, with count 0 and nulls; so does a null key. The list takes
-    part in the aggregate instead of being joined, so a hot key is summed where its rows lie.
+    Takes two scans of the facts at any size: the counts of the first tell the join which keys are hot.
     """
-    values = prefilter(facts.where(F.col(key).isNotNull() & is_finite(value)), keys, key).select(key, value)
-    rows = values.unionByName(keys.select(key, F.lit(True).alias("_listed")), allowMissingColumns=True)
-    stats = rows.groupBy(key).agg(*price_summary(value), F.bool_or("_listed").alias("_listed"))
-    return stats.where("_listed").drop("_listed")
+    facts = prefilter(facts.where(F.col(key).isNotNull() & is_finite(value)), keys, key)
+    stats = with_price_summary(_totals_by_key(keys, facts, key, value))
+    means = measured(stats.select(key, "price_cnt", F.when(F.col("_listed"), F.col("price_avg")).alias("price_avg")))
+    return lookup(facts, means, key, weight="price_cnt").where(F.col("price_avg").isNotNull()).drop("price_cnt")
 
 
 def _means(stats: DataFrame, key: str) -> DataFrame:
-    return measured(stats.where(F.col("price_avg").isNotNull()).select(key, "price_avg"))
+    # Filtered only once it is measured, or the mean would be worked out a second time for the filter.
+    return measured(stats.select(key, "price_avg")).where(F.col("price_avg").isNotNull())
 
 
 def with_average(stats: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcensus.functions.money import price_gap, rounded_ratio
 from shelfcensus.operators.ordering import top_per_group
-from shelfcensus.operators.stats import below_average, keyed_stats
+from shelfcensus.operators.stats import keyed_stats, with_own_average
 from shelfcensus.plans.pricing.shelves import city_prices
 from shelfcensus.sources.tables import read_tables
 
@@ -17,7 +17,7 @@ def watched_stats(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
 
 def cheap_rows(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     """Each price row strictly below its product's mean, with that mean and the rounded saving."""
-    cheap = below_average(watched_stats(watchlist, prices), prices, "product_id", "price")
+    cheap = with_own_average(watchlist, prices, "product_id", "price").where(F.col("price") < F.col("price_avg"))
     return cheap.select(*prices.columns, "price_avg", price_gap("price", "price_avg").alias("saving"))
 
 

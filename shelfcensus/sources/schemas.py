@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from shelfcensus.functions.money import AMOUNT
+from shelfcensus.functions.money import SUM_PARTS
 
 BOOLEAN = BooleanType()
 DATE = DateType()
@@ -76,7 +76,7 @@ COUNTED_PRICE_STAT = struct(struct(product_id=LONG, price_cnt=LONG), _PRICE_FIGU
 REFRESHED_PRICE_STAT = struct(
     COUNTED_PRICE_STAT,
     updated_cnt=LONG,
-    initial=struct(count=LONG, low=DOUBLE, high=DOUBLE, exact=AMOUNT, rough=DOUBLE),
+    initial=struct(count=LONG, low=DOUBLE, high=DOUBLE, **SUM_PARTS),
 )
 WEEKLY_PRICE_STAT = struct(struct(week_start=DATE, product_id=LONG, price_cnt=LONG, late_cnt=LONG), _PRICE_FIGURES)
 PRICE_LIST = struct(line_no=LONG, product_id=LONG, price=DOUBLE)

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: outputs, completion markers and scratch space."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -121,16 +122,33 @@ def _release(spark: SparkSession, own_folder: str) -> None:
     file_system.cancelDeleteOnExit(location)
 
 
-def _paths_read(rows: DataFrame) -> str:
-    """The files and folders that ``rows`` scans, subqueries included, as one text."""
+def _file_scans(rows: DataFrame) -> list:
+    """Spark's description of each set of files that ``rows`` scans, subqueries included."""
 
     def items(sequence) -> list:
         return [sequence.apply(index) for index in range(sequence.size())]
 
     plan = rows._jdf.queryExecution().analyzed()
     leaves = [leaf for part in [plan, *items(plan.subqueriesAll())] for leaf in items(part.collectLeaves())]
-    scans = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
-    return " ".join(scan.location().rootPaths().mkString(" ") for scan in scans)
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+
+
+def rows_in_files(rows: DataFrame) -> float:
+    """At most how many rows the few files that ``rows`` scans hold. Runs no job, but reads each Parquet footer."""
+    jvm, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    path_of, uri_of = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
+    footer_of = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+
+    def bound(scan) -> float:
+        paths = [path_of(uri_of(file)) for file in scan.inputFiles()]
+        if scan.fileFormat().toString() == "Parquet":
+            return sum(block.getRowCount() for path in paths for block in footer_of(settings, path).getBlocks())
+        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+        is_plain_text = scan.fileFormat().toString() == "CSV" and not any(map(codecs.getCodec, paths))
+        return scan.sizeInBytes() // 2 + len(paths) if is_plain_text else math.inf
+
+    return sum(map(bound, _file_scans(rows)))
 
 
 def releases_scratch(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
@@ -142,7 +160,7 @@ def releases_scratch(build: Callable[Arguments, DataFrame]) -> Callable[Argument
         token = _scoped_folders.set(made)
         try:
             result = build(*args, **kwargs)
-            still_read = _paths_read(result) if made else ""
+            still_read = made and " ".join(scan.location().rootPaths().mkString(" ") for scan in _file_scans(result))
             for own_folder in [folder for folder in made if folder.rpartition("/")[2] not in still_read]:
                 _release(result.sparkSession, own_folder)
                 made.remove(own_folder)

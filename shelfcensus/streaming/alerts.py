@@ -18,13 +18,7 @@ def _alerts(spark: SparkSession, output: str) -> PartitionedTable:
 
 
 def raise_alerts(
-    spark: SparkSession,
-    watchlist: str,
-    prices: str,
-    landing: str,
-    output: str,
-    forget_after: str = "",
-    pace: Pace = Pace(),
+    spark: SparkSession, watchlist: str, prices: str, landing: str, output: str, pace: Pace = Pace()
 ) -> None:
     """Append one alert for each arriving update whose price is below its product's stored mean.
 
@@ -37,7 +31,8 @@ def raise_alerts(
     def alert(batch: DataFrame, batch_id: int) -> None:
         _alerts(spark, output).write_part(batch_id, below_average(means, batch, "product_id", "price"))
 
-    run_streams(pace, each_batch(first_deliveries(updates, forget_after), alert, f"{output}/checkpoint"))
+    needed = updates.drop("is_deleted", "received_at")
+    run_streams(pace, each_batch(first_deliveries(needed), alert, f"{output}/checkpoint"))
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -10,13 +10,17 @@ from shelfcensus.storage import url_path
 from shelfcensus.streaming.runner import Pace, appending, arriving, run_streams
 
 
-def ingest_price_files(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> None:
+def ingest_price_files(
+    spark: SparkSession, landing: str, output: str, folders_are_files: bool = False, pace: Pace = Pace()
+) -> None:
     """Append the good lines of arriving price files to a typed table, and quarantine the others.
 
-    A large file may arrive as a folder of parts; its file_name is then that of the folder.
+    A file_name is the file's path below ``landing``. Where large files arrive as folders of parts,
+    ``folders_are_files`` makes it the name of that folder.
     """
     url, folder = F.col("_metadata.file_path"), f"{url_path(spark, landing)}/"
-    escaped = F.substring_index(F.substr(url, F.instr(url, folder) + len(folder)), "/", 1)
+    relative = F.substr(url, F.instr(url, folder) + len(folder))
+    escaped = F.substring_index(relative, "/", 1) if folders_are_files else relative
     unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     file_name = F.when(escaped.contains("%"), unescaped).otherwise(escaped)
     files = arriving(spark, pace).text(landing, recursiveFileLookup=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.dates import hours_between, week_start
-from shelfcensus.operators.stats import price_summary
+from shelfcensus.operators.stats import price_totals, with_price_summary
 from shelfcensus.plans.pricing.shelves import only_watched, product_prices
 from shelfcensus.sources import schemas
 from shelfcensus.sources.tables import read_parquet
@@ -23,7 +23,7 @@ def track_price_stat(spark: SparkSession, watchlist: str, landing: str, output:
     """
     watched = read_parquet(spark, watchlist, "watchlist")
     prices = product_prices(arriving_rows(spark, landing, "prices", pace))
-    stats = prices.groupBy("product_id").agg(*price_summary("price"))
+    stats = with_price_summary(prices.groupBy("product_id").agg(*price_totals("price")))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         _product_stats(spark, output).upsert(str(batch_id), only_watched(changed, watched))
@@ -41,7 +41,7 @@ def _weekly_stats(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def track_weekly_price_stat(
-    spark: SparkSession, landing: str, output: str, late_hours: int = 168, forget_after: str = "", pace: Pace = Pace()
+    spark: SparkSession, landing: str, output: str, late_hours: int = 168, pace: Pace = Pace()
 ) -> None:
     """Keep price statistics per product and week of observation, and set late updates aside.
 
@@ -50,16 +50,15 @@ def track_weekly_price_stat(
     """
     observations = product_prices(arriving_rows(spark, landing, "price_updates", pace).where(~F.col("is_deleted")))
     is_late = hours_between("observed_at", "received_at") > late_hours
-    stats = (
-        first_deliveries(observations, forget_after)
-        .groupBy(week_start("observed_at").alias("week_start"), "product_id")
-        .agg(F.count_if(is_late).alias("late_cnt"), *price_summary(F.when(~is_late, F.col("price"))))
-    )
+    on_time = F.when(~is_late, F.col("price")).alias("price")
+    needed = observations.select("update_id", week_start("observed_at").alias("week_start"), "product_id", on_time)
+    weeks = first_deliveries(needed).groupBy("week_start", "product_id")
+    stats = with_price_summary(weeks.agg(F.count_if(F.col("price").isNull()).alias("late_cnt"), *price_totals("price")))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         _weekly_stats(spark, output).upsert(str(batch_id), changed)
 
-    late = first_deliveries(observations.where(is_late), forget_after)
+    late = first_deliveries(observations.where(is_late))
     run_streams(
         pace,
         each_batch(stats, publish, f"{output}/checkpoint/stats", "update"),

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from shelfcensus.operators.kernels import first_of_each
 from shelfcensus.sources.schemas import TABLES
-from shelfcensus.storage import scratch_scope
+from shelfcensus.storage import scratch_scope, stored
 
 
 @dataclass(frozen=True)
@@ -36,18 +36,10 @@ def arriving_rows(spark: SparkSession, landing: str, table: str, pace: Pace) ->
     return arriving(spark, pace).schema(TABLES[table]).parquet(landing)
 
 
-def first_deliveries(updates: DataFrame, forget_after: str = "") -> DataFrame:
-    """Each update_id of a stream once.
-
-    The ids are remembered for good, unless an interval ``forget_after`` bounds the state. It runs
-    on the time of processing, so that no update is ever dropped for being late.
-    """
+def first_deliveries(updates: DataFrame) -> DataFrame:
+    """Each update_id of a stream once, however late a copy comes: the ids are remembered for good."""
     # Spark would shuffle all copies of an update to one task, so most are dropped where they are read.
-    updates = updates.mapInArrow(partial(first_of_each, key="update_id"), updates.schema)
-    if not forget_after:
-        return updates.dropDuplicates(["update_id"])
-    timed = updates.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", forget_after)
-    return timed.dropDuplicatesWithinWatermark(["update_id"]).drop("_seen_at")
+    return updates.mapInArrow(partial(first_of_each, key="update_id"), updates.schema).dropDuplicates(["update_id"])
 
 
 def appending(rows: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
@@ -61,13 +53,9 @@ def each_batch(
     """A sink that has ``write`` store each batch, given its number. After a stop it may get one again."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Reading the whole batch is what commits the stream's state, even if nothing is left to write.
-        batch.persist().write.format("noop").mode("append").save()
-        try:
-            with scratch_scope(batch.sparkSession):
-                write(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with scratch_scope(batch.sparkSession):
+            # Reading the whole batch is what commits the stream's state, even if nothing is left to write.
+            write(stored(batch), batch_id)
 
     return rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(process)
 

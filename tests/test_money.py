@@ -4,11 +4,13 @@ import math
 import random
 from decimal import Decimal
 from fractions import Fraction
+from itertools import permutations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.money import finite, is_positive, marked_up, price_gap, rounded_ratio
-from shelfcensus.operators.stats import price_summary
+from shelfcensus.operators.stats import combined_totals, price_totals, with_price_summary
 from tests.support import tuples
 
 
@@ -27,8 +29,8 @@ def random_prices(count: int, seed: int) -> list[float]:
 
 def means_of(spark, groups: list[list[float | None]]) -> list[float | None]:
     rows = [(number, price) for number, prices in enumerate(groups) for price in prices]
-    means = spark.createDataFrame(rows, "number int, price double").groupBy("number").agg(*price_summary("price"))
-    return [mean for *_, mean in sorted(tuples(means))]
+    totals = spark.createDataFrame(rows, "number int, price double").groupBy("number").agg(*price_totals("price"))
+    return [mean for *_, mean in sorted(tuples(with_price_summary(totals)))]
 
 
 def test_mean_is_that_of_the_decimal_values(spark):
@@ -47,6 +49,36 @@ def test_absurd_prices_do_not_overflow_the_mean(spark):
     assert means_of(spark, groups) == [2e300, 8e15, 5_000_000_000_000.01, 0.0]
 
 
+@pytest.mark.parametrize(
+    ("prices", "mean"),
+    [
+        ([5e15, 0.3, -5e15], 0.1),
+        ([1e16, 1.0, -1e16], 0.33),
+        ([2e16, -9e15, -9e15, -2e15, -0.025], -0.01),
+        ([1e16, -9e15, -1e15 - 1, 0.98000000000001], 0.0),
+        ([2.0**60, 2048 - 2.0**60, 1.0], 683.0),
+        ([1e30, 3e16, -1e30], 1e16),
+        ([1.5e308, 1.5e308, -1.5e308, -1.5e308, 0.5], 0.1),
+        ([1.5e308, 1.5e308], 1.5e308),
+    ],
+)
+def test_huge_prices_cancel_exactly_in_every_order(spark, prices, mean):
+    assert set(means_of(spark, list(permutations(prices)))) == {mean}
+
+
+def test_prices_of_any_magnitudes_have_one_mean_in_every_order(spark):
+    draw = random.Random(2)
+    sizes = [[draw.uniform(-1, 1) * 10.0 ** draw.randrange(300) for _ in range(3)] for _ in range(100)]
+    means = means_of(spark, [order for three in sizes for order in permutations([*three, -max(three, key=abs)])])
+    assert all(len(set(means[start : start + 24])) == 1 for start in range(0, len(means), 24))
+
+
+def test_stored_totals_combine_exactly(spark):
+    halves = spark.createDataFrame([(1e16, -1e16), (0.3, None)], "first double, second double")
+    totals = halves.agg(*[F.struct(*price_totals(half)).alias(half) for half in halves.columns])
+    assert tuples(with_price_summary(totals.select(combined_totals("first", "second")))) == [(3, -1e16, 1e16, 0.1)]
+
+
 def test_gap_ratio_and_markup_are_those_of_the_decimal_values(spark):
     pairs = [tuple(sorted(pair)) for pair in zip(random_prices(3_000, 1), random_prices(3_000, 2))]
     pairs += [(1.0, 2.005), (3.0, 3.3), (0.01, 200.0), (12.345, 100.0)]
