@@ -13,7 +13,7 @@ from shelfcensus.session import shuffle_partitions
 from shelfcensus.sources import schemas
 from shelfcensus.sources.delimited import TextLayout, read_delimited, write_delimited
 from shelfcensus.sources.tables import read_parquet, table_path
-from shelfcensus.storage import scratch_folder, write_table
+from shelfcensus.storage import releases_scratch, scratch_folder, write_table
 
 CATALOGUE = TextLayout(schemas.PRODUCTS, ";", header=True)
 PRICE_LIST = TextLayout(schemas.PRICE_LIST, ";", header=True)
@@ -53,6 +53,7 @@ def read_price_lists(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**PRICE_LIST.options).csv(path, schema=schema).select("city_id", *PRICE_LIST.schema.names)
 
 
+@releases_scratch
 def city_price_lists_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's full price list, dearest first, as it stands in the exported files."""
     folder = scratch_folder(spark, "price-lists")

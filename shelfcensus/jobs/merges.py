@@ -1,57 +1,28 @@
 """Merging the change feeds into the stored price and user tables, a month at a time."""
 
-import logging
-from collections.abc import Iterator
-from datetime import date, timedelta
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcensus.functions.dates import month_start, utc_midnight
+from shelfcensus.sources.journal import Journal
 from shelfcensus.sources.merged import PRICE_FEED, PROFILE_FEED, MergedTable
+from shelfcensus.sources.schemas import DEMOGRAPHY_UPDATES, PRICE_UPDATES
 from shelfcensus.sources.tables import read_parquet, table_path
 from shelfcensus.storage import scratch_folder, write_table
 
-_log = logging.getLogger(__name__)
-
-
-class Delivery(NamedTuple):
-    """The ``rows`` of a feed that were received in one UTC ``month``, and a ``label`` to store them under."""
-
-    month: date
-    label: str
-    rows: DataFrame
-
-
-def monthly_deliveries(updates: DataFrame, done: list[str]) -> Iterator[Delivery]:
-    """The feed month by month, except the deliveries whose labels are ``done``.
-
-    A label is the month's first day and its number of rows. So a month that has grown since it was
-    merged comes again, and a job may run in the middle of one.
-    """
-    sizes = updates.groupBy(month_start("received_at")).count()
-    for month, row_cnt in sorted(sizes.collect()):
-        label = f"{month}_{row_cnt}"
-        if label not in done:
-            _log.info("taking %d updates of %s", row_cnt, f"{month:%B %Y}")
-            start, end = utc_midnight(month), utc_midnight((month + timedelta(days=31)).replace(day=1))
-            yield Delivery(month, label, updates.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
-
 
-def month_of(label: str) -> date:
-    """The month of the delivery with that label."""
-    return date.fromisoformat(label.partition("_")[0])
+def pending(labels: list[str], done: list[str]) -> list[str]:
+    """The ``labels`` that aren't ``done``, in order."""
+    return sorted(set(labels) - set(done))
 
 
 def merge_prices(spark: SparkSession, prices: str, price_updates: str, table: str, quarantine: str) -> DataFrame:
-    """Merge the new months of the price feed into the table; updates without a full key are set aside."""
-    merged = MergedTable(spark, table, PRICE_FEED)
+    """Merge what is new in the price feed into the table; updates without a full key are added to the quarantine."""
+    merged, journal = MergedTable(spark, table, PRICE_FEED), Journal(spark, f"{table}/journal", PRICE_UPDATES)
     merged.start_from(read_parquet(spark, prices, "prices"))
-    feed = read_parquet(spark, price_updates, "price_updates")
-    for month, label, rows in monthly_deliveries(feed, merged.versions.labels()):
-        write_table(rows.where(~PRICE_FEED.has_key()), f"{quarantine}/delivery_month={month}")
-        merged.apply(label, rows)
+    deliveries = journal.record(read_parquet(spark, price_updates, "price_updates"))
+    for label in pending(deliveries, merged.versions.labels()):
+        updates = journal.read([label])
+        write_table(updates.where(~PRICE_FEED.has_key()), f"{quarantine}/delivery={label}")
+        merged.apply(label, updates)
     return merged.read()
 
 
@@ -63,12 +34,12 @@ def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_demography(spark: SparkSession, demography: str, demography_updates: str, table: str) -> DataFrame:
-    """Merge the new months of the profile feed into the user table."""
-    merged = MergedTable(spark, table, PROFILE_FEED)
+    """Merge what is new in the profile feed into the user table."""
+    merged, journal = MergedTable(spark, table, PROFILE_FEED), Journal(spark, f"{table}/journal", DEMOGRAPHY_UPDATES)
     merged.start_from(read_parquet(spark, demography, "demography"))
-    feed = read_parquet(spark, demography_updates, "demography_updates")
-    for delivery in monthly_deliveries(feed, merged.versions.labels()):
-        merged.apply(delivery.label, delivery.rows)
+    deliveries = journal.record(read_parquet(spark, demography_updates, "demography_updates"))
+    for label in pending(deliveries, merged.versions.labels()):
+        merged.apply(label, journal.read([label]))
     return merged.read()
 
 

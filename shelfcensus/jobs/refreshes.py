@@ -8,26 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.money import finite, is_finite
-from shelfcensus.jobs.merges import month_of, monthly_deliveries
-from shelfcensus.operators.joins import fits_broadcast, lookup, measured
+from shelfcensus.jobs.merges import pending
+from shelfcensus.operators.changes import latest
+from shelfcensus.operators.joins import lookup, measured, prefilter
 from shelfcensus.operators.stats import combined_totals, price_totals, with_price_summary
 from shelfcensus.plans.feeds.movers import place_events, place_periods
 from shelfcensus.plans.pricing.shelves import watched_products
+from shelfcensus.sources import schemas
+from shelfcensus.sources.journal import Journal, month_of
 from shelfcensus.sources.merged import PRICE_FEED, MergedTable
-from shelfcensus.sources.schemas import COUNTED_PRICE_STAT, DATE, PLACE_EVENTS, PLACE_PERIODS, REFRESHED_PRICE_STAT
 from shelfcensus.sources.tables import read_parquet, table_path
-from shelfcensus.sources.versioned import PartitionedTable, VersionedTable
+from shelfcensus.sources.versioned import VersionedTable
 from shelfcensus.storage import scratch_folder, scratch_scope, stored
 
 
-def _refreshed_stat(previous: DataFrame, watchlist: DataFrame, merged: MergedTable, label: str) -> DataFrame:
-    """The report after the delivery with that ``label``, given the ``previous`` one.
+def _refreshed_stat(previous: DataFrame, watchlist: DataFrame, merged: MergedTable, winners: DataFrame) -> DataFrame:
+    """The report once the updates that are ``winners`` apply, given a ``previous`` one with fewer deliveries.
 
     A lowest or highest price can't be taken back out of a total. So the updated prices are totalled
     apart from the far more numerous initial ones. Those change only when a city updates a product for
     the first time, which shows in updated_cnt, and are read again only for such products.
     """
-    updates = merged.read_updated(label).withColumn("price", F.when(~F.col("is_deleted"), finite("price")))
+    updates = winners.withColumn("price", F.when(~F.col("is_deleted"), finite("price")))
     totals = F.struct(*price_totals("price"))
     updated = updates.groupBy("product_id").agg(F.count("*").alias("updated_cnt"), totals.alias("updated"))
     known = previous.select("product_id", "updated_cnt", "initial", F.lit(True).alias("is_known"))
@@ -36,8 +38,7 @@ def _refreshed_stat(previous: DataFrame, watchlist: DataFrame, merged: MergedTab
 
     stale = measured(products.where(F.col("is_known").isNull()).select("product_id"))
     if not stale.isEmpty():
-        rows = merged.read(label, only=stale if fits_broadcast(stale) else None)
-        initial = rows.where(F.col("update_id").isNull() & is_finite("price"))
+        initial = prefilter(merged.versions.read_full(without=winners).where(is_finite("price")), stale, "product_id")
         recounted = initial.groupBy("product_id").agg(totals.alias("recounted"))
         products = products.join(recounted, "product_id", "left")
         products = products.withColumn("initial", F.coalesce("initial", "recounted"))
@@ -48,20 +49,37 @@ def _refreshed_stat(previous: DataFrame, watchlist: DataFrame, merged: MergedTab
 def refresh_price_stat(
     spark: SparkSession, watchlist: str, prices: str, price_updates: str, table: str, output: str
 ) -> DataFrame:
-    """Merge each new month of the feed into the price table, and store the price report after it."""
-    merged = MergedTable(spark, table, PRICE_FEED)
+    """Merge what is new in the feed into the price table, and store the price report as of each month.
+
+    A month's report uses only the updates received up to that month. Its label counts their deliveries,
+    so when an earlier month grows, the reports from that month on are made again.
+    """
+    merged, journal = MergedTable(spark, table, PRICE_FEED), Journal(spark, f"{table}/journal", schemas.PRICE_UPDATES)
     merged.start_from(read_parquet(spark, prices, "prices"))
-    reports = _reports(spark, output)
-    watched, feed = read_parquet(spark, watchlist, "watchlist"), read_parquet(spark, price_updates, "price_updates")
-    for _, label, rows in monthly_deliveries(feed, reports.labels()):
-        merged.apply(label, rows)
-        with scratch_scope(spark):
-            reports.replace(label, _refreshed_stat(reports.read(), watched, merged, label))
+    reports, watched = _reports(spark, output), read_parquet(spark, watchlist, "watchlist")
+    deliveries = journal.record(read_parquet(spark, price_updates, "price_updates"))
+    for month in sorted(set(map(month_of, deliveries))):
+        so_far = [label for label in deliveries if month_of(label) <= month]
+        for label in pending(so_far, merged.versions.labels()):
+            merged.apply(label, journal.read([label]))
+        if (version := f"{month}_{len(so_far):06d}") not in reports.labels():
+            earlier = [label for label in reports.labels() if label < version]
+            previous = reports.read(max(earlier)) if earlier else reports.read().limit(0)
+            with scratch_scope(spark):
+                reports.replace(version, _refreshed_stat(previous, watched, merged, _winners(so_far, merged, journal)))
     return read_price_stat_versions(spark, output)
 
 
+def _winners(deliveries: list[str], merged: MergedTable, journal: Journal) -> DataFrame:
+    """Each key's latest update in these ``deliveries``: as the table had them, unless it took a later one first."""
+    taken = merged.versions.labels()[1 : len(deliveries) + 1]
+    if sorted(taken) == deliveries:
+        return merged.versions.read_patched(taken[-1])
+    return latest(journal.read(deliveries).where(PRICE_FEED.has_key()), PRICE_FEED.keys, [PRICE_FEED.time, "update_id"])
+
+
 def _reports(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, REFRESHED_PRICE_STAT, ("product_id",))
+    return VersionedTable(spark, path, schemas.REFRESHED_PRICE_STAT)
 
 
 def read_price_stat_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +87,8 @@ def read_price_stat_versions(spark: SparkSession, path: str) -> DataFrame:
     reports = _reports(spark, path)
 
     def version(month: date | None, label: str | None) -> DataFrame:
-        return reports.read(label).select(F.lit(month).cast(DATE).alias("delivery_month"), *COUNTED_PRICE_STAT.names)
+        delivery_month = F.lit(month).cast(schemas.DATE).alias("delivery_month")
+        return reports.read(label).select(delivery_month, *schemas.COUNTED_PRICE_STAT.names)
 
     last_labels = {month_of(label): label for label in reports.labels()}
     return reduce(DataFrame.union, starmap(version, last_labels.items())) if last_labels else version(None, None)
@@ -83,24 +102,23 @@ def price_stat_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_city_history(spark: SparkSession, demography_updates: str, output: str) -> DataFrame:
-    """Bring the stored stays of all users up to date with the new months of the profile feed.
+    """Bring the stored stays of all users up to date with what is new in the profile feed.
 
     A late update can split a stay anywhere, so the events are kept too, and the stays of the users
     in a delivery are worked out again from all of theirs.
     """
-    events = PartitionedTable(spark, f"{output}/events", PLACE_EVENTS, "delivery_month", DATE)
-    periods = _periods(spark, output)
-    feed = read_parquet(spark, demography_updates, "demography_updates")
-    for month, label, rows in monthly_deliveries(feed, periods.labels()):
-        events.write_part(str(month), rows)
+    events, periods = Journal(spark, f"{output}/events", schemas.PLACE_EVENTS), _periods(spark, output)
+    deliveries = events.record(read_parquet(spark, demography_updates, "demography_updates"))
+    for label in pending(deliveries, periods.labels()):
         with scratch_scope(spark):
-            touched = measured(events.read_part(str(month)).select("user_id").distinct())
-            periods.upsert(label, place_periods(place_events(lookup(events.read(), touched, "user_id", "semi"))))
+            touched = measured(events.read([label]).select("user_id").distinct())
+            theirs = lookup(events.read([*periods.labels(), label]), touched, "user_id", "semi")
+            periods.upsert(label, place_periods(place_events(theirs)))
     return read_city_history(spark, output)
 
 
 def _periods(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, f"{path}/periods", PLACE_PERIODS, ("user_id",))
+    return VersionedTable(spark, f"{path}/periods", schemas.PLACE_PERIODS, ("user_id",), unique=False)
 
 
 def read_city_history(spark: SparkSession, path: str) -> DataFrame:

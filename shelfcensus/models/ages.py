@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcensus.functions.dates import DAYS_PER_YEAR, REPORT_DAY, age_years, signup_time, utc_day
 from shelfcensus.operators.joins import lookup
 from shelfcensus.sources.tables import read_table
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 YOUNGEST, OLDEST = 14, 100
 
@@ -87,6 +87,7 @@ def score_users(demography: DataFrame, report_day: date = REPORT_DAY, folds: int
     return model.predict(users).select("user_id", "role", "age", "predicted_age")
 
 
+@releases_scratch
 def user_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ages for all users, next to true ages of which a fifth were withheld from learning."""
     return score_users(read_table(spark, data_dir, "demography"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcensus.operators.joins import lookup
 from shelfcensus.plans.pricing.shelves import city_prices
 from shelfcensus.sources.tables import read_table
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 # One product can pull a city's log level by no more than this, so slipped decimal points don't.
 _LARGEST_PULL = 0.3
@@ -49,6 +49,7 @@ class PriceModel:
         return known.select(*pairs.columns, F.exp(log_price).alias("predicted_price"))
 
 
+@releases_scratch
 def score_prices(prices: DataFrame, folds: int = 5) -> DataFrame:
     """Every city and product with its actual and its predicted price.
 

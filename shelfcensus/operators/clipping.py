@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcensus.operators.hot_keys import HOT_ROWS, split_hot_keys
 from shelfcensus.operators.joins import lookup
 from shelfcensus.operators.kernels import clip_sorted
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 # The most distinct values of a key that one task clips in memory. With their counts they take 32 MB.
 TASK_VALUES = 2_000_000
@@ -19,6 +19,7 @@ _SLACK = 1 + 1e-11
 _SUMMARY = "key long, row_cnt long, kept_cnt long, low double, high double, mean double"
 
 
+@releases_scratch
 def clipped_stats(
     facts: DataFrame,
     key: str,

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shelfcensus.operators.dimensions import lookup_names
 from shelfcensus.operators.joins import lookup
 from shelfcensus.operators.kernels import link_to_smallest
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 # A task merges nodes along about this many edges at a time, which take 4 MB.
 CHUNK_EDGES = 250_000
 
 
+@releases_scratch
 def connected_components(
     nodes: DataFrame, node: str, edges: DataFrame, name: str, chunk_edges: int = CHUNK_EDGES
 ) -> DataFrame:
@@ -43,6 +44,7 @@ def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_parent", column)).drop("_parent")
 
 
+@releases_scratch
 def _flattened(parents: DataFrame) -> DataFrame:
     """Point every node at the root of its tree, halving the depth in each step."""
     while not lookup(parents, parents.select(F.col("node").alias("parent")), "parent", "semi").isEmpty():

@@ -13,7 +13,7 @@ from shelfcensus.operators.dimensions import lookup_names
 from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.operators.kernels import solve_group
 from shelfcensus.operators.pairs import compare_members
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 # The equations of a group of up to this many members take 32 MB, and are solved directly.
 DIRECT_MEMBERS = 2_000
@@ -22,6 +22,7 @@ DIRECT_MEMBERS = 2_000
 _TOLERANCE = 1e-22
 
 
+@releases_scratch
 def member_effects(
     cells: DataFrame, member: str, item: str, value: str, direct_members: int = DIRECT_MEMBERS
 ) -> DataFrame:
@@ -47,7 +48,7 @@ def member_effects(
     large_groups = members.groupBy("group_id").count().where(F.col("count") > direct_members)
     solve = _solve_directly if large_groups.isEmpty() else _solve_iteratively
     solved = members.join(solve(members, centred), "member")
-    return solved.select(F.col("member").alias(member), "group_id", "item_cnt", "effect")
+    return stored(solved.select(F.col("member").alias(member), "group_id", "item_cnt", "effect"))
 
 
 def _solve_directly(members: DataFrame, cells: DataFrame) -> DataFrame:

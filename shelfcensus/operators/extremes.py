@@ -51,15 +51,15 @@ def rows_at_extremes(facts: DataFrame, extremes: DataFrame, group: str, value: s
     return flagged.where(F.col("at_min") | F.col("at_max"))
 
 
-def argmin_argmax(ties: DataFrame, group: str, value: str, item: str) -> DataFrame:
+def argmin_argmax(ties: DataFrame, group: str, value: str, item: str, *labels: str) -> DataFrame:
     """Pair each group's :func:`rows_at_extremes`: n lowest and m highest give n times m rows.
 
-    The columns are the group, ``min_<item>``, ``min_<value>``, ``max_<item>`` and ``max_<value>``.
+    The columns are the group, its ``labels``, ``min_<item>``, ``min_<value>``, ``max_<item>`` and ``max_<value>``.
     """
-    ties = stored(ties.select(group, item, value, "at_min", "at_max"))
+    ties = stored(ties.select(group, *labels, item, value, "at_min", "at_max"))
     lowest, highest = (
-        ties.where(f"at_{end}").select(group, *[F.col(name).alias(f"{end}_{name}") for name in (item, value)])
-        for end in ("min", "max")
+        ties.where(f"at_{end}").select(group, *carried, *[F.col(name).alias(f"{end}_{name}") for name in (item, value)])
+        for end, carried in (("min", labels), ("max", ()))
     )
     are_few = fits_broadcast(ties) and rows_in_files(ties) <= 2 * STRIPE_ROWS
     return lowest.join(highest, group) if are_few else grid_join(lowest, highest, group)

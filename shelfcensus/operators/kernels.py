@@ -11,8 +11,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def compare_tile(cells: pa.Table, sums: Sequence[str], below: Mapping[str, tuple[str, str]]) -> pa.Table:
-    """Lay cells out as item-by-member matrices, and total them per pair of members."""
+def compare_tile(
+    cells: pa.Table, sums: Sequence[str], below: Mapping[str, tuple[str, str]], constants: Sequence[str]
+) -> pa.Table:
+    """Lay cells out as item-by-member matrices, total them per pair of members, and add the ``constants``."""
     members, first, column = np.unique(cells["member"].to_numpy(), return_index=True, return_inverse=True)
     row = cells["item"].combine_chunks().dictionary_encode().indices.to_numpy()
 
@@ -36,7 +38,7 @@ def compare_tile(cells: pa.Table, sums: Sequence[str], below: Mapping[str, tuple
     pairs = {"member_a": members[a], "member_b": members[b], "shared_cnt": shared[a, b]}
     for name, total in totals.items():
         pairs |= {f"a_{name}": total[a, b], f"b_{name}": total[b, a]}
-    return pa.table(pairs)
+    return pa.table(pairs | {name: pa.repeat(cells[name][0], len(a)) for name in constants})
 
 
 def link_to_smallest(edges: pa.Table) -> pa.Table:

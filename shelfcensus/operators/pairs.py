@@ -26,6 +26,7 @@ def compare_members(
     *,
     sums: Sequence[str] = (),
     below: Mapping[str, tuple[str, str]] | None = None,
+    within: str | None = None,
     chunk_items: int = CHUNK_ITEMS,
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
@@ -33,13 +34,15 @@ def compare_members(
 
     Each total comes twice, as ``a_<name>`` and ``b_<name>``. ``sums`` are the columns of which a
     member's own values are added up. ``below`` names pairs of columns, and counts the items for
-    which the member's own first column is less than the other member's second.
+    which the member's own first column is less than the other member's second. With a column
+    ``within``, such as a week, the members are compared apart for each of its values.
 
     ``cells`` has one row per whole-numbered member and item, without nulls. It is read more than
     once, first to size the matrices.
     """
     below = dict(below or {})
-    values = sorted(set(sums).union(*below.values()))
+    apart = [within] if within else []
+    values = sorted(set(sums).union(apart, *below.values()))
     cells = cells.select(F.col(member).cast("long").alias("member"), F.col(item).alias("item"), *values)
     chunks = (F.floor(F.approx_count_distinct("item") / chunk_items) + 1).alias("chunks")
     member_cnt, chunk_cnt = cells.agg(F.approx_count_distinct("member"), chunks).first()
@@ -53,9 +56,11 @@ def compare_members(
 
     kinds = dict.fromkeys(sums, "double") | dict.fromkeys(below, "long")
     totals = {"shared_cnt": "long"} | {f"{side}_{name}": kind for name, kind in kinds.items() for side in "ab"}
-    schema = "member_a long, member_b long, " + ", ".join(f"{name} {kind}" for name, kind in totals.items())
-    partial = chunked.groupBy("chunk", "tile").applyInArrow(lambda tile: compare_tile(tile, sums, below), schema)
-    return partial.groupBy("member_a", "member_b").agg(*[F.sum(name).alias(name) for name in totals])
+    columns = {"member_a": "long", "member_b": "long"} | totals | dict(cells.select(apart).dtypes)
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    tiles = chunked.groupBy("chunk", "tile", *apart)
+    partial = tiles.applyInArrow(lambda tile: compare_tile(tile, sums, below, apart), schema)
+    return partial.groupBy(*apart, "member_a", "member_b").agg(*[F.sum(name).alias(name) for name in totals])
 
 
 def _in_tiles(cells: DataFrame, block_members: int) -> DataFrame:

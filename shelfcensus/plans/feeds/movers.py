@@ -21,13 +21,18 @@ def place_periods(events: DataFrame) -> DataFrame:
     return validity_periods(events, "user_id", "changed_at", ["city_id", "is_deleted"])
 
 
-def count_moves(updates: DataFrame, city_codes: DataFrame) -> DataFrame:
-    """Consecutive updates of a user in two different cities; one without a city breaks the chain."""
+def moves_of(updates: DataFrame, city_codes: DataFrame) -> DataFrame:
+    """Each update of a user in another city than the one before it; one without a city breaks the chain."""
     events = in_cities(place_events(updates), city_codes, "left")
     steps = with_previous_state(events, "user_id", "changed_at", ["city_id"]).select(
-        "user_id", F.col("previous.city_id").alias("from_city_id"), F.col("city_id").alias("to_city_id")
+        "user_id", "changed_at", F.col("previous.city_id").alias("from_city_id"), F.col("city_id").alias("to_city_id")
     )
-    moves = steps.where(F.col("from_city_id") != F.col("to_city_id")).groupBy("from_city_id", "to_city_id")
+    return steps.where(F.col("from_city_id") != F.col("to_city_id"))
+
+
+def count_moves(updates: DataFrame, city_codes: DataFrame) -> DataFrame:
+    """Per origin and destination, the number of moves and of the users who made them."""
+    moves = moves_of(updates, city_codes).groupBy("from_city_id", "to_city_id")
     return moves.agg(F.count("*").alias("move_cnt"), F.count_distinct("user_id").alias("user_cnt"))
 
 

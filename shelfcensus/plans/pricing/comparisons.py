@@ -12,15 +12,16 @@ from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.operators.pairs import compare_members
 from shelfcensus.plans.pricing.shelves import city_prices, only_watched
 from shelfcensus.sources.tables import read_table, read_tables
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 
+@releases_scratch
 def price_ratios(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     """Per city_a < city_b: who is cheaper how often, and the geometric mean of a's price over b's."""
     lowest = stored(only_watched(city_prices(prices, price=F.min("price")), watchlist))
     cells = lowest.withColumn("log_sum", F.ln("price"))
     pairs = compare_members(cells, "city_id", "product_id", sums=["log_sum"], below={"cheaper_cnt": ("price", "price")})
-    return pairs.select(
+    return stored(pairs).select(
         F.col("member_a").alias("city_a"),
         F.col("member_b").alias("city_b"),
         "shared_cnt",
@@ -35,6 +36,7 @@ def city_pair_price_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_ratios(*read_tables(spark, data_dir, "watchlist", "prices"))
 
 
+@releases_scratch
 def price_zones(
     prices: DataFrame,
     max_factor: Decimal = Decimal("1.1"),

@@ -9,7 +9,7 @@ from shelfcensus.operators.joins import lookup
 from shelfcensus.operators.ordering import ranked, top_per_group
 from shelfcensus.plans.pricing.shelves import offers, watched_products
 from shelfcensus.sources.tables import read_tables
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 _WORD_BITS = 64
 _FULL_WORD = -1
@@ -59,6 +59,7 @@ def _words_with_holes(bitmap: DataFrame, cities: DataFrame, per_city: int) -> Da
     return lookup(words.where(F.col("bits") != _FULL_WORD), cities.select("city_id"), "city_id", "semi")
 
 
+@releases_scratch
 def city_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most widely priced watch-listed products that each city still lacks."""
     return coverage_gaps(*read_tables(spark, data_dir, "watchlist", "prices", "cities"))

@@ -16,7 +16,7 @@ from shelfcensus.functions.dates import REPORT_DAY
 from shelfcensus.functions.money import price_gap
 from shelfcensus.operators.dimensions import lookup_names, map_codes
 from shelfcensus.operators.extremes import argmin_argmax, extreme_rows, group_extremes, rows_at_extremes
-from shelfcensus.operators.joins import lookup
+from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.operators.people import summed, with_profile
 from shelfcensus.operators.stats import below_average_keys, keyed_stats
 from shelfcensus.plans.population.cities import EXTREME_PROFILES
@@ -24,7 +24,7 @@ from shelfcensus.plans.population.residents import place_tallies
 from shelfcensus.plans.pricing.shelves import complete_prices
 from shelfcensus.sources import schemas
 from shelfcensus.sources.tables import read_tables
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 REPORT_INPUTS = ("watchlist", "prices", "city_codes", "cities", "demography", "products")
 
@@ -82,21 +82,21 @@ def city_report_order() -> list[Column]:
 def unusual_cities(profiles: DataFrame, cities: DataFrame) -> DataFrame:
     """The registered cities named like the oldest, youngest, most male or most female profile.
 
-    The profiles carry no ids, so namesakes are taken too.
+    The profiles carry no ids, so namesakes are taken too. With a row per place, they need no shuffle.
     """
-    names = extreme_rows(profiles, EXTREME_PROFILES).select("city_name")
+    names = extreme_rows(profiles.coalesce(1), EXTREME_PROFILES).select("city_name")
     return _empty_as_null(cities, "city_name").join(names, "city_name", "semi")
 
 
-def price_spreads(chosen: DataFrame, prices: DataFrame, products: DataFrame) -> DataFrame:
-    """Cheapest and dearest product, and their price difference, given the ``chosen`` cities' prices.
+def price_spreads(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """Cheapest and dearest product, and their price difference, given ``prices`` that have a city_name.
 
     Only rows with a product set a city's extremes, but every row at such a price is reported.
     Ties, repeated rows and ids repeated in ``products`` multiply the result.
     """
     ties = rows_at_extremes(prices, group_extremes(complete_prices(prices), "city_id", "price"), "city_id", "price")
     named = lookup_names(ties, _empty_as_null(products, "product_name"), "product_id", "product_name")
-    return lookup(argmin_argmax(named, "city_id", "price", "product_name"), chosen, "city_id").select(
+    return argmin_argmax(named, "city_id", "price", "product_name", "city_name").select(
         "city_name",
         F.col("min_product_name").alias("cheapest_product_name"),
         F.col("max_product_name").alias("most_expensive_product_name"),
@@ -104,10 +104,10 @@ def price_spreads(chosen: DataFrame, prices: DataFrame, products: DataFrame) ->
     )
 
 
+@releases_scratch
 def product_stat(profiles: DataFrame, prices: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """The :func:`price_spreads` of the :func:`unusual_cities`, whose prices one scan sets aside."""
-    chosen = stored(unusual_cities(profiles, cities))
-    return price_spreads(chosen, stored(lookup(prices, chosen, "city_id", "semi")), products)
+    return price_spreads(stored(lookup(prices, measured(unusual_cities(profiles, cities)), "city_id")), products)
 
 
 def all_reports(
@@ -143,12 +143,14 @@ def recipe_city_demography(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_demography(recipe_price_report(spark, data_dir), *inputs)
 
 
+@releases_scratch
 def recipe_city_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third report: cheapest and dearest product in the cities with the most extreme users."""
     inputs = read_tables(spark, data_dir, "prices", "cities", "products")
     return product_stat(stored(recipe_city_demography(spark, data_dir)), *inputs)
 
 
+@releases_scratch
 def recipe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three reports in one table."""
     return stacked(all_reports(*read_tables(spark, data_dir, *REPORT_INPUTS)))

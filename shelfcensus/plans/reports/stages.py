@@ -118,4 +118,4 @@ def extreme_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def registered_city_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third report for all registered cities, not only the unusual ones."""
     cities, prices, products = read_tables(spark, data_dir, "cities", "prices", "products")
-    return recipes.price_spreads(cities, lookup(prices, cities, "city_id", "semi"), products)
+    return recipes.price_spreads(lookup(prices, cities, "city_id"), products)

@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcensus.operators.changes import latest
-from shelfcensus.operators.joins import prefilter
 from shelfcensus.sources import schemas
 from shelfcensus.sources.versioned import VersionedTable
-from shelfcensus.storage import scratch_scope
 
 INITIAL = "initial"
 
@@ -53,24 +51,16 @@ class MergedTable:
     def winners(self, updates: DataFrame, rivals: DataFrame) -> DataFrame:
         """Each key's latest row among ``updates`` and the stored rows ``rivals``, flagged if it ``is_stored``."""
         arriving = updates.where(self.feed.has_key()).select(self.versions.schema.names)
-        # Initial rows lose to any update. Leaving them out lets Parquet skip them.
-        updated = rivals.where(F.col("update_id").isNotNull())
-        rows = arriving.withColumn("is_stored", F.lit(False)).unionByName(updated.withColumn("is_stored", F.lit(True)))
+        rows = arriving.withColumn("is_stored", F.lit(False)).unionByName(rivals.withColumn("is_stored", F.lit(True)))
         return latest(rows, self.feed.keys, [self.feed.time, "update_id", "is_stored"])
 
     def apply(self, label: str, updates: DataFrame) -> None:
         """Merge a delivery, once per label. Only the keys that it changes are written."""
         if label not in self.versions.labels():
-            with scratch_scope(updates.sparkSession):
-                rivals = prefilter(self.versions.read_unpatched(), updates, *self.feed.keys)
-                self.versions.upsert(label, self.winners(updates, rivals).where(~F.col("is_stored")))
-
-    def read(self, as_of: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The live rows, chosen as by :meth:`VersionedTable.read`; initial ones have no update_id."""
-        live = self.versions.read(as_of, only).where(~F.col("is_deleted"))
-        return live.select(*self.feed.schema.names, "update_id")
-
-    def read_updated(self, as_of: str | None = None) -> DataFrame:
-        """The row of each key that has had an update, removals included. The initial rows aren't read."""
-        updated = self.versions.read_unpatched(as_of).where(F.col("update_id").isNotNull())
-        return latest(updated, self.feed.keys, [self.feed.time, "update_id"])
+            # Initial rows lose to any update, so they needn't be read.
+            rivals = self.versions.read_keys(updates, patched_only=True)
+            self.versions.upsert(label, self.winners(updates, rivals).where(~F.col("is_stored")))
+
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The live rows after the last delivery, or the one labelled ``as_of``; initial ones have no update_id."""
+        return self.versions.read(as_of).where(~F.col("is_deleted")).select(*self.feed.schema.names, "update_id")

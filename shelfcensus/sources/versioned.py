@@ -1,28 +1,35 @@
 """Parquet tables that grow a folder at a time. Readers see only the completely written folders."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from shelfcensus.operators.joins import fits_broadcast, lookup, measured
-from shelfcensus.sources.schemas import struct
-from shelfcensus.storage import complete_folders, replacing_writer, stored
+from shelfcensus.operators.changes import latest
+from shelfcensus.operators.joins import Salts, lookup, measured
+from shelfcensus.session import shuffle_partitions
+from shelfcensus.sources.schemas import LONG, struct
+from shelfcensus.storage import complete_folders, read_bucketed, replacing_writer, write_bucketed
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(full|patch)-([\w.-]+)")
+_FOLDER_NAME = re.compile(r"(\d{10})-(full|fold|patch)-(\d+)-([\w.-]+)")
+_SALTS = struct(_bucket=LONG, _salts=LONG)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+
+
 def _write_folder(rows: DataFrame, schema: StructType, path: str) -> None:
-    typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])
-    replacing_writer(typed, path).parquet(path)
+    replacing_writer(_typed(rows, schema), path).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -47,15 +54,9 @@ class PartitionedTable:
         """Add or replace one part."""
         _write_folder(rows, self.schema, self._folder(label))
 
-    def read_part(self, label: str) -> DataFrame:
-        """The rows of one part; none if it is absent or unfinished."""
-        return self._read([label] if label in self.labels() else []).drop(self.column)
-
-    def read(self) -> DataFrame:
-        """The rows of all parts, each with its label in the first column."""
-        return self._read(self.labels())
-
-    def _read(self, labels: list[str]) -> DataFrame:
+    def read(self, labels: list[str] | None = None) -> DataFrame:
+        """The rows of the parts with these ``labels``, by default all, each with its label in the first column."""
+        labels = self.labels() if labels is None else labels
         schema = struct(struct(**{self.column: self.column_type}), self.schema)
         if not labels:
             return _no_rows(self.spark, schema)
@@ -69,61 +70,81 @@ class PartitionedTable:
 class _Version(NamedTuple):
     number: int
     kind: str
+    buckets: int
     label: str
 
     @property
     def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.label}"
+        return f"{self.number:010d}-{self.kind}-{self.buckets}-{self.label}"
 
 
-@dataclass(frozen=True)
 class VersionedTable:
-    """A folder of numbered Parquet folders: *full* copies, and *patches* to the one before them.
+    """A folder of numbered Parquet folders: *full* copies, and *patches* that replace all rows of some ``keys``.
+
+    A version counts once its write is complete and never changes afterwards, so a stopped job leaves the previous
+    state readable. Each has a label, such as a delivery's; writing a label again does nothing, which makes replays
+    safe. Beyond ``max_patches`` patches, those are *folded* into one. A patch has one row per key if ``unique``.
 
-    A version counts once its write is complete and never changes afterwards, so a stopped job
-    leaves the previous state readable. Each has a label, such as a delivery's month; writing a
-    label again does nothing, which makes replays safe. Beyond ``max_patches`` patches the table is
-    compacted. Superseded folders are left for the owner to expire. There must be only one writer.
+    All rows lie in hash buckets of their keys, with a hot key spread over several. So a read shuffles only the
+    patches, and a search for a few keys reads only their buckets. Superseded folders are left for the owner to
+    expire. The versions are listed once, when the table is opened, and there must be only one writer.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: tuple[str, ...]
-    max_patches: int = 12
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: tuple[str, ...] = (),
+        unique: bool = True,
+        max_patches: int = 12,
+    ):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self.unique, self.max_patches = unique, max_patches
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, complete_folders(spark, path)))
+        self._versions = [_Version(int(match[1]), match[2], int(match[3]), match[4]) for match in matches]
 
     def labels(self) -> list[str]:
         """The labels of the complete versions, oldest first."""
-        return [version.label for version in self._versions()]
-
-    def read(self, as_of: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows of the latest version, or of the one labelled ``as_of``; none before the first.
-
-        ``only`` holds distinct values of one or more key columns. Other rows are then discarded before
-        the patches are applied, which pays if they are the great majority.
-        """
-        parts = [self._scan(version) for version in self._chain(as_of)]
-        if not parts:
-            return _no_rows(self.spark, self.schema)
+        return list(dict.fromkeys(version.label for version in self._versions))
+
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The rows of the latest version, or of the one labelled ``as_of``; none before the first."""
+        patches = self._patches(as_of)
+        if not patches:
+            return self.read_full(as_of)
+        return self.read_full(as_of, without=self._scan(patches)).union(self.read_patched(as_of))
+
+    def read_full(self, as_of: str | None = None, without: DataFrame | None = None) -> DataFrame:
+        """The rows of the last full copy, ``without`` those whose keys another table has. They aren't shuffled."""
+        full = self._full(as_of)
+        rows = self._scan(full)
+        if full and without is not None:
+            rows = self._matched(full[0], rows, without, "anti")
+        return rows.select(self.schema.names)
 
-        def wanted(scans: list[DataFrame]) -> DataFrame:
-            rows = reduce(DataFrame.union, scans)
-            if only is None:
-                return rows
-            chosen = lookup(rows, only, only.columns, "semi")
-            return chosen if fits_broadcast(only) else stored(chosen)
-
-        rows = wanted(parts)
-        if len(parts) > 1:
-            newest = measured(wanted(parts[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_newest")))
-            is_current = F.col("_newest").isNull() | (F.col("_version") == F.col("_newest"))
-            rows = lookup(rows, newest, self.keys, "left").where(is_current)
+    def read_patched(self, as_of: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows of the keys that have been patched. ``narrow`` may discard whole keys first."""
+        patches = self._patches(as_of)
+        rows = narrow(self._scan(patches)) if narrow else self._scan(patches)
+        if len(patches) > 1 and self.unique:
+            rows = latest(rows, self.keys, ["_version"])
+        elif len(patches) > 1:
+            newest = measured(rows.groupBy(self.keys).agg(F.max("_version").alias("_version")))
+            rows = lookup(rows, newest, newest.columns, "semi")
         return rows.select(self.schema.names)
 
-    def read_unpatched(self, as_of: str | None = None) -> DataFrame:
-        """A version's rows together with those that its patches have superseded. Takes no join."""
-        parts = [self._scan(version).drop("_version") for version in self._chain(as_of)]
-        return reduce(DataFrame.union, parts) if parts else _no_rows(self.spark, self.schema)
+    def read_keys(self, wanted: DataFrame, patched_only: bool = False) -> DataFrame:
+        """The current rows with the keys that ``wanted`` has, from their buckets alone."""
+        if not self._versions or patched_only and not self._patches():
+            return _no_rows(self.spark, self.schema)
+        wanted = wanted.select(self.keys)
+        in_buckets = F.col("_home").isin([home for (home,) in wanted.select(self._home()).distinct().collect()])
+        rows = self.read_patched(narrow=lambda patch: patch.where(in_buckets).join(wanted.distinct(), self.keys, "semi"))
+        for full in [] if patched_only else self._full():
+            found = self._matched(full, self._scan([full]).where(in_buckets), wanted, "semi")
+            rows = rows.union(self._matched(full, found, rows, "anti").select(self.schema.names))
+        return rows
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -132,40 +153,70 @@ class VersionedTable:
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Let ``rows``, whose keys are filled, replace all stored rows with the same keys."""
-        labels = self.labels()
-        if label not in labels:
-            self._commit("patch" if labels else "full", label, rows)
-        if len(self._chain()) - 1 > self.max_patches:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the patches into a new full copy, which is then read without a join."""
-        chain = self._chain()
-        if len(chain) > 1:
-            self._commit("full", chain[-1].label, self.read())
+        if label not in self.labels():
+            self._commit("patch", label, rows)
+        if len(self._patches()) > self.max_patches:
+            self._commit("fold", self._versions[-1].label, self.read_patched())
 
     def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
-        versions = self._versions()
-        folder = _Version(versions[-1].number + 1 if versions else 0, kind, label).folder
-        if not _FOLDER_NAME.fullmatch(folder):
+        version = _Version(self._versions[-1].number + 1 if self._versions else 0, kind, self._buckets(), label)
+        if not _FOLDER_NAME.fullmatch(version.folder):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        _write_folder(rows, self.schema, f"{self.path}/{folder}")
-
-    def _versions(self) -> list[_Version]:
-        matches = map(_FOLDER_NAME.fullmatch, complete_folders(self.spark, self.path))
-        return [_Version(int(match[1]), match[2], match[3]) for match in matches if match]
-
-    def _chain(self, as_of: str | None = None) -> list[_Version]:
-        """The last full copy up to ``as_of``, and its patches."""
+        rows, folder = _typed(rows, self.schema), f"{self.path}/{version.folder}"
+        if not self.keys:
+            _write_folder(rows, self.schema, folder)
+        elif kind == "full":
+            heavy = Salts.weighing(rows, F.lit(1), rows.select(self.keys).schema, 4 * version.buckets).heavy
+            _write_folder(heavy, _SALTS, f"{self.path}/_salts/{version.number}")
+            spread = self._salts(version).spread(rows.withColumn("_home", self._home()))
+            write_bucketed(spread, folder, version.buckets, [*self.keys, "_salt"])
+        else:
+            unsalted = rows.withColumns({"_home": self._home(), "_salt": F.lit(0).cast(LONG)})
+            gathered = unsalted.hint("rebalance", version.buckets, *self.keys, "_salt")
+            replacing_writer(gathered.sortWithinPartitions("_home", *self.keys), folder).parquet(folder)
+        self._versions.append(version)
+
+    def _buckets(self) -> int:
+        return self._versions[0].buckets if self._versions else shuffle_partitions(self.spark)
+
+    def _home(self) -> Column:
+        """A key's bucket if it isn't salted. Stored with each row, it lets Parquet skip all the others."""
+        return F.pmod(F.hash(*self.keys, F.lit(0).cast(LONG)), F.lit(self._buckets())).cast(LONG)
+
+    def _salts(self, full: _Version) -> Salts:
+        heavy = self.spark.read.schema(_SALTS).parquet(f"{self.path}/_salts/{full.number}")
+        return Salts(heavy, StructType([self.schema[key] for key in self.keys]))
+
+    def _matched(self, full: _Version, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join of a full copy's ``rows`` that moves only the keys of the ``other`` table."""
+        salts = self._salts(full)
+        return rows.join(salts.copied(_typed(other, salts.keys)).distinct(), [*self.keys, "_salt"], how)
+
+    def _chain(self, as_of: str | None) -> list[_Version]:
+        """The last full copy up to ``as_of``, if there is one, and the patches in force."""
         chain: list[_Version] = []
-        for version in self._versions():
-            chain = [version] if version.kind == "full" else [*chain, version]
+        for version in self._versions:
+            surviving = {"full": [], "fold": [each for each in chain if each.kind == "full"], "patch": chain}
+            chain = [*surviving[version.kind], version]
             if version.label == as_of:
                 return chain
         if as_of is not None:
             raise LookupError(f"{self.path} has no version {as_of!r}")
         return chain
 
-    def _scan(self, version: _Version) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")
-        return rows.withColumn("_version", F.lit(version.number))
+    def _full(self, as_of: str | None = None) -> list[_Version]:
+        return [version for version in self._chain(as_of) if version.kind == "full"]
+
+    def _patches(self, as_of: str | None = None) -> list[_Version]:
+        return [version for version in self._chain(as_of) if version.kind != "full"]
+
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        schema = struct(self.schema, _home=LONG, _salt=LONG)
+
+        def scan(version: _Version) -> DataFrame:
+            folder = f"{self.path}/{version.folder}"
+            if version.kind == "full" and self.keys:
+                return read_bucketed(self.spark, folder, schema, version.buckets, [*self.keys, "_salt"])
+            return self.spark.read.schema(schema).parquet(folder).withColumn("_version", F.lit(version.number))
+
+        return reduce(DataFrame.union, map(scan, versions)) if versions else _no_rows(self.spark, schema)

@@ -10,6 +10,7 @@ from functools import wraps
 from typing import ParamSpec
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -74,6 +75,32 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+@contextmanager
+def _passing_table(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
+    """A new table name, and ``path`` in full. Spark knows of buckets only through its catalog; the files outlast it."""
+    file_system, location = _locate(spark, path)
+    name = f"shelfcensus_{uuid.uuid4().hex}"
+    try:
+        yield name, file_system.makeQualified(location).toString()
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_bucketed(rows: DataFrame, path: str, buckets: int, keys: Sequence[str]) -> None:
+    """Replace the Parquet table at ``path`` by one with a sorted file for each hash bucket of ``keys``."""
+    with _passing_table(rows.sparkSession, path) as (name, location):
+        writer = replacing_writer(rows.repartition(buckets, *keys), path)
+        writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name, "parquet", path=location)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: int, keys: Sequence[str]) -> DataFrame:
+    """A table of :func:`write_bucketed`, which a join on its ``keys`` doesn't shuffle."""
+    with _passing_table(spark, path) as (name, location):
+        layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :path", {"path": location})
+        return spark.table(name).select(schema.names)
+
+
 def materialize(
     spark: SparkSession, path: str, compute: Callable[[], DataFrame], rebuild: bool = False
 ) -> DataFrame:
@@ -104,12 +131,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release the scratch folders made inside the block when it ends, not only when the application does."""
+def scratch_scope(spark: SparkSession) -> Iterator[Sequence[str]]:
+    """List the scratch folders made inside the block, and release them when it ends, not when the application does."""
     made: list[str] = []
     token = _scoped_folders.set(made)
     try:
-        yield
+        yield made
     finally:
         _scoped_folders.reset(token)
         for own_folder in made:
@@ -151,6 +178,12 @@ def rows_in_files(rows: DataFrame) -> float:
     return sum(map(bound, _file_scans(rows)))
 
 
+def unread_folders(rows: DataFrame, scratch_folders: Sequence[str]) -> list[str]:
+    """Those of the ``scratch_folders`` in which ``rows`` scans nothing."""
+    scanned = scratch_folders and " ".join(scan.location().rootPaths().mkString(" ") for scan in _file_scans(rows))
+    return [folder for folder in scratch_folders if folder.rpartition("/")[2] not in scanned]
+
+
 def releases_scratch(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Make ``build`` release, as it returns, the scratch folders that it made and its result doesn't read."""
 
@@ -160,8 +193,7 @@ def releases_scratch(build: Callable[Arguments, DataFrame]) -> Callable[Argument
         token = _scoped_folders.set(made)
         try:
             result = build(*args, **kwargs)
-            still_read = made and " ".join(scan.location().rootPaths().mkString(" ") for scan in _file_scans(result))
-            for own_folder in [folder for folder in made if folder.rpartition("/")[2] not in still_read]:
+            for own_folder in unread_folders(result, made):
                 _release(result.sparkSession, own_folder)
                 made.remove(own_folder)
             return result

@@ -1,7 +1,7 @@
 """Figures per city that follow a change feed, in which a new row takes an old one back.
 
 Spark's streaming aggregates can only add. So the current rows are kept in a merged table, and the
-figures are corrected from it in each batch.
+figures are corrected by what a batch changes in it. A batch reads only the buckets of its own keys.
 """
 
 from dataclasses import replace
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcensus.functions.dates import age_years
-from shelfcensus.functions.money import finite, price_gap
-from shelfcensus.operators.extremes import rows_at_extremes
-from shelfcensus.operators.joins import measured
+from shelfcensus.functions.money import is_finite, price_gap
+from shelfcensus.operators.extremes import group_extremes, rows_at_extremes
 from shelfcensus.operators.people import PROFILE, TALLIES, summed, tally_people, with_profile
 from shelfcensus.plans.population.residents import city_tallies, in_cities
 from shelfcensus.sources import schemas
@@ -24,7 +23,7 @@ from shelfcensus.sources.versioned import VersionedTable
 from shelfcensus.storage import stored
 from shelfcensus.streaming.runner import Pace, arriving_rows, each_batch, run_streams
 
-# Every batch scans the stored users, so they are kept with only the columns that a profile needs.
+# The users are kept with only the columns that a profile needs.
 _RESIDENT_FEED = replace(
     PROFILE_FEED,
     schema=StructType([schemas.DEMOGRAPHY[name] for name in ("user_id", "birth_date", "gender", "city_id")]),
@@ -33,7 +32,7 @@ _RESIDENT_FEED = replace(
 
 def _by_city(spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
     """A row per city is so little that every version is a full copy."""
-    return VersionedTable(spark, path, schema, ("city_id",), max_patches=0)
+    return VersionedTable(spark, path, schema)
 
 
 def track_city_profile(
@@ -58,7 +57,7 @@ def track_city_profile(
         profiles.replace(INITIAL, with_profile(city_tallies(users.read(), codes, report_day)))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        before = stored(users.versions.read(only=measured(batch.select("user_id").distinct())))
+        before = stored(users.versions.read_keys(batch))
         after = users.winners(batch, before).drop("is_stored")
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
         live = signed.where(~F.col("is_deleted"))
@@ -77,23 +76,42 @@ def read_city_profile(spark: SparkSession, output: str) -> DataFrame:
     return _by_city(spark, f"{output}/profiles", schemas.CITY_TALLIES).read().select("city_id", *PROFILE)
 
 
-def current_spreads(shelves: DataFrame) -> DataFrame:
-    """Per city of a merged price table, the products at either end; product_cnt is 0 if none is left."""
-    priced = shelves.withColumn("price", F.when(~F.col("is_deleted"), finite("price")))
-    ranges = stored(
-        priced.groupBy("city_id").agg(
-            F.count("price").alias("product_cnt"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
-        )
-    )
+def _on_sale(shelves: DataFrame) -> DataFrame:
+    return shelves.where(~F.col("is_deleted") & is_finite("price")).select(schemas.PRICES.names)
+
+
+def _spreads(offers: DataFrame) -> DataFrame:
+    """Per city, the lowest and highest price among ``offers``, and the products at either end."""
 
     def products_where(flag: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col(flag), F.col("product_id"))))
+        return F.sort_array(F.collect_set(F.when(F.col(flag), F.col("product_id"))))
 
-    ties = rows_at_extremes(priced, ranges, "city_id", "price").groupBy("city_id")
-    lists = ties.agg(
+    ties = rows_at_extremes(offers, group_extremes(offers, "city_id", "price"), "city_id", "price")
+    lists = ties.groupBy("city_id", "min_price", "max_price").agg(
         products_where("at_min").alias("cheapest_product_ids"), products_where("at_max").alias("dearest_product_ids")
     )
-    return ranges.join(lists, "city_id", "left").withColumn("price_difference", price_gap("min_price", "max_price"))
+    return lists.withColumn("price_difference", price_gap("min_price", "max_price"))
+
+
+def _contenders(spreads: DataFrame, changed: DataFrame, shelves: VersionedTable) -> DataFrame:
+    """Offers among which are each city's extremes, once the ``changed`` rows replace those in ``shelves``.
+
+    They are the former extremes that still stand and the changed offers. Only for a city where none
+    of them reaches a former end are the other offers read.
+    """
+    ends = {"cheapest_product_ids": "min_price", "dearest_product_ids": "max_price"}
+    cheapest, dearest = (spreads.select("city_id", F.explode(ids), price) for ids, price in ends.items())
+
+    def with_changes(offers: DataFrame) -> DataFrame:
+        return stored(offers.join(changed, list(PRICE_FEED.keys), "anti").union(_on_sale(changed)))
+
+    known = with_changes(cheapest.union(dearest).toDF(*schemas.PRICES.names))
+    reach = known.groupBy("city_id").agg(F.min("price").alias("low"), F.max("price").alias("high"))
+    narrowed = spreads.join(reach, "city_id", "left").where("low IS NULL OR low > min_price OR high < max_price")
+    city_ids = [city_id for (city_id,) in narrowed.select("city_id").collect()]
+    if not city_ids:
+        return known
+    return with_changes(known.union(_on_sale(shelves.read().where(F.col("city_id").isin(city_ids)))))
 
 
 def track_city_price_spread(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> None:
@@ -102,9 +120,15 @@ def track_city_price_spread(spark: SparkSession, landing: str, output: str, pace
     spreads = _by_city(spark, f"{output}/spreads", schemas.CITY_SPREAD)
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        shelves.apply(str(batch_id), batch)
-        touched = measured(batch.select("city_id").distinct())
-        spreads.upsert(str(batch_id), current_spreads(shelves.versions.read(only=touched)))
+        before = stored(shelves.versions.read_keys(batch))
+        after = stored(shelves.winners(batch, before).drop("is_stored"))
+        gained, lost = (_on_sale(rows).select("city_id", F.lit(sign)) for rows, sign in ((after, 1), (before, -1)))
+        counts = spreads.read().select("city_id", "product_cnt").union(gained).union(lost)
+        counts = counts.groupBy("city_id").agg(F.sum("product_cnt").alias("product_cnt"))
+        corrected = _spreads(_contenders(spreads.read(), after, shelves.versions)).join(counts, "city_id")
+        # The spreads go first: if the job stops in between, the replay still finds the former rows.
+        spreads.replace(str(batch_id), corrected)
+        shelves.versions.upsert(str(batch_id), after)
 
     updates = arriving_rows(spark, landing, "price_updates", pace)
     run_streams(pace, each_batch(updates, correct, f"{output}/checkpoint"))
@@ -112,4 +136,4 @@ def track_city_price_spread(spark: SparkSession, landing: str, output: str, pace
 
 def read_city_price_spread(spark: SparkSession, output: str) -> DataFrame:
     """The current spread of every city that has a product on sale."""
-    return _by_city(spark, f"{output}/spreads", schemas.CITY_SPREAD).read().where(F.col("product_cnt") > 0)
+    return _by_city(spark, f"{output}/spreads", schemas.CITY_SPREAD).read()

@@ -4,10 +4,13 @@ import csv
 import io
 import math
 import os
+import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -43,6 +46,8 @@ def running_ahead(request: pytest.FixtureRequest, test: Callable, check: Callabl
 
 def generated_data(scale: str) -> str:
     """The folder of the generated tables at that scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -97,6 +102,43 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def nodes_above(plan: str, marker: str) -> list[list[str]]:
+    """For each line of the plan that holds ``marker``, the names of the nodes from there up to the root."""
+    path: list[tuple[int, str]] = []
+    found = []
+    for line in plan.splitlines():
+        if node := re.match(r"([ :+-]*)(?:\*\(\d+\) )?(\w+)", line):
+            path = [*(step for step in path if step[0] < len(node[1])), (len(node[1]), node[2])]
+            found += [[name for _, name in reversed(path)]] * (marker in line)
+    return found
+
+
+@contextmanager
+def watching(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended: the ``plans`` of all its actions, and their ``jobs`` and ``rows_read`` from files."""
+    context, actions = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def mark() -> tuple[int, int]:
+        """Run an action, and return the numbers that it and its job were given."""
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "mark")
+        spark.range(1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        action = actions.executionsList(actions.executionsCount() - 1, 1).last()
+        return action.executionId(), spark.sparkContext.statusTracker().getJobIdsForGroup(group)[0]
+
+    seen, first = SimpleNamespace(), mark()
+    yield seen
+    action_ids, job_ids = (range(start + 1, stop) for start, stop in zip(first, mark()))
+    stages = {stage for job in job_ids for stage in as_list(context.statusStore().job(job).stageIds())}
+    seen.plans = [actions.execution(number).get().physicalPlanDescription() for number in action_ids]
+    seen.jobs = len(job_ids)
+    # Spark may forget a skipped stage at once.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    seen.rows_read = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of the data folder."""
     connection = duckdb.connect()

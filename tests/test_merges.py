@@ -4,18 +4,29 @@ from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcensus.jobs import merges, refreshes
 from shelfcensus.sources.merged import PRICE_FEED, MergedTable
 from shelfcensus.sources.schemas import PRICES
 from shelfcensus.sources.tables import table_path
 from shelfcensus.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_rows, fingerprint, frame, leave_unfinished, write_parquet
-
-
-def test_patches_replace_whole_keys_and_are_folded_into_a_full_copy(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PRICES, ("city_id",), max_patches=2)
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    fingerprint,
+    frame,
+    leave_unfinished,
+    nodes_above,
+    plan_of,
+    write_parquet,
+)
+
+
+def test_patches_replace_whole_keys_and_are_folded_into_one(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PRICES, ("city_id",), unique=False, max_patches=2)
     assert table.read().isEmpty()
     keyless = (None, 1, 0.0)
     table.replace("a", frame(spark, "prices", [(1, 1, 1.0), (1, 2, 1.0), (2, 1, 1.0), keyless]))
@@ -24,11 +35,11 @@ def test_patches_replace_whole_keys_and_are_folded_into_a_full_copy(spark, tmp_p
     table.upsert("b", frame(spark, "prices", [(2, 9, 9.0)]))
     table.upsert("d", frame(spark, "prices", [(1, 4, 4.0)]))
 
-    folders = sorted(folder.name.split("-", 1)[1] for folder in tmp_path.iterdir())
-    assert folders == ["full-a", "full-d", "patch-b", "patch-c", "patch-d"]
+    folders = sorted(folder.name.split("-", 1)[1] for folder in tmp_path.glob("0*"))
+    assert folders == ["fold-8-d", "full-8-a", "patch-8-b", "patch-8-c", "patch-8-d"]
     assert_rows(table.read(), [(1, 4, 4.0), (2, 1, 1.0), (3, 2, 3.0), (3, 3, 3.0), keyless])
     assert_rows(table.read(as_of="b"), [(1, 3, 2.0), (2, 1, 1.0), (3, 1, 2.0), keyless])
-    assert_rows(table.read(as_of="c", only=spark.range(1, 3).toDF("city_id")), [(1, 3, 2.0), (2, 1, 1.0)])
+    assert_rows(table.read_keys(spark.range(1, 3).toDF("city_id")), [(1, 4, 4.0), (2, 1, 1.0)])
     with pytest.raises(LookupError):
         table.read(as_of="z")
     with pytest.raises(ValueError, match="label"):
@@ -61,15 +72,15 @@ def test_price_merge_carries_on_after_a_stop_and_ignores_a_replay(spark, tables,
     merge(received_in(tmp_path, tables, "price_updates", range(1, 10)))
     table = MergedTable(spark, f"{output}/table", PRICE_FEED)
     august = table.read(as_of=table.versions.labels()[1]).collect()
-    leave_unfinished(max((output / "table").iterdir()))
-    assert_rows(table.read(), august)
+    leave_unfinished(max((output / "table").glob("0*")))
+    assert_rows(MergedTable(spark, f"{output}/table", PRICE_FEED).read(), august)
 
     merge(table_path(awkward_dir, "price_updates"))
     finished = fingerprint(output)
     assert_matches_sql(merge(table_path(awkward_dir, "price_updates")), statements["price_upsert"], awkward_dir)
     assert fingerprint(output) == finished
-    keyless = [row for row in tables["price_updates"] if None in row[1:3]]
-    assert_rows(spark.read.parquet(f"{output}/bad").drop("delivery_month"), keyless)
+    keyless = {row[0]: row for row in tables["price_updates"] if None in row[1:3]}
+    assert_rows(spark.read.parquet(f"{output}/bad").drop("delivery"), keyless.values())
 
 
 def test_price_report_is_refreshed_without_the_earlier_deliveries(spark, tables, statements, awkward_dir, tmp_path):
@@ -105,7 +116,7 @@ def test_price_report_needs_the_initial_prices_only_for_a_first_update(spark, tm
         return max(reports.collect())[2:]
 
     assert refresh(8, city=3, price=None) == (2, 1.0, 4.0, 2.5)
-    with patch.object(MergedTable, "read", side_effect=AssertionError):
+    with patch("shelfcensus.sources.versioned.read_bucketed", side_effect=AssertionError):
         assert refresh(9, city=3, price=0.4) == (3, 0.4, 4.0, 1.8)
     assert refresh(10, city=2, price=1.6) == (3, 0.4, 1.6, 1.0)
 
@@ -121,3 +132,87 @@ def test_history_is_corrected_without_the_earlier_deliveries(spark, tables, stat
     finished = fingerprint(tmp_path / "history")
     assert_matches_sql(refresh(range(8, 13)), statements["user_city_history"], awkward_dir)
     assert fingerprint(tmp_path / "history") == finished
+
+
+def day(month: int, number: int) -> datetime:
+    return datetime(2022, month, number, tzinfo=UTC)
+
+
+def repricing(update_id: int, price: float, seen: datetime, received: datetime, city: int | None = 1) -> tuple:
+    return update_id, city, 1, price, False, seen, received
+
+
+def moving(update_id: int, place: int) -> tuple:
+    return update_id, 1, None, None, 1, None, place, None, False, day(8, update_id), day(8, update_id)
+
+
+@pytest.fixture
+def feed_file(tmp_path):
+    return lambda name, rows: write_parquet(tmp_path / "in" / str(len([*tmp_path.glob("in/*")])), name, rows)
+
+
+def test_deliveries_of_one_month_and_size_all_count_and_the_quarantine_grows(spark, feed_file, tmp_path):
+    prices = feed_file("prices", [(1, 1, 1.0)])
+    updates = [repricing(n, 10.0 * n, day(8, n), day(8, n), city=n % 2 or None) for n in (1, 2, 3, 4)]
+    for delivery in (updates[:2], updates[2:], updates[1:3]):
+        feed = feed_file("price_updates", delivery)
+        merged = merges.merge_prices(spark, prices, feed, f"{tmp_path}/table", f"{tmp_path}/bad")
+    assert_rows(merged, [(1, 1, 30.0, 3)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad").drop("delivery"), updates[1::2])
+
+
+def test_profile_deliveries_of_one_month_and_size_all_count(spark, feed_file, tmp_path):
+    users = feed_file("demography", [])
+    for update in (moving(1, place=10), moving(2, place=20)):
+        merged = merges.merge_demography(spark, users, feed_file("demography_updates", [update]), f"{tmp_path}/table")
+    assert_rows(merged.select("city_id"), [(20,)])
+
+
+def test_a_month_changes_only_if_it_really_grows_and_then_with_those_after_it(spark, feed_file, tmp_path):
+    static = feed_file("watchlist", [(1,)]), feed_file("prices", [(1, 1, 1.0), (2, 1, 100.0)])
+
+    def refresh(*updates: tuple) -> list[tuple]:
+        folders = f"{tmp_path}/out/table", f"{tmp_path}/out/reports"
+        reports = refreshes.refresh_price_stat(spark, *static, feed_file("price_updates", updates), *folders)
+        return [(row.delivery_month.month, row.min_price, row.max_price) for row in sorted(reports.collect())]
+
+    august, september = repricing(1, 10.0, day(8, 1), day(8, 1)), repricing(2, 20.0, day(9, 1), day(9, 1))
+    first = refresh(august, september)
+    finished = fingerprint(tmp_path / "out")
+    assert refresh(august, september, august) == first == [(8, 10.0, 100.0), (9, 20.0, 100.0)]
+    assert fingerprint(tmp_path / "out") == finished
+
+    late = repricing(3, 15.0, day(8, 9), day(8, 9)), repricing(4, 50.0, day(8, 9), day(8, 9), city=2)
+    assert refresh(*late) == [(8, 15.0, 50.0), (9, 20.0, 50.0)]
+    assert refresh(repricing(5, 7.0, day(7, 1), day(7, 1), city=2)) == [(7, 1.0, 7.0), (8, 15.0, 50.0), (9, 20.0, 50.0)]
+
+
+def test_history_keeps_its_stays_through_a_redelivery_and_a_late_row(spark, feed_file, tmp_path):
+    def refresh(*updates: tuple) -> list[int]:
+        stays = refreshes.refresh_city_history(spark, feed_file("demography_updates", updates), f"{tmp_path}/history")
+        return [stay.city_id for stay in sorted(stays.collect())]
+
+    assert refresh(moving(1, 10), moving(3, 30), moving(5, 50)) == refresh(moving(3, 30)) == [10, 30, 50]
+    assert refresh(moving(2, 20)) == [10, 20, 30, 50]
+
+
+def test_an_update_that_comes_millions_of_times_is_merged_once(spark, feed_file, tmp_path):
+    updates = frame(spark, "price_updates", [repricing(n, 10.0 * n, day(n, 1), day(n, 1)) for n in (8, 9)])
+    updates.join(spark.range(3_000_000)).drop("id").write.parquet(feed := f"{tmp_path}/feed")
+    merged = merges.merge_prices(spark, feed_file("prices", []), feed, f"{tmp_path}/table", f"{tmp_path}/bad")
+    assert_rows(merged, [(1, 1, 90.0, 9)])
+
+
+def test_initial_rows_are_spread_evenly_and_never_shuffled_by_a_read(shuffling, tmp_path):
+    product = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 3 == 1, F.col("id") + 1)
+    initial = shuffling.range(9_000, numPartitions=16).select(F.lit(1), product, F.lit(1.0)).toDF(*PRICES.names)
+    folder = tmp_path / "it's é %20"
+    MergedTable(shuffling, str(folder), PRICE_FEED).start_from(initial)
+    assert max(pq.read_metadata(file).num_rows for file in folder.glob("*-initial/part-*")) < 2_500
+
+    table = MergedTable(shuffling, str(folder), PRICE_FEED)
+    for n in (1, 2):
+        table.apply(str(n), frame(shuffling, "price_updates", [repricing(n, 10.0 * n, day(8, n), day(8, n))]))
+    assert_rows(table.read().groupBy("price").count(), [(1.0, 6_000), (20.0, 1)])
+    (above,) = nodes_above(plan_of(table.read()), "Bucketed: true")
+    assert "SortMergeJoin" in above and "Exchange" not in above

@@ -5,13 +5,31 @@ import re
 import pytest
 
 from shelfcensus.catalog import QUERIES
-from tests.support import plan_of, session_with
+from shelfcensus.operators.joins import BROADCAST_ROWS, fits_broadcast
+from shelfcensus.plans.pricing.distribution import clip_prices
+from shelfcensus.plans.reports.recipes import price_stat
+from shelfcensus.storage import stored
+from tests.support import NO_BROADCAST, assert_rows, frame, nodes_above, plan_of, session_with, watching
+
+# Each action's plan is then one plain tree, which names its files in full.
+PLAIN_PLANS = {
+    "spark.sql.maxMetadataStringLength": "1000",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture
 def plan(spark, awkward_dir):
-    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
-    return lambda name: plan_of(QUERIES[name](session, awkward_dir))
+    """The plans of all the actions that a query takes, from its first scratch table to its last row."""
+
+    def plans(name: str, settings: dict[str, str] | None = None) -> str:
+        session = session_with(spark, PLAIN_PLANS | (settings or {}))
+        with watching(session) as seen:
+            QUERIES[name](session, awkward_dir).collect()
+        return "\n".join(seen.plans)
+
+    return plans
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -51,3 +69,31 @@ def test_top_rows_are_cut_before_the_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["recipe_city_demography", "extreme_cities", "city_basket_cost", "city_coverage_gaps"])
 def test_no_cross_join_and_no_python(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow", plan(name))
+
+
+@pytest.mark.parametrize("name", ["below_average_cities", "below_average_offers"])
+def test_comparing_with_means_too_many_to_broadcast_scans_the_prices_twice(plan, name):
+    assert len(scans(plan(name, NO_BROADCAST), "prices")) == 2
+
+
+def test_all_reports_scan_the_prices_three_times_and_the_users_once(plan):
+    plans = plan("recipe_all")
+    assert [len(scans(plans, table)) for table in ("prices", "demography")] == [3, 1]
+
+
+def test_a_served_report_is_computed_once(plan):
+    assert len(scans(plan("materialized_price_report"), "prices")) == 1
+
+
+def test_a_watch_list_loses_its_repeats_below_the_broadcast(spark, awkward_dir):
+    report = QUERIES["recipe_price_report"](session_with(spark, PLAIN_PLANS), awkward_dir)
+    (above,) = [nodes for nodes in nodes_above(plan_of(report), "/watchlist.parquet") if "BroadcastExchange" in nodes]
+    assert above.index("HashAggregate") < above.index("BroadcastExchange")
+
+
+def test_a_tiny_file_of_very_many_repeats_is_not_broadcast(spark):
+    watchlist = stored(spark.range(2 * BROADCAST_ROWS).selectExpr("1L AS product_id"))
+    prices = frame(spark, "prices", [(1, 1, 2.0), (1, 2, 5.0)])
+    assert not fits_broadcast(watchlist)
+    assert_rows(price_stat(watchlist, prices), [(1, 2.0, 2.0, 2.0)])
+    assert_rows(clip_prices(watchlist, prices).select("product_id", "price_avg"), [(1, 2.0)])

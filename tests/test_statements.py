@@ -1,9 +1,13 @@
-"""Every query that plain SQL can state returns exactly what DuckDB makes of that SQL."""
+"""Every query that plain SQL can state returns exactly what DuckDB makes of that SQL.
+
+It also leaves no scratch table behind that its result doesn't read.
+"""
 
 import pytest
 
 from shelfcensus.catalog import QUERIES
 from shelfcensus.expected import load_statements
+from shelfcensus.storage import scratch_scope, unread_folders
 from tests.support import NO_BROADCAST, assert_matches_sql, generated_data, running_ahead, session_with
 
 STATED = sorted(QUERIES.keys() & load_statements().keys())
@@ -24,7 +28,10 @@ def comparisons(request, spark, statements, awkward_dir, empty_dir):
 
     def compare(situation: str, name: str) -> None:
         session, data_dir = inputs[situation]
-        assert_matches_sql(QUERIES[name](session, data_dir), statements[name], data_dir)
+        with scratch_scope(session) as left_behind:
+            result = QUERIES[name](session, data_dir)
+            assert_matches_sql(result, statements[name], data_dir)
+            assert not unread_folders(result, left_behind)
 
     with running_ahead(request, test_query_matches_its_statement, compare) as running:
         yield running

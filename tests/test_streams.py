@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from shelfcensus.functions.dates import REPORT_DAY
 from shelfcensus.sources.tables import table_path
 from shelfcensus.streaming import alerts, cities, ingest, price_stats
 from shelfcensus.streaming.runner import Pace, arriving_rows, each_batch, run_streams
-from tests.support import assert_matches_sql, leave_unfinished, write_parquet
+from tests.support import assert_matches_sql, assert_rows, leave_unfinished, session_with, watching, write_parquet
 
 
 def forget_last_commit(output: Path) -> None:
@@ -57,11 +58,11 @@ def test_weekly_price_stat_and_its_late_updates(spark, replay, statements, awkwa
     assert_matches_sql(price_stats.read_late_updates(spark, output), late, awkward_dir)
 
 
-def test_bounded_memory_of_update_ids_drops_no_late_update(spark, tables, statements, awkward_dir, tmp_path):
+def test_copies_and_late_updates_in_different_batches_of_one_run(spark, tables, statements, awkward_dir, tmp_path):
     for part in range(2):
         write_parquet(tmp_path / "in" / f"{part}.parquet", "price_updates", tables["price_updates"][part::2])
     folders = str(tmp_path / "in"), str(tmp_path / "out")
-    price_stats.track_weekly_price_stat(spark, *folders, forget_after="1 hour", pace=Pace(files_per_batch=1))
+    price_stats.track_weekly_price_stat(spark, *folders, pace=Pace(files_per_batch=1))
     stats = price_stats.read_weekly_price_stat(spark, folders[1])
     assert_matches_sql(stats, statements["weekly_price_stat"], awkward_dir)
 
@@ -79,7 +80,7 @@ def test_city_profile_stopped_between_its_two_writes(spark, replay, statements,
 
 
 def test_city_price_spread_stopped_between_its_two_writes(spark, replay, statements, awkward_dir):
-    output = replay("price_updates", partial(cities.track_city_price_spread, spark), "spreads")
+    output = replay("price_updates", partial(cities.track_city_price_spread, spark), "shelves")
     assert_matches_sql(cities.read_city_price_spread(spark, output), statements["current_price_spread"], awkward_dir)
 
 
@@ -91,13 +92,58 @@ def test_every_line_of_every_arriving_file_is_accounted_for(spark, tables, state
     for number, (name, lines) in enumerate(files.items()):
         (landing / name).parent.mkdir(parents=True, exist_ok=True)
         (landing / name).write_text("".join(f"{line}\n" for line in lines))
-        ingest.ingest_price_files(spark, str(landing), str(output))
+        ingest.ingest_price_files(spark, str(landing), str(output), folders_are_files=True)
         if number == 1:
             forget_last_commit(output)
     renamed = f"SELECT * REPLACE (replace(file_name, '_d/é:', 'é') AS file_name) FROM ({statements['file_accounts']})"
     assert_matches_sql(ingest.file_accounts(ingest.read_ingested(spark, str(output))), renamed, awkward_dir)
 
 
+def test_files_in_one_dated_folder_are_accounted_for_apart(spark, tmp_path):
+    (dated := tmp_path / "landing" / "2022-10-01").mkdir(parents=True)
+    (dated / "a.csv").write_text("1;1;2.5\n")
+    (dated / "b é.csv").write_text("1;1;4\nnot a price\n")
+    ingest.ingest_price_files(spark, str(dated.parent), f"{tmp_path}/output")
+    accounts = ingest.file_accounts(ingest.read_ingested(spark, f"{tmp_path}/output"))
+    assert_rows(accounts, [("2022-10-01/a.csv", 1, 0, 2.5), ("2022-10-01/b é.csv", 1, 1, 4.0)])
+
+
+STATE_ROWS = 20_000
+TIMES = (datetime(2022, 8, 1, tzinfo=UTC),) * 2
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Small buckets stay apart, as large ones do."""
+    return session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+def test_a_one_row_batch_reads_a_small_part_of_the_users(uncoalesced, tmp_path):
+    users = write_parquet(tmp_path / "users", "demography", [(n, 0, 0, 1, 0, 10, 0) for n in range(STATE_ROWS)])
+    codes = write_parquet(tmp_path / "codes", "city_codes", [(10, 1), (20, 2)])
+    for n in range(2):
+        write_parquet(tmp_path / "in" / str(n), "demography_updates", [(n, n, 0, 0, 1, 0, 20, 0, False, *TIMES)])
+        with watching(uncoalesced) as seen:
+            cities.track_city_profile(uncoalesced, REPORT_DAY, users, codes, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert seen.rows_read < STATE_ROWS / 4
+    profiles = cities.read_city_profile(uncoalesced, f"{tmp_path}/out")
+    assert_rows(profiles.select("city_id", "user_cnt"), [(1, STATE_ROWS - 2), (2, 2)])
+
+
+def test_a_citys_offers_are_read_again_only_when_an_extreme_is_withdrawn(uncoalesced, tmp_path):
+    def track(*updates: tuple) -> tuple:
+        write_parquet(tmp_path / "in" / str(updates[0][0]), "price_updates", [(*row, *TIMES) for row in updates])
+        with watching(uncoalesced) as seen:
+            cities.track_city_price_spread(uncoalesced, f"{tmp_path}/in", f"{tmp_path}/out")
+        spread = cities.read_city_price_spread(uncoalesced, f"{tmp_path}/out").first()
+        return STATE_ROWS - spread.product_cnt, spread.cheapest_product_ids, seen.rows_read < STATE_ROWS / 4
+
+    track(*[(n, 1, n, float(n), False) for n in range(STATE_ROWS)])
+    assert track((STATE_ROWS, 1, 7, 0.0, False)) == (0, [0, 7], True)
+    assert track((STATE_ROWS + 1, 1, 0, 0.0, True)) == (1, [7], True)
+    assert track((STATE_ROWS + 2, 1, 7, 5.0, False)) == (1, [1], False)
+
+
 def test_one_failing_sink_stops_the_others(spark, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("on purpose")
