@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcensus.jobs import exports, loads, merges, refreshes, reports, workflow
+from shelfcensus.jobs import editions, exports, loads, merges, refreshes, reports, workflow
 from shelfcensus.models import ages, forecast, missing_prices, segments
 from shelfcensus.plans.feeds import movers, repricing, weeks
-from shelfcensus.plans.markets import associations, audiences
+from shelfcensus.plans.markets import associations, audiences, migration
 from shelfcensus.plans.population import cities, users
 from shelfcensus.plans.pricing import bargains, comparisons, coverage, distribution, labels, levels, packs, spreads
-from shelfcensus.plans.quality import audits, repeats, timeliness
+from shelfcensus.plans.quality import audits, reconciliation, repeats, timeliness
 from shelfcensus.plans.reports import recipes, stages
 from shelfcensus.plans.sketches import distinct, products
 
@@ -28,6 +28,7 @@ _QUERIES = (
     audiences.population_weighted_prices,
     audiences.below_average_reach,
     audiences.price_tier_demography,
+    migration.move_price_gaps,
     cities.city_profile,
     cities.city_user_ranking,
     cities.extreme_cities,
@@ -55,6 +56,7 @@ _QUERIES = (
     spreads.product_cheapest_dearest_cities,
     audits.input_column_profile,
     audits.input_key_audit,
+    reconciliation.price_delivery_reconcile,
     repeats.repeated_price_keys,
     timeliness.feed_timeliness,
     recipes.recipe_price_report,
@@ -87,10 +89,12 @@ _QUERIES = (
     loads.price_load_validated,
     loads.demography_load_validated,
     loads.demography_dedup,
+    loads.product_catalogue_cleanup,
     merges.price_upsert,
     merges.demography_upsert,
     refreshes.price_stat_incremental,
     refreshes.user_city_history,
+    editions.reports_refresh_changes,
     reports.city_report_roundtrip,
     workflow.materialized_price_report,
     ages.user_age_model,

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from shelfcensus.catalog import QUERIES
-from shelfcensus.jobs import exports, loads, merges, refreshes, reports, workflow
+from shelfcensus.jobs import editions, exports, loads, merges, refreshes, reports, workflow
 from shelfcensus.session import build_session
 from shelfcensus.sources.schemas import TABLES
 from shelfcensus.storage import write_table
@@ -40,6 +40,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "load-prices": loads.run_price_load,
     "load-demography": loads.run_demography_load,
     "dedup-demography": loads.run_demography_dedup,
+    "clean-catalogue": loads.run_catalogue_cleanup,
     "export-products": exports.export_products,
     "export-price-lists": exports.export_price_lists,
     "export-weekly-snapshots": exports.export_weekly_snapshots,
@@ -47,6 +48,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "merge-demography": merges.merge_demography,
     "refresh-price-stat": refreshes.refresh_price_stat,
     "refresh-city-history": refreshes.refresh_city_history,
+    "refresh-reports": editions.refresh_reports,
     "stream-price-files": ingest.ingest_price_files,
     "stream-price-stat": price_stats.track_price_stat,
     "stream-weekly-price-stat": price_stats.track_weekly_price_stat,

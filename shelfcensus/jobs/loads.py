@@ -10,11 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcensus.plans.quality.catalogue import unique_products
 from shelfcensus.plans.quality.repeats import unique_users
 from shelfcensus.plans.quality.validation import OK, check_price_lines, check_profile_lines
 from shelfcensus.sources.delimited import read_input, read_lines
 from shelfcensus.sources.tables import read_parquet, read_table, table_path
-from shelfcensus.storage import scratch_folder, write_table
+from shelfcensus.storage import scratch_folder, scratch_scope, write_table
 
 LOADED, QUARANTINED = "loaded", "quarantined"
 
@@ -69,6 +70,12 @@ def run_demography_dedup(spark: SparkSession, demography: str, output: str) -> D
     return write_table(unique_users(read_parquet(spark, demography, "demography")), output)
 
 
+def run_catalogue_cleanup(spark: SparkSession, products: str, output: str) -> DataFrame:
+    """Reduce a Parquet catalogue to one row per product, and group the ids that are listed under one name."""
+    with scratch_scope(spark):
+        return write_table(unique_products(read_parquet(spark, products, "products")), output)
+
+
 def _account_for_lines(checked: DataFrame) -> DataFrame:
     """Load into a scratch folder, and tell from what was stored where each line went."""
     table, quarantine = store_load(checked, scratch_folder(checked.sparkSession, "load"))
@@ -89,3 +96,8 @@ def demography_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def demography_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user, so that people can be counted rather than rows."""
     return run_demography_dedup(spark, table_path(data_dir, "demography"), scratch_folder(spark, "users"))
+
+
+def product_catalogue_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product, so that names no longer multiply report rows, with the group of its namesakes."""
+    return run_catalogue_cleanup(spark, table_path(data_dir, "products"), scratch_folder(spark, "catalogue"))
