@@ -81,14 +81,16 @@ def exact_sum(price: str) -> list[Column]:
     slowly = [f"{amount} % {coarser}BD div {unit}BD" for coarser, unit in pairwise(("1e16", *_UNITS))]
     parts = [f"if({usual}, {quick}, {slow})" for quick, slow in zip(quickly, slowly)]
     for unit in (_bin_unit(f"abs({price})", number) for number in range(_BINS)):
-        parts.append(f"if(abs({price}) >= 1e16, ({price} % ({unit} * {2**20}) - {price} % {unit}) / {_BIN_SCALE}, NULL)")
+        bits = f"{price} % ({unit} * {2**20}) - {price} % {unit}"
+        parts.append(f"if(abs({price}) >= 1e16, ({bits}) / {_BIN_SCALE}, NULL)")
     return [F.expr(f"sum({part}) AS {name}") for part, name in zip(parts, SUM_PARTS)]
 
 
 def with_mean(totals: DataFrame, name: str) -> DataFrame:
-    """Add the mean, rounded as money, to rows with an :func:`exact_sum` of ``count`` prices from ``low`` to ``high``."""
+    """Add the mean, rounded as money, given an :func:`exact_sum` of ``count`` prices from ``low`` to ``high``."""
     # What is left in a bin below its unit was not absorbed only because the larger prices cancelled out.
-    bins = (f"if(abs(bin_{n}) >= {_bin_unit('greatest(-low, high)', n)} / {_BIN_SCALE}, bin_{n}, 0D)" for n in range(_BINS))
+    units = (_bin_unit("greatest(-low, high)", number) for number in range(_BINS))
+    bins = [f"if(abs(bin_{n}) >= {unit} / {_BIN_SCALE}, bin_{n}, 0D)" for n, unit in enumerate(units)]
     rough = " + ".join(f"coalesce(units_{n}, 0) * {unit}" for n, unit in enumerate(_UNITS))
     amounts = [f"coalesce(units_{n}, 0) * {unit}BD" for n, unit in enumerate(_UNITS)]
     whole = f"try_cast(_bins * {_BIN_SCALE} AS decimal(31)) + {' + '.join(amounts[:2])}"
@@ -97,7 +99,7 @@ def with_mean(totals: DataFrame, name: str) -> DataFrame:
     # From 1e16 on, a double has no cents to round.
     mean = f"if(abs(_mean) < 1e16, {half_cents} div (2 * count) / 100, _mean)"
     return (
-        totals.selectExpr("*", f"{' + '.join(reversed([*bins]))} AS _bins")
+        totals.selectExpr("*", f"{' + '.join(reversed(bins))} AS _bins")
         .selectExpr(
             "*",
             f"200 * ({whole}) AS _whole",

@@ -1,8 +1,8 @@
 """Keeping all three reports up to date with both change feeds, and publishing them together.
 
-Edition N has its three reports in ``reports/N``, and the rows that differ from the edition before in ``changes/N``. Those
-are written last, and an edition is published once they are complete. A published edition is never touched again,
-so readers always get three reports that belong together, also after a stop.
+Edition N has its three reports in ``reports/N``, and the rows that differ from the edition before in ``changes/N``.
+Those are written last, and an edition is published once they are complete. It is then never touched again, so
+readers always get three reports that belong together, also after a stop.
 """
 
 from datetime import date

@@ -19,7 +19,8 @@ _ENDS = ("from_city_id", "to_city_id")
 def opening_prices(watchlist: DataFrame, updates: DataFrame, wanted: DataFrame) -> DataFrame:
     """The watch-listed offers in force when a week began, for at least each ``wanted`` week_start and city_id."""
     weeks = wanted.agg(F.collect_set("week_start")).scalar()
-    spans = only_watched(weekly_updates(updates), watchlist).withColumn("next", F.lead("week_start").over(along_weeks()))
+    watched = only_watched(weekly_updates(updates), watchlist)
+    spans = watched.withColumn("next", F.lead("week_start").over(along_weeks()))
     offers = spans.where(~F.col("is_deleted") & is_positive("price")).withColumn("weeks", weeks)
     in_force = F.filter("weeks", lambda week: (week > F.col("week_start")) & (week <= F.coalesce("next", week)))
     cells = offers.select("city_id", "product_id", "price", F.explode(in_force).alias("week_start"))

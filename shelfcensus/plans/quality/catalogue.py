@@ -28,14 +28,16 @@ def unique_products(products: DataFrame) -> DataFrame:
     Ids that share a :func:`clean_form` are in one group, through chains of any length. Each is linked only to the
     least id with that form, so a name that a million ids share gives a million links and not their square.
     """
-    listed = products.where(F.col("product_id").isNotNull()).withColumn("form", F.nullif(clean_form("product_name"), F.lit("")))
+    form = F.nullif(clean_form("product_name"), F.lit(""))
+    listed = products.where(F.col("product_id").isNotNull()).withColumn("form", form)
     forms = stored(listed.groupBy("product_id", "form").agg(F.min("product_name").alias("product_name")))
     named = forms.where(F.col("form").isNotNull())
     shared = named.groupBy("form").agg(F.min("product_id").alias("least_id"), F.count("*").alias("id_cnt"))
     links = lookup(named, measured(shared.where("id_cnt > 1")), "form", weight="id_cnt").where("product_id != least_id")
+    edges = stored(links.select("product_id", "least_id").distinct())
 
     name = F.min(F.when(F.col("form").isNotNull(), F.col("product_name"))).alias("product_name")
     ids = forms.groupBy("product_id").agg(name, F.count("form").alias("name_cnt"))
-    grouped = connected_components(ids, "product_id", stored(links.select("product_id", "least_id").distinct()), "group_id")
+    grouped = connected_components(ids, "product_id", edges, "group_id")
     sizes = measured(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return lookup(grouped, sizes, "group_id", weight="group_size").select(*grouped.columns, "group_size")

@@ -101,6 +101,7 @@ class VersionedTable:
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self.unique, self.max_patches = unique, max_patches
+        self._key_schema = StructType([schema[key] for key in keys])
         matches = filter(None, map(_FOLDER_NAME.fullmatch, complete_folders(spark, path)))
         self._versions = [_Version(int(match[1]), match[2], int(match[3]), match[4]) for match in matches]
 
@@ -123,7 +124,9 @@ class VersionedTable:
             rows = self._matched(full[0], rows, without, "anti")
         return rows.select(self.schema.names)
 
-    def read_patched(self, as_of: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read_patched(
+        self, as_of: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The current rows of the keys that have been patched. ``narrow`` may discard whole keys first."""
         patches = self._patches(as_of)
         rows = narrow(self._scan(patches)) if narrow else self._scan(patches)
@@ -138,9 +141,9 @@ class VersionedTable:
         """The current rows with the keys that ``wanted`` has, from their buckets alone."""
         if not self._versions or patched_only and not self._patches():
             return _no_rows(self.spark, self.schema)
-        wanted = wanted.select(self.keys)
+        wanted = _typed(wanted, self._key_schema)
         in_buckets = F.col("_home").isin([home for (home,) in wanted.select(self._home()).distinct().collect()])
-        rows = self.read_patched(narrow=lambda patch: patch.where(in_buckets).join(wanted.distinct(), self.keys, "semi"))
+        rows = self.read_patched(narrow=lambda scan: scan.where(in_buckets).join(wanted.distinct(), self.keys, "semi"))
         for full in [] if patched_only else self._full():
             found = self._matched(full, self._scan([full]).where(in_buckets), wanted, "semi")
             rows = rows.union(self._matched(full, found, rows, "anti").select(self.schema.names))
@@ -166,7 +169,7 @@ class VersionedTable:
         if not self.keys:
             _write_folder(rows, self.schema, folder)
         elif kind == "full":
-            heavy = Salts.weighing(rows, F.lit(1), rows.select(self.keys).schema, 4 * version.buckets).heavy
+            heavy = Salts.weighing(rows, F.lit(1), self._key_schema, 4 * version.buckets).heavy
             _write_folder(heavy, _SALTS, f"{self.path}/_salts/{version.number}")
             spread = self._salts(version).spread(rows.withColumn("_home", self._home()))
             write_bucketed(spread, folder, version.buckets, [*self.keys, "_salt"])
@@ -185,7 +188,7 @@ class VersionedTable:
 
     def _salts(self, full: _Version) -> Salts:
         heavy = self.spark.read.schema(_SALTS).parquet(f"{self.path}/_salts/{full.number}")
-        return Salts(heavy, StructType([self.schema[key] for key in self.keys]))
+        return Salts(heavy, self._key_schema)
 
     def _matched(self, full: _Version, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         """A semi or anti join of a full copy's ``rows`` that moves only the keys of the ``other`` table."""
