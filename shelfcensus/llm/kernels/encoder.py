@@ -1,24 +1,28 @@
 """The tokenizers library applied to arrays of texts, asking it only once for a word that recurs."""
 
+import codecs
 import json
 import os
 import re
 from collections.abc import Callable
+from operator import attrgetter
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfcensus.llm.kernels import words
 from shelfcensus.llm.kernels.words import Ragged
 
-# The most words whose ids an encoder remembers, at about 50 bytes each.
-REMEMBERED_WORDS = 400_000
+# An encoder remembers at most this many words, at about 60 bytes each; then it starts afresh.
+REMEMBERED_WORDS = 2**20 + 2**19
 
 # Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others as U+0100 and up.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_TO_CHAR = {byte: 256 + rank for rank, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+_BYTE_CHARS = bytes(range(256)).decode("latin-1").translate(_BYTE_TO_CHAR)
 _CHAR_TO_BYTE = {char: byte for byte, char in _BYTE_TO_CHAR.items()}
 
 # The two ways of preparing text for which word_cuts is known to be safe, as tokenizer files state them.
@@ -38,7 +42,7 @@ _LOWER_CASING = [
 ]
 
 # A word that both ways leave in one piece, and an added token that neither holds such a word's cut nor is one.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _INERT_TOKEN = re.compile(r"<[^\s.,]+>")
 
 
@@ -58,17 +62,48 @@ def word_cuts(texts: Ragged) -> np.ndarray:
 
 
 def _plain_form(definition: dict) -> Callable[[str], str] | None:
-    """What the tokenizer makes of a plain word before its model sees it; None if words aren't known to be separable."""
+    """What the tokenizer makes of plain words before its model sees them; None if words may not be separable."""
     parts = (definition["normalizer"], definition["pre_tokenizer"])
     steps = [step for part in parts if part for step in part.get("normalizers") or part.get("pretokenizers") or [part]]
     for added in definition["added_tokens"]:
         if added["lstrip"] or added["rstrip"] or added["single_word"] or not _INERT_TOKEN.fullmatch(added["content"]):
             return None
     if steps == _LOWER_CASING:
-        return lambda word: word.lstrip().lower()
+        return lambda plain: plain.replace(" ", "").lower()
     return str if steps == _SPACE_KEEPING else None
 
 
+class _WordMemory:
+    """The ids of the words seen so far, each known by a 64-bit hash together with its first eight bytes.
+
+    Entry 0 stands for an unknown word. A word that loses its slot to another is simply learned again.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self.capacity, self.size = capacity, 1
+        self._slots = np.zeros(2 ** (2 * capacity).bit_length(), np.int32)
+        self._names = np.zeros((capacity, 2), np.uint64)
+        self.ids = Ragged(np.zeros(0, np.int32), np.zeros(capacity + 1, np.int64))
+
+    def _slot(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._slots) - 1)
+
+    def find(self, hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        entries = self._slots.take(self._slot(hashes)).astype(np.intp)
+        names = self._names.take(entries, axis=0)
+        entries[(names[:, 0] != hashes) | (names[:, 1] != heads)] = 0
+        return entries
+
+    def add(self, hashes: np.ndarray, heads: np.ndarray, ids: Ragged) -> np.ndarray:
+        entries, bounds = self.size + np.arange(len(hashes)), self.ids.bounds[self.size] + ids.bounds
+        if bounds[-1] > len(self.ids.values):
+            self.ids = self.ids._replace(values=np.resize(self.ids.values, bounds[-1] * 5 // 4))
+        self.ids.values[bounds[0] : bounds[-1]], self.ids.bounds[entries + 1] = ids.values, bounds[1:]
+        self._slots[self._slot(hashes)], self._names[entries] = entries, np.column_stack([hashes, heads])
+        self.size += len(entries)
+        return entries
+
+
 class Encoder:
     """Gives exactly the library's ids, without special tokens added, truncation or padding."""
 
@@ -79,47 +114,45 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._plain_form = _plain_form(json.loads(definition))
-        self._words = pa.array([], pa.binary())
-        self._ids = words.from_lists([])
-        self._uses = np.zeros(0, np.int64)
+        self._memory = _WordMemory(REMEMBERED_WORDS)
 
     def encode_afresh(self, texts: Ragged) -> Ragged:
         """Hand each text to the library as a whole."""
-        strings = texts.as_binary().cast(pa.string()).to_pylist()
-        return words.from_lists([each.ids for each in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)])
+        strings = texts.as_binary().cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return words.from_lists([encoding.ids for encoding in encodings])
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, put together from those of its words where the tokenizer allows that."""
         if self._plain_form is None:
             return self.encode_afresh(texts)
         cuts = word_cuts(texts)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, Ragged(texts.values, cuts).as_binary()]).dictionary_encode()
-        numbers = numbered.indices.to_numpy()[known:]
-        self._words = numbered.dictionary
-        self._ids = words.stacked([self._ids, self._encode_words(self._words[known:])])
-        ids = self._ids.take(numbers).grouped(np.searchsorted(cuts, texts.bounds))
-        self._forget_rare_words(numbers)
-        return ids
+        spans = texts.values, cuts[:-1], np.diff(cuts)
+        hashes, heads = words.span_hashes(*spans), words.span_heads(*spans)
+        entries = self._memory.find(hashes, heads)
+        if self._memory.size + np.count_nonzero(entries == 0) > self._memory.capacity:
+            self._memory, entries = _WordMemory(max(REMEMBERED_WORDS, len(cuts))), np.zeros_like(entries)
+
+        unknown = np.flatnonzero(entries == 0)
+        distinct = Ragged(texts.values, cuts).take(unknown).as_binary().dictionary_encode()
+        firsts = unknown[np.unique(distinct.indices.to_numpy(), return_index=True)[1]]
+        learned = self._memory.add(hashes[firsts], heads[firsts], self._encode_words(distinct.dictionary))
+        entries[unknown] = learned[distinct.indices.to_numpy()]
+        return self._memory.ids.take(entries).grouped(np.searchsorted(cuts, texts.bounds))
 
     def _encode_words(self, unseen: pa.Array) -> Ragged:
-        tokenize = self.tokenizer.model.tokenize
-
-        def ids(word: str) -> list[int]:
-            if not _PLAIN_WORD.fullmatch(word):
-                return self.tokenizer.encode(word, add_special_tokens=False).ids
-            spelled = self._plain_form(word).encode().decode("latin-1").translate(_BYTE_TO_CHAR)
-            return [token.id for token in tokenize(spelled)]
-
-        return words.from_lists([ids(word) for word in unseen.cast(pa.string()).to_numpy(zero_copy_only=False)])
-
-    def _forget_rare_words(self, used: np.ndarray) -> None:
-        uses = np.bincount(used, minlength=len(self._words))
-        uses[: len(self._uses)] += self._uses
-        self._uses = uses
-        if len(uses) > REMEMBERED_WORDS:
-            kept = np.argpartition(-uses, REMEMBERED_WORDS // 2)[: REMEMBERED_WORDS // 2]
-            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), uses[kept] * 3 // 4
+        """Plain words are prepared all at once and go straight to the library's model, which is thrice as fast."""
+        unseen = unseen.cast(pa.string())
+        is_plain = pc.match_substring_regex(unseen, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        prepared = self._plain_form("|".join([*unseen.filter(is_plain).to_numpy(zero_copy_only=False), ""]))
+        spelled = codecs.charmap_decode(prepared.encode(), "strict", _BYTE_CHARS)[0].split("|")[:-1]
+        ids, bounds, id_of = [], [0], attrgetter("id")
+        for tokens in map(self.tokenizer.model.tokenize, spelled):
+            ids += map(id_of, tokens)
+            bounds.append(len(ids))
+        others = self.encode_afresh(words.utf8(unseen.filter(~is_plain)))
+        both = words.stacked([others, Ragged(np.array(ids, np.int32), np.array(bounds))])
+        return both.take(np.argsort(is_plain, kind="stable").argsort(kind="stable"))
 
 
 def token_bytes(definition: str) -> Ragged:

@@ -141,7 +141,7 @@ def fingerprints(rows: Ragged) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(data[start:stop]) for start, stop in pairwise(bounds)], pa.binary())
 
 
-def eight_bytes(data: np.ndarray) -> np.ndarray:
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view that holds, for each position of ``data``, the 8 bytes from there on as one number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=1)
@@ -157,15 +157,19 @@ def word_spans(texts: Ragged, separators: bytes = WHITESPACE) -> tuple[Ragged, n
     return Ragged(starts, np.searchsorted(starts, texts.bounds)), lasts - starts + 1
 
 
+def span_heads(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first eight bytes, or fewer, of each span of ``data`` as one number."""
+    return _eight_bytes(data)[starts] & _LOW_BYTES.take(sizes, mode="clip")
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes in each span of ``data``."""
-    limbs = eight_bytes(data)
-    hashes = mix(limbs[starts] & _LOW_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * _ODD
+    hashes = mix(span_heads(data, starts, sizes)) + sizes.view(np.uint64) * _ODD
     long = np.flatnonzero(sizes > 8)
-    rest = ranges(np.ones(len(long), np.int64), (sizes[long] - 1) // 8)
-    span, skipped = long[rest.owners], rest.values * 8
-    tails = mix(limbs[starts[span] + skipped] & _LOW_BYTES[np.minimum(sizes[span] - skipped, 8)])
-    hashes[long] += np.add.reduceat(mix(tails + skipped.astype(np.uint64)), rest.bounds[:-1])
+    rest = ranges(np.ones(len(long), np.int64), (sizes[long] - 1) >> 3)
+    span, skipped = np.repeat(long, rest.sizes), rest.values * 8
+    tails = mix(span_heads(data, starts[span] + skipped, sizes[span] - skipped))
+    hashes[long] += np.add.reduceat(mix(tails + skipped.view(np.uint64)), rest.bounds[:-1])
     return hashes
 
 
