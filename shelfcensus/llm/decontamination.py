@@ -6,13 +6,19 @@ though only about 2 in 7 positions take part. Each hit is then extended to the w
 whose words are compared exactly. Everything runs in built-in functions.
 """
 
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcensus.llm.frames import covered_positions, document_key, let, positions, text_or_empty, with_findings
+from shelfcensus.llm.frames import (
+    covered_positions,
+    document_key,
+    positions,
+    stored_for_merge,
+    text_or_empty,
+    with_findings,
+)
 from shelfcensus.storage import releases_scratch, stored
 
 # A run of ASCII letters, digits and anything beyond ASCII.
@@ -23,26 +29,47 @@ BROADCAST_FINGERPRINTS = 2_000_000
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    return F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)
 
 
-def winnow(words: Column, gram: int, span: int) -> Column:
-    """The fingerprints of an array of words, each with its k-gram's hash in the high half and position in the low.
+def _phrase(words: Column) -> Column:
+    """The form in which windows are compared."""
+    return F.translate(F.array_join(words, " "), ascii_uppercase, ascii_lowercase).alias("phrase")
 
-    Packed like that, the least of a span's values is its leftmost k-gram with the least hash.
-    """
 
-    def packed(at: Column) -> Column:
-        return F.shiftleft(F.hash(words[at], *(words[at + step] for step in range(1, gram))).cast("long"), 32) + at
+def _with_word_hashes(rows: DataFrame) -> DataFrame:
+    """The hashes ignore case altogether, which is quicker than for A-Z alone and can only add hits."""
+    return rows.withColumn("hashes", F.transform("words", lambda word: F.hash(F.lower(word))))
+
+
+def _gram(at: Column, size: int) -> Column:
+    """A k-gram's hash in the high half and its position in the low, so that the least of equal ones is the first."""
+    return F.shiftleft(F.hash(*(F.get("hashes", at + step) for step in range(size))).cast("long"), 32).bitwiseOR(at)
+
+
+def _least_gram(start: Column, gram: int, span: int) -> Column:
+    if span <= gram:
+        return _gram(start, span)
+    return F.least(*(_gram(start + step, gram) for step in range(span - gram + 1)))
+
 
-    def minima(grams: Column) -> Column:
-        def least(start: Column) -> Column:
-            return F.least(grams[start], *(grams[start + step] for step in range(1, span - gram + 1)))
+def winnowed(rows: DataFrame, gram: int, spans: list[int]) -> DataFrame:
+    """Each row once for every ``fingerprint`` of its ``words``, with the position that this is ``at``.
 
-        return F.array_distinct(F.transform(positions(F.size(words) - span + 1), least))
+    For each length in ``spans``, a run of words slides along, and its least k-gram is taken whenever that changes.
+    """
+    start = F.col("start")
+
+    def changed(span: int) -> Column:
+        least, size = F.col(f"least_{span}"), min(gram, span)
+        entered, left = least.bitwiseAND(2**32 - 1) == start + span - size, _gram(start - 1, size) < least
+        return F.when((start + span <= F.size("hashes")) & (entered | (start == 0) | left), least)
 
-    grams = F.transform(positions(F.size(words) - gram + 1), packed)
-    return grams if gram == span else let(grams, minima)
+    # Rows, unlike lambdas, run as generated code, and none of them is copied before a join has kept it.
+    runs = _with_word_hashes(rows).withColumn("start", F.explode(positions(F.size("hashes") - min(spans) + 1)))
+    runs = runs.withColumns({f"least_{span}": _least_gram(start, gram, span) for span in spans})
+    marks = runs.withColumn("mark", F.explode(F.array(*map(changed, spans)))).where(F.col("mark").isNotNull())
+    return marks.select(*rows.columns, *_unpacked(F.col("mark"), "at"))
 
 
 def _unpacked(mark: Column, position: str) -> list[Column]:
@@ -53,27 +80,29 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     words = F.col("words")
     starts = positions(F.greatest(F.size(words) - window + 1, F.least(F.size(words), F.lit(1))))
     placed = benchmark.select("item_id", _words().alias("words")).withColumn("start", F.explode(starts))
-    return placed.select("item_id", F.slice(words, F.col("start") + 1, window).alias("words")).distinct()
-
-
-def _candidates(documents: DataFrame, windows: DataFrame, gram: int, span: int, longest: int) -> DataFrame:
-    """The places in documents where one of ``windows``, of ``span`` to ``longest`` words, may occur."""
-    words, at = F.col("words"), F.col("at")
-    anchor = _unpacked(winnow(words, gram, span)[0], "lead")
-    anchors = stored(windows.select(*anchor, F.size(words).alias("length")).distinct())
-    anchors = anchors.hint("broadcast" if anchors.count() <= BROADCAST_FINGERPRINTS else "merge")
-
-    marked = documents.select(document_key().alias("key"), _words().alias("words"))
-    marked = marked.withColumn("marks", winnow(words, gram, span))
-    # The outer form keeps the optimizer from repeating all of the above in a filter for empty arrays.
-    prints = marked.select("key", "words", F.explode_outer("marks").alias("mark"))
-    prints = prints.select("key", "words", *_unpacked(F.col("mark"), "at"))
-    before = F.least(at, F.lit(span - gram))
-    context = F.slice(words, at - before + 1, before + longest)
+    return placed.select("item_id", _phrase(F.slice(words, F.col("start") + 1, window))).distinct()
+
+
+def _anchors(windows: DataFrame, gram: int, spans: list[int]) -> DataFrame:
+    """For each kind of window: its first ``fingerprint``, the words that ``lead`` up to it, and its ``length``."""
+    hashed = _with_word_hashes(windows.select(F.split("phrase", " ").alias("words")))
+    short, full = (_least_gram(F.lit(0), gram, span) for span in (spans[0], spans[-1]))
+    mark = F.when(F.size("words") == spans[-1], full).otherwise(short)
+    anchors = stored(hashed.select(*_unpacked(mark, "lead"), F.size("words").alias("length")).distinct())
+    return anchors.hint("broadcast" if anchors.count() <= BROADCAST_FINGERPRINTS else "merge")
+
+
+def _extended_hits(documents: DataFrame, anchors: DataFrame, gram: int, spans: list[int]) -> DataFrame:
+    """The ``phrase`` from ``first`` to ``last`` wherever a document has the fingerprint of a window."""
+    words, at, lead = F.col("words"), F.col("at"), F.col("lead")
+    prints = winnowed(documents.select(document_key().alias("key"), _words().alias("words")), gram, spans)
+    before = F.least(at, F.lit(max(spans[-1] - gram, 0)))
+    context = F.slice(words, at - before + 1, before + spans[-1])
     hits = prints.select("key", "fingerprint", "at", context.alias("context")).join(anchors, "fingerprint")
 
-    extended = F.when(before >= F.col("lead"), F.slice("context", before - F.col("lead") + 1, F.col("length")))
-    return hits.select("key", (at - F.col("lead")).alias("first"), extended.alias("words"))
+    extension = F.when(before >= lead, F.slice("context", before - lead + 1, F.col("length")))
+    last = at - lead + F.array_size(extension) - 1
+    return hits.select("key", (at - lead).alias("first"), last.alias("last"), _phrase(extension))
 
 
 @releases_scratch
@@ -90,22 +119,18 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be at least 1")
-    windows = stored(_item_windows(benchmark, window))
-    length = F.size("words")
-    shortest = windows.agg(F.min(length)).first()[0] or window
-    # Short items need denser fingerprints, in a pass of their own so that the others keep the sparse ones.
-    by_span = {shortest: length < window, window: length == window}
-    passes = [_candidates(documents, windows.where(own), min(gram, span), span, window) for span, own in by_span.items()]
-
-    occurrences = reduce(DataFrame.union, passes).join(windows, "words")
-    spans = F.collect_set(F.struct("first", (F.col("first") + length - 1).alias("last")))
+    windows = stored_for_merge(_item_windows(benchmark, window))
+    # Short items need denser fingerprints, in addition to the sparse ones that the others keep.
+    spans = sorted({windows.agg(F.min(F.size(F.split("phrase", " ")))).first()[0] or window, window})
+    occurrences = _extended_hits(documents, _anchors(windows, gram, spans), gram, spans).join(windows, "phrase")
     findings = occurrences.groupBy("key").agg(
-        covered_positions(spans).alias("hit_words"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        covered_positions(F.collect_set(F.struct("first", "last"))).alias("hit_words"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     return with_findings(
         documents.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")),
         document_key(),
-        stored(findings),
+        stored_for_merge(findings),
         lambda found: {
             "hit_words": F.coalesce(found.hit_words, F.array()),
             "item_ids": F.coalesce(found.item_ids, F.array()),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcensus.llm import decontamination
-from shelfcensus.llm.decontamination import mark_contamination, winnow
+from shelfcensus.llm.decontamination import mark_contamination, winnowed
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, table, with_clashes
 from tests.support import assert_rows
 
@@ -56,7 +56,8 @@ def test_ten_shared_words_are_found_anywhere_and_nine_never(spark, monkeypatch,
 
 def test_odd_documents_and_items(spark):
     item = prose("item", 12)
-    items = [(10, item), (9, item), (9, item), (None, prose("unnamed", 10)), (1, "X"), (2, "σας"), *enumerate(ODD_TEXTS)]
+    items = [(10, item), (9, item), (9, item), (None, prose("unnamed", 10)), (1, "X"), (2, "σας")]
+    items += enumerate(ODD_TEXTS)
     rows = [*enumerate(ODD_TEXTS), (None, item), (None, "clean"), (50, item), (50, item), (50, prose("unnamed", 10))]
     assert_like_brute_force(spark, [*rows, (60, f"{prose('long', 100_000)} {item}")], items)
 
@@ -75,4 +76,4 @@ def test_other_columns_are_kept_and_result_columns_replaced(spark):
 
 def test_only_about_two_in_seven_positions_are_fingerprints(spark):
     words = documents(spark, [(1, prose(1, 7000))]).select(F.split("text", " ").alias("words"))
-    assert 1800 < words.select(F.size(winnow(F.col("words"), 5, 10))).first()[0] < 2200
+    assert 1800 < winnowed(words, 5, [10]).count() < 2200
