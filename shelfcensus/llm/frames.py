@@ -4,10 +4,12 @@ A result column always replaces an input column of the same name; all other inpu
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcensus.operators.joins import fits_broadcast
 from shelfcensus.storage import stored
 
 ResultColumns = Callable[[Column], dict[str, Column]]
@@ -28,9 +30,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def positions(count: Column) -> Column:
-    """The array 0 .. ``count`` - 1, which is empty unless ``count`` is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+def positions(length: Column) -> Column:
+    """The array 0 .. ``length`` - 1, which is empty unless ``length`` is positive."""
+    return F.when(length > 0, F.sequence(F.lit(0), length - 1)).otherwise(F.array().cast("array<int>"))
 
 
 def covered_positions(spans: Column) -> Column:
@@ -55,12 +57,25 @@ def stored_for_merge(rows: DataFrame) -> DataFrame:
     return stored(rows).hint("merge")
 
 
+def stored_for_lookup(rows: DataFrame) -> DataFrame:
+    """Store a table that may well be small, and have it broadcast only if both its bytes and its rows allow that."""
+    table = stored(rows)
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
+def thinned(rows: DataFrame, size: int, *identity: str) -> DataFrame:
+    """About ``size`` of the rows, or all if there are fewer, chosen by a hash ``draw`` of their ``identity``.
+
+    A top-k alone would send k rows from every partition to one task. After this it has only about k in all.
+    """
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*identity), 11))
+    return drawn.where(F.col("draw") < 2**53 * size / max(rows.count(), 1))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as make it differ from every column of ``rows``."""
     taken = {column.lower() for column in rows.columns}
-    while (name := f"_{name}") in taken:
-        pass
-    return name
+    return next(spare for length in count(1) if (spare := "_" * length + name) not in taken)
 
 
 def with_derived(rows: DataFrame, value: Column, columns: ResultColumns) -> DataFrame:

@@ -31,6 +31,10 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _is_card_number(value: str) -> bool:
+    return 14 <= len(_digits(value)) <= 19 and passes_luhn(_digits(value))
+
+
 def _all_octets(value: str) -> bool:
     numbers = (part.lstrip("0") or "0" for part in re.findall("[0-9]+", value))
     return all(len(number) <= 3 and int(number) <= 255 for number in numbers)
@@ -48,13 +52,14 @@ def _passes_mod_97(value: str) -> bool:
 _BASE = {
     "email": (re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"), bool),
     "ip": (re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"), _all_octets),
-    "card": (re.compile(r"([0-9](?:[ -]?[0-9])++)"), lambda found: 14 <= len(d := _digits(found)) <= 19 and passes_luhn(d)),
+    "card": (re.compile(r"([0-9](?:[ -]?[0-9])++)"), _is_card_number),
     "phone": (re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"), lambda found: 10 <= len(_digits(found)) <= 15),
 }
 
 # Loose formats that aim at recall. They overlap each other, and most of what they find may be harmless.
-_GENERATORS = [
-    ("email", r"(?<![\w.+-])([\w.+-]{1,64}+(?: ?(?:@|[\[(]at[\])]) ?| at )[\w-]++(?:(?:\.| ?[\[( ]dot[\]) ] ?)[\w-]++)+)"),
+_AT, _DOT = r"(?: ?(?:@|[\[(]at[\])]) ?| at )", r"(?:\.| ?[\[( ]dot[\]) ] ?)"
+_FORMATS = [
+    ("email", rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++)+)"),
     ("ip", r"(?<![\w.])([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9])"),
     ("ip", r"(?<![\w:])([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?!\w)"),
     ("card", r"(?<![0-9])([0-9](?:[ ./-]?[0-9]){12,18})(?![0-9])"),
@@ -65,7 +70,7 @@ _GENERATORS = [
     ("secret", r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])([A-Za-z0-9_+/-]{12,})"),
     ("secret", r"""[=:] ?["']?((?=[^\s"'0-9]{0,64}+[0-9])[^\s"']{6,64})"""),
 ]
-_GENERATORS = [(kind, re.compile(pattern)) for kind, pattern in _GENERATORS]
+_GENERATORS = [(kind, re.compile(pattern)) for kind, pattern in _FORMATS]
 
 # Words before a span that say what it is: a secret, phone, payment, identity, birth, address, or nothing personal.
 _CUES = [

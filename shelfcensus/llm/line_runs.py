@@ -72,7 +72,8 @@ def _extensions(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame
         run = [F.col("around")[at] for at in range(start, stop)]
         own = _counts(run, min_lines, min_words) & (_least([line.hash for line in run]) == F.col("fingerprint"))
         content = F.xxhash64(*(part for line in run for part in (line.hash, line.checksum)))
-        return F.when(own, F.struct(content.alias("content"), run[0].number.alias("first"), run[-1].number.alias("last")))
+        ends = run[0].number.alias("first"), run[-1].number.alias("last")
+        return F.when(own, F.struct(content.alias("content"), *ends))
 
     bounds = [(start, stop) for start in range(min_lines) for stop in range(min_lines, start + min_lines + 1)]
     runs = F.array_compact(F.array(*(extension(start, stop) for start, stop in bounds)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfcensus.llm.frames import text_or_empty, with_derived
+from shelfcensus.llm.frames import text_or_empty, thinned, with_derived
 from shelfcensus.llm.kernels import words
 from shelfcensus.llm.kernels.boosting import Trees, best_threshold, fit_calibration, fit_trees
 from shelfcensus.llm.kernels.pu_learning import sigmoid
@@ -65,7 +65,7 @@ def train_span_model(annotated: DataFrame, max_candidates: int = 20_000, miss_co
     fit the trees; the others calibrate them and set the thresholds, a miss costing ``miss_cost`` false alarms.
     Null texts and spans count as empty. Without examples to fit there is no model.
     """
-    texts = annotated.select(text_or_empty().alias("text"), "spans", F.xxhash64("text").alias("draw"))
+    texts = thinned(annotated.select(text_or_empty().alias("text"), "spans"), max_candidates, "text")
     examples = texts.mapInArrow(_labelled, from_arrow_type(_EXAMPLE))
     sample = examples.orderBy(*examples.columns).limit(max_candidates).toArrow()
     draws, kinds, features, labels = (column.to_numpy() for column in sample.columns)

@@ -114,7 +114,7 @@ def _held_out() -> Column:
 
 
 def model_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on three quarters of ``labels`` (doc_id, toxic): the toxic ones are confirmed, and their share is the prior."""
+    """Train on three quarters of ``labels`` (doc_id, toxic): the toxic ones, and their share as the prior."""
     training = labels.where(~_held_out())
     prior = training.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     return train_toxicity_model(documents, training.where("toxic = 1"), prior)

@@ -6,14 +6,15 @@ A store is a folder with two Parquet tables.
 the ``doc_ids`` and ``doc_tokens`` of its documents, and the five arrays of a ``Grammar``. Each of those is
 one byte that gives the width of its numbers, followed by the numbers as little-endian unsigned integers.
 
-``parts`` has the ``start`` of each part in the stream. It is written last, so a store is complete once it is.
+``parts`` has the ``start`` of each part in the stream. It is written last, so a store is complete once it is,
+and is then never written again.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcensus.llm.frames import text_or_empty
@@ -22,7 +23,7 @@ from shelfcensus.llm.kernels.grammar import Expander, Grammar, compress
 from shelfcensus.llm.kernels.words import Batches, Ragged
 from shelfcensus.llm.tokenizer_files import read_definition, shared_encoder
 from shelfcensus.session import shuffle_partitions
-from shelfcensus.storage import write_table
+from shelfcensus.storage import is_complete, write_table
 
 # Bytes of text per shard. Larger shards compress better, and take more memory to make and more time to open.
 SHARD_BYTES = 3 * 2**20
@@ -56,6 +57,8 @@ def write_token_store(
     No rows give an empty store. Other input columns are ignored.
     """
     spark = documents.sparkSession
+    if is_complete(spark, f"{path}/parts"):
+        raise FileExistsError(f"{path} already holds a complete store")
     encoder = shared_encoder(spark, read_definition(tokenizer_file))
 
     def compressed(batches: Batches) -> Batches:
@@ -128,7 +131,7 @@ def read_token_ranges(requests: DataFrame, path: str) -> DataFrame:
             ids = [expander.ids(start, stop).tobytes() for start, stop in spans]
             yield pa.record_batch({"request": wanted, "base": [base] * len(ids), "ids": ids})
 
-    def blocks(start: str, stop: str):
+    def blocks(start: str, stop: str) -> Column:
         return F.explode(F.sequence(F.floor(F.col(start) / _BLOCK_TOKENS), F.floor((F.col(stop) - 1) / _BLOCK_TOKENS)))
 
     shards = read_shards(requests.sparkSession, path).withColumnRenamed("start", "base").drop("doc_ids", "doc_tokens")
@@ -139,5 +142,6 @@ def read_token_ranges(requests: DataFrame, path: str) -> DataFrame:
     asked = asked.where("low < high").withColumn("block", blocks("low", "high"))
     met = asked.join(extents.withColumn("block", blocks("base", "end")), "block").where("low < end AND base < high")
     wanted = met.groupBy("base").agg(F.collect_set(F.struct("start", "stop")).alias("wanted"))
-    pieces = shards.join(wanted, "base").mapInArrow(extracted, "request struct<start: long, stop: long>, base long, ids binary")
-    return pieces.groupBy("request").agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY base) AS ids")).select("request.*", "ids")
+    columns = "request struct<start: long, stop: long>, base long, ids binary"
+    pieces = shards.join(wanted, "base").mapInArrow(extracted, columns).select("request.*", "base", "ids")
+    return pieces.groupBy("start", "stop").agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY base) AS ids"))

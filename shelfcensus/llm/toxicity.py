@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcensus.llm.frames import text_or_empty
+from shelfcensus.llm.frames import text_or_empty, thinned
 from shelfcensus.llm.kernels import pu_learning, words
 from shelfcensus.llm.kernels.words import Batches, Ragged
 from shelfcensus.storage import scratch_scope, stored
@@ -80,22 +80,15 @@ def _cues(in_positives: pd.Series, in_corpus: np.ndarray, confirmed_share: float
     return in_positives.index[telling[np.argsort(-evidence[telling], kind="stable")[:limit]]]
 
 
-def _examples(texts: DataFrame, cues: pd.Index) -> Ragged:
-    @F.arrow_udf("array<short>")
-    def cues_of(column: pa.Array) -> pa.Array:
-        listed = words.piecewise(lambda piece: pu_learning.present(piece, cues).as_lists(), column)
-        return listed.cast(pa.list_(pa.int16()))
+def _examples(documents: DataFrame, cues: pd.Index, limit: int) -> Ragged:
+    """The cues of a sample of at most ``limit`` documents, in an order that doesn't depend on the partitioning."""
 
-    # Sorted, so that sums of floating-point numbers don't depend on the partitioning.
-    return words.from_lists(sorted(texts.select(cues_of("text")).toArrow().column(0).to_pylist()))
+    @F.arrow_udf("array<int>")
+    def cues_of(texts: pa.Array) -> pa.Array:
+        return words.piecewise(lambda piece: pu_learning.present(piece, cues).as_lists(), texts)
 
-
-def _sample(documents: DataFrame, size: int) -> DataFrame:
-    """The texts of at most ``size`` rows, those with the least hashes. Only the hashes are sorted."""
-    drawn = documents.withColumn("draw", F.xxhash64("doc_id", "text"))
-    lowest = drawn.select("draw").orderBy("draw").limit(size + 1)
-    found, beyond = lowest.agg(F.count("*"), F.max("draw")).first()
-    return drawn.where(F.lit(True) if found <= size else F.col("draw") < beyond).select("text")
+    sample = stored(thinned(documents, limit, "doc_id", "text").select("draw", cues_of("text").alias("cues")))
+    return words.from_lists(sample.orderBy("draw").limit(limit).toArrow()["cues"].to_pylist())
 
 
 def train_toxicity_model(
@@ -111,13 +104,14 @@ def train_toxicity_model(
         raise ValueError("prior must be between 0 and 1")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     corpus = documents.select("doc_id", text_or_empty().alias("text"))
-    confirmed = toxic_ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(bounds.positives)
+    confirmed = thinned(toxic_ids.select("doc_id").dropna().distinct(), bounds.positives, "doc_id")
+    confirmed = F.broadcast(confirmed.orderBy("draw").limit(bounds.positives))
     with scratch_scope(documents.sparkSession):
-        positives = stored(_sample(stored(corpus.join(F.broadcast(confirmed), "doc_id", "semi")), bounds.positives))
+        positives = stored(corpus.join(confirmed, "doc_id", "semi"))
         in_positives = _frequent_features(positives, bounds.features)
         in_corpus = _corpus_counts(corpus.select("text"), in_positives.index)
         cues = _cues(in_positives, in_corpus, positives.count() / max(corpus.count(), 1), prior, bounds.cues)
-        positive, unlabelled = _examples(positives, cues), _examples(_sample(corpus, bounds.unlabelled), cues)
+        positive, unlabelled = _examples(positives, cues, bounds.positives), _examples(corpus, cues, bounds.unlabelled)
     if not len(positive.sizes) or not len(unlabelled.sizes):
         return ToxicityModel(np.empty(0, np.int64), np.log([prior / (1 - prior)]))
     penalties = np.full(len(cues), _PENALTY * prior / len(positive.sizes))

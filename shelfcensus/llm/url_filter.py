@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcensus.llm.frames import text_or_empty, with_derived, with_findings
+from shelfcensus.llm.frames import stored_for_lookup, text_or_empty, with_derived, with_findings
 from shelfcensus.storage import releases_scratch, stored
 
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -57,7 +57,8 @@ def _url_part(group: int) -> Column:
 
 
 def _with_host_and_path(pages: DataFrame) -> DataFrame:
-    return pages.withColumns({"host": F.translate(_url_part(1), ascii_uppercase, ascii_lowercase), "path": _url_part(2)})
+    host = F.translate(_url_part(1), ascii_uppercase, ascii_lowercase)
+    return pages.withColumns({"host": host, "path": _url_part(2)})
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -91,7 +92,7 @@ def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """What each ``segment`` below a template is called in the tree. Segments with one name are merged."""
     parent = ["host", "template"]
     branches = shapes.groupBy(*parent, "segment").agg(*_sums()).where(F.col("urls") >= settings.min_urls)
-    siblings = stored(shapes.groupBy(parent).agg(*_sums("all_")))
+    siblings = stored_for_lookup(shapes.groupBy(parent).agg(*_sums("all_")))
     rate, labelled = F.try_divide("all_bad", "all_labelled"), F.col("labelled")
     deviation = F.try_divide(F.col("bad") - rate * labelled, F.sqrt(labelled * rate * (1 - rate)))
     name = (
@@ -107,7 +108,7 @@ def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Lengthen the ``template`` of each shape by its segment at ``level``."""
     placed = shapes.withColumns({"host": F.col("key.host"), "segment": F.col("key.segments")[level]})
-    named = placed.join(stored(_branch_names(placed, settings)), ["host", "template", "segment"], "left")
+    named = placed.join(stored_for_lookup(_branch_names(placed, settings)), ["host", "template", "segment"], "left")
     longer = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))
     return stored(named.withColumn("template", longer).select(shapes.columns))
 
@@ -145,7 +146,7 @@ def judge_urls(
     seen = seen.union(known.select(_shape(), F.lit(0), F.lit(1), F.col("bad").cast("int"))).toDF("key", *_TALLIES)
     shapes = _templates(seen.groupBy("key").agg(*_sums()), settings).withColumn("host", F.col("key.host"))
 
-    leaves = stored(shapes.groupBy("host", "template").agg(*_sums()))
+    leaves = stored_for_lookup(shapes.groupBy("host", "template").agg(*_sums()))
     prior = min(leaves.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0] or 0.0, 0.5)
     purity = F.try_divide(F.col("bad") + settings.prior_labels * prior, F.col("labelled") + settings.prior_labels)
     findings = shapes.join(leaves.select("host", "template", purity.alias("purity")), ["host", "template"])
@@ -154,4 +155,4 @@ def judge_urls(
         learned = F.when(found.purity >= settings.min_purity, "block").otherwise("allow")
         return {"template": found.template, "purity": found.purity, "verdict": F.coalesce("verdict", learned)}
 
-    return with_findings(ruled, _shape(), stored(findings.select("key", "template", "purity")), judged)
+    return with_findings(ruled, _shape(), stored_for_lookup(findings.select("key", "template", "purity")), judged)

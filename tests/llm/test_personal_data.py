@@ -20,6 +20,7 @@ from tests.support import assert_rows
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
+FRAGMENTS = [*"a_@.. -+()07٣\n", "0.", "255.", "256.", "@b.c", "0000000", "4111", "+1"]
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -61,7 +62,7 @@ def model(spark):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_@.. -+()07٣\n", "0.", "255.", "256.", "@b.c", "0000000", "4111", "+1"]), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 def test_strict_formats_match_their_plain_patterns(parts):
     assert base_spans("".join(parts)) == list(plain_spans("".join(parts)))
 

@@ -36,7 +36,8 @@ def data_folder(spark, folder: Path, texts) -> str:
         "benchmark": [(1, ITEM)],
     }
     for name, content in rows.items():
-        with_clashes(table(spark, CORPUS_TABLES[name], content), *RESULT_NAMES).write.parquet(f"{folder}/{name}.parquet")
+        widened = with_clashes(table(spark, CORPUS_TABLES[name], content), *RESULT_NAMES)
+        widened.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

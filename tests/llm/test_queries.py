@@ -67,7 +67,8 @@ def test_url_verdicts(spark, data_dir, sql):
 
 
 def test_texts_without_repeated_runs(spark, data_dir, texts):
-    expected = [(n, text, len(lines), emptied) for n, text, lines, emptied in test_line_runs.brute_force(texts.items(), 3, 50)]
+    cleaned = test_line_runs.brute_force(texts.items(), min_lines=3, min_words=50)
+    expected = [(doc_id, text, len(lines), emptied) for doc_id, text, lines, emptied in cleaned]
     assert_rows(queries.texts_without_repeated_runs(spark, data_dir), expected)
 
 
@@ -98,7 +99,8 @@ def test_transcript_digests(spark, data_dir, sql):
         whole = "".join(f"{role}\n{text}\n" for _, role, text in turns)
         return conv_id, len(turns), digest(whole), len(said), digest(said)
 
-    conversations = groupby(sql("SELECT conv_id, role, text FROM conversations ORDER BY conv_id, turn"), lambda row: row[0])
+    rows = sql("SELECT conv_id, role, text FROM conversations ORDER BY conv_id, turn")
+    conversations = groupby(rows, lambda row: row[0])
     found = queries.transcript_digests(read_corpus_table(spark, data_dir, "conversations"))
     assert_rows(found.drop("formatted_chars"), [expected(conv_id, list(turns)) for conv_id, turns in conversations])
 

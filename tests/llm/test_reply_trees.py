@@ -17,7 +17,7 @@ from tests.support import assert_rows
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
 
-FORGERIES = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[TEXT]", "<", "[", "\\", "/s>", "INST]", "😀", "\n"]
+FORGERIES = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[TEXT]", "/s>", "INST]", *"<[\\😀\n"]
 FORGED = st.lists(st.sampled_from(FORGERIES), max_size=8).map("".join)
 
 

@@ -68,7 +68,8 @@ def test_documents_come_back_in_one_gapless_stream(spark, store):
 def test_ranges_may_span_shards_and_are_clipped(spark, store):
     path, expected = store
     stream = [number for _, ids in expected for number in ids]
-    wanted = [(0, 1), (-9, 9), (2**20 - 5, 2**20 + 5), (len(stream) - 3, 10**15), *((n * 700, n * 900) for n in range(1, 30))]
+    wanted = [(0, 1), (-9, 9), (2**20 - 5, 2**20 + 5), (len(stream) - 3, 10**15)]
+    wanted += [(n * 700, n * 900) for n in range(1, 30)]
     unanswered = [(5, 5), (9, 2), (None, 4), (len(stream), len(stream) + 1)]
     requests = table(spark, "start long, stop long", wanted + wanted + unanswered)
     assert_rows(read_token_ranges(requests, path), [(a, b, packed(stream[max(a, 0) : b])) for a, b in wanted])
@@ -80,7 +81,9 @@ def test_texts_with_one_id_have_an_order_of_their_own(spark, tmp_path):
     assert_rows(read_token_documents(spark, one), read_token_documents(spark, other))
 
 
-def test_no_documents_give_an_empty_store(spark, tmp_path):
+def test_no_documents_give_an_empty_store_that_is_not_overwritten(spark, tmp_path):
     path = written(spark, tmp_path, [])
     assert_rows(read_token_documents(spark, path), [])
     assert_rows(read_token_ranges(table(spark, "start long, stop long", [(0, 5)]), path), [])
+    with pytest.raises(FileExistsError):
+        written(spark, tmp_path, [(1, "more")])

@@ -45,7 +45,8 @@ def judged(spark):
     urls = [f"{SITE}/{section}/{n}.html" for section in sections for n in range(60)]
     urls += [f"{SITE}/user/{name}/{leaf}" for name in prose(1, 40, 10**6).split() for leaf in ("posts", "login")]
     known = [(url, sections.get(url.split("/")[3], url.endswith("login"))) for url in urls[::3]]
-    others = [f"{SITE}/f/0a1b2c3d4e5f", "http://other.example.org/tag/1.html", "http://one.example.org/x", f"{SITE}/tag/9"]
+    urls += [f"{SITE}/f/0a1b2c3d4e5f", f"{SITE}/tag/9"]
+    others = ["http://other.example.org/tag/1.html", "http://one.example.org/x"]
     known.append(("http://one.example.org/x", True))
     rules = [Rule("allow", "example.org", "/tag/7")]
     return {row.url: row for row in judge_urls(pages(spark, urls + others), labels(spark, known), rules).collect()}
