@@ -6,6 +6,7 @@ Null and empty texts pass every stage and end without tokens, texts of any lengt
 the same id and text become one when near copies go, and no documents give no rows.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from shelfcensus.llm.parity_join import drop_near_copies
 from shelfcensus.llm.queries import BYTE_TOKENIZER, TOXIC_SCORE, model_from_labels
 from shelfcensus.llm.tables import read_corpus_table, tokenizer_path
 from shelfcensus.llm.toxicity import score_toxicity
-from shelfcensus.storage import releases_scratch, stored
+from shelfcensus.session import build_session
+from shelfcensus.storage import releases_scratch, stored, write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -86,3 +88,17 @@ def _through(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Stage]])
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the folder's documents, each written as Parquet and read again by the next."""
     return _through(spark, sf_dir, STAGES)
+
+
+def main() -> None:
+    """Turn the documents of a data folder into a Parquet table of token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="folder to write to")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    write_table(encode(spark, _through(spark, options.data_dir, STAGES[:-1]), options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
