@@ -115,7 +115,8 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     Every row is kept, repeated ones with equal results, whatever its id or length. A null or empty text
     has no words, so it is clean, as is everything if there are no items. An item without an id hits words
-    but isn't listed; a repeated one is listed once. Columns named like the new ones are replaced.
+    but isn't listed; a repeated one is listed once. No rows give no rows, and columns named like the new
+    ones are replaced.
     """
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be at least 1")

@@ -24,7 +24,7 @@ class Trees(NamedTuple):
 
 
 def fit_trees(
-    examples: np.ndarray, labels: np.ndarray, rounds: int = 50, depth: int = 5, rate: float = 0.4, ridge: float = 1.0
+    examples: np.ndarray, labels: np.ndarray, count: int = 50, depth: int = 5, rate: float = 0.4, ridge: float = 1.0
 ) -> Trees:
     """Newton boosting of the logistic loss, with splits chosen from histograms of each feature's quantiles."""
     cuts = np.quantile(examples, np.arange(_BINS - 1) / (_BINS - 1), axis=0, method="lower").T
@@ -34,9 +34,9 @@ def fit_trees(
     bins = np.stack([np.searchsorted(row, column) for row, column in zip(cuts, examples.T)])
     cells = (bins + np.arange(len(bins))[:, None] * _BINS).T
 
-    trees = Trees(np.zeros((rounds, depth), int), np.zeros((rounds, depth)), np.zeros((rounds, 2**depth)))
+    trees = Trees(np.zeros((count, depth), int), np.zeros((count, depth)), np.zeros((count, 2**depth)))
     margins = np.zeros(len(labels))
-    for tree in range(rounds):
+    for tree in range(count):
         predicted = sigmoid(margins)
         slopes, curvatures = labels - predicted, predicted * (1 - predicted)
         per_cell = [np.repeat(values, len(bins)) for values in (slopes, curvatures)]

@@ -1,6 +1,6 @@
 """Scoring toxicity with a classifier that needs only confirmed toxic documents, and no confirmed clean ones.
 
-Reviewers mostly see what was reported, so clean labels are scarce or biased. Here the rest of the corpus stands
+Moderators mostly see what was reported, so clean labels are scarce or biased. Here the rest of the corpus stands
 in for them, corrected by the known share of toxic documents: non-negative positive-unlabelled learning.
 """
 

@@ -104,7 +104,7 @@ def test_trees_learn_an_interaction_and_calibration_its_noise():
     examples = chance.integers(4, size=(9000, 3)).astype(np.float32)
     truth = np.where((examples[:, 0] > 0) ^ (examples[:, 1] > 1), 0.9, 0.2)
     labels = chance.random(9000) < truth
-    margins = 3 * fit_trees(examples[:6000], labels[:6000], rounds=20, depth=2).margins(examples[6000:])
+    margins = 3 * fit_trees(examples[:6000], labels[:6000], count=20, depth=2).margins(examples[6000:])
     calibrated = sigmoid(np.polyval(fit_calibration(margins, labels[6000:]), margins))
     assert abs(calibrated - truth[6000:]).mean() < 0.04
 
