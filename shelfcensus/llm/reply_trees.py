@@ -11,7 +11,8 @@ from shelfcensus.storage import releases_scratch, stored
 
 _LOSS_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _TRANSCRIPT = pa.struct({"transcript": pa.string(), "loss_spans": _LOSS_SPANS})
-_READ_BACK = pa.struct({"turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})), "loss_text": pa.string()})
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_READ_BACK = pa.struct({"turns": _TURNS, "loss_text": pa.string()})
 
 
 def reply_chains(turns: DataFrame) -> DataFrame:
@@ -21,28 +22,44 @@ def reply_chains(turns: DataFrame) -> DataFrame:
     """
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     numbered = turns.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(None).cast("double")})
+    parent_id = F.nullifzero(F.col("message_id") - 1)
+    return numbered.withColumns({"parent_id": parent_id, "score": F.lit(None).cast("double")})
 
 
 def _node(message_id: str) -> Column:
     return F.struct("tree_id", F.col(message_id).alias("message_id"))
 
 
-def _paths(nodes: DataFrame, replies: DataFrame) -> DataFrame:
+def _nodes(messages: DataFrame) -> DataFrame:
+    """Per ``node``: the score, ``parent``, role and text of its best version, and whether it was ``answered``.
+
+    An absent parent gets a node too, without a role, so that every path can end at a node without a parent.
+    """
+    parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("parent")
+    version = F.struct("score", parent, text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    itself = F.struct("message_id", version.alias("version"))
+    mention = F.struct(F.col("parent_id").alias("message_id"), F.lit(None).alias("version"))
+    rows = messages.select("tree_id", F.inline(F.array(itself, mention)))
+    rows = rows.where("message_id IS NOT NULL OR version IS NOT NULL")
+    answered = F.bool_or(F.col("version").isNull()).alias("answered")
+    merged = rows.groupBy("tree_id", "message_id").agg(F.max("version").alias("best"), answered)
+    return merged.select(_node("message_id").alias("node"), "best.*", "answered")
+
+
+def _paths(nodes: DataFrame) -> DataFrame:
     """Each ``leaf`` with every ``node`` above it and itself, and that node's ``height`` over the leaf.
 
     Each self-join doubles both the jumps from a node to an ancestor and the part of each path that is known,
     so a thread of a thousand replies takes ten. Only ids move. Where the number of jumps stops falling,
     those that are left run in circles.
     """
-    leaves = nodes.join(replies.select(F.col("parent").alias("node")).distinct(), "node", "anti")
-    paths = stored(leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("height")))
-    jumps, stride, before = replies.withColumnRenamed("parent", "above"), 1, None
+    paths = nodes.where(~F.col("answered")).selectExpr("node AS leaf", "node", "0L AS height")
+    jumps, stride, before = nodes.select("node", F.col("parent").alias("above")).dropna(), 1, None
     while (remaining := jumps.count()) not in (0, before):
         # A jump rides along as a path without a height.
         climbers = paths.union(jumps.withColumn("height", F.lit(None)))
-        climbed = climbers.join(jumps.hint("merge"), "node")
-        climbed = stored(climbed.select("leaf", F.col("above").alias("node"), (F.col("height") + stride).alias("height")))
+        joined = climbers.join(jumps.hint("merge"), "node")
+        climbed = stored(joined.select("leaf", "above", F.col("height") + stride).toDF(*paths.columns))
         paths = paths.union(climbed.where("height IS NOT NULL"))
         jumps = climbed.where("height IS NULL").select("leaf", "node").toDF("node", "above")
         stride, before = 2 * stride, remaining
@@ -61,22 +78,18 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     with one id the highest scored counts, null being an id like any other, also for trees. A null role or text
     is empty. No rows give no rows.
     """
-    parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("parent")
-    version = F.struct("score", parent, text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    versions = messages.groupBy(_node("message_id").alias("node")).agg(F.max(version).alias("best"))
-    nodes = stored_for_merge(versions.select("node", "best.*"))
-    replies = stored(nodes.join(nodes.select(F.col("node").alias("parent")), "parent", "semi").select("node", "parent"))
-    paths = stored(_paths(nodes, replies))
-
-    steps = paths.join(stored_for_merge(nodes.select("node", "score").join(replies, "node", "left")), "node")
-    rooted = F.bool_or(F.col("parent").isNull()).alias("rooted")
-    # Summed as decimals, so that a tie doesn't depend on the order of addition.
-    score = F.avg(F.col("score").try_cast("decimal(28, 9)")).cast("double").alias("score")
-    scored = steps.groupBy("leaf").agg(score, F.count("*").alias("length"), rooted).where("rooted")
-    order = Window.partitionBy("leaf.tree_id").orderBy(F.desc("score"), F.desc("length"), "leaf")
-    chosen = scored.select("leaf", F.row_number().over(order).alias("rank"), "score").where(F.col("rank") <= branches)
-
-    told = paths.join(stored_for_merge(chosen), "leaf").join(nodes.select("node", "role", "text"), "node")
+    nodes = stored_for_merge(_nodes(messages))
+    steps = _paths(nodes).join(nodes.drop("text"), "node")
+    scored = steps.groupBy("leaf").agg(
+        # Summed as decimals, so that a tie doesn't depend on the order of addition.
+        F.avg(F.col("score").try_cast("decimal(28, 9)")).cast("double").alias("score"),
+        F.collect_list(F.when(F.col("role").isNotNull(), F.struct("node", "height"))).alias("path"),
+        F.bool_or(F.col("parent").isNull()).alias("rooted"),
+    )
+    order = Window.partitionBy("leaf.tree_id").orderBy(F.desc("score"), F.size("path").desc(), "leaf")
+    chosen = scored.where("rooted").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
+
+    told = chosen.select("leaf", "rank", "score", F.inline("path")).join(nodes.select("node", "role", "text"), "node")
     turns = F.sort_array(F.collect_list(F.struct("height", F.struct("role", "text").alias("turn"))), asc=False).turn
     gathered = told.groupBy("leaf", "rank", "score").agg(turns.alias("turns"))
     return gathered.select("leaf.tree_id", F.col("leaf.message_id").alias("leaf_id"), "rank", "score", "turns")
