@@ -40,11 +40,11 @@ class TreeSettings:
 
     # A segment with fewer URLs below it is taken for a variable.
     min_urls: int = 5
-    # A branch with fewer labels can't be called similar to another, and stays on its own.
+    # A branch stays on its own unless both it and its siblings have this many labels to be compared by.
     min_labels: int = 5
     # Standard errors by which a branch's share of bad labels must differ from that of it and its siblings.
     max_deviation: float = 2.0
-    # Levels of the tree. Whatever follows them in a path is matched by ``**``.
+    # Levels of the tree. The last takes all that is left of a path as one segment.
     depth: int = 8
     # Each template starts with this many labels at the rate of the whole corpus, or at one half if that is less.
     prior_labels: float = 2.0
@@ -76,12 +76,12 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_derived(_with_host_and_path(pages), best, lambda found: {"rule": found[0], "verdict": found[1]})
 
 
-def _shape() -> Column:
+def _shape(depth: int) -> Column:
     """The host and the path's segments, with placeholders for what is plainly variable."""
-    path = F.col("path")
+    path = F.btrim("path", F.lit("/"))
     for pattern, placeholder in _VARIABLES.items():
         path = F.regexp_replace(path, pattern, placeholder)
-    return F.struct(F.col("host").alias("host"), F.array_remove(F.split(path, "/"), "").alias("segments"))
+    return F.struct(F.col("host").alias("host"), F.array_remove(F.split(path, "/+", depth), "").alias("segments"))
 
 
 def _sums(prefix: str = "") -> list[Column]:
@@ -96,7 +96,7 @@ def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     rate, labelled = F.try_divide("all_bad", "all_labelled"), F.col("labelled")
     deviation = F.try_divide(F.col("bad") - rate * labelled, F.sqrt(labelled * rate * (1 - rate)))
     name = (
-        F.when((F.col("urls") == F.col("all_urls")) | (labelled < settings.min_labels), F.col("segment"))
+        F.when(F.least(labelled, F.col("all_labelled") - labelled) < settings.min_labels, F.col("segment"))
         .when(deviation > settings.max_deviation, "{worse}")
         .when(deviation < -settings.max_deviation, "{better}")
         .otherwise("*")
@@ -118,11 +118,10 @@ def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     length = F.size("key.segments")
     growing = stored(shapes.withColumn("template", F.lit("")))
     finished = growing.where(length == 0).withColumn("template", F.lit("/"))
-    for level in range(min(growing.agg(F.max(length)).first()[0] or 0, settings.depth)):
+    for level in range(growing.agg(F.max(length)).first()[0] or 0):
         growing = _descend(growing.where(length > level), level, settings)
         finished = finished.union(growing.where(length == level + 1))
-    deeper = growing.where(length > settings.depth)
-    return finished.union(deeper.withColumn("template", F.concat("template", F.lit("/**"))))
+    return finished
 
 
 @releases_scratch
@@ -140,10 +139,10 @@ def judge_urls(
     an empty host and path. Null labels are ignored, and repeated pages and labels count each time.
     A template without labels is allowed.
     """
-    ruled = apply_rules(pages, rules)
+    ruled, shape = apply_rules(pages, rules), _shape(settings.depth)
     known = _with_host_and_path(labels.where(F.col("bad").isNotNull()))
-    seen = ruled.select(_shape(), F.lit(1), F.lit(0), F.lit(0))
-    seen = seen.union(known.select(_shape(), F.lit(0), F.lit(1), F.col("bad").cast("int"))).toDF("key", *_TALLIES)
+    seen = ruled.select(shape, F.lit(1), F.lit(0), F.lit(0))
+    seen = seen.union(known.select(shape, F.lit(0), F.lit(1), F.col("bad").cast("int"))).toDF("key", *_TALLIES)
     shapes = _templates(seen.groupBy("key").agg(*_sums()), settings).withColumn("host", F.col("key.host"))
 
     leaves = stored_for_lookup(shapes.groupBy("host", "template").agg(*_sums()))
@@ -155,4 +154,4 @@ def judge_urls(
         learned = F.when(found.purity >= settings.min_purity, "block").otherwise("allow")
         return {"template": found.template, "purity": found.purity, "verdict": F.coalesce("verdict", learned)}
 
-    return with_findings(ruled, _shape(), stored_for_lookup(findings.select("key", "template", "purity")), judged)
+    return with_findings(ruled, shape, stored_for_lookup(findings.select("key", "template", "purity")), judged)

@@ -56,7 +56,7 @@ def test_similar_branches_share_a_template_and_unlabelled_pages_its_verdict(judg
     def of(section):
         return tuple(judged[f"{SITE}/{section}/1.html"][name] for name in ("template", "verdict"))
 
-    assert of("tag") == of("search") == ("/{worse}/*", "block")
+    assert of("tag") == of("search") == ("/{worse}/{n}.html", "block")
     assert of("news") == of("blog") == ("/{better}/{n}.html", "allow")
     assert of("unseen") == ("/unseen/{n}.html", "allow")
 
@@ -74,11 +74,13 @@ def test_a_rule_wins_hosts_are_apart_and_one_label_is_too_few(judged):
 def test_odd_repeated_and_very_long_urls(spark):
     deep = SITE + "/a" * 50_000
     result = judge_urls(
-        pages(spark, [None, None, "", deep, deep]),
+        pages(spark, [None, None, "", deep, deep, f"{deep}/b"]),
         labels(spark, [(None, False), (deep, None), *[(deep, True)] * 9]),
         settings=TreeSettings(min_urls=1, depth=2),
     )
-    assert_rows(result.select("template", "verdict"), [("/", "allow")] * 3 + [("/a/a/**", "block")] * 2)
+    path = deep.removeprefix(SITE)
+    expected = [("/", "allow")] * 3 + [(path, "block")] * 2 + [(f"{path}/b", "allow")]
+    assert_rows(result.select("template", "verdict"), expected)
 
 
 def test_empty_tables(spark):
