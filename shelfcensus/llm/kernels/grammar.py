@@ -27,46 +27,64 @@ class Grammar(NamedTuple):
     sequence: np.ndarray
 
 
-def _frequent_pairs(sequence: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of the pairs to replace, the number of the new rule at each, and the pairs of those rules.
+def _counted_pairs(sequence: np.ndarray, at: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hashed slot for the pair at each of these positions, and how many of them have that slot."""
+    bits = min(len(at).bit_length() + 1, _MAX_SLOT_BITS)
+    factors = np.random.default_rng(seed).integers(2**32, size=2, dtype=np.uint32) | 1
+    slots = ((sequence.take(at) * factors[0] + sequence[1:].take(at) * factors[1]) >> 32 - bits).astype(np.intp)
+    counts = np.zeros(2**bits, np.uint32)
+    np.add.at(counts, slots, np.uint32(1))
+    return slots, counts.take(slots)
+
+
+def _unrivalled(at: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which of the pairs are more frequent than both that overlap them.
 
-    A pair is replaced where it is more frequent than both pairs that overlap it, which lets one pass do the work
-    of thousands of single replacements. Pairs are counted in hashed slots, so the order is approximate;
-    but a slot's rule is given only to occurrences of exactly one pair, and the others wait for a later pass.
+    Ties go by slot, which is alike in every copy of a passage. In a run of one symbol, every other pair wins.
     """
-    bits = min(len(sequence).bit_length() + 1, _MAX_SLOT_BITS)
-    factors = np.random.default_rng(seed).integers(2**32, size=2, dtype=np.uint32) | 1
-    slots = ((sequence[:-1] * factors[0] + sequence[1:] * factors[1]) >> np.uint32(32 - bits)).astype(np.intp)
-    counts = np.minimum(np.bincount(slots, minlength=2**bits), 2**24 - 1).astype(np.uint32)
-    rank = np.zeros(len(sequence) + 1, np.uint32)
-    (counts << 8 | np.arange(2**bits, dtype=np.uint32) & 0xFE).take(slots, out=rank[1:-1], mode="clip")
-    # In a run of one symbol all pairs tie, and every other one wins.
-    rank[1::2] |= 1
-    own = rank[1:-1]
-    at = np.flatnonzero((own > rank[:-2]) & (own > rank[2:]) & (own >= MIN_USES << 8))
-
-    slots, pairs = slots[at], sequence[at].astype(np.uint64) << 32 | sequence[1:][at]
-    holder = np.zeros(2**bits, np.uint64)
-    holder[slots] = pairs
-    held = holder[slots] == pairs
-    ruled = np.flatnonzero(np.bincount(slots[held], minlength=2**bits) >= MIN_USES)
-    rule = np.full(2**bits, -1, np.int32)
-    rule[ruled] = np.arange(len(ruled))
-    rules = rule[slots]
-    wanted = held & (rules >= 0)
-    return at[wanted], rules[wanted], holder[ruled]
+    rank = np.minimum(counts, 2**24 - 1) << 8 | (slots.astype(np.uint8) << 1 | at.astype(np.uint8) & 1)
+    apart, wins = np.diff(at) > 1, counts >= MIN_USES
+    wins[1:] &= apart | (rank[1:] > rank[:-1])
+    wins[:-1] &= apart | (rank[:-1] > rank[1:])
+    return np.flatnonzero(wins)
+
+
+def _new_rules(sequence: np.ndarray, at: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that get a rule, the positions where one applies, and its number at each.
+
+    A slot's rule goes only to the occurrences of exactly one pair; any others in it wait for a later pass.
+    """
+    pairs = sequence.take(at).astype(np.uint64) << 32 | sequence[1:].take(at)
+    holders = np.empty(2**_MAX_SLOT_BITS, np.int32)
+    holders[slots] = np.arange(len(at), dtype=np.int32)
+    holder = holders.take(slots).astype(np.intp)
+    held = pairs.take(holder) == pairs
+    has_rule = np.bincount(holder, held, len(at)) >= MIN_USES
+    wanted = np.flatnonzero(held & has_rule.take(holder))
+    return pairs[has_rule], at.take(wanted), np.cumsum(has_rule).take(holder.take(wanted)) - 1
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols, again and again."""
+    """Replace frequent pairs by new symbols, again and again.
+
+    One pass replaces every pair that is more frequent than its neighbours, and so does the work of thousands of
+    single replacements. A pair that is rare stays rare whatever its symbols merge with, and is not counted again.
+    """
     present = np.bincount(ids) > 0
     alphabet = np.flatnonzero(present)
     sequence = (np.cumsum(present) - 1).astype(np.uint32).take(ids)
     rules, lengths = np.empty(0, np.uint64), np.ones(len(alphabet), np.int64)
-    while len(sequence) >= 2 * MIN_USES:
-        at, numbers, pairs = _frequent_pairs(sequence, seed=len(lengths))
-        sequence[at] = len(lengths) + numbers
-        sequence = np.delete(sequence, at + 1)
+    frequent = np.arange(len(ids)) < len(ids) - 1
+    while len(live := np.flatnonzero(frequent)):
+        slots, counts = _counted_pairs(sequence, live, seed=len(lengths))
+        frequent[live] = counts >= MIN_USES
+        winners = _unrivalled(live, slots, counts)
+        pairs, at, numbers = _new_rules(sequence, live.take(winners), slots.take(winners))
+        sequence[at + 1] = len(lengths) + numbers
+        stays = np.ones(len(sequence), bool)
+        stays[at] = False
+        remaining = np.flatnonzero(stays)
+        sequence, frequent = sequence.take(remaining), frequent.take(remaining)
         rules = np.append(rules, pairs)
         lengths = np.append(lengths, lengths[pairs >> 32] + lengths[pairs & 0xFFFFFFFF])
         if len(at) < MIN_GAIN * len(sequence):
