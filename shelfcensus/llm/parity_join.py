@@ -61,7 +61,8 @@ class _Join:
         the block's lot, which proves it shared; the others are ``known`` to be, and are dealt out by document.
         """
         width, bands = self.width, self.bands
-        lots = max(4 * shuffle_partitions(self.documents.sparkSession), shingles // LOT_SHINGLES)
+        partitions = shuffle_partitions(self.documents.sparkSession)
+        lots = partitions * (shingles // (partitions * LOT_SHINGLES) + 1)
 
         def dealt(batches: Batches) -> Batches:
             for batch in words.in_pieces(batches, 4 * words.PIECE_BYTES):
@@ -76,7 +77,7 @@ class _Join:
                 parcel, bounds = parcel[order[firsts]], np.append(firsts, len(order))
                 yield pa.record_batch(
                     {
-                        "lot": parcel // 2,
+                        "lot": (parcel // 2).astype(np.int32),
                         "known": parcel % 2 == 1,
                         "doc_ids": Ragged(doc_ids[order], bounds).as_lists(),
                         "blocks": Ragged(blocks[order], bounds).as_lists(),
@@ -90,8 +91,8 @@ class _Join:
             return pa.table({"doc_id": doc_ids.flatten(), "block": blocks.flatten()}).filter(wanted)
 
         named = self.documents.select("doc_id", "text").dropna()
-        parcels = named.mapInArrow(dealt, "lot long, known boolean, doc_ids array<long>, blocks array<long>")
-        return parcels.groupBy("lot").applyInArrow(shared, "doc_id long, block long")
+        parcels = named.mapInArrow(dealt, "lot int, known boolean, doc_ids array<long>, blocks array<long>")
+        return parcels.repartitionById(partitions, "lot").groupBy("lot").applyInArrow(shared, "doc_id long, block long")
 
     @releases_scratch
     def candidates(self, originals: DataFrame, shingles: int) -> DataFrame:
@@ -129,7 +130,7 @@ class _Join:
         audience = F.explode(F.array(F.lit(True), ~F.col("hosting"))).alias("hosting")
         present = stored_for_merge(seats.select("block", F.col("cohort").alias("other"), audience).distinct())
         tile = [F.least("cohort", "other").alias("low"), F.greatest("cohort", "other").alias("high")]
-        attending = stored(seats.join(present, ["block", "hosting"]).select("doc_id", "cohort", *tile).distinct())
+        attending = seats.join(present, ["block", "hosting"]).select("doc_id", "cohort", *tile).distinct()
         # A fixed number of partitions, or Spark would merge them by their size, which says little about their work.
         tiles = attending.join(texts, "doc_id").repartition(shuffle_partitions(seats.sparkSession), "low", "high")
         found = tiles.groupBy("low", "high").applyInArrow(compared, "doc_id long, partner_id long, jaccard double")
@@ -172,12 +173,14 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _unsettled(guests: DataFrame, links: DataFrame) -> DataFrame:
     """New seats in the buckets that ``links`` leave divided. Those outside a bucket's largest component host."""
     placed = _components(guests.drop("cohort", "hosting"), links)
-    camps = placed.groupBy("block", "component_id").count()
-    largest = F.max(F.struct("count", "component_id")).component_id.alias("largest")
-    divided = stored(camps.groupBy("block").agg(largest, F.count("*").alias("camps")).where("camps > 1"))
+    # Taking the least leader of each bucket once more packs a large group into fewer, fuller cohorts.
+    leader = F.min("leader").alias("leader")
+    camps = placed.groupBy("block", "component_id").agg(F.count("*").alias("size"), leader)
+    largest = F.max(F.struct("size", "component_id")).component_id.alias("largest")
+    divided = stored_for_merge(camps.groupBy("block").agg(largest, leader, F.count("*").alias("n")).where("n > 1"))
     hosting = (F.col("component_id") != F.col("largest")).alias("hosting")
-    candidates = placed.join(divided, "block").groupBy("doc_id", "leader", "load", hosting)
-    return _seated(stored(candidates.agg(F.collect_list("block").alias("blocks"))), "leader", "hosting")
+    candidates = placed.drop("leader").join(divided, "block").groupBy("doc_id", "load", hosting)
+    return _seated(stored(candidates.agg(leader, F.collect_list("block").alias("blocks"))), "leader", "hosting")
 
 
 def _classified(documents: DataFrame, width: int, threshold: float, cohort_documents: int) -> DataFrame:
