@@ -10,4 +10,4 @@ Each layer builds on the ones before it:
 * ``catalog`` and ``cli``: every query by name, and the command line.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,10 +1,12 @@
 """Merging the change feeds into the stored price and user tables, a month at a time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcensus.session import side_by_side
 from shelfcensus.sources.journal import Journal
 from shelfcensus.sources.merged import PRICE_FEED, PROFILE_FEED, MergedTable
-from shelfcensus.sources.schemas import DEMOGRAPHY_UPDATES, PRICE_UPDATES
 from shelfcensus.sources.tables import read_parquet, table_path
 from shelfcensus.storage import scratch_folder, write_table
 
@@ -14,14 +16,25 @@ def pending(labels: list[str], done: list[str]) -> list[str]:
     return sorted(set(labels) - set(done))
 
 
+def receive(table: MergedTable, initial: DataFrame, feed: DataFrame) -> tuple[Journal, list[str]]:
+    """Start the table if it is new, and record the feed in its journal. Returns that, and all its deliveries."""
+    spark = feed.sparkSession
+    journal = Journal(spark, f"{table.versions.path}/journal", feed.schema)
+    deliveries, _ = side_by_side(spark, [partial(journal.record, feed), partial(table.start_from, initial)])
+    return journal, deliveries
+
+
 def merge_prices(spark: SparkSession, prices: str, price_updates: str, table: str, quarantine: str) -> DataFrame:
     """Merge what is new in the price feed into the table; updates without a full key are added to the quarantine."""
-    merged, journal = MergedTable(spark, table, PRICE_FEED), Journal(spark, f"{table}/journal", PRICE_UPDATES)
-    merged.start_from(read_parquet(spark, prices, "prices"))
-    deliveries = journal.record(read_parquet(spark, price_updates, "price_updates"))
-    for label in pending(deliveries, merged.versions.labels()):
-        updates = journal.read([label])
-        write_table(updates.where(~PRICE_FEED.has_key()), f"{quarantine}/delivery={label}")
+    merged, feed = MergedTable(spark, table, PRICE_FEED), read_parquet(spark, price_updates, "price_updates")
+    journal, deliveries = receive(merged, read_parquet(spark, prices, "prices"), feed)
+    due = {label: journal.read([label]) for label in pending(deliveries, merged.versions.labels())}
+
+    def set_aside(label: str) -> None:
+        write_table(due[label].where(~PRICE_FEED.has_key()), f"{quarantine}/delivery={label}")
+
+    side_by_side(spark, [partial(set_aside, label) for label in due])
+    for label, updates in due.items():
         merged.apply(label, updates)
     return merged.read()
 
@@ -35,9 +48,9 @@ def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_demography(spark: SparkSession, demography: str, demography_updates: str, table: str) -> DataFrame:
     """Merge what is new in the profile feed into the user table."""
-    merged, journal = MergedTable(spark, table, PROFILE_FEED), Journal(spark, f"{table}/journal", DEMOGRAPHY_UPDATES)
-    merged.start_from(read_parquet(spark, demography, "demography"))
-    deliveries = journal.record(read_parquet(spark, demography_updates, "demography_updates"))
+    merged = MergedTable(spark, table, PROFILE_FEED)
+    feed = read_parquet(spark, demography_updates, "demography_updates")
+    journal, deliveries = receive(merged, read_parquet(spark, demography, "demography"), feed)
     for label in pending(deliveries, merged.versions.labels()):
         merged.apply(label, journal.read([label]))
     return merged.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcensus.functions.money import finite, is_finite
-from shelfcensus.jobs.merges import pending
+from shelfcensus.jobs.merges import pending, receive
 from shelfcensus.operators.changes import latest
 from shelfcensus.operators.joins import lookup, measured, prefilter
 from shelfcensus.operators.stats import combined_totals, price_totals, with_price_summary
@@ -54,10 +54,9 @@ def refresh_price_stat(
     A month's report uses only the updates received up to that month. Its label counts their deliveries,
     so when an earlier month grows, the reports from that month on are made again.
     """
-    merged, journal = MergedTable(spark, table, PRICE_FEED), Journal(spark, f"{table}/journal", schemas.PRICE_UPDATES)
-    merged.start_from(read_parquet(spark, prices, "prices"))
+    merged, feed = MergedTable(spark, table, PRICE_FEED), read_parquet(spark, price_updates, "price_updates")
+    journal, deliveries = receive(merged, read_parquet(spark, prices, "prices"), feed)
     reports, watched = _reports(spark, output), read_parquet(spark, watchlist, "watchlist")
-    deliveries = journal.record(read_parquet(spark, price_updates, "price_updates"))
     for month in sorted(set(map(month_of, deliveries))):
         so_far = [label for label in deliveries if month_of(label) <= month]
         for label in pending(so_far, merged.versions.labels()):

@@ -4,9 +4,9 @@ import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import partial, wraps
 from typing import ParamSpec
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -163,15 +163,19 @@ def _file_scans(rows: DataFrame) -> list:
 
 def rows_in_files(rows: DataFrame) -> float:
     """At most how many rows the few files that ``rows`` scans hold. Runs no job, but reads each Parquet footer."""
-    jvm, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
-    path_of, uri_of = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
-    footer_of = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    java, settings = partial(getattr, rows.sparkSession._jvm), rows.sparkSession._jsc.hadoopConfiguration()
+    options = java("org.apache.parquet.HadoopReadOptions").builder(settings).build()
+
+    def in_footer(path) -> int:
+        file = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+        with closing(java("org.apache.parquet.hadoop.ParquetFileReader")(file, options)) as reader:
+            return reader.getRecordCount()
 
     def bound(scan) -> float:
-        paths = [path_of(uri_of(file)) for file in scan.inputFiles()]
+        paths = [java("org.apache.hadoop.fs.Path")(java("java.net.URI")(file)) for file in scan.inputFiles()]
         if scan.fileFormat().toString() == "Parquet":
-            return sum(block.getRowCount() for path in paths for block in footer_of(settings, path).getBlocks())
-        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+            return sum(map(in_footer, paths))
+        codecs = java("org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
         is_plain_text = scan.fileFormat().toString() == "CSV" and not any(map(codecs.getCodec, paths))
         return scan.sizeInBytes() // 2 + len(paths) if is_plain_text else math.inf
 
