@@ -20,10 +20,10 @@ def reply_chains(turns: DataFrame) -> DataFrame:
 
     Every row is a message. Null turns come first, and equal turns are ordered by role and text.
     """
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    numbered = turns.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
-    parent_id = F.nullifzero(F.col("message_id") - 1)
-    return numbered.withColumns({"parent_id": parent_id, "score": F.lit(None).cast("double")})
+    rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+    number = F.row_number().over(Window.partitionBy("tree_id").orderBy("turn", "role", "text"))
+    links = {"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(None).cast("double")}
+    return rows.withColumn("message_id", number).withColumns(links).drop("turn")
 
 
 def _node(message_id: str) -> Column:
@@ -50,18 +50,18 @@ def _paths(nodes: DataFrame) -> DataFrame:
     """Each ``leaf`` with every ``node`` above it and itself, and that node's ``height`` over the leaf.
 
     Each self-join doubles both the jumps from a node to an ancestor and the part of each path that is known,
-    so a thread of a thousand replies takes ten. Only ids move. Where the number of jumps stops falling,
-    those that are left run in circles.
+    so a thread of a thousand replies takes ten. Only ids move, and only those of paths that are still climbing.
+    Where the number of jumps stops falling, those that are left run in circles.
     """
-    paths = nodes.where(~F.col("answered")).selectExpr("node AS leaf", "node", "0L AS height")
+    paths = climbing = nodes.where(~F.col("answered")).selectExpr("node AS leaf", "node", "0L AS height")
     jumps, stride, before = nodes.select("node", F.col("parent").alias("above")).dropna(), 1, None
     while (remaining := jumps.count()) not in (0, before):
         # A jump rides along as a path without a height.
-        climbers = paths.union(jumps.withColumn("height", F.lit(None)))
-        joined = climbers.join(jumps.hint("merge"), "node")
-        climbed = stored(joined.select("leaf", "above", F.col("height") + stride).toDF(*paths.columns))
-        paths = paths.union(climbed.where("height IS NOT NULL"))
-        jumps = climbed.where("height IS NULL").select("leaf", "node").toDF("node", "above")
+        joined = stored(climbing.union(jumps.withColumn("height", F.lit(None))).join(jumps.hint("merge"), "node"))
+        steps = joined.where("height IS NOT NULL")
+        reached = steps.select("leaf", "above", F.col("height") + stride)
+        paths, climbing = paths.union(reached), steps.select(paths.columns).union(reached)
+        jumps = joined.where("height IS NULL").select(F.col("leaf").alias("node"), "above")
         stride, before = 2 * stride, remaining
     return paths
 
