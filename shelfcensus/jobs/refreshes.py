@@ -19,7 +19,7 @@ from shelfcensus.sources.journal import Journal, month_of
 from shelfcensus.sources.merged import PRICE_FEED, MergedTable
 from shelfcensus.sources.tables import read_parquet, table_path
 from shelfcensus.sources.versioned import VersionedTable
-from shelfcensus.storage import scratch_folder, scratch_scope, stored
+from shelfcensus.storage import releases_scratch, scratch_folder, scratch_scope, stored
 
 
 def _refreshed_stat(previous: DataFrame, watchlist: DataFrame, merged: MergedTable, winners: DataFrame) -> DataFrame:
@@ -93,6 +93,7 @@ def read_price_stat_versions(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.union, starmap(version, last_labels.items())) if last_labels else version(None, None)
 
 
+@releases_scratch
 def price_stat_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price report as it stood after each monthly delivery of changes."""
     folder = scratch_folder(spark, "price-stat")
@@ -125,6 +126,7 @@ def read_city_history(spark: SparkSession, path: str) -> DataFrame:
     return _periods(spark, path).read().where(~F.col("is_deleted")).drop("is_deleted")
 
 
+@releases_scratch
 def user_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each user lived, as validity periods, so that past reports can be reproduced."""
     return refresh_city_history(spark, table_path(data_dir, "demography_updates"), scratch_folder(spark, "history"))

@@ -14,7 +14,7 @@ from shelfcensus.plans.reports import recipes
 from shelfcensus.session import side_by_side
 from shelfcensus.sources import schemas
 from shelfcensus.sources.delimited import TextLayout, read_delimited, read_input, write_delimited
-from shelfcensus.storage import scratch_folder, scratch_scope, stored
+from shelfcensus.storage import releases_scratch, scratch_folder, scratch_scope, stored
 
 REPORT_LAYOUTS = {
     "price_stat": TextLayout(schemas.PRICE_STAT, ";", header=True),
@@ -108,6 +108,7 @@ def run_all_reports(
         return dict(zip(made, side_by_side(spark, writes)))
 
 
+@releases_scratch
 def city_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second report as the third job finds it: written as one ordered ';' file, and read back."""
     rows = recipes.recipe_city_demography(spark, data_dir)

@@ -10,6 +10,7 @@ from shelfcensus.operators.joins import lookup, measured, prefilter
 from shelfcensus.operators.quantiles import exact_quantiles
 from shelfcensus.plans.pricing.shelves import only_watched, product_prices
 from shelfcensus.sources.tables import read_table, read_tables
+from shelfcensus.storage import releases_scratch
 
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
 
@@ -31,6 +32,7 @@ def product_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_distribution(read_table(spark, data_dir, "prices"))
 
 
+@releases_scratch
 def flag_outliers(prices: DataFrame, factor: float = 4.0) -> DataFrame:
     """The rows priced at 0 or less, or more than ``factor`` off the median of the positive prices."""
     priced = product_prices(prices)

@@ -8,6 +8,7 @@ from shelfcensus.operators.dimensions import lookup_names
 from shelfcensus.operators.extremes import argmin_argmax, group_extremes, rows_at_extremes
 from shelfcensus.plans.pricing.shelves import complete_prices
 from shelfcensus.sources.tables import read_table, read_tables
+from shelfcensus.storage import releases_scratch
 
 
 def city_spreads(prices: DataFrame) -> DataFrame:
@@ -24,6 +25,7 @@ def city_spreads(prices: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def city_cheapest_dearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheapest and dearest product and the price spread of every city, with all ties."""
     return city_spreads(read_table(spark, data_dir, "prices"))

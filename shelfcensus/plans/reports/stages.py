@@ -22,7 +22,7 @@ from shelfcensus.plans.pricing.bargains import watched_stats
 from shelfcensus.plans.pricing.shelves import complete_prices
 from shelfcensus.plans.reports import recipes
 from shelfcensus.sources.tables import read_table, read_tables
-from shelfcensus.storage import stored
+from shelfcensus.storage import releases_scratch, stored
 
 
 def watched_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,7 @@ def mapped_gender_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares(counts, parts, "user_cnt").select("ok_city_id", *parts)
 
 
+@releases_scratch
 def ranked_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second report with the line that each row has in its file."""
     return ranked(recipes.recipe_city_demography(spark, data_dir), recipes.city_report_order(), "line_no")
@@ -92,6 +93,7 @@ def city_report_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_extremes(recipes.recipe_city_demography(spark, data_dir), EXTREME_PROFILES)
 
 
+@releases_scratch
 def extreme_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the second report that put a city into the third, each with its reason."""
     return extreme_rows(stored(recipes.recipe_city_demography(spark, data_dir)), EXTREME_PROFILES)
@@ -109,12 +111,14 @@ def city_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_extremes(complete_prices(read_table(spark, data_dir, "prices")), "city_id", "price")
 
 
+@releases_scratch
 def extreme_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at the two ends of each city's range, paired as in the third report, repeats and all."""
     prices, ranges = read_table(spark, data_dir, "prices"), city_price_ranges(spark, data_dir)
     return argmin_argmax(rows_at_extremes(prices, ranges, "city_id", "price"), "city_id", "price", "product_id")
 
 
+@releases_scratch
 def registered_city_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third report for all registered cities, not only the unusual ones."""
     cities, prices, products = read_tables(spark, data_dir, "cities", "prices", "products")
