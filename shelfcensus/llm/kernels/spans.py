@@ -8,8 +8,11 @@ from typing import NamedTuple
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "birth_date", "secret")
 
+# How well-known credentials begin.
+_KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk-", "sk_", "xox", "eyJ")
+
 # Every span holds one of these, and none crosses a line break.
-TRIGGER = r"[0-9@]|[\[( ]dot[\]) ]|[\[(]at[\])]"
+TRIGGER = "|".join([r"[0-9@]|[\[( ]dot[\]) ]|[\[(]at[\])]", *_KEY_PREFIXES])
 
 CONTEXT_CHARS = 24
 
@@ -59,15 +62,17 @@ _BASE = {
 # Loose formats that aim at recall. They overlap each other, and most of what they find may be harmless.
 _AT, _DOT = r"(?: ?(?:@|[\[(]at[\])]) ?| at )", r"(?:\.| ?[\[( ]dot[\]) ] ?)"
 _FORMATS = [
-    ("email", rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++)+)"),
+    ("email", rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++)+)(?<![0-9])"),
     ("ip", r"(?<![\w.])([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9])"),
     ("ip", r"(?<![\w:])([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?!\w)"),
     ("card", r"(?<![0-9])([0-9](?:[ ./-]?[0-9]){12,18})(?![0-9])"),
     ("phone", r"(?<![\w+(])(\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14})(?![0-9])"),
+    ("phone", r"(?<![\w+(])((?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})(?![0-9])"),
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
     ("national_id", r"(?<![0-9])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9])"),
     ("birth_date", r"(?<![0-9])([0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4})(?![0-9])"),
     ("secret", r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])([A-Za-z0-9_+/-]{12,})"),
+    ("secret", rf"\b((?:{'|'.join(_KEY_PREFIXES)})[A-Za-z0-9_-]{{16,}})"),
     ("secret", r"""[=:] ?["']?((?=[^\s"'0-9]{0,64}+[0-9])[^\s"']{6,64})"""),
 ]
 _GENERATORS = [(kind, re.compile(pattern)) for kind, pattern in _FORMATS]
@@ -85,8 +90,6 @@ _CUES = [
         "version|release|order|invoice|isbn|commit|sha|md5|checksum|page|ref|serial|price|total|date|published|id",
     )
 ]
-# How well-known credentials begin.
-_KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk-", "sk_", "xox", "eyJ")
 
 
 def suspect_lines(text: str) -> Iterator[tuple[int, str]]:

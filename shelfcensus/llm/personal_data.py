@@ -81,16 +81,20 @@ def train_span_model(annotated: DataFrame, max_candidates: int = 20_000, miss_co
     return SpanModel(trees, calibration, thresholds)
 
 
-def _selected(length: int, base: list[Span], accepted: list[Scored]) -> list[Scored]:
-    """The base spans and, likeliest first, each accepted one that adds to them and overlaps no other such one."""
-    kinds_at, taken = np.zeros(length, np.uint8), np.zeros(length, bool)
+def _selected(text: str, base: list[Span], accepted: list[Scored]) -> list[Scored]:
+    """The base spans and, likeliest first, each accepted one that adds a letter or digit to them.
+
+    It may overlap neither another accepted span nor a base span of its own kind.
+    """
+    kinds_at, taken = np.zeros(len(text), np.uint8), np.zeros(len(text), bool)
     for span in base:
         kinds_at[span.start : span.end] |= 1 << KINDS.index(span.kind)
     chosen: list[Scored] = [(span, None) for span in base]
     for span, probability in sorted(accepted, key=lambda scored: (-scored[1], scored[0])):
-        covered = kinds_at[span.start : span.end]
-        if not (covered.all() or (covered & 1 << KINDS.index(span.kind)).any() or taken[span.start : span.end].any()):
-            taken[span.start : span.end] = True
+        within = slice(span.start, span.end)
+        adds = any(char.isalnum() and not kinds for char, kinds in zip(text[within], kinds_at[within]))
+        if adds and not (taken[within].any() or (kinds_at[within] & 1 << KINDS.index(span.kind)).any()):
+            taken[within] = True
             chosen.append((span, probability))
     return sorted(chosen, key=lambda scored: (scored[0].start, KINDS.index(scored[0].kind)))
 
@@ -120,7 +124,7 @@ def _findings(column: pa.Array, model: SpanModel | None) -> pa.Array:
     findings: list[tuple | None] = [None] * len(column)
     for row, text in texts.items():
         base = [_moved(span, at) for at, line in lines[row] for span in base_spans(line)]
-        if spans := _selected(len(text), base, accepted[row]):
+        if spans := _selected(text, base, accepted[row]):
             findings[row] = ([(*span, probability) for span, probability in spans], _redacted(text, spans))
     return pa.array(findings, _FINDING)
 

@@ -5,6 +5,7 @@ Every address, number and credential here is made up.
 
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -81,6 +82,12 @@ def test_base_spans_stay_and_overlapping_ones_are_redacted_together(spark, model
     assert row.redacted == "é😀 <EMAIL>\n<EMAIL>, <CARD>; <PHONE> or 1.2.3"
 
 
+def test_a_candidate_that_only_bridges_two_base_spans_is_not_added(spark, model):
+    accepting_all = replace(model, thresholds=dict.fromkeys(model.thresholds, 0.0))
+    row = redact_personal_data(documents(spark, [(1, "192.0.2.10 203.0.113.4")]), accepting_all).first()
+    assert [span.kind for span in row.spans] == ["ip", "ip"]
+
+
 def test_odd_and_repeated_rows_stay_as_they_are(spark, model):
     rows = [(None, text) for text in ODD_TEXTS * 2]
     result = redact_personal_data(with_clashes(documents(spark, rows), "spans", "redacted"), model)
