@@ -98,6 +98,12 @@ def test_workflow_names_the_reports_it_knows(spark, inputs, tmp_path):
         workflow.run_workflow(spark, "weather", REPORT_DAY, inputs, str(tmp_path))
 
 
+def test_stored_report_is_written_by_many_tasks(spark, tmp_path):
+    report = spark.range(9, numPartitions=3).selectExpr("id", "1D", "3D", "2D").toDF(*PRICE_STAT.names)
+    assert_rows(workflow.stored_report(spark, "price_stat", str(tmp_path), lambda: report), report)
+    assert len(part_files(tmp_path)) == 3
+
+
 def test_stored_report_is_served_even_if_empty_until_a_rebuild(spark, tmp_path):
     def serve(rows: list, rebuild: bool = False):
         report = spark.createDataFrame(rows, PRICE_STAT)
