@@ -17,7 +17,9 @@ ResultColumns = Callable[[Column], dict[str, Column]]
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeat. Keys sort by ``doc_id``, null first."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Nullable like a stored key, or a join with one would cast it and so shuffle rows that are already in place.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -12,7 +12,7 @@ import pytest
 from shelfcensus.llm.kernels.parity import BAND_MASK, SizeBands, folded_sketches, shingle_sets, verified_links
 from shelfcensus.llm.parity_join import drop_near_copies, similar_pairs, similarity_components
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, edited, prose, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, nodes_above, plan_of
 
 
 def shingles(text, width):
@@ -103,5 +103,6 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 60)
     staying = [(1, text), (4, prose(2, 60)), (5, ""), (6, ""), (7, None), (None, text)]
     kept = drop_near_copies(with_clashes(documents(spark, [(3, text), (2, f"{text} more"), (1, text), *staying])))
+    assert [above.count("Exchange") for above in nodes_above(plan_of(kept), "LocalTableScan")] == [1]
     assert_clashes_kept(kept)
     assert_rows(kept.select("doc_id", "text"), staying)
