@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcensus.functions.columns import ColumnOrName
-from shelfcensus.llm.frames import document_key, text_or_empty
+from shelfcensus.llm.frames import document_key, prefer_small_batches, text_or_empty
 from shelfcensus.llm.kernels import chunks, words
 from shelfcensus.llm.kernels.encoder import Encoder, token_bytes
 from shelfcensus.llm.kernels.words import Batches, Ragged
@@ -116,6 +116,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, chunk_bytes: int
     """
     if chunk_bytes < chunks.WINDOW_BYTES:
         raise ValueError(f"chunk_bytes must be at least {chunks.WINDOW_BYTES}")
+    prefer_small_batches(documents)
     definition = read_definition(tokenizer_file)
     coder = _Coder(shared_encoder(documents.sparkSession, definition), token_bytes(definition).sizes, chunk_bytes)
     texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"))

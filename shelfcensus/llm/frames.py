@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 from shelfcensus.operators.joins import fits_broadcast
 from shelfcensus.storage import stored
 
+# Spark's default of 64 MB is held several times over, outside the heap and in each Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 * 10**6
+
 ResultColumns = Callable[[Column], dict[str, Column]]
 
 
+def prefer_small_batches(rows: DataFrame) -> None:
+    """Have the session send texts to Python in small batches, unless their size has been set. No result changes."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeat. Keys sort by ``doc_id``, null first."""
     # Nullable like a stored key, or a join with one would cast it and so shuffle rows that are already in place.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcensus.llm.frames import document_key, spare_name, stored_for_merge, text_or_empty
+from shelfcensus.llm.frames import document_key, prefer_small_batches, spare_name, stored_for_merge, text_or_empty
 from shelfcensus.llm.kernels import words
 from shelfcensus.llm.kernels.parity import BAND_MASK, SizeBands, shingle_sets, verified_links
 from shelfcensus.llm.kernels.words import Batches, Ragged
@@ -151,6 +151,7 @@ def _prepared(
     """The join, each row's set, the links from copies to their original, and the seats of the originals."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
+    prefer_small_batches(documents)
     texts = documents.select(F.col("doc_id").cast("long"), document_key().alias("key"), text_or_empty().alias("text"))
     join = _Join(texts, width, SizeBands(Fraction(threshold).limit_denominator(10**6)), cohort_documents)
 

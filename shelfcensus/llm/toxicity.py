@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcensus.llm.frames import text_or_empty, thinned
+from shelfcensus.llm.frames import prefer_small_batches, text_or_empty, thinned
 from shelfcensus.llm.kernels import pu_learning, words
 from shelfcensus.llm.kernels.words import Batches, Ragged
 from shelfcensus.storage import scratch_scope, stored
@@ -102,6 +102,7 @@ def train_toxicity_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
+    prefer_small_batches(documents)
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     corpus = documents.select("doc_id", text_or_empty().alias("text"))
     confirmed = thinned(toxic_ids.select("doc_id").dropna().distinct(), bounds.positives, "doc_id")
@@ -124,6 +125,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Every row is kept, equal texts get equal scores, and no rows give no rows. A cue counts once however long
     the text is, and a null or empty text scores like any other without cues.
     """
+    prefer_small_batches(documents)
     cues, weights = pd.Index(model.cues), model.weights
 
     def scores(texts: pa.Array) -> pa.Array:
