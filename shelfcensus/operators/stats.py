@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcensus.functions.money import SUM_PARTS, exact_sum, is_finite, round_money, with_mean
 from shelfcensus.operators.joins import fits_broadcast, lookup, measured, prefilter
-from shelfcensus.storage import stored
+from shelfcensus.storage import rows_in_files, stored
 
 # This many means, of 16 bytes each, can always be broadcast.
 BROADCAST_MEANS = 100_000
@@ -30,23 +30,31 @@ def with_price_summary(totals: DataFrame) -> DataFrame:
     return with_mean(totals, "price_avg").select(*others, F.col("count").alias("price_cnt"), *ends, "price_avg")
 
 
-def _totals_by_key(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
-    """The :func:`price_totals` of every key in either table, and whether it is ``_listed`` in ``keys``.
+def _totals_by_key(keys: DataFrame, facts: DataFrame, key: str, value: str, *more: Column) -> DataFrame:
+    """Per key in either table: its :func:`price_totals`, ``more`` aggregates, and if it is ``_listed`` in ``keys``.
 
     The list takes part in the aggregate instead of being joined, so a hot key is summed where its rows lie.
     """
-    values = facts.where(F.col(key).isNotNull() & is_finite(value)).select(key, value)
+    values = facts.where(F.col(key).isNotNull() & is_finite(value))
     rows = values.unionByName(keys.select(key, F.lit(True).alias("_listed")), allowMissingColumns=True)
-    return rows.groupBy(key).agg(*price_totals(value), F.bool_or("_listed").alias("_listed"))
+    return rows.groupBy(key).agg(*price_totals(value), *more, F.bool_or("_listed").alias("_listed"))
 
 
-def keyed_stats(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
+def keyed_stats(keys: DataFrame, facts: DataFrame, key: str, value: str, cheapest: str | None = None) -> DataFrame:
     """The :func:`with_price_summary` of the finite values of each distinct key listed in ``keys``.
 
     A key without values keeps its row, with count 0 and nulls; so does a null key.
+
+    ``cheapest`` names a column of the facts, and adds ``cheapest_<name>``: what one of the key's lowest facts has
+    there, or null if it isn't below price_avg. That spares :func:`below_average_keys` a scan.
     """
-    totals = _totals_by_key(keys, prefilter(facts, keys, key), key, value)
-    return with_price_summary(totals.where("_listed").drop("_listed"))
+    lowest = [F.min(value).alias("_lowest"), F.min_by(cheapest, value).alias("_cheapest")] if cheapest else []
+    totals = _totals_by_key(keys, prefilter(facts, keys, key), key, value, *lowest)
+    stats = with_price_summary(totals.where("_listed").drop("_listed"))
+    if not cheapest:
+        return stats
+    undercutting = F.when(F.col("_lowest") < F.col("price_avg"), F.col("_cheapest"))
+    return stats.withColumn(f"cheapest_{cheapest}", undercutting).drop("_lowest", "_cheapest")
 
 
 def with_own_average(keys: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
@@ -80,17 +88,21 @@ def below_average_keys(
 ) -> DataFrame:
     """The distinct values of ``out``, null included, that have a fact below its key's mean.
 
-    One such fact settles a value. So if there are too many means to broadcast, a first scan against
-    some of them settles nearly all values without a shuffle, and only the facts of the remaining
-    values are joined with all the means.
+    One such fact settles a value. So if there are too many means to broadcast, nearly all values are settled
+    first, and only the facts of the remaining ones are joined with all the means. The column ``cheapest_<out>``
+    of :func:`keyed_stats` settles them where ``stats`` has it; otherwise a first scan against some means does.
     """
 
     def undercutting(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
         return rows.join(thresholds, key).where(F.col(value) < F.col("price_avg")).select(out)
 
     means, facts = _means(stats, key), facts.where(is_finite(value))
-    if fits_broadcast(means):
+    if fits_broadcast(means) or rows_in_files(means) <= broadcast_means:
         return undercutting(facts, F.broadcast(means)).distinct()
-    settled = stored(undercutting(facts, F.broadcast(means.limit(broadcast_means))).distinct())
+    if f"cheapest_{out}" in stats.columns:
+        known = stats.select(F.col(f"cheapest_{out}").alias(out)).where(F.col(out).isNotNull())
+    else:
+        known = undercutting(facts, F.broadcast(means.limit(broadcast_means)))
+    settled = stored(known.distinct())
     lowest = lookup(facts, settled, out, "anti").groupBy(out, key).agg(F.min(value).alias(value))
     return settled.union(undercutting(lowest, means)).distinct()

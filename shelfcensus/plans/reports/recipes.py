@@ -18,20 +18,24 @@ from shelfcensus.operators.dimensions import lookup_names, map_codes
 from shelfcensus.operators.extremes import argmin_argmax, extreme_rows, group_extremes, rows_at_extremes
 from shelfcensus.operators.joins import lookup, measured
 from shelfcensus.operators.people import summed, with_profile
-from shelfcensus.operators.stats import below_average_keys, keyed_stats
+from shelfcensus.operators.stats import BROADCAST_MEANS, below_average_keys, keyed_stats
 from shelfcensus.plans.population.cities import EXTREME_PROFILES
 from shelfcensus.plans.population.residents import place_tallies
 from shelfcensus.plans.pricing.shelves import complete_prices
 from shelfcensus.sources import schemas
 from shelfcensus.sources.tables import read_tables
-from shelfcensus.storage import releases_scratch, stored
+from shelfcensus.storage import releases_scratch, rows_in_files, stored
 
 REPORT_INPUTS = ("watchlist", "prices", "city_codes", "cities", "demography", "products")
 
 
-def price_stat(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
-    """Lowest, highest and mean price per watch-listed product; nulls for one without a price."""
-    return keyed_stats(watchlist, prices, "product_id", "price").select(schemas.PRICE_STAT.names)
+def price_stat(watchlist: DataFrame, prices: DataFrame, with_city: bool = False) -> DataFrame:
+    """Lowest, highest and mean price per watch-listed product; nulls for one without a price.
+
+    ``with_city`` adds cheapest_city_id, which spares :func:`cheap_places` a scan if the means can't all be broadcast.
+    """
+    stats = keyed_stats(watchlist, prices, "product_id", "price", cheapest="city_id" if with_city else None)
+    return stats.select(schemas.PRICE_STAT.names + (["cheapest_city_id"] if with_city else []))
 
 
 def _empty_as_null(dimension: DataFrame, name: str) -> DataFrame:
@@ -120,10 +124,10 @@ def all_reports(
     report_day: date = REPORT_DAY,
 ) -> dict[str, DataFrame]:
     """The three reports by name. The first two are stored, so that each is computed only once."""
-    stats = stored(price_stat(watchlist, prices))
+    stats = stored(price_stat(watchlist, prices, with_city=rows_in_files(watchlist) > BROADCAST_MEANS))
     profiles = stored(city_demography(stats, prices, city_codes, cities, demography, report_day))
     spreads = product_stat(profiles, prices, cities, products)
-    return {"price_stat": stats, "city_demography": profiles, "product_stat": spreads}
+    return {"price_stat": stats.select(schemas.PRICE_STAT.names), "city_demography": profiles, "product_stat": spreads}
 
 
 def stacked(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,8 +6,11 @@ import pytest
 
 from shelfcensus.catalog import QUERIES
 from shelfcensus.operators.joins import BROADCAST_ROWS, fits_broadcast
+from shelfcensus.operators.stats import BROADCAST_MEANS
 from shelfcensus.plans.pricing.distribution import clip_prices
-from shelfcensus.plans.reports.recipes import price_stat
+from shelfcensus.plans.reports.recipes import REPORT_INPUTS, all_reports, price_stat
+from shelfcensus.sources.schemas import PRICE_STAT
+from shelfcensus.sources.tables import read_tables
 from shelfcensus.storage import stored
 from tests.support import NO_BROADCAST, assert_rows, frame, nodes_above, plan_of, session_with, watching
 
@@ -81,6 +84,18 @@ def test_all_reports_scan_the_prices_three_times_and_the_users_once(plan):
     assert [len(scans(plans, table)) for table in ("prices", "demography")] == [3, 1]
 
 
+@pytest.mark.parametrize("watched", [BROADCAST_MEANS // 2, BROADCAST_MEANS + 1])
+def test_a_long_watch_list_costs_no_fourth_scan_of_the_prices(spark, awkward_dir, watched):
+    session = session_with(spark, PLAIN_PLANS | {"spark.sql.autoBroadcastJoinThreshold": "50KB"})
+    watchlist, *others = read_tables(session, awkward_dir, *REPORT_INPUTS)
+    with_unpriced = stored(watchlist.union(session.range(-(10**15), -(10**15) + watched)))
+    with watching(session) as seen:
+        reports = all_reports(with_unpriced, *others)
+    assert len(scans("\n".join(seen.plans), "prices")) == 3
+    assert reports["price_stat"].columns == PRICE_STAT.names
+    assert_rows(reports["city_demography"], all_reports(watchlist, *others)["city_demography"])
+
+
 def test_a_served_report_is_computed_once(plan):
     assert len(scans(plan("materialized_price_report"), "prices")) == 1
 

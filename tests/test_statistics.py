@@ -12,7 +12,7 @@ from shelfcensus.operators.extremes import argmin_argmax, extreme_rows, group_ex
 from shelfcensus.operators.quantiles import exact_quantiles
 from shelfcensus.operators.stats import below_average_keys, keyed_stats
 from shelfcensus.sources.tables import read_tables
-from tests.support import assert_rows, session_with, sql_rows
+from tests.support import assert_rows, frame, session_with, sql_rows
 
 LEVELS = {"least": Fraction(0), "q1": Fraction(1, 4), "median": Fraction(1, 2), "most": Fraction(1)}
 
@@ -69,6 +69,29 @@ def test_cities_left_open_by_the_first_scan_are_still_found(shuffling, awkward_d
     assert_rows(cheap, sql_rows(statements["cheap_city_ids"], awkward_dir))
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_cities_that_are_nowhere_the_cheapest_are_still_found(request, shuffling, statements, folder):
+    data_dir = request.getfixturevalue(folder)
+    watchlist, prices = read_tables(shuffling, data_dir, "watchlist", "prices")
+    stats = keyed_stats(watchlist, prices, "product_id", "price", cheapest="city_id")
+    cheap = below_average_keys(stats, prices, "product_id", "price", "city_id", broadcast_means=0)
+    assert_rows(cheap, sql_rows(statements["cheap_city_ids"], data_dir))
+    assert_rows(stats.drop("cheapest_city_id"), keyed_stats(watchlist, prices, "product_id", "price"))
+
+
+def test_the_cheapest_city_counts_only_below_the_rounded_mean(shuffling):
+    at_the_mean = [(1, 1, 1.0), (2, 1, 1.0), (3, 1, 1.01)]
+    just_below = [(4, 2, 0.999), (5, 2, 1.001)]
+    cityless = [(None, 3, 1.0), (6, 3, 2.0), (7, 3, 9.0)]
+    tied = [(8, 4, 1.0), (8, 4, 1.0), (9, 4, 1.0), (10, 4, 9.0)]
+    uncounted = [(11, 4, -math.inf), (11, 4, math.nan), (11, 4, None), (11, None, 0.1), (11, 5, 0.1), (12, 5, 9.0)]
+    prices = frame(shuffling, "prices", at_the_mean + just_below + cityless + tied + uncounted)
+    watchlist = frame(shuffling, "watchlist", [(1,), (2,), (3,), (4,), (4,), (6,), (None,)])
+    stats = keyed_stats(watchlist, prices, "product_id", "price", cheapest="city_id")
+    cheap = below_average_keys(stats, prices, "product_id", "price", "city_id", broadcast_means=0)
+    assert_rows(cheap, [(4,), (None,), (6,), (8,), (9,)])
+
+
 def test_every_tie_attains_an_extreme_and_a_null_none(spark):
     rows = spark.createDataFrame([("a", 1, None), ("b", 3, None), ("c", 3, None)], "name string, x int, y int")
     criteria = {"top": (F.max, "x"), "bottom": (F.min, "x"), "unknown": (F.max, "y")}
