benchmark_overlap: split words with a cheaper pattern

Symptom: Marking benchmark passages took 273 CPU seconds per GB on 0.51 GB, nearly all of it in the two scans of the texts.
Evidence: The scan that only counts words took 43 s of JVM CPU and the fingerprint scan 90 s. Both use a pattern of four negated ranges, which Java tests through a chain of calls for every character.
Fix: List the same separator characters one by one, so that Java looks each character up in a table. Words, fingerprints and results stay the same.
Effect: at 0.6 GB of input CPU 822 -> 344 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5885 -> 1651 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 70 -> 32 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 368 -> 262 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -21,8 +21,11 @@ from shelfcensus.llm.frames import (
 )
 from shelfcensus.storage import releases_scratch, stored
 
+# Listed one by one: Java looks single characters up in a table, but tests ranges through a chain of calls.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
 # A run of ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = f"[^{_SEPARATORS}]+"
 
 # The most fingerprints, of three integers each, that are broadcast. More take a shuffle join.
 BROADCAST_FINGERPRINTS = 2_000_000

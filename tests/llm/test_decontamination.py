@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcensus.llm import decontamination
 from shelfcensus.llm.decontamination import mark_contamination, winnowed
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, table, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, watching
 
 RESULTS = ["n_words", "hit_words", "item_ids", "contaminated"]
 
@@ -62,6 +62,19 @@ def test_odd_documents_and_items(spark):
     assert_like_brute_force(spark, [*rows, (60, f"{prose('long', 100_000)} {item}")], items)
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    codes = [*range(0x180), 0x2028, 0x212A, 0x3000, 0xFFFD, 0x1F600, 0x10FFFF]
+    rows = [(code, f"a{chr(code)}b") for code in codes]
+    assert_like_brute_force(spark, [*rows, *rows[:50], (None, "a b"), (1, None), (2, "")], [(1, "A\x7fB"), (2, "aéb")])
+
+
+def test_texts_are_searched_without_character_ranges(spark):
+    with watching(spark) as seen:
+        mark_contamination(documents(spark, [(1, "a text")]).repartition(2), benchmark(spark, [(1, "item")])).collect()
+    classes = re.findall(r"\[\^(.+?)\]\+", "\n".join(seen.plans))
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_empty_tables(spark):
     assert_like_brute_force(spark, [], [(1, "an item")])
     assert_like_brute_force(spark, [(1, "a text")], [])
