@@ -9,8 +9,9 @@ from shelfcensus.sources.tables import read_tables
 
 def label_prices(prices: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Complete rows with their names. A missing name is null; a repeated product id repeats the row."""
-    in_city = lookup_names(complete_prices(prices), cities, "city_id", "city_name")
-    labelled = lookup_names(in_city, products, "product_id", "product_name")
+    # A large catalogue takes a shuffle of the prices, so they meet it before city names have widened them.
+    with_product = lookup_names(complete_prices(prices), products, "product_id", "product_name")
+    labelled = lookup_names(with_product, cities, "city_id", "city_name")
     return labelled.select("city_id", "city_name", "product_id", "product_name", "price")
 
 

@@ -8,6 +8,7 @@ from shelfcensus.catalog import QUERIES
 from shelfcensus.operators.joins import BROADCAST_ROWS, fits_broadcast
 from shelfcensus.operators.stats import BROADCAST_MEANS
 from shelfcensus.plans.pricing.distribution import clip_prices
+from shelfcensus.plans.pricing.labels import label_prices
 from shelfcensus.plans.reports.recipes import REPORT_INPUTS, all_reports, price_stat
 from shelfcensus.sources.schemas import PRICE_STAT
 from shelfcensus.sources.tables import read_tables
@@ -59,6 +60,14 @@ def test_labelling_rows_shuffles_nothing(plan, name):
     assert "Exchange hashpartitioning" not in plan(name)
 
 
+def test_city_names_are_joined_once_and_never_shuffled_with_the_prices(spark, awkward_dir):
+    session = session_with(spark, PLAIN_PLANS)
+    vast_catalogue = session.range(10**9).selectExpr("id AS product_id", "string(id) AS product_name")
+    labelled = label_prices(*read_tables(session, awkward_dir, "prices", "cities"), vast_catalogue)
+    (above,) = nodes_above(plan_of(labelled), "/cities.parquet")
+    assert "Exchange" not in above
+
+
 @pytest.mark.parametrize("name", ["input_key_audit", "input_column_profile", "approx_frequent_products"])
 def test_audits_scan_the_prices_once(plan, name):
     assert len(scans(plan(name), "prices")) == 1

@@ -1,11 +1,13 @@
 """Price analyses on cases worked out by hand."""
 
+import math
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
 from shelfcensus.plans.feeds.repricing import change_frequencies, one_week_dips
 from shelfcensus.plans.pricing.coverage import coverage_gaps
+from shelfcensus.plans.pricing.labels import label_prices
 from shelfcensus.plans.pricing.levels import basket_costs
 from shelfcensus.plans.pricing.packs import pack_sizes
 from tests.support import assert_rows, frame
@@ -46,3 +48,14 @@ def test_repricing_compares_only_adjacent_weeks(spark):
     watchlist = frame(spark, "watchlist", [(2,)])
     assert_rows(change_frequencies(watchlist, updates), [(2, 4, 2, 1, 0.75, 4.0, 0.9)])
     assert_rows(one_week_dips(watchlist, updates), [(1, 2, date(2022, 8, 8), 0.99, 1.1, 0.11)])
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling"])
+def test_labels_keep_repeats_and_unknown_ids_but_no_incomplete_rows(request, session):
+    spark = request.getfixturevalue(session)
+    incomplete = [(None, 1, 1.0), (1, None, 1.0), (1, 1, None), (1, 1, math.nan), (1, 1, math.inf)]
+    prices = frame(spark, "prices", [(1, 1, 2.0), (1, 1, 2.0), (9, 2, 0.0), (2, 9, -1.0), *incomplete])
+    cities = frame(spark, "cities", [("A", 1), ("", 2)])
+    products = frame(spark, "products", [("milk", 1), (None, 1), ("", 2), ("lost", None)])
+    repeated = [(1, "A", 1, "milk", 2.0), (1, "A", 1, None, 2.0)] * 2
+    assert_rows(label_prices(prices, cities, products), [*repeated, (9, None, 2, "", 0.0), (2, "", 9, None, -1.0)])
