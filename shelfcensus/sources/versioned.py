@@ -143,7 +143,8 @@ class VersionedTable:
             return _no_rows(self.spark, self.schema)
         wanted = _typed(wanted, self._key_schema)
         in_buckets = F.col("_home").isin([home for (home,) in wanted.select(self._home()).distinct().collect()])
-        rows = self.read_patched(narrow=lambda scan: scan.where(in_buckets).join(wanted.distinct(), self.keys, "semi"))
+        # An inner join is made once for all patches; Spark would repeat a semi join for each of them.
+        rows = self.read_patched(narrow=lambda scan: scan.where(in_buckets).join(wanted.distinct(), self.keys))
         for full in [] if patched_only else self._full():
             found = self._matched(full, self._scan([full]).where(in_buckets), wanted, "semi")
             rows = rows.union(self._matched(full, found, rows, "anti").select(self.schema.names))

@@ -46,6 +46,17 @@ def test_patches_replace_whole_keys_and_are_folded_into_one(spark, tmp_path):
         table.replace("../up", table.read())
 
 
+def test_keys_are_looked_up_in_all_patches_with_one_join(shuffling, tmp_path):
+    table = VersionedTable(shuffling, str(tmp_path), PRICES, ("city_id",))
+    table.replace("a", frame(shuffling, "prices", [(1, 0, 0.0), (2, 0, 0.0), (2, 0, 0.0), (None, 0, 0.0)]))
+    for n in (3, 4, 5):
+        table.upsert(str(n), frame(shuffling, "prices", [(1, n, None), (n, n, 1.0)]))
+    wanted = frame(shuffling, "prices", [(city, None, None) for city in (1, 1, 2, 3, 3, 9, None)])
+    assert plan_of(table.read_keys(wanted, patched_only=True)).count("SortMergeJoin") == 1
+    assert_rows(table.read_keys(wanted), [(1, 5, None), (2, 0, 0.0), (2, 0, 0.0), (3, 3, 1.0)])
+    assert table.read_keys(wanted.limit(0)).isEmpty()
+
+
 def test_a_late_update_neither_overwrites_nor_revives(spark, tmp_path):
     def delivery(*changes: tuple):
         times = [datetime(2022, 8, day, tzinfo=UTC) for *_, day in changes]
