@@ -111,7 +111,11 @@ def price_spreads(prices: DataFrame, products: DataFrame) -> DataFrame:
 @releases_scratch
 def product_stat(profiles: DataFrame, prices: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """The :func:`price_spreads` of the :func:`unusual_cities`, whose prices one scan sets aside."""
-    return price_spreads(stored(lookup(prices, measured(unusual_cities(profiles, cities)), "city_id")), products)
+    found = unusual_cities(profiles, cities).toArrow()
+    # Unlike a join, a list of ids reaches the scan, which skips the other cities where prices are stored by city.
+    theirs = prices.where(F.col("city_id").isin(found["city_id"].to_pylist()))
+    unusual = measured(cities.sparkSession.createDataFrame(found))
+    return price_spreads(stored(lookup(theirs, unusual, "city_id")), products)
 
 
 def all_reports(

@@ -105,6 +105,11 @@ def test_a_long_watch_list_costs_no_fourth_scan_of_the_prices(spark, awkward_dir
     assert_rows(reports["city_demography"], all_reports(watchlist, *others)["city_demography"])
 
 
+def test_the_unusual_cities_reach_the_scan_of_the_prices(plan):
+    last_scan = scans(plan("recipe_all"), "prices")[-1]
+    assert re.search(r"PushedFilters: \[.*(In|EqualTo)\(city_id", last_scan)
+
+
 def test_a_served_report_is_computed_once(plan):
     assert len(scans(plan("materialized_price_report"), "prices")) == 1
 
